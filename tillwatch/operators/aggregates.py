@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.sql_text import quote
 from tillwatch.operators.lookups import null_safe_join
-from tillwatch.operators.reshaping import COLUMN_NO, column_name, melt, union_all, value_columns
+from tillwatch.operators.reshaping import (
+    COLUMN_NO,
+    COLUMNS_PER_SCAN,
+    column_name,
+    melt,
+    union_all,
+    value_columns,
+)
 from tillwatch.operators.running import Sum, running
 
 ROW_COUNT = "row_count"
@@ -36,7 +43,6 @@ _ONE_PASS_STATISTICS = {
     "kurtosis": "kurtosis({0})",
 }
 _VALUE_ORDER_STATISTICS = ("distinct", "median")
-_COLUMNS_PER_SCAN = 32
 
 
 def statistic_sql(name: str, value: str) -> str:
@@ -49,7 +55,7 @@ def per_column(rows: DataFrame, columns: Sequence[str], **aggregates: str) -> Da
     """One row per column: its ``column_no`` in ``columns`` and the named SQL aggregates.
 
     ``{0}`` in an aggregate stands for the column. Each column is read once, in narrow scans that
-    run side by side and keep their generated code.
+    run side by side as compiled code.
     """
 
     def measures(place: int, name: str) -> str:
@@ -60,7 +66,7 @@ def per_column(rows: DataFrame, columns: Sequence[str], **aggregates: str) -> Da
         listed = ", ".join(measures(place, name) for place, name in part)
         return rows.selectExpr(f"array({listed}) AS measured").selectExpr("inline(measured)")
 
-    return union_all(map(scan, batched(enumerate(columns), _COLUMNS_PER_SCAN)))
+    return union_all(map(scan, batched(enumerate(columns), COLUMNS_PER_SCAN)))
 
 
 def column_minima(rows: DataFrame, columns: Sequence[str]) -> dict[str, Any]:

@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tillwatch.functions.sql_text import quote, with_expressions
+from tillwatch.functions.sql_text import quote, quote_all, with_expressions
 
 
 class SchemaError(ValueError):
@@ -95,3 +95,18 @@ def replace_values(rows: DataFrame, recodings: Mapping[Sequence[str], dict[Any,
         require_columns(rows.columns, columns)
         rows = rows.replace(mapping, subset=list(columns))
     return rows
+
+
+def pack_columns(rows: DataFrame, loose: Sequence[str], name: str) -> DataFrame:
+    """Fold all columns but the loose ones into one struct.
+
+    Every join and projection copies a row field by field, but a struct in one piece. Packing the
+    columns that only ride along makes a chain of such steps as cheap as on a narrow table.
+    """
+    riding = [column for column in rows.columns if column not in loose]
+    return rows.selectExpr(*map(quote, loose), f"struct({quote_all(riding)}) AS {quote(name)}")
+
+
+def unpack_columns(rows: DataFrame, *names: str) -> DataFrame:
+    """Replace the named structs by their fields."""
+    return rows.selectExpr(*(quote(c) + (".*" if c in names else "") for c in rows.columns))

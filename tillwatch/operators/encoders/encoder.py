@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -42,6 +42,13 @@ class Encoder:
     def _project(self, joined: DataFrame, columns: Sequence[str]) -> DataFrame:
         return select_expressions(joined, {**{n: quote(n) for n in columns}, **self.outputs})
 
+    def only(self, names: Collection[str]) -> Encoder:
+        """The part of this encoder that writes the named columns."""
+        outputs = {name: sql for name, sql in self.outputs.items() if name in names}
+        used = " ".join(outputs.values())
+        needed = (lookup for lookup in self.lookups if any(quote(v) in used for v in lookup.values))
+        return Encoder(outputs, tuple(needed))
+
     def __add__(self, other: Encoder) -> Encoder:
         """Both encoders in one step. Each reads the input as it is, not the other's outputs."""
         shared = self.outputs.keys() & other.outputs.keys()

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType
 
 from tillwatch.functions.sql_text import quote, quote_all
+from tillwatch.operators.columns import pack_columns, unpack_columns
 from tillwatch.session import map_concurrently
-from tillwatch.sources.workspace import checkpoint, checkpoint_measured
+from tillwatch.sources.workspace import checkpoint_measured
 
 FIELD_BYTES = 8
 ROW_OVERHEAD_BYTES = 32
 
+_MAX_LOOSE_COLUMNS = 32
 _HOT_KEY_SAMPLE = 0.01
 _MIN_HOT_KEY_HITS = 10
 _SALT_COLUMNS = 4
@@ -30,7 +32,7 @@ _MAX_HASH_TABLE_BYTES = 64 * 1024**2
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with at most one row per key, and its size in memory."""
+    """A table with at most one row per key, and its size in memory."""
 
     table: DataFrame
     keys: tuple[str, ...]
@@ -45,6 +47,16 @@ class Lookup:
         )
         return cls(stored, tuple(keys), **measured)
 
+    @property
+    def values(self) -> list[str]:
+        """The columns other than the keys."""
+        return [name for name in self.table.columns if name not in self.keys]
+
+    @property
+    def bytes_per_row(self) -> int:
+        """The size of an average row."""
+        return self.size_bytes // max(self.row_count, 1)
+
     def renamed(self, names: Mapping[str, str]) -> Lookup:
         """The same table under other key or value names."""
         keys = tuple(names.get(key, key) for key in self.keys)
@@ -58,15 +70,19 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     Keys match by name, and null matches null. Every row is kept exactly once, and ``rows`` is
     shuffled at most once however many tables there are.
     """
-    limit = _broadcast_limit(rows.sparkSession)
-    large = [lookup for lookup in lookups if lookup.size_bytes > limit]
-    if large:
-        merged = large[0] if len(large) == 1 else _merge_on_key_combinations(rows, large)
-        rows = _salted_join(rows, merged, _hot_key_pieces(rows, merged.keys))
-    for lookup in lookups:
-        if lookup.size_bytes <= limit:
-            rows = null_safe_join(rows, F.broadcast(lookup.table), lookup.keys)
-    return rows
+    columns = [*rows.columns, *(name for lookup in lookups for name in lookup.values)]
+    if not lookups or len(columns) <= _MAX_LOOSE_COLUMNS:
+        return _join_all(rows, lookups)
+
+    keys = _all_keys(lookups)
+    packed = pack_columns(rows, [*keys, *_salt_columns(rows, keys)], "_row")
+    structs = [f"_values_{place}" for place in range(len(lookups))]
+    packed_lookups = [
+        replace(lookup, table=pack_columns(lookup.table, lookup.keys, struct))
+        for lookup, struct in zip(lookups, structs)
+    ]
+    joined = unpack_columns(_join_all(packed, packed_lookups), "_row", *structs)
+    return joined.selectExpr(*map(quote, columns))
 
 
 def matching(rows: DataFrame, lookup: Lookup) -> DataFrame:
@@ -83,8 +99,7 @@ def map_values(
     A hit gives the table's value, even a null one. A miss gives the input itself, or null
     without ``keep_misses``.
     """
-    (key,) = lookup.keys
-    (value,) = (name for name in lookup.table.columns if name != key)
+    (key,), (value,) = lookup.keys, lookup.values
     boxed = replace(lookup, table=lookup.table.select(key, F.struct(value).alias(value)))
     hits = {source: f"_hit_{target}" for source, target in outputs.items()}
     joined = attach(rows, *(boxed.renamed({key: name, value: hit}) for name, hit in hits.items()))
@@ -107,19 +122,37 @@ def null_safe_join(
     return joined.drop(*aliases.values())
 
 
+def _join_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    limit = _broadcast_limit(rows.sparkSession)
+    large = [lookup for lookup in lookups if lookup.size_bytes > limit]
+    if large:
+        merged = large[0] if len(large) == 1 else _merge_on_key_combinations(rows, large)
+        rows = _salted_join(rows, merged, _hot_key_pieces(rows, merged.keys))
+    for lookup in lookups:
+        if lookup.size_bytes <= limit:
+            rows = null_safe_join(rows, F.broadcast(lookup.table), lookup.keys)
+    return rows
+
+
+def _all_keys(lookups: Sequence[Lookup]) -> list[str]:
+    return list(dict.fromkeys(key for lookup in lookups for key in lookup.keys))
+
+
 def _merge_on_key_combinations(rows: DataFrame, lookups: Sequence[Lookup]) -> Lookup:
     """One table keyed by all the key columns, with a row for each combination in ``rows``."""
-    keys = list(dict.fromkeys(key for lookup in lookups for key in lookup.keys))
-    merged = combinations = checkpoint(rows.select(*keys).distinct())
-    narrowest_first = sorted(lookups, key=lambda lookup: len(lookup.table.columns))
+    keys = _all_keys(lookups)
+    combinations = Lookup.of(rows.select(*keys).distinct(), keys)
+    narrowest_first = sorted(lookups, key=lambda lookup: lookup.bytes_per_row)
     hot_keys = map_concurrently(
         rows.sparkSession,
-        lambda lookup: _hot_key_pieces(combinations, lookup.keys),
+        lambda lookup: _hot_key_pieces(combinations.table, lookup.keys),
         narrowest_first,
     )
+    merged = combinations.table
     for lookup, pieces in zip(narrowest_first, hot_keys):
         merged = _salted_join(merged, lookup, pieces)
-    return Lookup.of(merged, keys)
+    width = sum(lookup.bytes_per_row for lookup in lookups)
+    return replace(combinations, table=merged, size_bytes=combinations.row_count * width)
 
 
 def _hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -167,12 +200,13 @@ def _row_hash(rows: DataFrame, keys: Sequence[str]) -> str:
     It draws on the first few exact columns, where identifiers stand, and on the input partition,
     which tells apart even rows that are copies.
     """
-    exact = [
-        quote(field.name)
-        for field in rows.schema
-        if field.name not in keys and isinstance(field.dataType, (IntegralType, StringType))
-    ]
-    return f"xxhash64({', '.join(['spark_partition_id()', *exact[:_SALT_COLUMNS]])})"
+    sources = ["spark_partition_id()", *map(quote, _salt_columns(rows, keys))]
+    return f"xxhash64({', '.join(sources)})"
+
+
+def _salt_columns(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    exact = (f.name for f in rows.schema if isinstance(f.dataType, (IntegralType, StringType)))
+    return [name for name in exact if name not in keys][:_SALT_COLUMNS]
 
 
 def _row_bytes(table: DataFrame) -> str:

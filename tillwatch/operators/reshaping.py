@@ -12,8 +12,10 @@ from tillwatch.functions.sql_text import quote
 
 COLUMN_NO = "column_no"
 
-# Spark stops generating whole-stage code beyond 100 fields.
-_MELT_WIDTH = 48
+# The code that Spark generates for a wider scan is too long for the JVM to compile, and runs
+# about three times slower.
+COLUMNS_PER_SCAN = 24
+
 _COPIES_PER_TASK_ROW = 10_000
 
 
@@ -74,24 +76,31 @@ def melt(
     per type, named by ``value_columns``, and only the one of the cell's own type can be non-null.
 
     Unless ``one_scan`` is set, a wide table is read as several narrow ones. From a columnar file
-    this reads each value once all the same, and every scan keeps its generated code.
+    this reads each value once all the same, and every scan runs as compiled code.
     """
     types = dict(rows.dtypes)
     slots = dict(zip(_distinct_types(rows, columns), value_columns(rows, columns)))
 
-    def cell(place: int, name: str) -> str:
-        values = (
-            f"CAST({quote(name) if kind == types[name] else 'NULL'} AS {kind}) AS {slot}"
-            for kind, slot in slots.items()
+    def cells(places: Sequence[int]) -> DataFrame:
+        names = [columns[place] for place in places]
+
+        def listed(kind: str) -> str:
+            return f"array({', '.join(quote(n) if types[n] == kind else 'NULL' for n in names)})"
+
+        leading, *others = dict.fromkeys(types[name] for name in names)
+        exploded = rows.selectExpr(
+            *map(quote, keep), *(f"{listed(kind)} AS {slots[kind]}" for kind in (leading, *others))
+        ).selectExpr("*", f"posexplode({slots[leading]}) AS (_place, _cell)")
+        values = {kind: f"{slots[kind]}[_place]" for kind in others} | {leading: "_cell"}
+        return exploded.selectExpr(
+            *map(quote, keep),
+            f"array({', '.join(map(str, places))})[_place] AS {COLUMN_NO}",
+            *(f"CAST({values.get(kind, 'NULL')} AS {kind}) AS {slots[kind]}" for kind in slots),
         )
-        return f"struct({place} AS {COLUMN_NO}, {', '.join(values)})"
-
-    def cells(part: Sequence[tuple[int, str]]) -> DataFrame:
-        listed = ", ".join(cell(place, name) for place, name in part)
-        return rows.selectExpr(*map(quote, keep), f"inline(array({listed}))")
 
-    width = len(columns) if one_scan else _MELT_WIDTH
-    return union_all(map(cells, batched(enumerate(columns), width)))
+    width = len(columns) if one_scan else COLUMNS_PER_SCAN
+    by_type = sorted(range(len(columns)), key=lambda place: slots[types[columns[place]]])
+    return union_all(map(cells, batched(by_type, width)))
 
 
 def value_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:

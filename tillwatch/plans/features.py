@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.operators.aggregates import value_counts
 from tillwatch.operators.reshaping import union_all
 from tillwatch.operators.sampling import sample_by_key
-from tillwatch.plans.recipe import INPUT_TYPES, FeatureRecipe, clean
+from tillwatch.plans.recipe import INPUT_TYPES, FeatureRecipe, clean, fit_cleaning
 from tillwatch.schema import (
     D_COLUMNS,
     ID,
@@ -24,7 +24,7 @@ from tillwatch.schema import (
 from tillwatch.session import run_concurrently
 from tillwatch.sources.feature_store import X_TEST, XY_TRAIN, FeatureStore
 from tillwatch.sources.storage import child
-from tillwatch.sources.tables import read_side, read_sides, spread_over_cores
+from tillwatch.sources.tables import read_side, read_sides
 from tillwatch.sources.workspace import output_folder, store
 
 # The jobs store every column. They return these, which show each kind of encoding once.
@@ -66,11 +66,17 @@ def compute_features(
 
     With ``debug``, only a repeatable tenth of the transactions takes part.
     """
-    rows = read_sides(spark, data_dir, [*KEPT_COLUMNS, LABEL], IDENTITY_FIELDS)
-    if debug:
-        rows = sample_by_key(rows, ID)
-    recipe = FeatureRecipe.fit(rows.drop(LABEL), legacy=legacy)
-    return recipe.transform(spread_over_cores(rows, ID))
+
+    def read(columns: Sequence[str], spread: bool) -> DataFrame:
+        rows = read_sides(spark, data_dir, columns, IDENTITY_FIELDS, spread=spread)
+        return sample_by_key(rows, ID) if debug else rows
+
+    recipe, labelled = run_concurrently(
+        spark,
+        lambda: FeatureRecipe.fit(read(KEPT_COLUMNS, spread=False), legacy=legacy),
+        lambda: read([LABEL, *KEPT_COLUMNS], spread=True),
+    )
+    return recipe.transform(labelled)
 
 
 def build_feature_tables(
@@ -100,12 +106,15 @@ def preprocess_transactions(
     """Store both sides as one all-numeric table without nulls, and the labels beside it."""
     folder = output_folder(spark, "cleaned", out_dir)
     rows = read_sides(spark, data_dir, KEPT_COLUMNS, IDENTITY_FIELDS)
-    cleaned, _, sizes = run_concurrently(
+    cleaning, spread_rows, sizes, _ = run_concurrently(
         spark,
-        lambda: store(clean(rows).selectExpr(*INPUT_TYPES, SIDE), child(folder, "cleaned")),
-        lambda: store(read_side(spark, data_dir, TRAIN, [LABEL]), child(folder, "labels")),
+        lambda: fit_cleaning(rows),
+        lambda: read_sides(spark, data_dir, KEPT_COLUMNS, IDENTITY_FIELDS, spread=True),
         lambda: dict(value_counts(rows, [SIDE]).collect()),
+        lambda: store(read_side(spark, data_dir, TRAIN, [LABEL]), child(folder, "labels")),
     )
+    numeric = clean(spread_rows, cleaning).selectExpr(*INPUT_TYPES, SIDE)
+    cleaned = store(numeric, child(folder, "cleaned"))
     for side, name in SIDE_NAMES.items():
         log.info("cleaned %s: %d rows, %d columns", name, sizes.get(side, 0), len(cleaned.columns))
     return cleaned.select(*_CLEANED_EXCERPT)

@@ -70,8 +70,8 @@ def export_joined_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Export the labelled, joined train table as CSV without loss; return an excerpt read back."""
     folder = output_folder(spark, "export", out_dir)
     columns = [*schema.KEPT_COLUMNS, LABEL]
-    joined = read_side(spark, data_dir, TRAIN, columns, schema.IDENTITY_FIELDS)
-    write_csv(spread_over_cores(joined, ID), folder)
+    joined = read_side(spark, data_dir, TRAIN, columns, schema.IDENTITY_FIELDS, spread=True)
+    write_csv(joined, folder)
     return read_written_csv(spark, folder, joined.schema).select(*_EXPORT_EXCERPT)
 
 

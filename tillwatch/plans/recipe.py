@@ -6,16 +6,16 @@ the card's first use, and then to describe each payment by that customer's stati
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch import schema
 from tillwatch.functions.amounts import AMOUNT_DECIMALS, cents
 from tillwatch.functions.missing import SENTINEL, mask_sentinel
-from tillwatch.functions.sql_text import number, with_expressions
+from tillwatch.functions.sql_text import number, quote, with_expressions
 from tillwatch.functions.timeline import (
     anchor_delta,
     elapsed_days,
@@ -23,6 +23,7 @@ from tillwatch.functions.timeline import (
     gap_flag,
     month_index,
 )
+from tillwatch.operators.columns import pack_columns, unpack_columns
 from tillwatch.operators.encoders import (
     DistinctCount,
     Encoder,
@@ -60,7 +61,17 @@ NOT_FEATURES = (
 )
 
 _UNSHIFTED = (ID, TIME, AMOUNT)
-_STAGES = ("cleaning", "groups", "identity_codes")
+_COUNTED_V = ("v314", "v127", "v136", "v309", "v307", "v320")
+
+# Cleaned in separate fits: the group features wait only for the first part, and only the last
+# one needs the join.
+_INPUT_PARTS = (
+    schema.BASE_TYPES,
+    {name: kind for name, kind in schema.KEPT_TYPES.items() if name not in schema.BASE_TYPES},
+    schema.IDENTITY_FIELD_TYPES,
+)
+
+_STAGES = ("cleaning", "groups")
 _SETTINGS = "recipe.json"
 
 
@@ -78,14 +89,14 @@ def entity_features(missing: str = "skip") -> list[GroupFeature]:
     per_entity = partial(statistics, keys=[BY_ENTITY], missing=missing)
     averaged = [name for name in schema.C_COLUMNS + schema.M_COLUMNS if name != "c3"]
     habits = (DOMAIN, "dist1", "dt_m", DEVICE, "cents")
-    counters = ("c13", "v314", "v127", "v136", "v309", "v307", "v320")
+    counters = ("c13", *_COUNTED_V)
     return [
         Frequency(BY_ENTITY),
         *per_entity([AMOUNT, "d4", "d9", "d10", "d15"], names=["mean", "std"]),
         *per_entity(averaged, names=["mean"]),
-        *(DistinctCount(name, BY_ENTITY) for name in habits),
+        *(DistinctCount(name, BY_ENTITY, count_missing=True) for name in habits),
         *per_entity(["c14"], names=["std"]),
-        *(DistinctCount(name, BY_ENTITY) for name in counters),
+        *(DistinctCount(name, BY_ENTITY, count_missing=True) for name in counters),
     ]
 
 
@@ -106,11 +117,25 @@ def feature_columns() -> list[str]:
     ]
 
 
-def clean(rows: DataFrame) -> DataFrame:
-    """Joined transactions as an all-numeric table without nulls, fitted on themselves."""
-    anchored = _anchor(rows)
-    cleaning, identity_codes = _fit_cleaning(anchored)
-    return (cleaning + identity_codes).transform(anchored)
+def fit_cleaning(rows: DataFrame, parts: Sequence[Mapping[str, str]] = _INPUT_PARTS) -> Encoder:
+    """Codes for the text inputs and shifts for the numeric ones, for use with ``clean``."""
+    anchored = _anchor(rows, INPUT_TYPES)
+    texts = [schema.text_columns(part) for part in parts]
+    numbers = [schema.numeric_columns(part, without=_UNSHIFTED) for part in parts]
+    return fit_together(
+        rows.sparkSession,
+        *(partial(fit_label_codes, anchored, names) for names in texts if names),
+        *(partial(fit_min_shift, anchored, names) for names in numbers),
+    )
+
+
+def clean(
+    rows: DataFrame, cleaning: Encoder, columns: Collection[str] = INPUT_TYPES, legacy: bool = False
+) -> DataFrame:
+    """Make input columns numeric and free of nulls: anchor the day deltas, then code and shift."""
+    if legacy:
+        return _to_32_bits(clean(_to_32_bits(rows, columns), cleaning, columns), columns)
+    return cleaning.only(columns).transform(_anchor(rows, columns))
 
 
 @dataclass(frozen=True)
@@ -124,35 +149,43 @@ class FeatureRecipe:
 
     cleaning: Encoder
     groups: Encoder
-    identity_codes: Encoder
     legacy: bool = False
 
     @classmethod
     def fit(cls, rows: DataFrame, *, legacy: bool = False) -> FeatureRecipe:
-        """Fit in two waves of narrow scans; the wide table is neither stored nor shuffled."""
-        anchored = _anchor(_to_single_precision(rows) if legacy else rows)
-        cleaning, identity_codes = _fit_cleaning(anchored)
-        base = _derive(cleaning.transform(anchored), legacy)
-        missing = "propagate" if legacy else "skip"
-        groups = fit_together(
-            rows.sparkSession,
-            lambda: fit_cross_codes(base, BY_CARD_ADDRESS_DOMAIN.columns),
-            lambda: fit_group_features(base, card_features(missing) + entity_features(missing)),
+        """Fit by narrow scans that run side by side; the wide table is never stored or shuffled."""
+        spark, missing = rows.sparkSession, "propagate" if legacy else "skip"
+        if legacy:
+            rows = _to_32_bits(rows, INPUT_TYPES)
+
+        def fit_groups() -> tuple[Encoder, Encoder]:
+            cleaning = fit_cleaning(rows, _INPUT_PARTS[:1])
+            narrow = rows.selectExpr(*schema.BASE_TYPES, *_COUNTED_V, DEVICE)
+            base = _derive(clean(narrow, cleaning, schema.BASE_TYPES, legacy), legacy)
+            return cleaning, fit_together(
+                spark,
+                lambda: fit_cross_codes(base, BY_CARD_ADDRESS_DOMAIN.columns),
+                lambda: fit_group_features(base, card_features(missing) + entity_features(missing)),
+            )
+
+        (cleaning, groups), other_cleaning = run_concurrently(
+            spark, fit_groups, lambda: fit_cleaning(rows, _INPUT_PARTS[1:])
         )
-        return cls(cleaning, groups, identity_codes, legacy)
+        uid = f"concat_ws('_', {groups.outputs[BY_CARD_ADDRESS.name]}, {schema.ANCHOR_DAY})"
+        return cls(cleaning + other_cleaning, groups + Encoder({"uid": uid}), legacy)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """The feature columns of each row, followed by its other columns, such as the label."""
-        anchored = _anchor(_to_single_precision(rows) if self.legacy else rows)
-        grouped = self.groups.transform(_derive(self.cleaning.transform(anchored), self.legacy))
-        # Identity text is coded last, so that the passes over the group keys need no join.
-        features = self.identity_codes.transform(grouped).withColumn(
-            "uid", F.concat_ws("_", BY_CARD_ADDRESS.name, schema.ANCHOR_DAY)
-        )
+        # Only keys and their sources pass through the joins. The rest is cleaned on unpacking.
+        keys = {key for lookup in self.cleaning.lookups + self.groups.lookups for key in lookup.keys}
+        early = [name for name in rows.columns if name in {*keys, *_UNSHIFTED, SIDE, "d1", "d15"}]
+        narrow = clean(pack_columns(rows, early, "_rest"), self.cleaning, early, self.legacy)
+        grouped = unpack_columns(self.groups.transform(_derive(narrow, self.legacy)), "_rest")
+        features = clean(grouped, self.cleaning, INPUT_TYPES.keys() - early, self.legacy)
         if self.legacy:
             features = _spell_missing_as_nan(features)
         ordered = [name for name in feature_columns() if name != SIDE or SIDE in rows.columns]
-        return features.selectExpr(*ordered, *(n for n in rows.columns if n not in ordered))
+        return features.selectExpr(*ordered, *(quote(n) for n in rows.columns if n not in ordered))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the recipe, so that later transactions can be given the same features."""
@@ -170,27 +203,14 @@ class FeatureRecipe:
         return cls(**stages, **storage.read_json(spark, storage.child(folder, _SETTINGS)))
 
 
-def _anchor(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: anchor_delta(name, TIME) for name in schema.DRIFTING_DELTAS})
-
-
-def _fit_cleaning(rows: DataFrame) -> tuple[Encoder, Encoder]:
-    """Transaction and identity columns are fitted apart, because only the latter need the join."""
-    own, joined = schema.KEPT_TYPES, schema.IDENTITY_FIELD_TYPES
-    codes, identity_codes, shifts, identity_shifts = run_concurrently(
-        rows.sparkSession,
-        lambda: fit_label_codes(rows, schema.text_columns(own)),
-        lambda: fit_label_codes(rows, schema.text_columns(joined)),
-        lambda: fit_min_shift(rows, schema.numeric_columns(own, without=_UNSHIFTED)),
-        lambda: fit_min_shift(rows, schema.numeric_columns(joined)),
-    )
-    return codes + shifts + identity_shifts, identity_codes
+def _anchor(rows: DataFrame, columns: Collection[str]) -> DataFrame:
+    drifting = [name for name in schema.DRIFTING_DELTAS if name in columns]
+    return rows.withColumns({name: anchor_delta(name, TIME) for name in drifting})
 
 
 def _derive(cleaned: DataFrame, legacy: bool) -> DataFrame:
     """The row-wise features of cleaned transactions."""
     if legacy:
-        cleaned = _to_single_precision(cleaned)
         outsider = gap_flag("d1", mask_sentinel("d15"), missing_flag=1)
     else:
         outsider = gap_flag(mask_sentinel("d1"), mask_sentinel("d15"))
@@ -205,9 +225,10 @@ def _derive(cleaned: DataFrame, legacy: bool) -> DataFrame:
     )
 
 
-def _to_single_precision(rows: DataFrame) -> DataFrame:
+def _to_32_bits(rows: DataFrame, columns: Collection[str]) -> DataFrame:
     """Card and region stay exact: rounding them would merge different customers."""
-    rounded = schema.numeric_columns(INPUT_TYPES, without=(ID, CARD, ADDRESS))
+    numeric = schema.numeric_columns(INPUT_TYPES, without=(ID, CARD, ADDRESS))
+    rounded = [name for name in numeric if name in columns]
     return with_expressions(rows, {n: f"CAST(float({n}) AS {INPUT_TYPES[n]})" for n in rounded})
 
 

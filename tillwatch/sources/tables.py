@@ -6,6 +6,7 @@ A table is ``<name>.parquet`` or, failing that, ``<name>.csv``; either may be a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,28 +53,37 @@ def read_side(
     side: int,
     columns: Sequence[str],
     identity: Sequence[str] = (),
+    *,
+    spread: bool = False,
 ) -> DataFrame:
-    """One row per transaction of a side: its id, ``columns``, and fields of its identity record."""
+    """One row per transaction of a side: its id, ``columns``, and fields of its identity record.
+
+    ``spread`` applies ``spread_over_cores``, for callers that do much work on each row.
+    """
     name = SIDE_NAMES[side]
-    wanted = [c for c in dict.fromkeys([ID, *columns]) if c != LABEL or side == TRAIN]
-    if not identity:
-        return read_table(spark, data_dir, f"{name}_transaction", wanted)
-    transactions, records = run_concurrently(
-        spark,
-        lambda: read_table(spark, data_dir, f"{name}_transaction", wanted),
-        lambda: read_table(spark, data_dir, f"{name}_identity", [ID, *identity]),
-    )
-    return enrich(transactions, records, ID)
+
+    def transactions() -> DataFrame:
+        wanted = [c for c in dict.fromkeys([ID, *columns]) if c != LABEL or side == TRAIN]
+        rows = read_table(spark, data_dir, f"{name}_transaction", wanted)
+        return spread_over_cores(rows, ID) if spread else rows
+
+    def records() -> DataFrame:
+        return read_table(spark, data_dir, f"{name}_identity", [ID, *identity])
+
+    return enrich(*run_concurrently(spark, transactions, records), ID) if identity else transactions()
 
 
 def read_sides(
-    spark: SparkSession, data_dir: str, columns: Sequence[str], identity: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str],
+    identity: Sequence[str] = (),
+    *,
+    spread: bool = False,
 ) -> DataFrame:
     """Both sides stacked under their tag. The label, if asked for, is null on the test side."""
-    sides = map_concurrently(
-        spark, lambda side: read_side(spark, data_dir, side, columns, identity), SIDE_NAMES
-    )
-    return tagged_union(dict(zip(SIDE_NAMES, sides)), SIDE)
+    read = partial(read_side, spark, data_dir, columns=columns, identity=identity, spread=spread)
+    return tagged_union(dict(zip(SIDE_NAMES, map_concurrently(spark, read, SIDE_NAMES))), SIDE)
 
 
 def stream_table(
