@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.sql_text import quote
-from tillwatch.operators.reshaping import repeat_rows
+from tillwatch.operators.lookups import Lookup, matching, not_matching
+
+_Join = Callable[[DataFrame, DataFrame, str], DataFrame]
 
-_COPIES = "_copies"
+_FLOOD = 1_000
 
 
 def enrich(rows: DataFrame, records: DataFrame, key: str, *, flag: str | None = None) -> DataFrame:
@@ -18,31 +22,29 @@ def enrich(rows: DataFrame, records: DataFrame, key: str, *, flag: str | None =
     whenever a later step uses none of the records' fields. ``flag`` names an optional column that
     tells a record full of nulls from no record.
     """
-    if flag is None:
-        return rows.join(records.dropDuplicates([key]), key, "left")
-    flagged = records.selectExpr(f"true AS {quote(flag)}", "*")
-    return enrich(rows, flagged, key).withColumn(flag, F.col(flag).isNotNull())
+    if flag is not None:
+        return _flagged(enrich, rows, records, key, flag)
+    return rows.join(records.dropDuplicates([key]), key, "left")
 
 
 def enrich_keeping_repeats(
     rows: DataFrame, records: DataFrame, key: str, *, flag: str | None = None
 ) -> DataFrame:
-    """A plain left join, one row per matching pair, that is safe against a flood of copies.
+    """A plain left join, one row per matching pair, for ``rows`` that hold each key once.
 
-    Copies of a record cross the shuffle as one row with a count and are multiplied out afterwards.
+    Spark cannot split the right side of a left join, so a flood of records under one key would
+    land in one task. Such records stay where they are, and their rows are brought to them.
     """
-    return repeat_rows(enrich_counting_repeats(rows, records, key, _COPIES, flag=flag), _COPIES)
-
-
-def enrich_counting_repeats(
-    rows: DataFrame, records: DataFrame, key: str, copies: str, *, flag: str | None = None
-) -> DataFrame:
-    """A left join in short form: a row per distinct record, and in ``copies`` how often it occurs."""
-    counted = records.groupBy(*records.columns).agg(F.count("*").alias(copies))
-    flags = [f"{quote(copies)} IS NOT NULL AS {quote(flag)}"] if flag else []
-    return rows.join(counted, key, "left").selectExpr(
-        *map(quote, rows.columns),
-        *flags,
-        *(quote(name) for name in records.columns if name != key),
-        f"coalesce({quote(copies)}, 1) AS {quote(copies)}",
-    )
+    if flag is not None:
+        return _flagged(enrich_keeping_repeats, rows, records, key, flag)
+    records = records.dropna(subset=[key])
+    flooded = Lookup.of(records.groupBy(key).count().where(f"count > {_FLOOD}").select(key), [key])
+    if not flooded.row_count:
+        return rows.join(records, key, "left")
+    ordinary = not_matching(rows, flooded).join(not_matching(records, flooded), key, "left")
+    return ordinary.unionByName(matching(records, Lookup.of(matching(rows, flooded), [key])))
+
+
+def _flagged(join: _Join, rows: DataFrame, records: DataFrame, key: str, flag: str) -> DataFrame:
+    marked = records.selectExpr(f"true AS {quote(flag)}", "*")
+    return join(rows, marked, key).withColumn(flag, F.col(flag).isNotNull())

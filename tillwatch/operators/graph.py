@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.lookups import Lookup, attach, matching
 from tillwatch.operators.reshaping import union_all
-from tillwatch.sources.workspace import checkpoint
+from tillwatch.sources.workspace import checkpoint, output_folder, store
 
 
 def connected_components(edges: DataFrame) -> Lookup:
@@ -40,8 +40,13 @@ def connected_components(edges: DataFrame) -> Lookup:
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
+    """The edges without loops and repeats, as a written table.
+
+    A checkpoint would keep Spark's size estimate, which every join multiplies. After some twenty
+    passes that number has millions of digits, and planning takes minutes.
+    """
     ordered = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-    return checkpoint(ordered.where("src < dst").distinct())
+    return store(ordered.where("src < dst").distinct(), output_folder(edges.sparkSession, "edges"))
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:

@@ -87,8 +87,12 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 
 def matching(rows: DataFrame, lookup: Lookup) -> DataFrame:
     """The rows whose key is in the look-up table, with its value columns."""
-    marked = replace(lookup, table=lookup.table.selectExpr("*", "true AS _found"))
-    return attach(rows, marked).where("_found").drop("_found")
+    return attach(rows, _marked(lookup)).where("_found").drop("_found")
+
+
+def not_matching(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    """The rows whose key is not in the look-up table."""
+    return attach(rows, _marked(lookup)).where("_found IS NULL").drop("_found", *lookup.values)
 
 
 def map_values(
@@ -122,6 +126,10 @@ def null_safe_join(
     return joined.drop(*aliases.values())
 
 
+def _marked(lookup: Lookup) -> Lookup:
+    return replace(lookup, table=lookup.table.selectExpr("*", "true AS _found"))
+
+
 def _join_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     limit = _broadcast_limit(rows.sparkSession)
     large = [lookup for lookup in lookups if lookup.size_bytes > limit]

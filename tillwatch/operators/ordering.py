@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.sql_text import quote
 from tillwatch.operators.reshaping import repeat_rows
 from tillwatch.operators.running import Sum, running
 
@@ -30,20 +32,19 @@ def slice_rows(
     return number_rows(rows, order, name).where(chosen).select(name, *rows.columns)
 
 
-def split_head(rows: DataFrame, order: Order, head_size: int, copies: str | None = None) -> DataFrame:
-    """Mark the first ``head_size`` rows as ``piece`` 'head' and all others as 'rest'.
+def split_head(rows: DataFrame, order: Order, head: int | Fraction) -> DataFrame:
+    """Mark the first rows as ``piece`` 'head' and all others as 'rest'.
 
-    Copies of a row count separately and may fall on both sides of the cut. They travel as one row
-    with a count; ``copies`` names that count if the caller has merged them already.
+    ``head`` is a number of rows, or a fraction of them that is rounded down. Copies of a row count
+    separately and may fall on both sides of the cut, but travel as one row with a count.
     """
-    if copies is None:
-        copies = "_copies"
-        rows = rows.groupBy(*rows.columns).agg(F.count("*").alias(copies))
-    placed = running(rows, order, before={"_earlier": Sum(copies)})
-    in_head = F.least(F.greatest(head_size - F.col("_earlier"), F.lit(0)), F.col(copies))
-    pieces = F.stack(F.lit(2), F.lit("head"), in_head, F.lit("rest"), F.col(copies) - in_head)
-    values = [name for name in rows.columns if name != copies]
-    return repeat_rows(placed.select(pieces.alias("piece", copies), *values), copies)
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    copies = Sum("_copies")
+    placed = running(counted, order, before={"_earlier": copies}, overall={"_total": copies})
+    size = head if isinstance(head, int) else f"_total * {head.numerator} div {head.denominator}"
+    in_head = f"least(greatest({size} - _earlier, 0), _copies)"
+    pieces = f"stack(2, 'head', {in_head}, 'rest', _copies - {in_head}) AS (piece, _copies)"
+    return repeat_rows(placed.selectExpr(pieces, *map(quote, rows.columns)), "_copies")
 
 
 def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:

@@ -111,16 +111,12 @@ def running(
         carried = carried.where("false")
 
     in_range = Window.partitionBy(*groups, _RANGE).orderBy(*order)
-    earlier = {
-        name: accumulator.of_pair(F.col(_carry(name)), accumulator.of_rows(_earlier(in_range)))
-        for name, accumulator in before.items()
-    }
-    whole = {
-        name: F.coalesce(_carry(name), accumulator.of_rows(_whole(in_range)))
-        for name, accumulator in overall.items()
-    }
-    joined = null_safe_join(ranged, F.broadcast(carried), [*groups, _RANGE])
-    return joined.withColumns(earlier | whole).select(*rows.columns, *before, *overall)
+    local = {name: part.of_rows(_earlier(in_range)) for name, part in before.items()}
+    local |= {name: part.of_rows(_whole(in_range)) for name, part in overall.items()}
+    merged = {name: part.of_pair(F.col(_carry(name)), F.col(name)) for name, part in before.items()}
+    merged |= {name: F.coalesce(_carry(name), name) for name in overall}
+    joined = null_safe_join(ranged.withColumns(local), F.broadcast(carried), [*groups, _RANGE])
+    return joined.withColumns(merged).select(*rows.columns, *merged)
 
 
 def _carried_values(

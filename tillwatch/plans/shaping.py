@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import schema
@@ -15,7 +17,7 @@ from tillwatch.functions.timeline import (
     offset_timestamp,
 )
 from tillwatch.operators import columns
-from tillwatch.operators.enrichment import enrich_counting_repeats, enrich_keeping_repeats
+from tillwatch.operators.enrichment import enrich_keeping_repeats
 from tillwatch.operators.ordering import slice_rows, split_head
 from tillwatch.operators.reshaping import subtract, tagged_union
 from tillwatch.operators.sampling import sample_by_key
@@ -23,7 +25,7 @@ from tillwatch.schema import ADDRESS, AMOUNT, CARD, DOMAIN, ID, LABEL, SIDE, TES
 from tillwatch.session import map_concurrently, run_concurrently
 from tillwatch.sources.storage import child
 from tillwatch.sources.tables import read_side, read_sides, read_table, spread_over_cores
-from tillwatch.sources.workspace import checkpoint_measured, output_folder, store
+from tillwatch.sources.workspace import output_folder, store
 
 _SHORT_NAMES = {ID: "txn_id", TIME: "dt", AMOUNT: "amt"}
 _STACKED_EXCERPT = (
@@ -126,11 +128,7 @@ def head_rest_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the joined train table into its earliest four fifths and the rest, repeats and all."""
     transactions = read_side(spark, data_dir, TRAIN, [TIME, LABEL])
     records = read_table(spark, data_dir, "train_identity", [ID, "deviceinfo"])
-    joined, measured = checkpoint_measured(
-        enrich_counting_repeats(transactions, records, ID, "copies"),
-        size="coalesce(sum(copies), 0)",
-    )
-    return split_head(joined, [TIME, ID], 4 * measured["size"] // 5, "copies")
+    return split_head(enrich_keeping_repeats(transactions, records, ID), [TIME, ID], Fraction(4, 5))
 
 
 def subtract_rows(spark: SparkSession, data_dir: str) -> DataFrame:

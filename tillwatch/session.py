@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -14,15 +14,28 @@ Result = TypeVar("Result")
 
 _MAX_CONCURRENT_ACTIONS = 12
 
+_SESSION_DEFAULTS = {
+    "spark.app.name": "tillwatch",
+    # Frees a checkpoint's files once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a longer method, and wide tables often generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One feature build generates several times the default of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session that suits the jobs. Master and resources belong to the deployment.
+    """Return a session tuned for wide tables. The library also works with any other session.
 
-    The library works with any session; this one also frees checkpoints that are no longer used.
+    Master and resources belong to the deployment, and its settings win over these defaults.
     """
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    conf.setIfMissing("spark.app.name", "tillwatch")
-    conf.setIfMissing("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    chosen = list((settings or {}).items())
+    # The deployment's settings become visible only once the JVM runs.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
+    for name, value in _SESSION_DEFAULTS.items():
+        conf.setIfMissing(name, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
