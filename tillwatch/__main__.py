@@ -1,32 +1,51 @@
-"""Command line: ``python -m tillwatch FOLDER --step 1``, then ``--step 2``."""
+"""Command line: run one of the two production steps, or any job by its name."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
+from tillwatch.jobs import all_jobs
 from tillwatch.plans.steps import FEATURE_STEP, TRAINING_STEP, run_step
 from tillwatch.plans.training import FULL_MODEL
 from tillwatch.session import build_session
+from tillwatch.sources.workspace import store
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one production step and log its report."""
-    parser = argparse.ArgumentParser(
-        prog="tillwatch", description="Build fraud features (step 1) or train on them (step 2)."
-    )
-    parser.add_argument("folder", help="where the feature tables and the model are kept")
-    parser.add_argument("--step", type=int, choices=(FEATURE_STEP, TRAINING_STEP), required=True)
-    parser.add_argument("--debug", action="store_true", help="use a seeded tenth of the input")
-    parser.add_argument("--data-dir", help="step 1: the raw tables, if they are not in FOLDER")
-    parser.add_argument("--legacy", action="store_true", help="step 1: use the 32-bit legacy rules")
-    parser.add_argument("--trees", type=int, default=FULL_MODEL.trees, help="step 2: model size")
-    options = parser.parse_args(arguments)
-
+    """Parse the arguments and run the command, logging its reports."""
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
+    options.command(options)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillwatch")
+    commands = parser.add_subparsers(required=True)
+
+    step = commands.add_parser("step", help="build the features (1) or train on them (2)")
+    step.set_defaults(command=_run_step)
+    step.add_argument("step", type=int, choices=(FEATURE_STEP, TRAINING_STEP))
+    step.add_argument("folder", help="where the feature tables and the model are kept")
+    step.add_argument("--debug", action="store_true", help="use a seeded tenth of the input")
+    step.add_argument("--data-dir", help="step 1: the raw tables, if they are not in the folder")
+    step.add_argument("--legacy", action="store_true", help="step 1: use the 32-bit legacy rules")
+    step.add_argument("--trees", type=int, default=FULL_MODEL.trees, help="step 2: model size")
+
+    job = commands.add_parser("job", help="run a job and show the first rows of its result")
+    job.set_defaults(command=_run_job)
+    job.add_argument("name", choices=list(all_jobs()), metavar="name", help="one of: %(choices)s")
+    job.add_argument("data_dir", help="the folder of the input tables")
+    job.add_argument("--out-dir", help="where the job keeps its tables, if it keeps any")
+    job.add_argument("--result", help="also store the whole result as Parquet in this folder")
+    return parser
+
+
+def _run_step(options: argparse.Namespace) -> None:
     run_step(
         build_session(),
         options.folder,
@@ -38,5 +57,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     )
 
 
+def _run_job(options: argparse.Namespace) -> None:
+    job = all_jobs()[options.name]
+    if options.out_dir and "out_dir" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{options.name} keeps no tables; use --result to store what it returns")
+    folders = {"out_dir": options.out_dir} if options.out_dir else {}
+    result = job(build_session(), options.data_dir, **folders)
+    (store(result, options.result) if options.result else result).show()
+
+
 if __name__ == "__main__":
     main()

@@ -58,11 +58,6 @@ def merge_over(summary: Column, window: WindowSpec) -> Column:
     )
 
 
-def count(summary: Column) -> Column:
-    """How many values a summary stands for."""
-    return F.coalesce(summary["n"], F.lit(0))
-
-
 def deviation(summary: Column) -> Column:
     """The sample standard deviation: null below two values, exactly 0 for equal ones."""
     spread = F.sqrt(summary["m2"] / (summary["n"] - 1))

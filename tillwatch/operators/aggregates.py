@@ -19,6 +19,7 @@ from tillwatch.operators.reshaping import (
     COLUMN_NO,
     COLUMNS_PER_SCAN,
     column_name,
+    distinct_cells,
     melt,
     union_all,
     value_columns,
@@ -105,8 +106,7 @@ def group_distinct(rows: DataFrame, keys: Sequence[str], values: Sequence[str])
     Several ``count(DISTINCT ...)`` in one aggregate copy the whole row once per count. Melting
     shuffles one narrow row per cell instead. A key that has only nulls gets no row.
     """
-    slots = value_columns(rows, values)
-    cells = melt(rows, values, keys, one_scan=True).dropna("all", subset=slots).distinct()
+    cells = distinct_cells(rows, values, keys, one_scan=True)
     counts = (f"count_if({COLUMN_NO} = {at}) AS {quote(name)}" for at, name in enumerate(values))
     return cells.groupBy(*keys).agg(*map(F.expr, counts))
 

@@ -69,7 +69,7 @@ def label_encoder(vocabularies: DataFrame, columns: Sequence[str], *, suffix: st
 
 
 def _summarize_vocabularies(known: DataFrame) -> list[Row]:
-    """Per column, the vocabulary's size and those of its entries that are within the inline bounds."""
+    """Per column, the vocabulary's size and its entries that are within the inline bounds."""
     inline = f"code < {_INLINE_CATEGORIES} AND octet_length(category) <= {_INLINE_CATEGORY_BYTES}"
     entries = f"collect_list(struct(code, hex(category) AS utf8)) FILTER (WHERE {inline})"
     entry_bytes = F.octet_length("category") + (ROW_OVERHEAD_BYTES + 2 * FIELD_BYTES)

@@ -70,7 +70,7 @@ def _follow(merge: Lookup, labels: Lookup) -> Lookup:
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each ``node`` that ``sources`` can reach, with its ``distance`` and the least ``origin`` there.
+    """Each reachable ``node``, its ``distance`` to the nearest sources, and their least origin.
 
     ``sources`` holds rows of ``node`` and ``origin``. The search is breadth-first from all of them
     at once and runs until nothing new is reached. A neighbour of one level lies in the level

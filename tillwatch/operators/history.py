@@ -33,8 +33,10 @@ def prior_statistics(
     Gives prior_rows, the prior_mean and prior_std of ``value``, prior_distinct for the non-null
     values of ``category``, and time_since_last.
     """
-    arrivals = _changes(rows, keys, F.col(time), ids, {"_time": F.col(time), "_value": F.col(value)})
-    first_seen = rows.dropna(subset=[category]).groupBy(*keys, category).agg(F.min(time).alias(_AT))
+    moment = F.col(time)
+    arrivals = _changes(rows, keys, moment, ids, {"_time": moment, "_value": F.col(value)})
+    sightings = rows.where(F.isnotnull(category)).groupBy(*keys, category)
+    first_seen = sightings.agg(F.min(time).alias(_AT))
     novelties = _changes(first_seen, keys, F.col(_AT), [category], {"_novel": F.lit(1)})
     state = {
         "prior_rows": Sum(F.col("_time").isNotNull().cast("int")),
@@ -118,8 +120,8 @@ def _presence_changes(
     """
     group, span = [*keys, feature.column], feature.span
     block = F.expr(f"(_time - pmod(_time, {span})) div {span}")
-    at_borders = rows.dropna(subset=[feature.column]).select(*group, F.col(time).alias("_time"))
-    at_borders = at_borders.select("*", F.explode(F.array(block, block + 1)).alias("_border"))
+    sightings = rows.where(F.isnotnull(feature.column)).select(*group, F.col(time).alias("_time"))
+    at_borders = sightings.select("*", F.explode(F.array(block, block + 1)).alias("_border"))
     borders = at_borders.groupBy(*group, "_border").agg(
         F.min(F.when(F.col("_border") == block, F.col("_time"))).alias("_enters"),
         F.max(F.when(F.col("_border") > block, F.col("_time") + span)).alias("_leaves"),

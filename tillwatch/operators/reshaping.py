@@ -103,6 +103,14 @@ def melt(
     return union_all(map(cells, batched(by_type, width)))
 
 
+def distinct_cells(
+    rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), *, one_scan: bool = False
+) -> DataFrame:
+    """The distinct rows of ``melt`` whose value is not null."""
+    present = " OR ".join(f"{slot} IS NOT NULL" for slot in value_columns(rows, columns))
+    return melt(rows, columns, keep, one_scan=one_scan).where(present).distinct()
+
+
 def value_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     """Names of the value columns of ``melt(rows, columns)``: ``value``, ``value_1`` and so on."""
     extra = range(1, len(_distinct_types(rows, columns)))

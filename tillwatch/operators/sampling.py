@@ -22,7 +22,8 @@ def in_share(key: str, start: float, end: float, seed: int) -> Column:
     """Whether a key lies between two shares of the seeded order; (0, 0.1) is the first tenth."""
     if not 0 <= start <= end <= 1:
         raise ValueError(f"shares must rise from 0 to 1, not from {start} to {end}")
-    return hash_bucket(key, seed).between(round(start * HASH_BUCKETS), round(end * HASH_BUCKETS) - 1)
+    first, beyond = (round(share * HASH_BUCKETS) for share in (start, end))
+    return hash_bucket(key, seed).between(first, beyond - 1)
 
 
 def sample_by_key(

@@ -17,6 +17,7 @@ from tillwatch.operators.metrics import NEGATIVES, POSITIVES, area_from_counts,
 from tillwatch.operators.reshaping import (
     COLUMN_NO,
     column_name,
+    distinct_cells,
     for_every_column,
     melt,
     value_columns,
@@ -41,7 +42,7 @@ def single_column_auc(rows: DataFrame, columns: Sequence[str], label: str) -> Da
 
 def distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``column_no``, the exact ``distinct_count`` of its non-null values."""
-    cells = melt(rows, columns).dropna("all", subset=value_columns(rows, columns)).distinct()
+    cells = distinct_cells(rows, columns)
     counted = cells.groupBy(COLUMN_NO).agg(F.count("*").alias("distinct_count"))
     return for_every_column(counted, columns).fillna(0)
 

@@ -95,7 +95,7 @@ class CountMinSketch:
 
 
 def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The text key is hashed because ``xxhash64`` skips nulls, confusing (1, null) and (null, 1)."""
+    """Hash the text key: ``xxhash64`` skips nulls, and would confuse (1, null) with (null, 1)."""
     return rows.withColumn("_key_hash", F.xxhash64(composite_key(*keys)))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.jobs import job
 from tillwatch.operators.graph import connected_components, nearest_sources
 from tillwatch.operators.lookups import Lookup, attach, matching
 from tillwatch.operators.reshaping import filter_by_tag
@@ -18,6 +19,7 @@ from tillwatch.session import run_concurrently
 from tillwatch.sources.workspace import checkpoint
 
 
+@job
 def link_entities_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity with the id, size and known fraud of the group that shared devices tie it to."""
     entities, edges = _device_graph(read_entity_rows(spark, data_dir, [LABEL], [DEVICE]))
@@ -33,6 +35,7 @@ def link_entities_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select(*ENTITY, "group_id", "group_entities", "group_rows", "group_frauds")
 
 
+@job
 def hops_to_known_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each test transaction, the shared-device steps to the nearest entity with a fraud."""
     rows = read_entity_rows(spark, data_dir, [LABEL], [DEVICE])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import schema
 from tillwatch.functions.missing import SENTINEL
+from tillwatch.jobs import job
 from tillwatch.operators.aggregates import group_statistics, rank_by_frequency
 from tillwatch.operators.columns import rename_columns
 from tillwatch.operators.encoders import (
@@ -31,6 +32,7 @@ from tillwatch.sources.tables import read_side, read_sides, read_table
 from tillwatch.sources.workspace import output_folder, store
 
 
+@job
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace every text column of the transactions by its frequency rank."""
     columns = schema.text_columns(schema.BASE_TYPES)
@@ -38,6 +40,7 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return _encoded(rows, fit_label_codes(rows, columns))
 
 
+@job
 def category_vocabularies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -49,6 +52,7 @@ def category_vocabularies(
     return store(union_all(counted), output_folder(spark, "vocabularies", out_dir))
 
 
+@job
 def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each transaction by how common its card, region, mail domain and distance are."""
     columns = [ADDRESS, CARD, "card2", "card3", DOMAIN]
@@ -58,6 +62,7 @@ def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return _encoded(rows, fit_group_features(rows, features))
 
 
+@job
 def cross_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code card with region, that pair with the purchaser's domain, and the two mail domains."""
     rows = read_sides(spark, data_dir, [CARD, ADDRESS, DOMAIN, "r_emaildomain"])
@@ -69,6 +74,7 @@ def cross_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return _encoded(rows, encoder)
 
 
+@job
 def group_mean_std_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the mean and deviation of three values within three ever finer card groups."""
     values = [AMOUNT, "d9", "d11"]
@@ -76,6 +82,7 @@ def group_mean_std_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return _encoded(rows, fit_group_features(rows, statistics(values, CARD_KEYS, ["mean", "std"])))
 
 
+@job
 def group_distinct_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach how many different domains, distances and amounts the inferred customer shows."""
     values = [DOMAIN, "dist1", "c13", "v127", "v136", "v307", "v309", "v314", "v320"]
@@ -83,6 +90,7 @@ def group_distinct_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return _encoded(rows, fit_group_features(rows, [DistinctCount(v, BY_ENTITY) for v in values]))
 
 
+@job
 def min_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shift the base numeric columns to start at zero, with -1 for a missing value."""
     columns = schema.numeric_columns(schema.BASE_TYPES, without=(ID, schema.TIME, AMOUNT, CARD))
@@ -90,6 +98,7 @@ def min_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return _encoded(rows, fit_min_shift(rows, columns))
 
 
+@job
 def group_stats_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """A per-card table of statistics, chosen by name, for several value columns."""
     values = [AMOUNT, "dist1", "c13", "d15"]
@@ -102,11 +111,13 @@ def group_stats_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return rename_columns(group_statistics(rows, [CARD], values, list(outputs)), outputs)
 
 
+@job
 def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all cards by their number of transactions, to see how skewed the key is."""
     return rank_by_frequency(read_sides(spark, data_dir, [CARD]), [CARD])
 
 
+@job
 def lookup_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map both mail domains to their provider, keeping a domain that the table lacks."""
     outputs = {DOMAIN: "p_provider", "r_emaildomain": "r_provider"}
@@ -115,6 +126,7 @@ def lookup_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapped.select(SIDE, ID, *outputs.values())
 
 
+@job
 def fit_train_apply_test(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Inferred customers, or entities: who they are and how each transaction compares with its peers."""
+"""Inferred customers, or entities: who they are, and how a transaction compares with theirs."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.amounts import exact_amount, reported_amount
 from tillwatch.functions.keys import composite_key
 from tillwatch.functions.timeline import SECONDS_PER_DAY, first_use_day, month_index
+from tillwatch.jobs import job
 from tillwatch.operators.aggregates import ROW_COUNT, value_counts
 from tillwatch.operators.columns import rename_columns
 from tillwatch.operators.encoders import DistinctCount, Frequency, Statistic, fit_group_features
@@ -51,6 +52,7 @@ def read_entity_rows(
     return with_entity(read_sides(spark, data_dir, [*ENTITY_INPUTS, *columns], identity))
 
 
+@job
 def entity_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each transaction its entity's text key, which no other row affects, and its size."""
     rows = read_entity_rows(spark, data_dir)
@@ -59,6 +61,7 @@ def entity_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.select(SIDE, ID, *ENTITY, uid, F.col(ROW_COUNT).alias("entity_rows"))
 
 
+@job
 def entity_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each transaction with all those of the same entity."""
     rows = read_entity_rows(spark, data_dir, [AMOUNT, DOMAIN], [DEVICE])
@@ -76,6 +79,7 @@ def entity_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select(SIDE, ID, *ENTITY, "entity_share", *amounts, "domain_count", "device_count")
 
 
+@job
 def entity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of entities, with their activity, spending, known fraud and usual mail domain."""
     rows = read_entity_rows(spark, data_dir, [AMOUNT, DOMAIN, LABEL])
@@ -103,6 +107,7 @@ def entity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def point_in_time_entity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entity's statistics over its earlier transactions, so that no feature sees the future."""
     rows = read_entity_rows(spark, data_dir, [AMOUNT, DOMAIN])
@@ -115,6 +120,7 @@ def point_in_time_entity_features(spark: SparkSession, data_dir: str) -> DataFra
     return rename_columns(prior_statistics(rows, [SIDE, ID], ENTITY, TIME, AMOUNT, DOMAIN), names)
 
 
+@job
 def trailing_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card's activity in the day and the 30 days before each transaction, to expose bursts."""
     day, month = SECONDS_PER_DAY, 30 * SECONDS_PER_DAY

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import schema
+from tillwatch.jobs import job
 from tillwatch.operators.metrics import binned_area_under_roc
 from tillwatch.operators.sketches import CountMinSketch, approx_distinct, approx_quantiles
 from tillwatch.plans.entities import read_entity_rows
@@ -15,6 +16,7 @@ from tillwatch.sources.tables import read_side, read_sides
 from tillwatch.sources.workspace import output_folder
 
 
+@job
 def approx_group_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each card's distinct amounts, mail domains and devices in bounded space."""
     rows = read_sides(spark, data_dir, [CARD, AMOUNT, DOMAIN], [DEVICE])
@@ -26,6 +28,7 @@ def approx_group_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_frequency_encode(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -36,12 +39,14 @@ def approx_frequency_encode(
     return CountMinSketch.load(spark, folder).with_share(rows, "uid_fe").select(SIDE, ID, "uid_fe")
 
 
+@job
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles and tails of every numeric model input."""
     columns = schema.numeric_columns(schema.KEPT_TYPES, without=(ID, TIME))
     return approx_quantiles(read_sides(spark, data_dir, columns), columns, [1, 25, 50, 75, 99])
 
 
+@job
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the ROC area of several columns as fraud scores, without ranking the rows."""
     scores = [AMOUNT, "dist1", "c1", "c13", "d1", "d15"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch import schema
 from tillwatch.functions.keys import hash_bucket
 from tillwatch.functions.timeline import month_index, month_label
+from tillwatch.jobs import job
 from tillwatch.models.boosting import feature_array
 from tillwatch.operators.columns import columns_except
 from tillwatch.operators.encoders import Statistic, fit_group_features
@@ -30,6 +31,7 @@ from tillwatch.sources.tables import read_side
 CLASS_COUNTS = (f"{POSITIVES} AS fraud_count", f"{NEGATIVES} AS clean_count")
 
 
+@job
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the labelled transactions 80/20 into training and hold-out rows, repeatably."""
     return read_side(spark, data_dir, TRAIN, [LABEL]).withColumns(
@@ -40,6 +42,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the raw numeric model inputs of each labelled transaction into one ordered array."""
     numeric = schema.numeric_columns(schema.KEPT_TYPES)
@@ -49,12 +52,14 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(ID, LABEL, features.alias("features"))
 
 
+@job
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight the training rows so that the rare fraud class counts as much as the common one."""
     training, _ = split_holdout(read_side(spark, data_dir, TRAIN, [LABEL]), ID)
     return with_class_weights(training, LABEL)
 
 
+@job
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC area of the amount as a fraud score, for each month and overall."""
     rows = read_side(spark, data_dir, TRAIN, [TIME, AMOUNT, LABEL])
@@ -67,11 +72,13 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.unionByName(overall).selectExpr("segment", *CLASS_COUNTS, "auc")
 
 
+@job
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and false alarms at every threshold on the amount, for choosing an operating point."""
     return roc_points(read_side(spark, data_dir, TRAIN, [AMOUNT, LABEL]), AMOUNT, LABEL)
 
 
+@job
 def entity_rate_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the hold-out by the known fraud rate of its entity, else of its card, else of all."""
     training, holdout = split_holdout(_labelled_entity_rows(spark, data_dir), ID)
@@ -91,6 +98,7 @@ def entity_rate_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_auc(scored, {"auc": "score"}, LABEL)
 
 
+@job
 def holdout_entity_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many held-out rows belong to entities seen in training, for a random and a time split."""
     rows = _labelled_entity_rows(spark, data_dir)
@@ -115,6 +123,7 @@ def holdout_entity_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged_union({kind: leakage(kind) for kind in splits}, "split_kind").fillna(0)
 
 
+@job
 def entity_label_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether entities are more often all-fraud or all-honest than the groups of coarser keys."""
     rows = _labelled_entity_rows(spark, data_dir)

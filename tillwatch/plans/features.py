@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.jobs import job
 from tillwatch.operators.aggregates import value_counts
 from tillwatch.operators.reshaping import union_all
 from tillwatch.operators.sampling import sample_by_key
@@ -79,6 +80,7 @@ def compute_features(
     return recipe.transform(labelled)
 
 
+@job
 def build_feature_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -86,12 +88,14 @@ def build_feature_tables(
     return _store_and_read_back(compute_features(spark, data_dir), out_dir, _FEATURE_EXCERPT)
 
 
+@job
 def debug_feature_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the feature tables from a repeatable tenth of the transactions, as a cheap trial."""
     features = compute_features(spark, data_dir, debug=True)
     return _store_and_read_back(features, out_dir, _DEBUG_EXCERPT)
 
 
+@job
 def features_as_written(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -100,6 +104,7 @@ def features_as_written(
     return _store_and_read_back(features, out_dir, _LEGACY_EXCERPT).fillna(0)
 
 
+@job
 def preprocess_transactions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

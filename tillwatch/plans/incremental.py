@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import moments
 from tillwatch.functions.timeline import month_index
+from tillwatch.jobs import job
 from tillwatch.operators.lookups import Lookup, attach
 from tillwatch.operators.reshaping import union_all
 from tillwatch.schema import ADDRESS, AMOUNT, CARD, DOMAIN, ID, LABEL, TEST, TIME, TRAIN
@@ -63,6 +64,7 @@ class StoredGroupStatistics:
         return rows.groupBy(*self._keys, self._category).agg(*self._merged)
 
 
+@job
 def merge_encoder_statistics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -137,6 +139,7 @@ class StoredLabels:
         return self._unmatched.read()
 
 
+@job
 def merge_label_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

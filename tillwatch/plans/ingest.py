@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import schema
+from tillwatch.jobs import job
 from tillwatch.operators.aggregates import value_counts
 from tillwatch.schema import ID, LABEL, TRAIN
 from tillwatch.session import run_concurrently
@@ -32,6 +33,7 @@ def parse_transaction_lines(lines: DataFrame) -> csv_lines.ParsedLines:
     return csv_lines.parse_by_position(lines, schema.BASE_TYPES, ID, header_start="TransactionID")
 
 
+@job
 def load_transaction_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -40,6 +42,7 @@ def load_transaction_csv(
     return _store_parsed(parsed, output_folder(spark, "transactions", out_dir))
 
 
+@job
 def load_identity_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store identity files as one typed table, however their headers spell and order the columns.
 
@@ -60,12 +63,14 @@ def load_identity_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     return run_concurrently(spark, store_lines, report_headers)[0]
 
 
+@job
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction file's column types, showing where a stray value turns numbers into text."""
     lines = read_table(spark, data_dir, "transaction_lines")
     return csv_lines.infer_types(spread_over_cores(lines, "line_id"))
 
 
+@job
 def export_joined_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the labelled, joined train table as CSV without loss; return an excerpt read back."""
     folder = output_folder(spark, "export", out_dir)

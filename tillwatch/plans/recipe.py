@@ -177,7 +177,7 @@ class FeatureRecipe:
     def transform(self, rows: DataFrame) -> DataFrame:
         """The feature columns of each row, followed by its other columns, such as the label."""
         # Only keys and their sources pass through the joins. The rest is cleaned on unpacking.
-        keys = {key for lookup in self.cleaning.lookups + self.groups.lookups for key in lookup.keys}
+        keys = {key for lookup in (self.cleaning + self.groups).lookups for key in lookup.keys}
         early = [name for name in rows.columns if name in {*keys, *_UNSHIFTED, SIDE, "d1", "d15"}]
         narrow = clean(pack_columns(rows, early, "_rest"), self.cleaning, early, self.legacy)
         grouped = unpack_columns(self.groups.transform(_derive(narrow, self.legacy)), "_rest")
@@ -235,5 +235,5 @@ def _to_32_bits(rows: DataFrame, columns: Collection[str]) -> DataFrame:
 def _spell_missing_as_nan(features: DataFrame) -> DataFrame:
     averaged = {f.value for f in card_features() + entity_features() if isinstance(f, Statistic)}
     doubles = [name for name in averaged if INPUT_TYPES[name] == "double"]
-    sentinel = number(SENTINEL)
-    return with_expressions(features, {n: f"if({n} = {sentinel}, double('nan'), {n})" for n in doubles})
+    masked = {name: f"if({name} = {number(SENTINEL)}, double('nan'), {name})" for name in doubles}
+    return with_expressions(features, masked)

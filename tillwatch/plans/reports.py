@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.amounts import amount_total
 from tillwatch.functions.sql_text import number
 from tillwatch.functions.timeline import month_index
+from tillwatch.jobs import job
 from tillwatch.operators.enrichment import enrich
 from tillwatch.operators.profiling import key_occurrences, profile_columns
 from tillwatch.operators.reshaping import tagged_union
@@ -24,6 +25,7 @@ _COUNTERPARTS = {
 }
 
 
+@job
 def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of each input, and the key faults that would lose or multiply rows."""
     tables = _read_inputs(spark, data_dir)
@@ -49,6 +51,7 @@ def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.selectExpr("inline(report)")
 
 
+@job
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, missing values and range of every column of the four wide inputs."""
     tables = _read_inputs(spark, data_dir)
@@ -56,6 +59,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged_union(dict(zip(tables, profiles)), "table_name")
 
 
+@job
 def monthly_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, fraud and identity coverage by month and product."""
     transactions = read_side(spark, data_dir, TRAIN, [TIME, "productcd", AMOUNT, CARD, LABEL])

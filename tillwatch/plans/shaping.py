@@ -16,6 +16,7 @@ from tillwatch.functions.timeline import (
     month_index,
     offset_timestamp,
 )
+from tillwatch.jobs import job
 from tillwatch.operators import columns
 from tillwatch.operators.enrichment import enrich_keeping_repeats
 from tillwatch.operators.ordering import slice_rows, split_head
@@ -35,6 +36,7 @@ _STACKED_EXCERPT = (
 )
 
 
+@job
 def conform_and_stack(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the kept columns of both sides, with 32-bit floats, and the labels apart from them.
 
@@ -58,6 +60,7 @@ def conform_and_stack(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored.select(*_STACKED_EXCERPT)
 
 
+@job
 def enrich_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction once per identity row of its side, or once with nulls if it has none."""
 
@@ -71,6 +74,7 @@ def enrich_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged_union({TRAIN: train, TEST: test}, SIDE)
 
 
+@job
 def mask_and_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spell missing values as null for statistics, as -1 for storage and as 0 for a model."""
     values = ["dist1", "dist2", "d4", "d10", "d15"]
@@ -86,6 +90,7 @@ def mask_and_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sides(spark, data_dir, [*values, DOMAIN]).select(SIDE, ID, *spellings, DOMAIN)
 
 
+@job
 def replace_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spell out the match flags, fold rare card kinds into common ones, zero unknown distances."""
     recodings = {
@@ -97,8 +102,9 @@ def replace_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.replace_values(rows, recodings)
 
 
+@job
 def time_amount_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features that need no other row: calendar time, drift-free deltas, cents, the gap flag."""
+    """The row-wise features: calendar time, drift-free day deltas, cents and the gap flag."""
     rows = read_sides(spark, data_dir, [TIME, AMOUNT, "d1", *schema.DRIFTING_DELTAS])
     return rows.select(
         SIDE,
@@ -112,11 +118,13 @@ def time_amount_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeatable tenth of the transactions that debug runs work on."""
     return sample_by_key(read_sides(spark, data_dir, [TIME, AMOUNT, CARD, LABEL]), ID)
 
 
+@job
 def row_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all transactions in time order; return positions 1 to 3 and the middle half."""
     rows = read_sides(spark, data_dir, [TIME, AMOUNT])
@@ -124,6 +132,7 @@ def row_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return slice_rows(rows, [TIME, ID, SIDE], [1, 2, 3, range(size // 4, 3 * size // 4)])
 
 
+@job
 def head_rest_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the joined train table into its earliest four fifths and the rest, repeats and all."""
     transactions = read_side(spark, data_dir, TRAIN, [TIME, LABEL])
@@ -131,6 +140,7 @@ def head_rest_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_head(enrich_keeping_repeats(transactions, records, ID), [TIME, ID], Fraction(4, 5))
 
 
+@job
 def subtract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of card, region and mail domain that occur in test but never in train."""
     test, train = map_concurrently(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch import schema
 from tillwatch.functions.timeline import elapsed_days, month_index
+from tillwatch.jobs import job
 from tillwatch.operators import screening
 from tillwatch.operators.columns import rename_columns
 from tillwatch.operators.correlation import block_correlations, correlated_families
@@ -27,6 +28,7 @@ _INPUT_GROUPS = (
 )
 
 
+@job
 def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen every numeric column by how well it alone separates fraud from honest payments."""
     columns = schema.numeric_columns(schema.TRANSACTION_TYPES, without=[ID])
@@ -34,6 +36,7 @@ def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.single_column_auc(rows, columns, LABEL)
 
 
+@job
 def v_missing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the v columns that are null in exactly the same rows."""
     return missing_together(read_side(spark, data_dir, TRAIN, V_COLUMNS), V_COLUMNS).selectExpr(
@@ -41,6 +44,7 @@ def v_missing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def v_column_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all v columns within their blocks."""
     pairs = block_correlations(read_side(spark, data_dir, TRAIN, V_COLUMNS), V_BLOCKS)
@@ -49,6 +53,7 @@ def v_column_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def v_column_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose from each family of strongly correlated v columns the one with the most values."""
     rows = read_side(spark, data_dir, TRAIN, V_COLUMNS)
@@ -62,13 +67,15 @@ def v_column_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in sorted(V_COLUMNS, key=lambda name: -distinct[name]):
         chosen.setdefault(families[name], name)
     number = {name: place for place, name in enumerate(V_COLUMNS, start=1)}
-    return small_table(
-        spark,
-        [(number[v], number[first], distinct[v], chosen[first] == v) for v, first in families.items()],
-        "v_number int, family_id int, distinct_count bigint, chosen boolean",
-    )
+    records = [
+        (number[name], number[first], distinct[name], chosen[first] == name)
+        for name, first in families.items()
+    ]
+    ddl = "v_number int, family_id int, distinct_count bigint, chosen boolean"
+    return small_table(spark, records, ddl)
 
 
+@job
 def time_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns whose link to fraud in the first month fails in the last."""
     rows = read_side(spark, data_dir, TRAIN, [*schema.KEPT_COLUMNS, LABEL], schema.IDENTITY_FIELDS)
@@ -80,6 +87,7 @@ def time_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(areas).selectExpr("*", "(last_auc < 0.5) IS TRUE AS failed")
 
 
+@job
 def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each input column's distribution moves between train and test."""
     rows = read_sides(spark, data_dir, schema.KEPT_COLUMNS, schema.IDENTITY_FIELDS)
@@ -92,6 +100,7 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return rename_columns(union_all(shifts), names)
 
 
+@job
 def anchor_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the day deltas that subtracting the elapsed days steadies within an entity."""
     rows = read_entity_rows(spark, data_dir, schema.D_COLUMNS)

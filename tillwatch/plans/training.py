@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.jobs import job
 from tillwatch.models.boosting import BoostedModel, BoostingSettings
 from tillwatch.models.inspection import top_reasons
 from tillwatch.models.validation import Learner
@@ -62,6 +63,7 @@ def train_on(labelled: DataFrame, settings: BoostingSettings = FULL_MODEL) -> Tr
     return TrainingResult(model, scored, size, area.positives, area.auc)
 
 
+@job
 def train_and_evaluate(
     spark: SparkSession,
     data_dir: str,
@@ -75,6 +77,7 @@ def train_and_evaluate(
     return result.holdout.withColumn("auc", F.lit(result.auc).cast("double"))
 
 
+@job
 def score_test_transactions(
     spark: SparkSession,
     data_dir: str,
@@ -96,6 +99,7 @@ def score_test_transactions(
     return scores
 
 
+@job
 def explain_scores(
     spark: SparkSession,
     data_dir: str,

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 _DIALECT = {
@@ -35,19 +35,21 @@ def read_written_csv(
 
     Without ``line_breaks`` in any value, several tasks can share one file.
     """
-    # Null gets a spelling that no text has, or the reader would turn "" into null too.
-    strict = {"nullValue": uuid.uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"}
-    reader = spark.read.schema(schema).options(**_DIALECT, **strict)
-    return reader.options(lineSep="\n", multiLine=line_breaks).csv(folder)
+    reader = _reader(spark).schema(schema)
+    return reader.options(mode="FAILFAST", lineSep="\n", multiLine=line_breaks).csv(folder)
 
 
 def read_csv(
     spark: SparkSession, path: str, *, infer_types: bool = False, line_breaks: bool = False
 ) -> DataFrame:
-    """Read a CSV file or folder by its header. An empty field is null.
+    """Read a CSV file or folder by its header.
 
     Columns are text unless ``infer_types`` is set, which costs a pass over the data. A file whose
     header differs from the first one's is an error instead of being read into the wrong columns.
     """
-    reader = spark.read.options(**_DIALECT, enforceSchema=False)
-    return reader.options(inferSchema=infer_types, multiLine=line_breaks).csv(path)
+    return _reader(spark).options(inferSchema=infer_types, multiLine=line_breaks).csv(path)
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    # Null gets a spelling that no text has, or the reader would turn "" into null too.
+    return spark.read.options(**_DIALECT, nullValue=uuid.uuid4().hex, enforceSchema=False)

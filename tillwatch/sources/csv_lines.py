@@ -90,7 +90,7 @@ def parse_by_position(
 
 
 def file_headers(lines: DataFrame) -> Lookup:
-    """Per file, its first line as ``header`` and that line's ``names``, null if it is unreadable."""
+    """Per file, its first line as ``header`` and that line's ``names``, null if unreadable."""
     first = F.min(F.struct("line_no", "line_text"))["line_text"].alias("header")
     names = f"if(header = '', NULL, {split_fields('header')}) AS names"
     return Lookup.of(lines.groupBy("file_name").agg(first).selectExpr("*", names), ["file_name"])
@@ -134,7 +134,7 @@ def header_faults(headers: Lookup, columns: Sequence[str]) -> DataFrame:
 def infer_types(lines: DataFrame) -> DataFrame:
     """Per file and header field: its place, name, narrowest ``data_type`` and ``empty_count``.
 
-    Every data line has a say: those that are well quoted, as wide as the header and not equal to it.
+    Every line has a say that is well quoted, as wide as the header and not equal to it.
     """
     headers = file_headers(lines)
     data = _with_fields(attach(lines, headers)).where(

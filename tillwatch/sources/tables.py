@@ -70,7 +70,9 @@ def read_side(
     def records() -> DataFrame:
         return read_table(spark, data_dir, f"{name}_identity", [ID, *identity])
 
-    return enrich(*run_concurrently(spark, transactions, records), ID) if identity else transactions()
+    if not identity:
+        return transactions()
+    return enrich(*run_concurrently(spark, transactions, records), ID)
 
 
 def read_sides(

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.jobs import job
 from tillwatch.operators.aggregates import statistic_sql
 from tillwatch.operators.reshaping import union_all
 from tillwatch.operators.versions import first_sightings, newest_per_key
@@ -19,6 +20,7 @@ from tillwatch.sources.workspace import output_folder
 from tillwatch.streaming.runner import catch_up_with_state
 
 
+@job
 def stream_entity_stats(
     spark: SparkSession,
     data_dir: str,

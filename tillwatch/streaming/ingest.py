@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.jobs import job
 from tillwatch.operators.reshaping import union_all
 from tillwatch.operators.versions import newest_per_key
 from tillwatch.plans.ingest import parse_transaction_lines
@@ -21,6 +22,7 @@ from tillwatch.sources.workspace import output_folder
 from tillwatch.streaming.runner import catch_up, catch_up_with_state
 
 
+@job
 def stream_csv_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -48,6 +50,7 @@ def stream_csv_ingest(
     return tallies.read()
 
 
+@job
 def stream_identity_join(
     spark: SparkSession,
     data_dir: str,

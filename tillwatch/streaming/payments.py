@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.amounts import EXACT_AMOUNT_TYPE, exact_amount, reported_amount
 from tillwatch.functions.timeline import offset_timestamp
+from tillwatch.jobs import job
 from tillwatch.operators.lookups import Lookup
 from tillwatch.operators.versions import newest_per_key
 from tillwatch.schema import AMOUNT, CARD, FEED_PAYMENT_COLUMNS, ID, TEST, TIME
@@ -28,6 +29,7 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return newest_per_key(deliveries, [ID], DELIVERY_ORDER)
 
 
+@job
 def stream_feed_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -77,7 +79,7 @@ class DailyTotals:
         arrivals = Lookup.of(latest_deliveries(dated), [ID])
         # Totals go first: until they are stored, a retry needs the payments as they were before.
         if not self._totals.has(batch):
-            changed = self._changed_totals(arrivals).withColumn("batch", F.lit(batch).cast("bigint"))
+            changed = self._changed_totals(arrivals).selectExpr("*", f"{batch}L AS batch")
             self._totals.merge(changed, batch, folded=True)
         self._payments.merge(arrivals.table, batch, folded=True)
 
@@ -105,6 +107,7 @@ def _add_up(steps: DataFrame) -> DataFrame:
     return steps.groupBy(*_CARD_DAY).agg(*sums)
 
 
+@job
 def stream_card_daily_totals(
     spark: SparkSession,
     data_dir: str,

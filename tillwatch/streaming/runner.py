@@ -33,8 +33,12 @@ def catch_up_with_state(stream: DataFrame, folder: str, handle: BatchHandler) ->
     Spark stores the new state while it computes those rows. They are therefore computed here, in
     full and once, even if the handler goes on to skip the batch or to read it twice.
     """
+
+    def compute_and_handle(rows: DataFrame, batch: int) -> None:
+        handle(checkpoint(rows), batch)
+
     with _state_on_disk(stream.sparkSession):
-        query = _start(stream, folder, lambda rows, batch: handle(checkpoint(rows), batch), "update")
+        query = _start(stream, folder, compute_and_handle, "update")
     _wait_for(query)
 
 

@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.jobs import job
 from tillwatch.models.boosting import BoostedModel, BoostingSettings
 from tillwatch.operators.encoders import (
     Encoder,
@@ -50,6 +51,7 @@ _CARD_FEATURES = (Frequency(BY_CARD), Frequency(BY_CARD_ADDRESS), Statistic(AMOU
 _MODEL_INPUTS = tuple(name for name in FEED_PAYMENT_COLUMNS if name not in (ID, TIME))
 
 
+@job
 def stream_apply_encoders(
     spark: SparkSession,
     data_dir: str,
@@ -78,6 +80,7 @@ def stream_apply_encoders(
     return encoded.read()
 
 
+@job
 def stream_score_feed(
     spark: SparkSession,
     data_dir: str,
@@ -148,7 +151,9 @@ def _fit_encoders(rows: DataFrame, text_columns: Sequence[str], suffix: str = ""
     )
 
 
-def _fit_once(spark: SparkSession, folder: str, fit: Callable[[], dict[str, Any]]) -> dict[str, Any]:
+def _fit_once(
+    spark: SparkSession, folder: str, fit: Callable[[], dict[str, Any]]
+) -> dict[str, Any]:
     """Call ``fit`` unless an earlier run finished it, and return what it reported."""
     report, marker = child(folder, "fit.json"), child(folder, "_fitted")
     if not storage.exists(spark, marker):
