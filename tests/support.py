@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import importlib
 import os
-import pkgutil
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -15,7 +13,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch import plans, streaming
 from tillwatch.definitions import sql_definitions
 from tillwatch.schema import TABLE_TYPES
 
@@ -47,16 +44,6 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
-def job_named(name: str) -> Callable[..., DataFrame]:
-    """The batch or streaming job of that name."""
-    for package in (plans, streaming):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            job = getattr(importlib.import_module(found.name), name, None)
-            if getattr(job, "__module__", None) == found.name:
-                return job
-    raise LookupError(name)
-
-
 def by_definition(name: str, data_dir: str | Path) -> pa.Table:
     """What a job's SQL definition gives in DuckDB."""
     with duckdb.connect() as connection:
@@ -95,3 +82,12 @@ def tuples(rows: DataFrame) -> list[tuple]:
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would run."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def brute_force_auc(scores: Iterable[float], labels: Iterable[int]) -> float | None:
+    """The share of (positive, negative) pairs that the positive wins, ties counting half."""
+    scores, labels = np.array(list(scores)), np.array(list(labels))
+    positives, negatives = scores[labels == 1, None], scores[None, labels == 0]
+    if not positives.size or not negatives.size:
+        return None
+    return float((positives > negatives).mean() + (positives == negatives).mean() / 2)
