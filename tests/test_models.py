@@ -32,7 +32,7 @@ def rows(spark):
 
 @pytest.fixture(scope="module")
 def model(rows):
-    return BoostedModel.fit(rows.where("id < 1000"), FEATURES, "label", SMALL)
+    return BoostedModel.fit(rows.where("id < 1000"), FEATURES, "label", "id", SMALL)
 
 
 def test_missing_features_become_zero(spark):
@@ -55,6 +55,12 @@ def test_probability_is_that_of_spark_ml(rows, model):
     assert both.agg(F.max(gap)).first()[0] < 1e-12
 
 
+def test_the_model_does_not_depend_on_row_order(rows, model):
+    shuffled = rows.where("id < 1000").repartition(5).sortWithinPartitions("noise")
+    again = BoostedModel.fit(shuffled, FEATURES, "label", "id", SMALL)
+    assert tuples(again.score(rows)) == tuples(model.score(rows))
+
+
 def test_a_loaded_model_scores_the_same(spark, rows, model, tmp_path):
     model.save(spark, str(tmp_path))
     loaded = BoostedModel.load(spark, str(tmp_path))
@@ -64,7 +70,7 @@ def test_a_loaded_model_scores_the_same(spark, rows, model, tmp_path):
 
 @pytest.mark.parametrize(("kept", "label"), [("label = 1", 1), ("label = 0", 0), ("false", 0)])
 def test_one_class_gives_a_constant_model(spark, rows, tmp_path, kept, label):
-    BoostedModel.fit(rows.where(kept), FEATURES, "label", SMALL).save(spark, str(tmp_path))
+    BoostedModel.fit(rows.where(kept), FEATURES, "label", "id", SMALL).save(spark, str(tmp_path))
     constant = BoostedModel.load(spark, str(tmp_path))
     scores = constant.score(rows).select("probability", "prediction").distinct()
     assert tuples(scores) == [(label, label)]
@@ -75,7 +81,7 @@ def test_one_class_gives_a_constant_model(spark, rows, tmp_path, kept, label):
 
 def test_bad_feature_lists_are_refused(rows, model):
     with pytest.raises(ValueError, match="cannot be a feature"):
-        BoostedModel.fit(rows, ["label"], "label", SMALL)
+        BoostedModel.fit(rows, ["label"], "label", "id", SMALL)
     with pytest.raises(SchemaError, match="signal"):
         model.score(rows.drop("signal"))
 
@@ -97,7 +103,8 @@ def test_importance_goes_to_the_signal(spark, model):
 
 
 def test_each_stage_equals_a_model_of_that_size(rows, model):
-    shorter = BoostedModel.fit(rows.where("id < 1000"), FEATURES, "label", replace(SMALL, trees=2))
+    two_trees = replace(SMALL, trees=2)
+    shorter = BoostedModel.fit(rows.where("id < 1000"), FEATURES, "label", "id", two_trees)
     staged = inspection.staged_scores(model, rows, [4, 2], ["id"])
     for fitted in (shorter, model):
         stage = staged.where(F.col("tree_count") == fitted.settings.trees).drop("tree_count")
@@ -121,7 +128,7 @@ def test_the_top_reason_names_the_signal_and_its_value(rows, model):
 def test_no_row_is_scored_by_a_model_that_saw_its_part(rows, scheme):
     # Each part holds one class, so a model that saw only the other part is certain and wrong.
     parted = rows.withColumn("part", F.col("label"))
-    learner = validation.Learner(FEATURES, "label", SMALL)
+    learner = validation.Learner(FEATURES, "label", "id", SMALL)
     if scheme == "folds":
         scores = validation.out_of_fold_scores(parted, learner, "part", 2, ["part"])
         assert tuples(scores.distinct()) == [(0, 1.0), (1, 0.0)]

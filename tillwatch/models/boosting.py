@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.sql_text import quote
 from tillwatch.operators.columns import require_columns
-from tillwatch.operators.sampling import with_class_weights
+from tillwatch.operators.sampling import class_sizes, with_class_weights
 from tillwatch.sources import storage
-from tillwatch.sources.workspace import checkpoint_measured
+from tillwatch.sources.workspace import checkpoint
 
 _VECTOR, _MARGINS, _LEAVES = "_vector", "_margins", "_leaves"
 _MANIFEST, _TREES = "model.json", "trees"
+_MIN_VALUES_PER_TASK = 500_000
+_MAX_VALUES_PER_TASK = 32_000_000
 
 # Spark's trees add up to half the log-odds.
 LOG_ODDS_PER_MARGIN = 2.0
@@ -66,23 +69,27 @@ class BoostedModel:
         rows: DataFrame,
         features: Sequence[str],
         label: str,
-        settings: BoostingSettings = BoostingSettings(),
+        key: str,
+        settings: BoostingSettings,
     ) -> BoostedModel:
-        """Fit on all of ``rows`` that have a label, with both classes weighing the same."""
-        require_columns(rows.columns, [*features, label], "training table")
+        """Fit on all of ``rows`` that have a label, with both classes weighing the same.
+
+        The rows are laid out afresh by their unique ``key``. That balances the tasks, and makes
+        the model independent of how the rows happened to be ordered and partitioned.
+        """
+        require_columns(rows.columns, [*features, label, key], "training table")
         if label in features:
             raise ValueError(f"the label {label} cannot be a feature")
-        # Each level of each tree is a Spark job that carries the lineage of its input along.
-        examples, sizes = checkpoint_measured(
-            rows.dropna(subset=[label]).select(
-                array_to_vector(feature_array(features)).alias(_VECTOR), F.col(label).alias("label")
-            ),
-            negatives="count_if(label = 0)",
-            positives="count_if(label = 1)",
-        )
-        if not all(sizes.values()):
-            return cls(tuple(features), settings, None, int(sizes["positives"] > 0))
-        weighted = with_class_weights(examples, "label", (sizes["negatives"], sizes["positives"]))
+        negatives, positives = class_sizes(rows, label)
+        if not (negatives and positives):
+            return cls(tuple(features), settings, None, int(positives > 0))
+
+        tasks = _training_tasks(rows.sparkSession, (negatives + positives) * len(features))
+        vector = array_to_vector(feature_array(features)).alias(_VECTOR)
+        examples = rows.dropna(subset=[label]).select(key, vector, F.col(label).alias("label"))
+        laid_out = examples.repartition(tasks, key).sortWithinPartitions(key).drop(key)
+        # Each level of each tree is a Spark job that would carry the input's lineage along.
+        weighted = checkpoint(with_class_weights(laid_out, "label", (negatives, positives)))
         return cls(tuple(features), settings, _estimator(settings).fit(weighted))
 
     def score(self, rows: DataFrame, prefix: str = "") -> DataFrame:
@@ -141,6 +148,12 @@ class BoostedModel:
         return self.ensemble.transform(rows.withColumn(_VECTOR, vector))
 
 
+def _training_tasks(spark: SparkSession, values: int) -> int:
+    """One task per core, unless that makes them too small to be worth starting, or too large."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, values // _MIN_VALUES_PER_TASK)
+    return max(worthwhile, math.ceil(values / _MAX_VALUES_PER_TASK))
+
+
 def _estimator(settings: BoostingSettings) -> GBTClassifier:
     estimator = GBTClassifier(
         featuresCol=_VECTOR,

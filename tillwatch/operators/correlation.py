@@ -47,7 +47,7 @@ def block_correlations(rows: DataFrame, blocks: Sequence[Sequence[str]]) -> Data
     )
     pairs = [(a, b) for block in blocks for at, a in enumerate(block) for b in block[at + 1 :]]
     listed = small_table(rows.sparkSession, pairs, "a string, b string")
-    return listed.join(F.broadcast(measured), ["a", "b"], "left").selectExpr(
+    return listed.join(measured, ["a", "b"], "left").selectExpr(
         "a",
         "b",
         "coalesce(pair_rows, 0) AS pair_rows",

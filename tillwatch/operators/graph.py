@@ -6,6 +6,9 @@ shuffle, and joined through ``attach``, so a node with a third of all edges over
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,31 +21,28 @@ def connected_components(edges: DataFrame) -> Lookup:
     """Each ``node`` that has a neighbour, with a ``component`` label: one of its component's nodes.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass a node merges into
-    the one of itself and its neighbours that comes first in a fresh pseudo-random order. That
-    removes a constant share of the nodes, so even a long chain takes logarithmically many passes,
-    each on a smaller graph than the last.
+    the node within two steps of it that comes first in a fresh pseudo-random order. That collapses
+    a star at once and a chain to a third, so there are logarithmically many passes, each on a
+    smaller graph than the last.
     """
     merges: list[Lookup] = []
-    edges = _simple_graph(edges)
     while True:
-        merges.append(_choose_representatives(edges, seed=len(merges)))
-        if merges[-1].row_count == 0:
+        edges = _simple_graph(edges)
+        merge = _choose_representatives(edges, seed=len(merges))
+        if not merge.row_count:
             break
+        merges.append(merge)
         for end in ("src", "dst"):
-            renamed = merges[-1].renamed({"node": end, "component": f"merged_{end}"})
-            edges = attach(edges, renamed)
-        edges = _simple_graph(edges.selectExpr("merged_src AS src", "merged_dst AS dst"))
-
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = _follow(merge, labels) if labels.row_count else merge
-    return labels
+            edges = attach(edges, merge.renamed({"node": end, "component": f"merged_{end}"}))
+        edges = edges.selectExpr("merged_src AS src", "merged_dst AS dst")
+    labels = reduce(_label_members, reversed(merges), merge)
+    return Lookup.of(labels.table, labels.keys)
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
     """The edges without loops and repeats, as a written table.
 
-    A checkpoint would keep Spark's size estimate, which every join multiplies. After some twenty
+    A checkpoint would keep Spark's size estimate, which every join multiplies. After a dozen
     passes that number has millions of digits, and planning takes minutes.
     """
     ordered = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
@@ -54,19 +54,22 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> Lookup:
-    def place(node: str) -> str:
-        return f"xxhash64({node}, 'pass {seed}')"
+    def first_offer(offers: DataFrame) -> Lookup:
+        first = F.expr(f"min_by(component, xxhash64(component, 'pass {seed}')) AS component")
+        return Lookup.of(offers.groupBy("node").agg(first), ["node"])
 
-    earlier = f"if({place('neighbour')} < {place('node')}, neighbour, node)"
-    candidates = _both_directions(edges).selectExpr("node", f"{earlier} AS candidate")
-    first = F.expr(f"min_by(candidate, {place('candidate')}) AS component")
-    return Lookup.of(candidates.groupBy("node").agg(first), ["node"])
+    near = _both_directions(edges).selectExpr("node", "explode(array(node, neighbour)) AS near")
+    within_one_step = first_offer(near.withColumnRenamed("near", "component"))
+    if not within_one_step.row_count:
+        return within_one_step
+    return first_offer(attach(near, within_one_step.renamed({"node": "near"})))
 
 
-def _follow(merge: Lookup, labels: Lookup) -> Lookup:
-    """Label the nodes of one pass by the labels of the nodes they merged into."""
+def _label_members(labels: Lookup, merge: Lookup) -> Lookup:
+    """Label the nodes of one pass by the labels of the nodes that they merged into."""
     joined = attach(merge.table, labels.renamed({"node": "component", "component": "final"}))
-    return Lookup.of(joined.selectExpr("node", "coalesce(final, component) AS component"), ["node"])
+    labelled = joined.selectExpr("node", "coalesce(final, component) AS component")
+    return replace(merge, table=labelled)
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:

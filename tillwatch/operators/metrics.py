@@ -122,13 +122,12 @@ def binned_area_under_roc(
     # Adding zero turns -0.0 into 0.0, which the search among the cuts would tell apart.
     plain = {name: f"nanvl(double({quote(name)}), NULL) + 0D" for name in scores}
     values = select_expressions(rows, {label: quote(label), **plain})
-    shares = ", ".join(f"{step / ranges}D" for step in range(ranges + 1))
-    cuts = values.where(F.col(label) == 1).selectExpr(
-        *(f"percentile_approx({quote(n)}, array({shares}), {_QUANTILE_ACCURACY})" for n in scores)
-    )
+    shares = [step / ranges for step in range(ranges + 1)]
+    positives = values.where(F.col(label) == 1)
+    cuts = positives.approxQuantile(list(map(quote, scores)), shares, 1 / _QUANTILE_ACCURACY)
     bins = [f"_bin_{place}" for place in range(len(scores))]
     binned = Bucketizer(
-        splitsArray=[_bin_edges(quantiles or []) for quantiles in cuts.first()],
+        splitsArray=list(map(_bin_edges, cuts)),
         inputCols=list(scores),
         outputCols=bins,
     ).transform(values)

@@ -126,7 +126,7 @@ def column_name(columns: Sequence[str]) -> Column:
 def for_every_column(results: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Complete results of one row per ``column_no`` with a row of nulls for each absent column."""
     places = results.sparkSession.range(0, len(columns), 1, 1).selectExpr(f"int(id) AS {COLUMN_NO}")
-    return places.join(F.broadcast(results), COLUMN_NO, "left")
+    return places.join(results, COLUMN_NO, "left")
 
 
 def _distinct_types(rows: DataFrame, columns: Sequence[str]) -> list[str]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import moments
 from tillwatch.operators.lookups import null_safe_join
-from tillwatch.sources.workspace import checkpoint_measured
+from tillwatch.sources.workspace import checkpoint, checkpoint_measured
 
 _RANGE = "_range"
 _WHOLE_TABLE = "_whole_table"
@@ -107,8 +107,7 @@ def running(
         several_ranges=f"min({_RANGE}) < max({_RANGE})",
     )
     carried = _carried_values(ranged, groups, before, overall)
-    if not measured["several_ranges"]:
-        carried = carried.where("false")
+    carried = checkpoint(carried) if measured["several_ranges"] else carried.limit(0)
 
     in_range = Window.partitionBy(*groups, _RANGE).orderBy(*order)
     local = {name: part.of_rows(_earlier(in_range)) for name, part in before.items()}

@@ -48,20 +48,23 @@ def distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def rate_consistency(
-    rows: DataFrame, columns: Sequence[str], label: str, period: Column
+    rows: DataFrame, columns: Sequence[str], label: str, time: str, period: Column
 ) -> DataFrame:
     """Per column, how well the first period's label rates rank that period and the last one.
 
     A row scores the first period's rate of its value, or that period's overall rate for a value
     it lacks. Gives ``first_auc`` and ``last_auc``; below 0.5 the link has turned around.
+    ``period`` must never fall as ``time`` rises.
     """
-    dated = rows.withColumn("_period", period)
-    rates = dated.groupBy("_period").agg(F.avg(label).alias("rate"))
-    first, last, base_rate = rates.selectExpr(
-        "min(_period)", "max(_period)", "min_by(rate, _period)"
+    periods = rows.groupBy(period).agg(
+        F.min(time).alias("starts"), F.max(time).alias("ends"), F.avg(label).alias("rate")
+    )
+    first_ends, last_starts, base_rate = periods.selectExpr(
+        "min(ends)", "max(starts)", "min_by(rate, starts)"
     ).first()
-    flagged = dated.withColumns(
-        {"_first": F.col("_period") == first, "_last": F.col("_period") == last}
+    # Plain bounds on the stored column let the scan skip the periods in between.
+    flagged = rows.withColumns(
+        {"_first": F.col(time) <= first_ends, "_last": F.col(time) >= last_starts}
     )
     cells = melt(flagged.where("_first OR _last"), columns, [label, "_first", "_last"])
     per_value = cells.groupBy(COLUMN_NO, *value_columns(rows, columns)).agg(

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched, chain, zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.keys import composite_key
-from tillwatch.operators.aggregates import per_column
-from tillwatch.operators.reshaping import column_name
+from tillwatch.functions.sql_text import quote
+from tillwatch.operators.reshaping import COLUMNS_PER_SCAN
+from tillwatch.session import map_concurrently
 from tillwatch.sources import storage
-from tillwatch.sources.workspace import checkpoint_measured
+from tillwatch.sources.workspace import checkpoint_measured, small_table
 
 
 def approx_distinct(column: str, log_registers: int = 14) -> Column:
@@ -31,17 +33,24 @@ def approx_quantiles(
     """Per ``column_name`` and ``pct``: the exact ``value_count`` and an ``estimate``.
 
     The estimate is a value of the column whose rank is off by at most ``1 / accuracy``.
+    ``approxQuantile`` merges the tasks' sketches in a tree, where the SQL aggregate would send
+    all of them to one task.
     """
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    sketched = per_column(
-        rows,
-        columns,
-        value_count="count({0})",
-        estimates=f"percentile_approx(double({{0}}), array({shares}), {accuracy})",
-    )
-    listed = sketched.select("*", F.posexplode(F.lit(list(percents))).alias("place", "pct"))
-    estimate = F.get("estimates", "place").alias("estimate")
-    return listed.select(column_name(columns), "pct", "value_count", estimate)
+    shares = [percent / 100 for percent in percents]
+
+    def scan(names: Sequence[str]) -> list[tuple]:
+        counts = rows.selectExpr(*(f"count({quote(name)})" for name in names)).first()
+        quantiles = rows.approxQuantile(list(map(quote, names)), shares, 1 / accuracy)
+        return [
+            (name, percent, count, estimate)
+            for name, count, estimates in zip(names, counts, quantiles)
+            for percent, estimate in zip_longest(percents, estimates)
+        ]
+
+    spark = rows.sparkSession
+    records = chain.from_iterable(map_concurrently(spark, scan, batched(columns, COLUMNS_PER_SCAN)))
+    ddl = "column_name string, pct int, value_count bigint, estimate double"
+    return small_table(spark, records, ddl)
 
 
 @dataclass(frozen=True)

@@ -81,7 +81,7 @@ def time_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_side(spark, data_dir, TRAIN, [*schema.KEPT_COLUMNS, LABEL], schema.IDENTITY_FIELDS)
     areas = map_concurrently(
         spark,
-        lambda columns: screening.rate_consistency(rows, columns, LABEL, month_index(TIME)),
+        lambda columns: screening.rate_consistency(rows, columns, LABEL, TIME, month_index(TIME)),
         _INPUT_GROUPS,
     )
     return union_all(areas).selectExpr("*", "(last_auc < 0.5) IS TRUE AS failed")

@@ -46,7 +46,7 @@ class TrainingResult:
 
 def fraud_learner(settings: BoostingSettings) -> Learner:
     """Learning the fraud label from all model features."""
-    return Learner(MODEL_FEATURES, LABEL, settings)
+    return Learner(MODEL_FEATURES, LABEL, ID, settings)
 
 
 def train_on(labelled: DataFrame, settings: BoostingSettings = FULL_MODEL) -> TrainingResult:

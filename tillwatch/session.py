@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, SparkContext, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -28,15 +28,9 @@ _SESSION_DEFAULTS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session tuned for wide tables. The library also works with any other session.
 
-    Master and resources belong to the deployment, and its settings win over these defaults.
+    Master and resources belong to the deployment. ``settings`` add to the tuning or override it.
     """
-    chosen = list((settings or {}).items())
-    # The deployment's settings become visible only once the JVM runs.
-    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
-    conf = SparkConf().setAll(chosen)
-    for name, value in _SESSION_DEFAULTS.items():
-        conf.setIfMissing(name, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    return SparkSession.builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def map_concurrently(

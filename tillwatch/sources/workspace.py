@@ -25,16 +25,15 @@ _SETUP_LOCK = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's part of the shared folder.
+    """The folder that the session names, made ready for checkpoints.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may name none; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(_SETTING, None)
     with _SETUP_LOCK:
         if context.getCheckpointDir() is None:
-            configured = spark.conf.get(_SETTING, None)
             context.setCheckpointDir(configured or _local_fallback(context.master))
-        return context.getCheckpointDir()
+        return configured or context.getCheckpointDir()
 
 
 def _local_fallback(master: str) -> str:

@@ -125,7 +125,7 @@ class FeedScorer:
         encoder = _fit_encoders(labelled, ["productcd", DOMAIN])
         features = [*_MODEL_INPUTS, *(feature.name for feature in _CARD_FEATURES)]
         encoded = encoder.transform(labelled)
-        return cls(encoder, BoostedModel.fit(encoded, features, LABEL, settings))
+        return cls(encoder, BoostedModel.fit(encoded, features, LABEL, ID, settings))
 
     def score(self, payments: DataFrame) -> DataFrame:
         """Encode raw payments and add their scores."""
