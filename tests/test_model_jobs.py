@@ -149,7 +149,7 @@ def test_the_sides_can_be_told_apart(spark, run, payments, tmp_path):
     scored = run(experiments.adversarial_validation, out_dir=tmp_path, settings=FEW_TREES)
     assert ids(scored) == ids(payments.query("bucket >= 8000"))
     assert_area(scored.assign(test=1 - scored.train_label), "auc", "test_probability", 0.7, "test")
-    assert spark.read.parquet(str(tmp_path)).count() == 262
+    assert spark.read.parquet(f"{tmp_path}/separating_features").count() == 262
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)

@@ -13,6 +13,7 @@ from tillwatch.__main__ import main
 from tillwatch.operators.columns import SchemaError
 from tillwatch.plans.features import build_feature_tables
 from tillwatch.plans.recipe import FeatureRecipe, feature_columns
+from tillwatch.plans.scoring import score_csv_deliveries, score_later_payments
 from tillwatch.plans.shaping import conform_and_stack
 from tillwatch.plans.steps import run_step, run_steps_with_restart
 from tillwatch.plans.training import LIGHT_MODEL, train_on
@@ -63,10 +64,11 @@ def test_the_command_line_runs_both_steps_over_csv_files(spark, tmp_path, caplog
 
 
 def test_the_command_line_runs_a_job_by_name(spark, tmp_path, capsys):
-    main(["job", "value_shares", sample_dir("sf0.001"), "--result", str(tmp_path)])
+    main(["job", "value_shares", sample_dir("sf0.001")])
     assert "cumulative_share" in capsys.readouterr().out
+    main(["job", "value_shares", sample_dir("sf0.001"), "--result", f"{tmp_path}/shares"])
     expected = by_definition("value_shares", sample_dir("sf0.001"))
-    assert_same_table(spark.read.parquet(str(tmp_path)), expected)
+    assert_same_table(spark.read.parquet(f"{tmp_path}/shares"), expected)
 
 
 def test_training_needs_the_feature_step(spark, tmp_path):
@@ -86,6 +88,20 @@ def test_a_changed_input_schema_is_named(spark, tmp_path, job):
         job(spark, str(tmp_path))
 
 
+def test_every_good_csv_line_is_scored_on_its_own(spark, awkward_dir, tmp_path):
+    scores = score_csv_deliveries(spark, awkward_dir, tmp_path, TWO_TREES)
+    lines = spark.createDataFrame(by_definition("load_transaction_csv", awkward_dir))
+    named = ["file_name", "transactionid"]
+    assert_same_table(scores.select(*named), lines.select(*named))
+    assert scores.where("probability BETWEEN 0 AND 1").count() == lines.count()
+
+    together, alone = (
+        score_later_payments(payments, str(tmp_path)).where("transactionid = 11")
+        for payments in (lines, lines.where("transactionid = 11"))
+    )
+    assert tuples(together) == tuples(alone) != []
+
+
 def test_a_saved_recipe_gives_later_transactions_the_same_features(spark, tmp_path):
     train, test = (
         read_side(spark, sample_dir("sf0.001"), side, KEPT_COLUMNS, IDENTITY_FIELDS)

@@ -12,7 +12,6 @@ from tillwatch.jobs import all_jobs
 from tillwatch.plans.steps import FEATURE_STEP, TRAINING_STEP, run_step
 from tillwatch.plans.training import FULL_MODEL
 from tillwatch.session import build_session
-from tillwatch.sources.workspace import store
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -41,7 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=list(all_jobs()), metavar="name", help="one of: %(choices)s")
     job.add_argument("data_dir", help="the folder of the input tables")
     job.add_argument("--out-dir", help="where the job keeps its tables, if it keeps any")
-    job.add_argument("--result", help="also store the whole result as Parquet in this folder")
+    job.add_argument("--result", help="store the whole result as Parquet in this new folder")
     return parser
 
 
@@ -63,7 +62,10 @@ def _run_job(options: argparse.Namespace) -> None:
         raise SystemExit(f"{options.name} keeps no tables; use --result to store what it returns")
     folders = {"out_dir": options.out_dir} if options.out_dir else {}
     result = job(build_session(), options.data_dir, **folders)
-    (store(result, options.result) if options.result else result).show()
+    if options.result:
+        result.write.parquet(options.result)
+    else:
+        result.show()
 
 
 if __name__ == "__main__":

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType
 
 from tillwatch.functions.sql_text import quote, quote_all
 from tillwatch.operators.columns import pack_columns, unpack_columns
-from tillwatch.session import map_concurrently
+from tillwatch.session import run_concurrently
 from tillwatch.sources.workspace import checkpoint_measured
 
 FIELD_BYTES = 8
@@ -133,9 +134,10 @@ def _marked(lookup: Lookup) -> Lookup:
 def _join_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     limit = _broadcast_limit(rows.sparkSession)
     large = [lookup for lookup in lookups if lookup.size_bytes > limit]
-    if large:
-        merged = large[0] if len(large) == 1 else _merge_on_key_combinations(rows, large)
-        rows = _salted_join(rows, merged, _hot_key_pieces(rows, merged.keys))
+    if len(large) == 1:
+        rows = _salted_join(rows, large[0], _sampled_hot_keys(rows, large[0].keys))
+    elif large:
+        rows = _join_through_key_combinations(rows, large)
     for lookup in lookups:
         if lookup.size_bytes <= limit:
             rows = null_safe_join(rows, F.broadcast(lookup.table), lookup.keys)
@@ -146,36 +148,43 @@ def _all_keys(lookups: Sequence[Lookup]) -> list[str]:
     return list(dict.fromkeys(key for lookup in lookups for key in lookup.keys))
 
 
-def _merge_on_key_combinations(rows: DataFrame, lookups: Sequence[Lookup]) -> Lookup:
-    """One table keyed by all the key columns, with a row for each combination in ``rows``."""
+def _join_through_key_combinations(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """Join the tables to each combination of keys in ``rows``, and that result to ``rows``."""
     keys = _all_keys(lookups)
-    combinations = Lookup.of(rows.select(*keys).distinct(), keys)
+    combinations = Lookup.of(_count_keys(rows, keys), keys)
     narrowest_first = sorted(lookups, key=lambda lookup: lookup.bytes_per_row)
-    hot_keys = map_concurrently(
+    hot_combinations, *hot_keys = run_concurrently(
         rows.sparkSession,
-        lambda lookup: _hot_key_pieces(combinations.table, lookup.keys),
-        narrowest_first,
+        partial(_hot_keys, combinations.table, keys),
+        *(partial(_sampled_hot_keys, combinations.table, each.keys) for each in narrowest_first),
     )
-    merged = combinations.table
+    table = combinations.table.drop("_hits")
     for lookup, pieces in zip(narrowest_first, hot_keys):
-        merged = _salted_join(merged, lookup, pieces)
-    width = sum(lookup.bytes_per_row for lookup in lookups)
-    return replace(combinations, table=merged, size_bytes=combinations.row_count * width)
+        table = _salted_join(table, lookup, pieces)
+    size = combinations.row_count * sum(lookup.bytes_per_row for lookup in lookups)
+    return _salted_join(rows, replace(combinations, table=table, size_bytes=size), hot_combinations)
 
 
-def _hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _count_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("_hits"))
+
+
+def _sampled_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sample affects the balance of the join, never its result."""
+    return _hot_keys(_count_keys(rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0), keys), keys)
+
+
+def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For the hash of each key that would fill over a quarter of a task, how many pieces it needs.
 
-    Shares add up to 1, so there are fewer than four such keys per shuffle partition. They are
-    estimated from a sample, which affects the balance of the join and never its result.
+    Shares add up to 1, so there are fewer than four such keys per shuffle partition.
     """
-    sampled = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0)
     hits, measured = checkpoint_measured(
-        sampled.groupBy(_key_hash(keys).alias("_hot_key")).count(), total="sum(count)"
+        counts.select(_key_hash(keys).alias("_hot_key"), "_hits"), total="sum(_hits)"
     )
-    pieces_per_hit = 4 * _shuffle_partitions(rows.sparkSession) / (measured["total"] or 1)
-    pieces = hits.where(F.col("count") >= _MIN_HOT_KEY_HITS).select(
-        "_hot_key", F.ceil(F.col("count") * pieces_per_hit).alias("_pieces")
+    pieces_per_hit = 4 * _shuffle_partitions(counts.sparkSession) / (measured["total"] or 1)
+    pieces = hits.where(F.col("_hits") >= _MIN_HOT_KEY_HITS).select(
+        "_hot_key", F.ceil(F.col("_hits") * pieces_per_hit).alias("_pieces")
     )
     return pieces.where("_pieces > 1")
 

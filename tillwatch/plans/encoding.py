@@ -28,6 +28,7 @@ from tillwatch.plans.entities import read_entity_rows
 from tillwatch.plans.recipe import BY_CARD, BY_ENTITY, CARD_KEYS
 from tillwatch.schema import ADDRESS, AMOUNT, CARD, DOMAIN, ID, SIDE, TEST, TRAIN
 from tillwatch.session import map_concurrently
+from tillwatch.sources.storage import child
 from tillwatch.sources.tables import read_side, read_sides, read_table
 from tillwatch.sources.workspace import output_folder, store
 
@@ -49,7 +50,8 @@ def category_vocabularies(
     joined = schema.text_columns(schema.IDENTITY_FIELD_TYPES)
     rows = read_sides(spark, data_dir, own, joined)
     counted = map_concurrently(spark, lambda names: count_categories(rows, names), [own, joined])
-    return store(union_all(counted), output_folder(spark, "vocabularies", out_dir))
+    folder = output_folder(spark, "categories", out_dir)
+    return store(union_all(counted), child(folder, "vocabularies"))
 
 
 @job

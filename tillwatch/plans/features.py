@@ -67,6 +67,13 @@ def compute_features(
 
     With ``debug``, only a repeatable tenth of the transactions takes part.
     """
+    return fit_features(spark, data_dir, debug=debug, legacy=legacy)[1]
+
+
+def fit_features(
+    spark: SparkSession, data_dir: str, *, debug: bool = False, legacy: bool = False
+) -> tuple[FeatureRecipe, DataFrame]:
+    """The fitted recipe together with the rows of ``compute_features``."""
 
     def read(columns: Sequence[str], spread: bool) -> DataFrame:
         rows = read_sides(spark, data_dir, columns, IDENTITY_FIELDS, spread=spread)
@@ -77,7 +84,7 @@ def compute_features(
         lambda: FeatureRecipe.fit(read(KEPT_COLUMNS, spread=False), legacy=legacy),
         lambda: read([LABEL, *KEPT_COLUMNS], spread=True),
     )
-    return recipe.transform(labelled)
+    return recipe, recipe.transform(labelled)
 
 
 @job

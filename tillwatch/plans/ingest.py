@@ -14,7 +14,7 @@ from tillwatch.session import run_concurrently
 from tillwatch.sources import csv_lines
 from tillwatch.sources.csv_folders import read_written_csv, write_csv
 from tillwatch.sources.storage import child
-from tillwatch.sources.tables import read_side, read_table, spread_over_cores
+from tillwatch.sources.tables import read_side, read_table
 from tillwatch.sources.workspace import output_folder, store
 
 _EXPORT_EXCERPT = (
@@ -66,14 +66,14 @@ def load_identity_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 @job
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction file's column types, showing where a stray value turns numbers into text."""
-    lines = read_table(spark, data_dir, "transaction_lines")
-    return csv_lines.infer_types(spread_over_cores(lines, "line_id"))
+    lines = read_table(spark, data_dir, "transaction_lines", spread_by="line_id")
+    return csv_lines.infer_types(lines)
 
 
 @job
 def export_joined_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the labelled, joined train table as CSV without loss; return an excerpt read back."""
-    folder = output_folder(spark, "export", out_dir)
+    folder = child(output_folder(spark, "export", out_dir), "train_joined")
     columns = [*schema.KEPT_COLUMNS, LABEL]
     joined = read_side(spark, data_dir, TRAIN, columns, schema.IDENTITY_FIELDS, spread=True)
     write_csv(joined, folder)

@@ -10,9 +10,10 @@ from tillwatch.functions.sql_text import number
 from tillwatch.functions.timeline import month_index
 from tillwatch.jobs import job
 from tillwatch.operators.enrichment import enrich
+from tillwatch.operators.ordering import first_rows
 from tillwatch.operators.profiling import key_occurrences, profile_columns
 from tillwatch.operators.reshaping import tagged_union
-from tillwatch.schema import AMOUNT, CARD, ID, LABEL, TIME, TRAIN
+from tillwatch.schema import AMOUNT, BASE_TYPES, CARD, ID, LABEL, TIME, TRAIN
 from tillwatch.session import map_concurrently
 from tillwatch.sources.tables import read_side, read_table, read_unchecked
 
@@ -59,6 +60,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged_union(dict(zip(tables, profiles)), "table_name")
 
 
+@job
+def preview_rows(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
+    """The earliest labelled transactions, for a first look that is the same every time."""
+    return first_rows(read_side(spark, data_dir, TRAIN, [LABEL, *BASE_TYPES]), [TIME, ID], count)
+
+
 @job
 def monthly_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, fraud and identity coverage by month and product."""

@@ -25,7 +25,7 @@ from tillwatch.operators.sampling import sample_by_key
 from tillwatch.schema import ADDRESS, AMOUNT, CARD, DOMAIN, ID, LABEL, SIDE, TEST, TIME, TRAIN
 from tillwatch.session import map_concurrently, run_concurrently
 from tillwatch.sources.storage import child
-from tillwatch.sources.tables import read_side, read_sides, read_table, spread_over_cores
+from tillwatch.sources.tables import read_side, read_sides, read_table
 from tillwatch.sources.workspace import output_folder, store
 
 _SHORT_NAMES = {ID: "txn_id", TIME: "dt", AMOUNT: "amt"}
@@ -44,12 +44,12 @@ def conform_and_stack(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     labelled, test = map_concurrently(
         spark,
-        lambda side: read_side(spark, data_dir, side, [*schema.KEPT_COLUMNS, LABEL]),
+        lambda side: read_side(spark, data_dir, side, [LABEL, *schema.KEPT_COLUMNS], spread=True),
         [TRAIN, TEST],
     )
     train, labels = columns.split_target(labelled, ID, LABEL)
     floats = {name: "float" for name, kind in schema.KEPT_TYPES.items() if kind == "double"}
-    stacked = spread_over_cores(tagged_union({TRAIN: train, TEST: test}, SIDE), ID)
+    stacked = tagged_union({TRAIN: train, TEST: test}, SIDE)
     compact = columns.rename_columns(columns.cast_columns(stacked, floats), _SHORT_NAMES)
     folder = output_folder(spark, "stacked", out_dir)
     stored, _ = run_concurrently(

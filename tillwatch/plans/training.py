@@ -30,6 +30,9 @@ FULL_MODEL = BoostingSettings(trees=200, learning_rate=0.05, max_leaves=32)
 # For studies that fit several models: few, shallow trees and long steps.
 LIGHT_MODEL = BoostingSettings(trees=25, learning_rate=0.2, max_leaves=8)
 
+# Where the fitted recipe and the model are kept within a job's folder.
+RECIPE, MODEL = "recipe", "model"
+
 log = logging.getLogger(__name__)
 
 
@@ -91,9 +94,9 @@ def score_test_transactions(
     folder = output_folder(spark, "scoring", out_dir)
     features = checkpoint(compute_features(spark, data_dir))
     unseen = (F.col(SIDE) == TEST) | is_held_out(ID)
-    fraud_learner(settings).fit(features.where(~unseen)).save(spark, child(folder, "model"))
+    fraud_learner(settings).fit(features.where(~unseen)).save(spark, child(folder, MODEL))
 
-    scored = BoostedModel.load(spark, child(folder, "model")).score(features.where(unseen))
+    scored = BoostedModel.load(spark, child(folder, MODEL)).score(features.where(unseen))
     scores = checkpoint(scored.select(SIDE, ID, LABEL, "probability", "prediction"))
     write_csv(filter_by_tag(scores, SIDE, TEST).select(ID, "probability"), child(folder, "scores"))
     return scores

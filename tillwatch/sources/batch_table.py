@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.operators.lookups import Lookup, matching
 from tillwatch.sources import storage
+from tillwatch.sources.workspace import small_table
 
 _MARKERS = "_commits"
 _WHOLE, _CHANGES = "whole", "changes"
@@ -94,6 +95,8 @@ class BatchTable:
         return [_Commit.parse(name) for name in names]
 
     def _read(self, commits: list[_Commit]) -> DataFrame:
+        if not commits:
+            return small_table(self.spark, [], self.schema)
         folders = [storage.child(self.folder, commit.name) for commit in commits]
         return self.spark.read.schema(self.schema).parquet(*folders)
 

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,24 +23,31 @@ FILES_PER_BATCH = 1_000
 _SMALL_INPUT_BYTES_PER_CORE = 128 * 1024**2
 
 
-def _read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    parquet, csv = (storage.child(data_dir, f"{name}.{kind}") for kind in ("parquet", "csv"))
-    if not storage.exists(spark, parquet) and storage.exists(spark, csv):
-        # Only the device descriptions in identity records can hold line breaks.
-        return read_csv(spark, csv, line_breaks=name.endswith("_identity"))
-    return spark.read.parquet(parquet)
-
-
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    columns: Sequence[str] | None = None,
+    *,
+    spread_by: str | None = None,
 ) -> DataFrame:
-    """Some or all columns of a table. An absent or undeclared column is an error that names it."""
-    return conform(_read_as_stored(spark, data_dir, name), TABLE_TYPES[name], columns, name)
+    """Some or all columns of a table. An absent or undeclared column is an error that names it.
+
+    A small, lone file is read by one task. For work that is heavy on each row, ``spread_by`` names
+    a key by which such a table is dealt out over the cores. Any other table is left as it is.
+    """
+    path = _table_path(spark, data_dir, name)
+    rows = conform(_read_as_stored(spark, path), TABLE_TYPES[name], columns, name)
+    if spread_by and storage.is_file(spark, path):
+        cores = spark.sparkContext.defaultParallelism
+        if storage.size_bytes(spark, path) <= cores * _SMALL_INPUT_BYTES_PER_CORE:
+            return rows.repartition(cores, spread_by)
+    return rows
 
 
 def read_unchecked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Whatever columns a table has, for reports that must work on a faulty delivery too."""
-    stored = _read_as_stored(spark, data_dir, name)
+    stored = _read_as_stored(spark, _table_path(spark, data_dir, name))
     found = {canonical_name(column): kind for column, kind in stored.dtypes}
     types = {column: TABLE_TYPES[name].get(column, kind) for column, kind in found.items()}
     return conform(stored, types, table=name)
@@ -58,14 +64,14 @@ def read_side(
 ) -> DataFrame:
     """One row per transaction of a side: its id, ``columns``, and fields of its identity record.
 
-    ``spread`` applies ``spread_over_cores``, for callers that do much work on each row.
+    ``spread`` deals a small table out over the cores, as described for ``read_table``.
     """
     name = SIDE_NAMES[side]
 
     def transactions() -> DataFrame:
         wanted = [c for c in dict.fromkeys([ID, *columns]) if c != LABEL or side == TRAIN]
-        rows = read_table(spark, data_dir, f"{name}_transaction", wanted)
-        return spread_over_cores(rows, ID) if spread else rows
+        spread_by = ID if spread else None
+        return read_table(spark, data_dir, f"{name}_transaction", wanted, spread_by=spread_by)
 
     def records() -> DataFrame:
         return read_table(spark, data_dir, f"{name}_identity", [ID, *identity])
@@ -105,14 +111,13 @@ def stream_table(
     return conform(files.parquet(path), TABLE_TYPES[name], columns, name)
 
 
-def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Repartition a table read from a few small files, whose scan would leave most cores idle.
+def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    parquet, csv = (storage.child(data_dir, f"{name}.{kind}") for kind in ("parquet", "csv"))
+    return csv if not storage.exists(spark, parquet) and storage.exists(spark, csv) else parquet
 
-    A large table already has tasks enough and is returned as it is.
-    """
-    spark = rows.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
-    if not 0 < len(files) < cores:
-        return rows
-    size = sum(storage.size_bytes(spark, unquote(file)) for file in files)
-    return rows.repartition(cores, key) if size <= cores * _SMALL_INPUT_BYTES_PER_CORE else rows
+
+def _read_as_stored(spark: SparkSession, path: str) -> DataFrame:
+    if path.endswith(".parquet"):
+        return spark.read.parquet(path)
+    # Only the device descriptions in identity records can hold line breaks.
+    return read_csv(spark, path, line_breaks=path.endswith("_identity.csv"))

@@ -67,8 +67,11 @@ def checkpoint_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     return checkpoint(rows.observe(observation, *measures)), observation.get
 
 
-def small_table(spark: SparkSession, records: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
+def small_table(
+    spark: SparkSession, records: Iterable[Sequence[Any]], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of a few records, such as a model's settings, built without Python workers."""
-    schema = StructType.fromDDL(ddl)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     named = [dict(zip(schema.names, record, strict=True)) for record in records]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
