@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -26,10 +27,7 @@ def block_correlations(rows: DataFrame, blocks: Sequence[Sequence[str]]) -> Data
     aggregates, so each task reduces its rows by matrix products instead, and only one row per task
     and pair is shuffled.
     """
-    parts = union_all(
-        rows.selectExpr(*map(quote, block)).mapInArrow(pair_moments.summarize_pairs, _PARTS_DDL)
-        for block in blocks
-    ).where("n > 0")
+    parts = union_all(_summarize_block(rows, block) for block in blocks).where("n > 0")
 
     # The tasks' means are measured from the least of them, which is exact for a constant column.
     pair = Window.partitionBy("a", "b")
@@ -56,6 +54,13 @@ def block_correlations(rows: DataFrame, blocks: Sequence[Sequence[str]]) -> Data
     )
 
 
+def _summarize_block(rows: DataFrame, block: Sequence[str]) -> DataFrame:
+    # One array column reaches Arrow several times faster than as many columns of their own.
+    values = ", ".join(f"double({quote(name)})" for name in block)
+    packed = rows.selectExpr(f"array({values}) AS block")
+    return packed.mapInArrow(partial(pair_moments.summarize_pairs, list(block)), _PARTS_DDL)
+
+
 def correlated_families(
     rows: DataFrame, blocks: Sequence[Sequence[str]], threshold: float
 ) -> dict[str, str]:

@@ -19,14 +19,19 @@ from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType
 from tillwatch.functions.sql_text import quote, quote_all
 from tillwatch.operators.columns import pack_columns, unpack_columns
 from tillwatch.session import run_concurrently
-from tillwatch.sources.workspace import checkpoint_measured
+from tillwatch.sources.workspace import checkpoint, checkpoint_measured
 
+# What a row takes in a hash table, apart from its text.
 FIELD_BYTES = 8
 ROW_OVERHEAD_BYTES = 32
 
+# A wider result is joined with its non-key columns packed into structs.
 _MAX_LOOSE_COLUMNS = 32
+
+# Hot keys are looked for in this share of the rows; fewer hits than these may be chance.
 _HOT_KEY_SAMPLE = 0.01
 _MIN_HOT_KEY_HITS = 10
+
 _SALT_COLUMNS = 4
 _MAX_HASH_TABLE_BYTES = 64 * 1024**2
 
@@ -117,13 +122,11 @@ def map_values(
     return joined.withColumns(translated).drop(*hits.values())
 
 
-def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join on equally named keys with null matching null, keeping the left side's key columns."""
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A plain left join on equally named keys, with null matching null."""
     aliases = {key: f"_right_key_{place}" for place, key in enumerate(keys)}
     condition = " AND ".join(f"{quote(key)} <=> {alias}" for key, alias in aliases.items())
-    joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), "left")
     return joined.drop(*aliases.values())
 
 
@@ -186,7 +189,7 @@ def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     pieces = hits.where(F.col("_hits") >= _MIN_HOT_KEY_HITS).select(
         "_hot_key", F.ceil(F.col("_hits") * pieces_per_hit).alias("_pieces")
     )
-    return pieces.where("_pieces > 1")
+    return checkpoint(pieces.where("_pieces > 1"))
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, pieces: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ This module is shipped to the executors with the task, so it imports nothing fro
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +16,19 @@ FIELDS = ("n", "mean_a", "mean_b", "m2_a", "m2_b", "co")
 _CANCELLATION = 1e-5
 
 
-def summarize_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def summarize_pairs(
+    names: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Reduce a partition to one row per pair of columns ``a`` before ``b``, holding ``FIELDS``.
 
     These are the count, means, and centred sums of squares and of products, over the rows where
-    both columns are present.
+    both columns are present. Each input row is one array with a value for each of ``names``.
     """
-    total, names = None, []
+    total = None
     for batch in batches:
         if batch.num_rows:
-            names = batch.schema.names
-            columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-            part = _batch_moments(np.array(columns, dtype=np.float64))
+            values = batch.column(0).flatten().to_numpy(zero_copy_only=False)
+            part = _batch_moments(values.reshape(-1, len(names)).T)
             total = part if total is None else _merge(total, part)
     if total is not None:
         first, second = (pa.array(names).take(places) for places in np.triu_indices(len(names), 1))
