@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from tests.support import tuples
 from tillwatch.operators.graph import connected_components, nearest_sources
 from tillwatch.sources.workspace import small_table
@@ -44,15 +46,28 @@ def test_a_long_chain_and_a_large_star_take_few_passes(spark):
     assert tuples(sizes.select("count")) == [(15_000,), (30_001,)]
 
 
-def test_nearest_sources_break_ties_by_the_least_origin(spark, either_size):
+@pytest.mark.parametrize(
+    "options",
+    [{}, {"split_every": 1}, {"split_every": 4, "max_edges_per_task": 3}],
+    ids=["by levels", "by components", "mixed"],
+)
+def test_nearest_sources_break_ties_by_the_least_origin(spark, options):
     edges = random_edges(60, 150)
-    origins = {3: 30, -7: 10, 11: 20, 999: 5}
+    origins = {3: 2**60 + 1, -7: 10, 11: 20, 999: 5}
     offers = defaultdict(list)
     for source, origin in origins.items():
         for node, distance in distances_from(source, edges).items():
             offers[node].append((distance, origin))
     found = nearest_sources(
         small_table(spark, edges, "src bigint, dst bigint"),
-        small_table(spark, [*origins.items(), (3, 99)], "node bigint, origin bigint"),
+        small_table(spark, [*origins.items(), (11, 99)], "node bigint, origin bigint"),
+        **options,
     )
     assert tuples(found) == sorted((node, *min(own)) for node, own in offers.items())
+
+
+def test_distances_along_a_long_chain(spark):
+    chain = spark.range(5_000).selectExpr("id AS src", "id + 1 AS dst")
+    ends = small_table(spark, [(0, 2), (5_000, 1)], "node bigint, origin bigint")
+    expected = [(node, *min((node, 2), (5_000 - node, 1))) for node in range(5_001)]
+    assert tuples(nearest_sources(chain, ends)) == expected

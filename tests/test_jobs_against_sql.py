@@ -1,8 +1,17 @@
 """Every job that SQL can define gives what DuckDB computes from that definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_same_table, by_definition, physical_plan, sample_dir
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_table,
+    by_definition,
+    configured,
+    physical_plan,
+    sample_dir,
+)
 from tillwatch.definitions import sql_definitions
 from tillwatch.jobs import all_jobs
 
@@ -20,24 +29,37 @@ ROWS_WITHOUT_DATA = {
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_sample_tables(spark, name):
-    folder = sample_dir("sf0.001")
-    assert_same_table(all_jobs()[name](spark, folder), by_definition(name, folder))
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_awkward_tables_on_the_paths_for_large_data(spark, as_if_large, awkward_dir, name):
-    result = all_jobs()[name](spark, awkward_dir)
+def compare(spark, name, data_dir, is_empty):
+    result = all_jobs()[name](spark, data_dir)
     for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert operator not in physical_plan(result)
-    assert_same_table(result, by_definition(name, awkward_dir))
+    if is_empty and name in ROWS_WITHOUT_DATA:
+        assert len(result.collect()) == ROWS_WITHOUT_DATA[name]
+    else:
+        assert_same_table(result, by_definition(name, data_dir))
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark, awkward_dir, empty_dir):
+    """The finished comparison of each selected job. Small jobs mostly wait, so they overlap.
+
+    The awkward tables are sent down the paths for large data.
+    """
+    tables = request.param
+    data_dir = {"sample": sample_dir("sf0.001"), "awkward": awkward_dir, "empty": empty_dir}[tables]
+    selected = {
+        test.callspec.params["name"]
+        for test in request.session.items
+        if request.fixturename in test.fixturenames
+    }
+    settings = AS_IF_LARGE if tables == "awkward" else {}
+    with configured(spark, settings), ThreadPoolExecutor(5) as pool:
+        return {
+            name: pool.submit(compare, spark, name, data_dir, tables == "empty")
+            for name in sorted(selected)
+        }
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    result = all_jobs()[name](spark, empty_dir)
-    if name in ROWS_WITHOUT_DATA:
-        assert len(result.collect()) == ROWS_WITHOUT_DATA[name]
-    else:
-        assert_same_table(result, by_definition(name, empty_dir))
+def test_job_matches_its_definition(comparisons, name):
+    comparisons[name].result()

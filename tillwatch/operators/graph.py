@@ -8,14 +8,19 @@ from __future__ import annotations
 
 from dataclasses import replace
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.lookups import Lookup, attach, matching
+from tillwatch.operators import component_search
+from tillwatch.operators.lookups import Lookup, attach, matching, not_matching
 from tillwatch.operators.reshaping import union_all
 from tillwatch.sources.workspace import checkpoint, output_folder, store
 
+cloudpickle.register_pickle_by_value(component_search)
+
 
 def connected_components(edges: DataFrame) -> Lookup:
     """Each ``node`` that has a neighbour, with a ``component`` label: one of its component's nodes.
@@ -72,23 +77,62 @@ def _label_members(labels: Lookup, merge: Lookup) -> Lookup:
     return replace(merge, table=labelled)
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
+def nearest_sources(
+    edges: DataFrame,
+    sources: DataFrame,
+    split_every: int = 32,
+    max_edges_per_task: int = 500_000,
+) -> DataFrame:
     """Each reachable ``node``, its ``distance`` to the nearest sources, and their least origin.
 
     ``sources`` holds rows of ``node`` and ``origin``. The search is breadth-first from all of them
-    at once and runs until nothing new is reached. A neighbour of one level lies in the level
-    before, that level or the next, so only the last two levels have to be remembered.
+    at once, one pass per level, until nothing new is reached. So that a long, thin chain does not
+    cost a pass per link, what lies ahead is split into components every ``split_every`` levels,
+    and each one within ``max_edges_per_task`` is searched to its end by a single task.
     """
-    neighbours = _both_directions(checkpoint(edges.select("src", "dst")))
-    least_origin = F.min("origin").alias("origin")
-    levels = [Lookup.of(sources.groupBy("node").agg(least_origin), ["node"])]
-    while levels[-1].row_count:
-        reached = matching(neighbours, levels[-1]).selectExpr("neighbour AS node", "origin")
-        visited = [level.table.selectExpr("node", "true AS visited") for level in levels[-2:]]
-        offers = union_all([reached, *visited]).groupBy("node")
-        fresh = offers.agg(least_origin, F.count("visited").alias("visits")).where("visits = 0")
-        levels.append(Lookup.of(fresh.drop("visits"), ["node"]))
-    return union_all(
-        level.table.selectExpr("node", f"{distance} AS distance", "origin")
-        for distance, level in enumerate(levels)
+    edges = checkpoint(edges.where("src <> dst").select("src", "dst"))
+    front = behind = Lookup.of(sources.groupBy("node").agg(_least_origin()), ["node"])
+    found = []
+    for distance in count():
+        found.append(front.table.selectExpr("node", f"{distance} AS distance", "origin"))
+        if not front.row_count:
+            break
+        if distance and distance % split_every == 0:
+            ahead, edges = _finish_small_components(edges, behind, front, max_edges_per_task)
+            found.append(ahead.selectExpr("node", f"int({distance} + steps) AS distance", "origin"))
+        behind, front = front, _next_level(edges, behind, front)
+    return union_all(found)
+
+
+def _least_origin() -> Column:
+    return F.min("origin").alias("origin")
+
+
+def _next_level(edges: DataFrame, behind: Lookup, front: Lookup) -> Lookup:
+    """A neighbour of the front is just behind it, in it or new, so older levels need no check."""
+    reached = matching(_both_directions(edges), front).selectExpr("neighbour AS node", "origin")
+    visited = [level.table.selectExpr("node", "true AS visited") for level in (behind, front)]
+    offers = union_all([reached, *visited]).groupBy("node")
+    fresh = offers.agg(_least_origin(), F.count("visited").alias("visits")).where("visits = 0")
+    return Lookup.of(fresh.drop("visits"), ["node"])
+
+
+def _finish_small_components(
+    edges: DataFrame, behind: Lookup, front: Lookup, max_edges: int
+) -> tuple[DataFrame, DataFrame]:
+    """The searched nodes of the small components ahead, and the edges of the large ones."""
+    for end in ("src", "dst"):
+        edges = not_matching(edges, behind.renamed({"node": end}))
+    edges = _simple_graph(edges)
+    arcs = checkpoint(attach(_both_directions(edges), connected_components(edges), front))
+    sizes = arcs.groupBy("component").agg(
+        (F.count("*") <= 2 * max_edges).alias("small"), F.count("origin").alias("entries")
+    )
+    reachable = matching(arcs, Lookup.of(sizes.where("entries > 0"), ["component"]))
+    # pandas would hold a bigint column with nulls as doubles, and round large origins.
+    small = reachable.where("small").selectExpr("*", "origin IS NOT NULL AS starts").fillna(0)
+    searched = small.groupBy("component").applyInPandas(
+        component_search.search_outwards, "node bigint, steps bigint, origin bigint"
     )
+    large = reachable.where("NOT small").selectExpr("node AS src", "neighbour AS dst")
+    return searched, _simple_graph(large)

@@ -7,6 +7,7 @@ a number that it has already stored, as ``BatchTable.merge`` does.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -20,6 +21,7 @@ BatchHandler = Callable[[DataFrame, int], object]
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SETTING_LOCK = threading.Lock()
 
 
 def catch_up(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
@@ -37,7 +39,7 @@ def catch_up_with_state(stream: DataFrame, folder: str, handle: BatchHandler) ->
     def compute_and_handle(rows: DataFrame, batch: int) -> None:
         handle(checkpoint(rows), batch)
 
-    with _state_on_disk(stream.sparkSession):
+    with _SETTING_LOCK, _state_on_disk(stream.sparkSession):
         query = _start(stream, folder, compute_and_handle, "update")
     _wait_for(query)
 
