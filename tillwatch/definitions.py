@@ -18,5 +18,5 @@ def sql_definitions() -> dict[str, str]:
     return {
         file.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{file.read_text()})"
         for file in sorted([*batch.iterdir(), *streaming.iterdir()], key=lambda file: file.name)
-        if file.name != _SHARED
+        if file.name.endswith(".sql") and file.name != _SHARED
     }
