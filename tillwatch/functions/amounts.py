@@ -25,8 +25,14 @@ def cents(amount: Column | str, decimals: int | None = AMOUNT_DECIMALS) -> Colum
 
 
 def exact_amount(amount: Column | str) -> Column:
-    """The amount as a decimal, whose sums are the same in any order and can be taken back."""
-    return as_column(amount).cast(EXACT_AMOUNT_TYPE)
+    """The amount as a decimal, whose sums are the same in any order and can be taken back.
+
+    An amount that the decimal cannot hold is an error even outside ANSI mode, never a silent null.
+    """
+    value = as_column(amount)
+    complaint = F.concat(F.lit("amount out of range: "), value.cast("string"))
+    refusal = F.when(value.isNotNull(), F.raise_error(complaint))
+    return F.coalesce(value.try_cast(EXACT_AMOUNT_TYPE), refusal)
 
 
 def reported_amount(exact: Column | str) -> Column:

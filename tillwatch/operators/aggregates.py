@@ -7,7 +7,6 @@ Distinct counts, medians and modes first group by key and value, which spreads a
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import batched
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -17,11 +16,9 @@ from tillwatch.functions.sql_text import quote
 from tillwatch.operators.lookups import null_safe_join
 from tillwatch.operators.reshaping import (
     COLUMN_NO,
-    COLUMNS_PER_SCAN,
     column_name,
     distinct_cells,
     melt,
-    union_all,
     value_columns,
 )
 from tillwatch.operators.running import Sum, running
@@ -52,24 +49,6 @@ def statistic_sql(name: str, value: str) -> str:
     return _ONE_PASS_STATISTICS[name].format(value)
 
 
-def per_column(rows: DataFrame, columns: Sequence[str], **aggregates: str) -> DataFrame:
-    """One row per column: its ``column_no`` in ``columns`` and the named SQL aggregates.
-
-    ``{0}`` in an aggregate stands for the column. Each column is read once, in narrow scans that
-    run side by side as compiled code.
-    """
-
-    def measures(place: int, name: str) -> str:
-        fields = (f"{sql.format(quote(name))} AS {alias}" for alias, sql in aggregates.items())
-        return f"struct({place} AS {COLUMN_NO}, {', '.join(fields)})"
-
-    def scan(part: Sequence[tuple[int, str]]) -> DataFrame:
-        listed = ", ".join(measures(place, name) for place, name in part)
-        return rows.selectExpr(f"array({listed}) AS measured").selectExpr("inline(measured)")
-
-    return union_all(map(scan, batched(enumerate(columns), COLUMNS_PER_SCAN)))
-
-
 def column_minima(rows: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
     """The least value of each column, found in one pass; ``None`` for a column without values."""
     if not columns:

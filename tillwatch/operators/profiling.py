@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import batched
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructField
 
 from tillwatch.functions.sql_text import quote
-from tillwatch.operators.aggregates import per_column
 from tillwatch.operators.reshaping import (
     COLUMN_NO,
-    column_name,
+    COLUMNS_PER_SCAN,
     for_every_column,
     tagged_union,
-    union_all,
 )
+from tillwatch.session import map_concurrently
 from tillwatch.sources.workspace import small_table
 
 # Null flags are packed into bigints, leaving out the sign bit.
@@ -25,23 +24,30 @@ _FLAGS_PER_WORD = 63
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column: name, place from 1, type, row and null counts, and a numeric column's range."""
-    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    others = [name for name in rows.columns if name not in numeric]
-    counts = {"row_count": "count(*)", "null_count": "count(*) - count({0})"}
-    ranges = {"min_value": "double(min({0}))", "max_value": "double(max({0}))"}
-    no_ranges = dict.fromkeys(ranges, "double(NULL)")
-    measured = union_all(
-        per_column(rows, names, **counts, **extremes).select(column_name(names), *counts, *ranges)
-        for names, extremes in ((numeric, ranges), (others, no_ranges))
-        if names
-    )
-    declared = small_table(
+    """Per column: name, place from 1, type, row and null counts, and a numeric column's range.
+
+    Each column is read once, in narrow scans that run side by side.
+    """
+
+    def measures(field: StructField) -> str:
+        column = quote(field.name)
+        ranged = column if isinstance(field.dataType, NumericType) else "NULL"
+        return f"struct(count({column}), double(min({ranged})), double(max({ranged})))"
+
+    def scan(part: Sequence[tuple[int, StructField]]) -> list[tuple]:
+        size, *measured = rows.selectExpr("count(*)", *(measures(f) for _, f in part)).first()
+        return [
+            (field.name, place, field.dataType.simpleString(), size, size - filled, low, high)
+            for (place, field), (filled, low, high) in zip(part, measured)
+        ]
+
+    parts = batched(enumerate(rows.schema, start=1), COLUMNS_PER_SCAN)
+    return small_table(
         rows.sparkSession,
-        [(name, place, kind) for place, (name, kind) in enumerate(rows.dtypes, start=1)],
-        "column_name string, column_no int, data_type string",
+        chain.from_iterable(map_concurrently(rows.sparkSession, scan, parts)),
+        "column_name string, column_no int, data_type string, row_count bigint,"
+        " null_count bigint, min_value double, max_value double",
     )
-    return F.broadcast(declared).join(measured, "column_name")
 
 
 def key_occurrences(tables: Mapping[str, DataFrame], key: str) -> DataFrame:

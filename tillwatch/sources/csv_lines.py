@@ -21,16 +21,29 @@ ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 
 @dataclass(frozen=True)
 class ParsedLines:
-    """Every line with its ``status``, and the SQL that types the fields of an accepted one."""
+    """Every line with its ``status`` and ``fields``, and as SQL the place of each column there."""
 
     lines: DataFrame
-    values: Mapping[str, str]
-    key: str
+    types: Mapping[str, str]
+    places: Mapping[str, str]
 
     def accepted(self) -> DataFrame:
         """``file_name`` and the typed fields of each good line."""
-        typed = (f"{sql} AS {quote(name)}" for name, sql in self.values.items())
-        return self.lines.where(F.col("status") == ACCEPTED).selectExpr("file_name", *typed)
+        by_type: dict[str, list[str]] = {}
+        for name, kind in self.types.items():
+            by_type.setdefault(kind, []).append(name)
+
+        # One loop per type: written out per column, the checks are too long for the JVM to compile.
+        def converted(kind: str) -> str:
+            places = ", ".join(self.places[name] for name in by_type[kind])
+            texts = f"transform(array({places}), place -> get(fields, place))"
+            return f"transform({texts}, field -> {typed_value('field', kind)}) AS {kind}s"
+
+        good = self.lines.where(F.col("status") == ACCEPTED)
+        return good.selectExpr("file_name", *map(converted, by_type)).selectExpr(
+            "file_name",
+            *(f"get({t}s, {by_type[t].index(n)}) AS {quote(n)}" for n, t in self.types.items()),
+        )
 
     def rejected(self) -> DataFrame:
         """Each broken line as it came, with the ``reason``."""
@@ -39,7 +52,7 @@ class ParsedLines:
 
     def tally(self) -> DataFrame:
         """Per file, the lines of each status, and the least and greatest accepted key."""
-        key = F.when(F.col("status") == ACCEPTED, F.expr(self.values[self.key]))
+        key = F.when(F.col("status") == ACCEPTED, F.col("key"))
         return self.lines.groupBy("file_name").agg(
             *(
                 F.count_if(F.col("status") == status).alias(f"{status}_lines")
@@ -175,19 +188,18 @@ def _parse(
     width: Column,
     is_header: Column,
 ) -> ParsedLines:
-    values = {
-        name: typed_value(f"get(fields, {place})", kind)
-        for (name, kind), place in zip(types.items(), places)
-    }
+    place_of = dict(zip(types, places))
+    key_value = F.expr(typed_value(f"get(fields, {place_of[key]})", types[key]))
     reason = (
         F.when(F.col("fields").isNull(), "broken quoting")
         .when(~F.array_size("fields").eqNullSafe(width), "wrong field count")
-        .when(F.expr(values[key]).isNull(), f"no valid {key}")
+        .when(F.col("key").isNull(), f"no valid {key}")
     )
     status = (
         F.when((F.col("line_text") == "") | is_header, SKIPPED)
         .when(F.col("reason").isNotNull(), REJECTED)
         .otherwise(ACCEPTED)
     )
-    judged = _with_fields(lines).withColumn("reason", reason).withColumn("status", status)
-    return ParsedLines(judged, values, key)
+    keyed = _with_fields(lines).withColumn("key", key_value)
+    judged = keyed.withColumn("reason", reason).withColumn("status", status)
+    return ParsedLines(judged, types, place_of)
