@@ -51,7 +51,7 @@ def test_one_huge_group_is_numbered_by_many_tasks(spark, as_if_large):
         numbered = number_rows(spark.range(50_000), [F.desc("id")], "n")
         right = numbered.where("id + n = 49999").groupBy(F.spark_partition_id()).count().collect()
     assert sum(row[1] for row in right) == 50_000
-    assert max(row[1] for row in right) < 50_000 / 5
+    assert max(row[1] for row in right) < 50_000 / 20
 
 
 def test_slices_hold_each_position_once(spark, either_size):

@@ -8,7 +8,7 @@ from tillwatch.operators import columns, reshaping, sampling
 from tillwatch.operators.aggregates import column_minima, group_distinct, group_statistics
 from tillwatch.operators.columns import SchemaError
 from tillwatch.operators.profiling import missing_together
-from tillwatch.operators.versions import newest_per_key
+from tillwatch.operators.versions import newest_per_key, thin_out_copies
 from tillwatch.schema import IDENTITY_FIELDS, KEPT_COLUMNS, SIDE, TEST
 from tillwatch.sources.tables import read_sides
 from tillwatch.sources.workspace import small_table
@@ -141,3 +141,11 @@ def test_the_newest_version_wins_with_its_nulls(spark):
     records = [(1, None, "first"), (1, 2, None), (1, 1, "old"), (2, None, "only")]
     rows = small_table(spark, records, "k int, at int, v string")
     assert tuples(newest_per_key(rows, ["k"], ["at"])) == [(1, 2, None), (2, None, "only")]
+
+
+def test_copies_are_thinned_out_where_they_lie(spark):
+    hot = "if(id % 1000 = 0, id + 9007199254740993, NULL) AS k"
+    rows = spark.range(0, 30_000, 1, 3).selectExpr(hot, "if(id % 2 = 0, '', NULL) AS t")
+    thinned = tuples(thin_out_copies(rows))
+    assert set(thinned) == set(tuples(rows.distinct()))
+    assert len(thinned) == 30 + 3 * 2

@@ -104,17 +104,19 @@ def running(
         rows.repartitionByRange(*by, *order).selectExpr(
             "*", f"spark_partition_id() AS {_RANGE}", f"true AS {_WHOLE_TABLE}"
         ),
-        several_ranges=f"min({_RANGE}) < max({_RANGE})",
+        ranges=f"coalesce(max({_RANGE}), 0) + 1",
     )
     carried = _carried_values(ranged, groups, before, overall)
-    carried = checkpoint(carried) if measured["several_ranges"] else carried.limit(0)
+    carried = checkpoint(carried) if measured["ranges"] > 1 else carried.limit(0)
 
     in_range = Window.partitionBy(*groups, _RANGE).orderBy(*order)
     local = {name: part.of_rows(_earlier(in_range)) for name, part in before.items()}
     local |= {name: part.of_rows(_whole(in_range)) for name, part in overall.items()}
     merged = {name: part.of_pair(F.col(_carry(name)), F.col(name)) for name, part in before.items()}
     merged |= {name: F.coalesce(_carry(name), name) for name in overall}
-    joined = null_safe_join(ranged.withColumns(local), F.broadcast(carried), [*groups, _RANGE])
+    # One range per task: hashing the range numbers would give some tasks several and others none.
+    windowed = ranged.repartitionById(measured["ranges"], _RANGE).withColumns(local)
+    joined = null_safe_join(windowed, F.broadcast(carried), [*groups, _RANGE])
     return joined.withColumns(merged).select(*rows.columns, *merged)
 
 

@@ -1,9 +1,10 @@
-"""Choosing the current one among several versions of a row."""
+"""Choosing one among several versions, or copies, of a row."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,4 +29,18 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     """
     floating = {name: kind for name, kind in rows.dtypes if kind in ("float", "double")}
     unsigned = {name: f"{quote(name)} + {kind}(0)" for name, kind in floating.items()}
-    return with_expressions(rows, unsigned).dropDuplicates()
+    return thin_out_copies(with_expressions(rows, unsigned)).dropDuplicates()
+
+
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Keep one copy of each row per Arrow batch, without a shuffle.
+
+    A stream's deduplication has no step before its shuffle, so it would send every copy of a hot
+    row to the one task that holds the row's state.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
