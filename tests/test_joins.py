@@ -49,6 +49,19 @@ def test_a_hot_key_is_spread_over_tasks(spark, as_if_large, hot_key):
         assert joined.where("v <=> if(k >= 0, k + 1, NULL)").count() == joined.count() == 90_000
 
 
+def test_hot_keys_with_one_hash_multiply_no_row(spark, as_if_large):
+    # Spark's hashes skip nulls, so (1, null) and (null, 1) have the same one.
+    rows = spark.range(9_000).selectExpr("nullif(id % 2, 0) AS a", "nullif(1 - id % 2, 0) AS b")
+    joined = attach(rows, Lookup.of(rows.distinct().selectExpr("*", "a AS v"), ["a", "b"]))
+    assert tuples(joined.groupBy("a", "v").count()) == [(None, None, 4_500), (1, 1, 4_500)]
+
+
+def test_a_hot_key_matches_across_integer_types(spark, as_if_large):
+    rows = spark.range(9_000).selectExpr("id", "int(1) AS k")
+    joined = attach(rows, Lookup.of(spark.range(3).selectExpr("id AS k", "id AS v"), ["k"]))
+    assert tuples(joined.groupBy("v").count()) == [(1, 9_000)]
+
+
 def test_rows_are_shuffled_once_for_many_large_tables(spark, as_if_large):
     rows = spark.range(200).selectExpr("id", "id % 7 AS a", "id % 5 AS b", "id / 2 AS payload")
     by_a = Lookup.of(spark.range(6).selectExpr("id AS a", "id * 10 AS x"), ["a"])
@@ -83,7 +96,7 @@ def test_an_empty_record_is_still_a_record(spark):
     assert tuples(joined) == [(0, True, None), (1, False, None)]
 
 
-def test_a_flood_of_records_is_joined_where_it_lies(spark):
+def test_a_flood_of_records_is_joined_where_it_lies(spark, either_size):
     rows = spark.range(5_000).withColumn("x", F.col("id") * 2)
     records = spark.range(0, 24_000, 1, 16).selectExpr("if(id % 8 = 0, id, 7) AS id", "'r' AS v")
     joined = enrich_keeping_repeats(rows, records, "id")

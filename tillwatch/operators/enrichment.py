@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.sql_text import quote
-from tillwatch.operators.lookups import Lookup, matching, not_matching
+from tillwatch.operators.lookups import Lookup
+from tillwatch.sources.workspace import checkpoint
 
 _Join = Callable[[DataFrame, DataFrame, str], DataFrame]
 
+# Only the largest floods are treated apart, which bounds the broadcast. Any other key has less
+# than a ten-thousandth of the records, and goes through the ordinary join.
 _FLOOD = 1_000
+_MAX_FLOODS = 10_000
 
 
 def enrich(rows: DataFrame, records: DataFrame, key: str, *, flag: str | None = None) -> DataFrame:
@@ -37,12 +41,15 @@ def enrich_keeping_repeats(
     """
     if flag is not None:
         return _flagged(enrich_keeping_repeats, rows, records, key, flag)
-    records = records.dropna(subset=[key])
-    flooded = Lookup.of(records.groupBy(key).count().where(f"count > {_FLOOD}").select(key), [key])
+    crowded = records.groupBy(key).agg(F.count("*").alias("_copies")).where(f"_copies > {_FLOOD}")
+    flooded = Lookup.of(crowded.orderBy(F.desc("_copies")).limit(_MAX_FLOODS).select(key), [key])
     if not flooded.row_count:
         return rows.join(records, key, "left")
-    ordinary = not_matching(rows, flooded).join(not_matching(records, flooded), key, "left")
-    return ordinary.unionByName(matching(records, Lookup.of(matching(rows, flooded), [key])))
+
+    keys = F.broadcast(flooded.table)
+    ordinary = rows.join(keys, key, "anti").join(records.join(keys, key, "anti"), key, "left")
+    brought = F.broadcast(checkpoint(rows.join(keys, key, "semi")))
+    return ordinary.unionByName(records.join(brought, key))
 
 
 def _flagged(join: _Join, rows: DataFrame, records: DataFrame, key: str, flag: str) -> DataFrame:

@@ -12,11 +12,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType
 
-from tillwatch.functions.sql_text import quote, quote_all
+from tillwatch.functions.sql_text import quote
 from tillwatch.operators.columns import pack_columns, unpack_columns
 from tillwatch.session import run_concurrently
 from tillwatch.sources.workspace import checkpoint, checkpoint_measured
@@ -158,12 +158,12 @@ def _join_through_key_combinations(rows: DataFrame, lookups: Sequence[Lookup]) -
     narrowest_first = sorted(lookups, key=lambda lookup: lookup.bytes_per_row)
     hot_combinations, *hot_keys = run_concurrently(
         rows.sparkSession,
-        partial(_hot_keys, combinations.table, keys),
+        partial(_hot_keys, combinations.table),
         *(partial(_sampled_hot_keys, combinations.table, each.keys) for each in narrowest_first),
     )
     table = combinations.table.drop("_hits")
-    for lookup, pieces in zip(narrowest_first, hot_keys):
-        table = _salted_join(table, lookup, pieces)
+    for lookup, hot in zip(narrowest_first, hot_keys):
+        table = _salted_join(table, lookup, hot)
     size = combinations.row_count * sum(lookup.bytes_per_row for lookup in lookups)
     return _salted_join(rows, replace(combinations, table=table, size_bytes=size), hot_combinations)
 
@@ -174,46 +174,36 @@ def _count_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _sampled_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The sample affects the balance of the join, never its result."""
-    return _hot_keys(_count_keys(rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0), keys), keys)
+    sample = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0)
+    return _hot_keys(checkpoint(_count_keys(sample, keys)))
 
 
-def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For the hash of each key that would fill over a quarter of a task, how many pieces it needs.
+def _hot_keys(counts: DataFrame) -> DataFrame:
+    """Each key that would fill over a quarter of a task, with the number of pieces that it needs.
 
     Shares add up to 1, so there are fewer than four such keys per shuffle partition.
     """
-    hits, measured = checkpoint_measured(
-        counts.select(_key_hash(keys).alias("_hot_key"), "_hits"), total="sum(_hits)"
-    )
-    pieces_per_hit = 4 * _shuffle_partitions(counts.sparkSession) / (measured["total"] or 1)
-    pieces = hits.where(F.col("_hits") >= _MIN_HOT_KEY_HITS).select(
-        "_hot_key", F.ceil(F.col("_hits") * pieces_per_hit).alias("_pieces")
-    )
-    return checkpoint(pieces.where("_pieces > 1"))
+    share = F.col("_hits") / counts.agg(F.sum("_hits")).scalar()
+    pieces = F.ceil(share * 4 * _shuffle_partitions(counts.sparkSession))
+    frequent = counts.where(F.col("_hits") >= _MIN_HOT_KEY_HITS).withColumn("_pieces", pieces)
+    return checkpoint(frequent.where("_pieces > 1").drop("_hits"))
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, pieces: DataFrame) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: DataFrame) -> DataFrame:
     """Deal the rows of each hot key into its pieces, and copy its table row to all of them."""
 
-    def with_pieces(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(pieces), _key_hash(lookup.keys) == F.col("_hot_key"), "left")
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = null_safe_join(side, F.broadcast(hot_keys), lookup.keys)
+        return marked.selectExpr("* EXCEPT (_pieces)", f"{salt} AS _salt")
 
-    salt = f"if(_pieces IS NULL, 0, pmod({_row_hash(rows, lookup.keys)}, _pieces))"
-    every_salt = "explode(sequence(0L, coalesce(_pieces, 1) - 1))"
-    dealt = with_pieces(rows).selectExpr("* EXCEPT (_hot_key, _pieces)", f"{salt} AS _salt")
-    copied = with_pieces(lookup.table).selectExpr(
-        "* EXCEPT (_hot_key, _pieces)", f"{every_salt} AS _salt"
-    )
+    dealt = salted(rows, f"if(_pieces IS NULL, 0, pmod({_row_hash(rows, lookup.keys)}, _pieces))")
+    copied = salted(lookup.table, "explode(sequence(0L, coalesce(_pieces, 1) - 1))")
     # A hash join spares sorting the wide rows, but its share of the table must fit in memory.
     share = lookup.size_bytes / _shuffle_partitions(rows.sparkSession)
     strategy = "shuffle_hash" if share <= _MAX_HASH_TABLE_BYTES else "merge"
     return null_safe_join(dealt, copied.hint(strategy), [*lookup.keys, "_salt"]).drop("_salt")
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.expr(f"xxhash64({quote_all(keys)})")
-
-
 def _row_hash(rows: DataFrame, keys: Sequence[str]) -> str:
     """A number that varies within a key and, unlike a random one, is the same in a retried task.
 
