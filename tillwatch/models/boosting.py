@@ -19,8 +19,7 @@ from tillwatch.sources.workspace import checkpoint
 
 _VECTOR, _MARGINS, _LEAVES = "_vector", "_margins", "_leaves"
 _MANIFEST, _TREES = "model.json", "trees"
-_MIN_VALUES_PER_TASK = 500_000
-_MAX_VALUES_PER_TASK = 32_000_000
+_VALUES_OF_ONE_TASK = 200_000
 
 # Spark's trees add up to half the log-odds.
 LOG_ODDS_PER_MARGIN = 2.0
@@ -74,8 +73,9 @@ class BoostedModel:
     ) -> BoostedModel:
         """Fit on all of ``rows`` that have a label, with both classes weighing the same.
 
-        The rows are laid out afresh by their unique ``key``. That balances the tasks, and makes
-        the model independent of how the rows happened to be ordered and partitioned.
+        Spark draws its split candidates per partition, so the rows are laid out afresh by their
+        number and their unique ``key`` alone. That balances the tasks, and makes the model
+        independent of the cluster and of how the rows happened to be ordered and partitioned.
         """
         require_columns(rows.columns, [*features, label, key], "training table")
         if label in features:
@@ -84,10 +84,11 @@ class BoostedModel:
         if not (negatives and positives):
             return cls(tuple(features), settings, None, int(positives > 0))
 
-        tasks = _training_tasks(rows.sparkSession, (negatives + positives) * len(features))
+        tasks = _training_tasks((negatives + positives) * len(features))
         vector = array_to_vector(feature_array(features)).alias(_VECTOR)
         examples = rows.dropna(subset=[label]).select(key, vector, F.col(label).alias("label"))
-        laid_out = examples.repartition(tasks, key).sortWithinPartitions(key).drop(key)
+        dealt = examples.repartitionById(tasks, F.pmod(F.hash(key), F.lit(tasks)))
+        laid_out = dealt.sortWithinPartitions(key).drop(key)
         # Each level of each tree is a Spark job that would carry the input's lineage along.
         weighted = checkpoint(with_class_weights(laid_out, "label", (negatives, positives)))
         return cls(tuple(features), settings, _estimator(settings).fit(weighted))
@@ -148,10 +149,9 @@ class BoostedModel:
         return self.ensemble.transform(rows.withColumn(_VECTOR, vector))
 
 
-def _training_tasks(spark: SparkSession, values: int) -> int:
-    """One task per core, unless that makes them too small to be worth starting, or too large."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, values // _MIN_VALUES_PER_TASK)
-    return max(worthwhile, math.ceil(values / _MAX_VALUES_PER_TASK))
+def _training_tasks(values: int) -> int:
+    """Tasks grow alike in number and in size, which weighs their overhead against their length."""
+    return math.ceil(math.sqrt(values / _VALUES_OF_ONE_TASK))
 
 
 def _estimator(settings: BoostingSettings) -> GBTClassifier:
