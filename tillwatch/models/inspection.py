@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.models.boosting import LOG_ODDS_PER_MARGIN, BoostedModel, feature_array
@@ -43,6 +43,14 @@ class Tree:
             for branch in (node.left, node.right):
                 yield from ([node, *path] for path in self.paths(branch))
 
+    def expression(self, values: Column, start: int = 0) -> Column:
+        """What the tree adds to the raw score of an array of feature values, as plain SQL."""
+        node = self.nodes[start]
+        if node.left < 0:
+            return F.lit(self.value(node))
+        left, right = (self.expression(values, branch) for branch in (node.left, node.right))
+        return F.when(values[node.feature] <= node.threshold, left).otherwise(right)
+
 
 def read_trees(spark: SparkSession, model: BoostedModel) -> list[Tree]:
     """The model's trees in the order in which they were grown."""
@@ -57,6 +65,7 @@ def read_trees(spark: SparkSession, model: BoostedModel) -> list[Tree]:
         "nodeData.leftChild AS left",
         "nodeData.rightChild AS right",
         "nodeData.split.featureIndex AS feature",
+        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
         # The stored gain is per unit of weight, and the first statistic is the node's weight.
         "nodeData.gain * nodeData.impurityStats[0] AS gain",
     )

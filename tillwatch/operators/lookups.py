@@ -184,7 +184,7 @@ def _hot_keys(counts: DataFrame) -> DataFrame:
     Shares add up to 1, so there are fewer than four such keys per shuffle partition.
     """
     share = F.col("_hits") / counts.agg(F.sum("_hits")).scalar()
-    pieces = F.ceil(share * 4 * _shuffle_partitions(counts.sparkSession))
+    pieces = F.ceil(share * 4 * shuffle_partitions(counts.sparkSession))
     frequent = counts.where(F.col("_hits") >= _MIN_HOT_KEY_HITS).withColumn("_pieces", pieces)
     return checkpoint(frequent.where("_pieces > 1").drop("_hits"))
 
@@ -199,7 +199,7 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: DataFrame) -> DataFr
     dealt = salted(rows, f"if(_pieces IS NULL, 0, pmod({_row_hash(rows, lookup.keys)}, _pieces))")
     copied = salted(lookup.table, "explode(sequence(0L, coalesce(_pieces, 1) - 1))")
     # A hash join spares sorting the wide rows, but its share of the table must fit in memory.
-    share = lookup.size_bytes / _shuffle_partitions(rows.sparkSession)
+    share = lookup.size_bytes / shuffle_partitions(rows.sparkSession)
     strategy = "shuffle_hash" if share <= _MAX_HASH_TABLE_BYTES else "merge"
     return null_safe_join(dealt, copied.hint(strategy), [*lookup.keys, "_salt"]).drop("_salt")
 
@@ -229,7 +229,8 @@ def _row_bytes(table: DataFrame) -> str:
     return " + ".join(terms)
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with in this session."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
