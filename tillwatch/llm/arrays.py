@@ -1,0 +1,51 @@
+"""Array expressions that stay near linear in the array's length, as very long texts need."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_POWERS_OF_TWO = f"array({', '.join(str(1 << bit) for bit in reversed(range(31)))})"
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once.
+
+    Spark evaluates an expression again at every mention inside an array function, once for each
+    element. A lambda's argument is the only thing that it holds on to.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def indices(count: Column) -> Column:
+    """The numbers from 0 to ``count - 1``; only 0 if ``count`` is below 1."""
+    return F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0)).cast("int"))
+
+
+def count_below(ordered: Column, value: Column) -> Column:
+    """How many elements of an ascending array are less than ``value``, by binary search."""
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(ordered, below + step - 1) < value, below + step).otherwise(below)
+
+    return F.aggregate(_steps(ordered), F.lit(0), advance)
+
+
+def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it. ``combine`` is associative and commutative."""
+
+    def widen(partial: Column, step: Column) -> Column:
+        return F.transform(
+            partial,
+            lambda own, at: F.when(at >= step, combine(partial[at - step], own)).otherwise(own),
+        )
+
+    return let(values, lambda bound: F.aggregate(_steps(bound), bound, widen))
+
+
+def _steps(values: Column) -> Column:
+    """Descending powers of two that add up to at least the array's length."""
+    count = F.length(F.bin(F.size(values)))
+    return F.slice(F.expr(_POWERS_OF_TWO), -count, count)
