@@ -27,7 +27,7 @@ _EXAMPLES = """
 
 def turn_range(max_turns: int = MAX_TURNS) -> Column:
     """The range of ``max_turns`` consecutive turn numbers that a row's ``turn`` lies in."""
-    return F.expr(f"bigint(turn) div {max_turns}").alias("turn_range")
+    return F.expr(f"coalesce(bigint(turn), 0) div {max_turns}").alias("turn_range")
 
 
 def format_conversations(
@@ -39,11 +39,12 @@ def format_conversations(
     """Examples of ``input_ids`` and ``loss_mask`` from ``conv_id``, ``turn``, ``role``, ``text``.
 
     A conversation is one example, unless its turn numbers reach ``max_turns``. It is then spread
-    over the tasks and continues in further examples, in the order of ``turn_range`` (null last)
-    and ``part``. No example has more than ``max_turns`` turns, and none is dropped or cut.
+    over the tasks and continues in further examples, in the order of ``turn_range`` and ``part``.
+    No example has more than ``max_turns`` turns, and no turn is dropped or cut.
 
-    Turns are ordered by ``turn`` (null last), then by role and text; repeated rows all stay. A null
-    role or text is empty, and the rows without a ``conv_id`` form one conversation.
+    Turns are ordered by ``turn``, then by role and text; repeated rows all stay, and those without
+    a number close the first range. A null role or text is empty, and the rows without a ``conv_id``
+    form one conversation.
     """
     tokenizer = ship_tokenizer(turns.sparkSession, tokenizer_path, special_as_text=True)
 
@@ -58,8 +59,8 @@ def format_conversations(
         whole_text().alias("text"),
     )
     dealt = rows.repartition("conv_id", "turn_range")
-    ordered = dealt.sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
-    return ordered.mapInArrow(build, _EXAMPLES)
+    order = "conv_id", "turn_range", F.asc_nulls_last("turn"), "role", "text"
+    return dealt.sortWithinPartitions(*order).mapInArrow(build, _EXAMPLES)
 
 
 def decode_examples(
