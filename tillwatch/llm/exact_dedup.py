@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import indices, let
+from tillwatch.functions.arrays import indices, let
 from tillwatch.llm.documents import document_key, keep_documents, whole_text
 from tillwatch.llm.skew import over_groups, split_hot
 from tillwatch.operators.lookups import Lookup, attach

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwatch.functions.arrays import count_below, indices, let
 from tillwatch.functions.sql_text import as_column
-from tillwatch.llm.arrays import count_below, indices, let
 
 # A run without white space, or one character of a script written without spaces (Thai, CJK).
 _WORD = r"[^\s\x{0E00}-\x{0E7F}\x{2E80}-\x{9FFF}]+|\S"

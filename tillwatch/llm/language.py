@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import let
+from tillwatch.functions.arrays import let
 from tillwatch.llm.documents import unpack_rows, whole_text
 from tillwatch.llm.kernels.ngrams import BUCKETS, count_ngrams, infer_mixtures
 

@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import indices, let
+from tillwatch.functions.arrays import indices, let
 from tillwatch.llm.documents import whole_text
 from tillwatch.llm.license_templates import standard_templates
 from tillwatch.operators.lookups import Lookup, attach, matching
@@ -30,7 +30,7 @@ _CUE = r"(?i)licen[cs]|rights reserved|public domain|redistribut|hereby granted|
 _HEADER = r"\A\s*+(?:(?s:/\*.*?\*/|<!--.*?-->|\"{3}.*?\"{3})|(?:(?:#|//|--|;|%).*+\s*+)++)"
 _COPYRIGHT = r"(?i)(?:copyright|©)[ (c)©]*+[0-9]{4}.*?(?:\.(?=\s)|(?=all rights)|(?m:$))"
 _PARAGRAPH_BREAK = r"\n[^\w\n]*+\n"
-_SENTENCE_BREAK = r"(?<=[.!?])\s++(?![0-9])|\n"
+_SENTENCE_BREAK = r"(?<=\.)\s++(?![0-9])|\n"
 _WORD = r"[0-9]++(?:\.[0-9]++)*+|[\p{L}0-9]++"
 
 

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import indices, let
+from tillwatch.functions.arrays import indices, let
 from tillwatch.llm.documents import document_key, keyed_rows, unpack_rows
 from tillwatch.llm.skew import over_groups
 from tillwatch.operators.lookups import Lookup, attach

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import indices
+from tillwatch.functions.arrays import indices
 from tillwatch.llm.documents import document_key, keep_documents, whole_text
 from tillwatch.llm.kernels.shingles import LABEL_BYTES, signatures, verify_tile
 from tillwatch.llm.skew import over_groups

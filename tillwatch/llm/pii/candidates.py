@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import let, scan
+from tillwatch.functions.arrays import let, scan
 
 KINDS = ("email", "ip", "card", "phone")
 

@@ -59,7 +59,7 @@ _SHAPES = {
         "0% ## ## ## ##",
     ),
     ("phone", _IF_ANNOUNCED): ("%#########", "%##-####", "%## ### ###", "%#######"),
-    ("phone", _NEVER): ("20##-0%-1#", "1#.0%.20##", "1#/0%/19##", "19##-20##", "%#####", "%#.#####"),
+    ("phone", _NEVER): ("20##-0%-1#", "1#.0%.20##", "1#/0%/19##", "19##-20##", "%#####", "%#.####"),
 }
 
 # The surroundings of a value, which stands at the asterisk.
@@ -85,7 +85,7 @@ _INSIDE_A_TOKEN = ('key = "a3f*c9e"', "file_*_v2", "pi is 3.* and", "AB*", "*ff0
 _ANNOUNCED, _PLAIN, _OF_A_THING, _EMBEDDED = range(4)
 
 
-def generated_examples(spark: SparkSession, count: int = 8_000) -> DataFrame:
+def generated_examples(spark: SparkSession, count: int = 8_000, seed: int = 0) -> DataFrame:
     """Rows of ``text`` and its personal ``spans`` (``kind``, ``start``, ``end``)."""
     shapes = [
         F.struct(F.lit(kind).alias("kind"), F.lit(rule).alias("rule"), F.lit(shape).alias("shape"))
@@ -93,7 +93,7 @@ def generated_examples(spark: SparkSession, count: int = 8_000) -> DataFrame:
         for shape in own
     ]
     settings = [_ANNOUNCED, _ANNOUNCED, _PLAIN, _PLAIN, _OF_A_THING, _EMBEDDED]
-    drawn = spark.range(count).select(
+    drawn = spark.range(seed << 32, (seed << 32) + count).select(
         "id", _choice(shapes, "shape").alias("of"), _choice(settings, "setting").alias("setting")
     )
     kind, rule, setting = F.col("of.kind"), F.col("of.rule"), F.col("setting")

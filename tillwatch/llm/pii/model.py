@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import let
+from tillwatch.functions.arrays import let
 from tillwatch.llm.pii.candidates import candidates
 from tillwatch.llm.pii.features import features
 from tillwatch.llm.pii.spans import redact, without_covered

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import let, scan
+from tillwatch.functions.arrays import let, scan
 from tillwatch.llm.pii.candidates import KINDS
 
 
