@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import configured
 from tillwatch.functions import moments, timeline
 from tillwatch.functions.amounts import amount_total, cents
 from tillwatch.functions.keys import composite_key
@@ -30,11 +29,9 @@ def test_amount_total_keeps_small_amounts_beside_huge_ones(spark):
     assert evaluate(spark, amount_total("x"), "x double", [1e18, 0.125, -1e18]) == [0.125]
 
 
-def test_an_amount_beyond_the_exact_range_is_refused(spark):
-    with configured(spark, {"spark.sql.ansi.enabled": "false"}):
-        assert evaluate(spark, amount_total("x"), "x double", [None, 1e25]) == [1e25]
-        with pytest.raises(Exception, match="amount out of range"):
-            evaluate(spark, amount_total("x"), "x double", [1e30])
+def test_amounts_beyond_any_decimal_are_summed(spark):
+    assert evaluate(spark, amount_total("x"), "x double", [None, 1e25]) == [1e25]
+    assert evaluate(spark, amount_total("x"), "x double", [1e308, 1e308, -1e308, 2.0]) == [1e308]
 
 
 def test_months_turn_at_midnight(spark):

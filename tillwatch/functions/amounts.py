@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillwatch.functions.sql_text import as_column
 
 AMOUNT_DECIMALS = 3
-EXACT_AMOUNT_TYPE = "decimal(38,12)"
+
+# The parts in which amounts are summed, and their types; see ``amount_parts``.
+AMOUNT_PARTS = {"exact": "decimal(38,12)", "vast": "double", "vast_count": "bigint"}
+
+# A hundred billion amounts below this bound fit the decimal's sum.
+_VAST = 1e15
+# Scaled by a power of two, which loses nothing, no sum of finite amounts overflows on the way.
+_VAST_UNIT = 2.0**64
 
 # From here on every double is a whole number, and may be too large for the bigint of ``floor``.
 _WHOLE_DOUBLES = 2.0**52
@@ -24,22 +33,32 @@ def cents(amount: Column | str, decimals: int | None = AMOUNT_DECIMALS) -> Colum
     return fraction if decimals is None else F.round(fraction, decimals)
 
 
-def exact_amount(amount: Column | str) -> Column:
-    """The amount as a decimal, whose sums are the same in any order and can be taken back.
+def amount_parts(amount: Column | str) -> dict[str, Column]:
+    """An amount as parts that can be summed, and taken back from their sums, one by one.
 
-    An amount that the decimal cannot hold is an error even outside ANSI mode, never a silent null.
+    An ordinary amount is the decimal ``exact``, whose sums are the same in any order. One from 1e15
+    up is the double ``vast`` instead, and is counted, so that the rounding errors of that sum can
+    be discarded once every such amount has been taken back.
     """
-    value = as_column(amount)
-    complaint = F.concat(F.lit("amount out of range: "), value.cast("string"))
-    refusal = F.when(value.isNotNull(), F.raise_error(complaint))
-    return F.coalesce(value.try_cast(EXACT_AMOUNT_TYPE), refusal)
+    value = as_column(amount).cast("double")
+    is_vast = F.abs(value) >= _VAST
+    return {
+        "exact": F.when(~is_vast, value).otherwise(0.0).cast(AMOUNT_PARTS["exact"]),
+        "vast": F.when(is_vast, value / _VAST_UNIT).otherwise(0.0),
+        "vast_count": F.when(is_vast, 1).otherwise(0).cast("bigint"),
+    }
 
 
-def reported_amount(exact: Column | str) -> Column:
-    """An exact sum as the rounded double that reports show."""
-    return F.round(exact, AMOUNT_DECIMALS).cast("double")
+def joined_amount(
+    summed: Callable[[str], Column], decimals: int | None = AMOUNT_DECIMALS
+) -> Column:
+    """A total as a double, given the sum of each of the ``amount_parts`` by its name."""
+    exact = summed("exact") if decimals is None else F.round(summed("exact"), decimals)
+    vast = F.when(summed("vast_count") > 0, summed("vast") * _VAST_UNIT).otherwise(0.0)
+    return exact.cast("double") + vast
 
 
 def amount_total(amount: Column | str) -> Column:
-    """Aggregate: the rounded exact sum of the amounts, 0 if there are none."""
-    return F.coalesce(reported_amount(F.sum(exact_amount(amount))), F.lit(0.0))
+    """Aggregate: the rounded sum of the amounts, 0 if there are none."""
+    parts = amount_parts(amount)
+    return F.coalesce(joined_amount(lambda part: F.sum(parts[part])), F.lit(0.0))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import moments
-from tillwatch.functions.amounts import exact_amount
+from tillwatch.functions.amounts import amount_parts, joined_amount
 from tillwatch.operators.reshaping import union_all
 from tillwatch.operators.running import Accumulator, Max, Moments, Sum, running
 
@@ -24,6 +24,9 @@ _AT = "_at"
 _IS_CHANGE = "_is_change"
 _TIE_BREAK = "_tie_break"
 
+# When a row changes the state, and by which named steps.
+_Change = tuple[Column, Mapping[str, Column]]
+
 
 def prior_statistics(
     rows: DataFrame, ids: Sequence[str], keys: Sequence[str], time: str, value: str, category: str
@@ -33,8 +36,7 @@ def prior_statistics(
     Gives prior_rows, the prior_mean and prior_std of ``value``, prior_distinct for the non-null
     values of ``category``, and time_since_last.
     """
-    moment = F.col(time)
-    arrivals = _changes(rows, keys, moment, ids, {"_time": moment, "_value": F.col(value)})
+    arrival = F.col(time), {"_time": F.col(time), "_value": F.col(value)}
     sightings = rows.where(F.isnotnull(category)).groupBy(*keys, category)
     first_seen = sightings.agg(F.min(time).alias(_AT))
     novelties = _changes(first_seen, keys, F.col(_AT), [category], {"_novel": F.lit(1)})
@@ -45,7 +47,8 @@ def prior_statistics(
         "_last": Max("_time"),
     }
     summary = F.col("_summary")
-    return _sweep(rows, ids, keys, time, [arrivals, novelties], state).select(
+    events = union_all([_row_events(rows, ids, keys, time, [arrival]), novelties])
+    return _sweep(events, keys, state).select(
         *ids,
         "prior_rows",
         summary["mean"].alias("prior_mean"),
@@ -60,7 +63,7 @@ class Trailing:
     """A statistic over the group's rows from ``span`` before a row's time up to just before it.
 
     'count' counts rows; 'mean' and 'distinct' describe the non-null values of ``column``. Means
-    are kept as decimal sums with 12 places, so a huge value leaves no trace once it has expired.
+    are summed like amounts, so a huge value leaves no trace once it has expired.
     """
 
     statistic: Literal["count", "mean", "distinct"]
@@ -81,32 +84,28 @@ def trailing_statistics(
 ) -> DataFrame:
     """Each row's ``ids`` with the named trailing statistics. All spans share one sweep."""
     additions: dict[int, dict[str, Column]] = {}
-    changes, outputs = [], []
+    presences, outputs = [], []
     for name, feature in features.items():
-        count, total = f"_count_{name}", f"_total_{name}"
+        count = _step(name, "count")
         output = F.col(_level(count))
         if feature.statistic == "distinct":
-            changes.append(_presence_changes(rows, keys, time, feature, count))
+            presences.append(_presence_changes(rows, keys, time, feature, count))
         elif feature.statistic == "count":
             additions.setdefault(feature.span, {})[count] = F.lit(1)
         else:
             present = F.col(feature.column).isNotNull().cast("int")
-            additions.setdefault(feature.span, {}).update(
-                {count: present, total: exact_amount(feature.column)}
-            )
-            output = F.try_divide(F.col(_level(total)).cast("double"), output)
+            parts = {_step(name, part): step for part, step in amount_parts(feature.column).items()}
+            additions.setdefault(feature.span, {}).update({count: present, **parts})
+            output = F.try_divide(_total(name), output)
         outputs.append(output.alias(name))
 
-    if additions:
-        entering = {name: step for steps in additions.values() for name, step in steps.items()}
-        changes.append(_changes(rows, keys, F.col(time), ids, entering))
+    entering = {name: step for steps in additions.values() for name, step in steps.items()}
+    changes = [(F.col(time), entering)] if entering else []
     for span, steps in additions.items():
-        leaving = {name: -step for name, step in steps.items()}
-        changes.append(_changes(rows, keys, F.col(time) + span, ids, leaving))
-
-    common = {*keys, _AT, _IS_CHANGE, _TIE_BREAK}
-    state = {_level(n): Sum(n) for table in changes for n in table.columns if n not in common}
-    return _sweep(rows, ids, keys, time, changes, state).select(*ids, *outputs)
+        changes.append((F.col(time) + span, {name: -step for name, step in steps.items()}))
+    events = union_all([_row_events(rows, ids, keys, time, changes), *presences])
+    steps = events.drop(*keys, *ids, _AT, _IS_CHANGE, _TIE_BREAK).columns
+    return _sweep(events, keys, {_level(name): Sum(name) for name in steps}).select(*ids, *outputs)
 
 
 def _presence_changes(
@@ -140,33 +139,49 @@ def _changes(
     steps: Mapping[str, Column],
 ) -> DataFrame:
     return source.select(
-        *_event(keys, at, distinguished_by, is_change=True),
+        *keys,
+        at.alias(_AT),
+        F.lit(True).alias(_IS_CHANGE),
+        _tie_break(distinguished_by),
         *(step.alias(name) for name, step in steps.items()),
     )
 
 
-def _event(
-    keys: Sequence[str], at: Column, distinguished_by: Sequence[str], *, is_change: bool
-) -> list[Column | str]:
-    """The tie-break lets even the events of a single instant spread over several tasks."""
-    tie_break = F.hash(*distinguished_by).alias(_TIE_BREAK)
-    return [*keys, at.alias(_AT), F.lit(is_change).alias(_IS_CHANGE), tie_break]
+def _row_events(
+    rows: DataFrame, ids: Sequence[str], keys: Sequence[str], time: str, changes: Sequence[_Change]
+) -> DataFrame:
+    """Each row's probe and its changes, all from one scan."""
+    names = dict.fromkeys([*ids, *(name for _, steps in changes for name in steps)])
 
+    def event(at: Column, fields: Mapping[str, Column], is_change: bool) -> Column:
+        filled = (F.lit(fields.get(name)).alias(name) for name in names)
+        return F.struct(at.alias(_AT), F.lit(is_change).alias(_IS_CHANGE), *filled)
 
-def _sweep(
-    rows: DataFrame,
-    ids: Sequence[str],
-    keys: Sequence[str],
-    time: str,
-    changes: Sequence[DataFrame],
-    state: Mapping[str, Accumulator],
-) -> DataFrame:
+    probe = event(F.col(time), {name: F.col(name) for name in ids}, is_change=False)
+    events = F.array(probe, *(event(*change, is_change=True) for change in changes))
+    return rows.select(*keys, _tie_break(ids), events.alias("_events")).select(
+        *keys, _TIE_BREAK, F.inline("_events")
+    )
+
+
+def _tie_break(distinguished_by: Sequence[str]) -> Column:
+    """Lets even the events of a single instant spread over several tasks."""
+    return F.hash(*distinguished_by).alias(_TIE_BREAK)
+
+
+def _sweep(events: DataFrame, keys: Sequence[str], state: Mapping[str, Accumulator]) -> DataFrame:
     """The probes, each with the state that its group's earlier changes add up to."""
-    probes = rows.select(*_event(keys, F.col(time), ids, is_change=False), *ids)
-    events = union_all([probes, *changes])
     swept = running(events, [_AT, _IS_CHANGE, _TIE_BREAK], by=keys, before=state)
     return swept.where(~F.col(_IS_CHANGE))
 
 
+def _step(feature: str, part: str) -> str:
+    return f"_{feature}_{part}"
+
+
 def _level(step: str) -> str:
     return f"_level{step}"
+
+
+def _total(feature: str) -> Column:
+    return joined_amount(lambda part: F.col(_level(_step(feature, part))), decimals=None)

@@ -127,7 +127,11 @@ def _carried_values(
     overall: Mapping[str, Accumulator],
 ) -> DataFrame:
     """For each range of a group that spans several, the aggregates of the earlier or all ranges."""
-    parts = ranged.groupBy(*groups, _RANGE).agg(
+    group = F.struct(*groups)
+    ends = ranged.groupBy(_RANGE).agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
+    at_an_end = (group == F.col("_first")) | (group == F.col("_last"))
+    outermost = ranged.join(F.broadcast(ends), _RANGE).where(at_an_end)
+    parts = outermost.groupBy(*groups, _RANGE).agg(
         *(accumulator.of_rows().alias(name) for name, accumulator in {**before, **overall}.items())
     )
     across = Window.partitionBy(*groups).orderBy(_RANGE)

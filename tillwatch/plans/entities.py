@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.amounts import exact_amount, reported_amount
+from tillwatch.functions.amounts import amount_parts, joined_amount
 from tillwatch.functions.keys import composite_key
 from tillwatch.functions.timeline import SECONDS_PER_DAY, first_use_day, month_index
 from tillwatch.jobs import job
@@ -89,7 +89,7 @@ def entity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col(LABEL) == 1).alias("fraud_count"),
         F.min(TIME).alias("first_dt"),
         F.max(TIME).alias("last_dt"),
-        F.sum(exact_amount(AMOUNT)).alias("spent"),
+        *(F.sum(part).alias(name) for name, part in amount_parts(AMOUNT).items()),
     )
     per_domain = value_counts(rows.dropna(subset=[DOMAIN]), [*ENTITY, DOMAIN])
     standing = F.when(F.col(DOMAIN).isNotNull(), F.struct(-F.col(ROW_COUNT), DOMAIN))
@@ -101,7 +101,7 @@ def entity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("first_dt").alias("first_dt"),
             F.max("last_dt").alias("last_dt"),
             F.count("month").alias("month_count"),
-            reported_amount(F.sum("spent")).alias("amount_total"),
+            joined_amount(F.sum).alias("amount_total"),
             F.min(standing)[DOMAIN].alias("top_domain"),
         )
     )
