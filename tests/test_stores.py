@@ -54,7 +54,7 @@ def test_a_batch_counts_once(spark, tmp_path):
 
 def test_upserts_stay_right_across_rewrites(spark, tmp_path):
     newest = partial(newest_per_key, keys=["k"], order=["at"])
-    table = BatchTable(spark, str(tmp_path), VERSIONED, newest, rewrite_every=2)
+    table = BatchTable(spark, str(tmp_path), VERSIONED, newest, rewrite_every=2, sorted_by="k")
     expected = {}
     for batch, (key, at) in enumerate([(1, 5), (2, 1), (1, 3), (2, 7), (3, 0), (1, 9)]):
         table.merge(small_table(spark, [(key, at), (key, at - 1)], VERSIONED), batch)
@@ -86,7 +86,7 @@ def test_a_stop_during_a_merge_leaves_the_statistics_readable(spark, tmp_path):
 
 def test_reports_can_be_merged_in_any_order_and_again(spark, awkward_dir, tmp_path):
     labels = StoredLabels(spark, str(tmp_path))
-    labels.add_transactions(read_side(spark, awkward_dir, TRAIN, ["isfraud"]), "train")
+    labels.add_transactions(read_side(spark, awkward_dir, TRAIN, ["isfraud"]))
     reports = read_table(spark, awkward_dir, "label_reports")
     for part in ("report_id >= 30", "report_id < 50", "report_id >= 30"):
         labels.merge_reports(reports.where(part))

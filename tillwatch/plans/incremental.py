@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions import moments
+from tillwatch.functions.sql_text import quote_all
 from tillwatch.functions.timeline import month_index
 from tillwatch.jobs import job
-from tillwatch.operators.lookups import Lookup, attach
+from tillwatch.operators.lookups import Lookup, attach, not_matching
 from tillwatch.operators.reshaping import union_all
 from tillwatch.schema import ADDRESS, AMOUNT, CARD, DOMAIN, ID, LABEL, TEST, TIME, TRAIN
 from tillwatch.session import run_concurrently
 from tillwatch.sources.batch_table import BatchTable
+from tillwatch.sources.intakes import finished_generation, pending_intakes
 from tillwatch.sources.storage import child
 from tillwatch.sources.tables import read_side, read_table
 from tillwatch.sources.workspace import checkpoint_measured, output_folder
@@ -24,7 +26,8 @@ class StoredGroupStatistics:
     """Per group, its size, the moments of a value and the distinct values of a category.
 
     The table has one row per group, with a null category, and one row per category that a group
-    has shown. No row grows with its group, and both kinds change in one commit.
+    has shown. No row grows with its group, and both kinds change in one commit, which writes only
+    the batch's own summaries.
     """
 
     def __init__(
@@ -35,7 +38,7 @@ class StoredGroupStatistics:
         self._merged = [F.sum("size").alias("size"), moments.merge_few("summary").alias("summary")]
         self._summarized = [F.count("*").alias("size"), moments.summarize(value).alias("summary")]
         schema = self._summarize(like).schema
-        self._table = BatchTable(like.sparkSession, folder, schema, self._fold, rewrite_every=1)
+        self._table = BatchTable(like.sparkSession, folder, schema, self._fold)
 
     def merge(self, rows: DataFrame, batch: str) -> bool:
         """Update known groups and insert new ones; a batch name seen before changes nothing."""
@@ -70,21 +73,28 @@ def merge_encoder_statistics(
 ) -> DataFrame:
     """Start card-and-region statistics from the train side, then merge in test month by month.
 
-    The last month is offered a second time, as after a retry, and still counts once.
+    The last month is offered a second time, as after a retry, and still counts once. A later run
+    over the same ``out_dir`` merges only the files that have landed since, whatever their months.
+    If a merged file has changed or gone, the statistics are built afresh beside the old ones.
     """
     columns = [CARD, ADDRESS, AMOUNT, DOMAIN, TIME]
     train, test = (read_side(spark, data_dir, side, columns) for side in (TRAIN, TEST))
     folder = output_folder(spark, "group-statistics", out_dir)
-    statistics = StoredGroupStatistics(train, folder, [CARD, ADDRESS], AMOUNT, DOMAIN)
-    spans = test.groupBy(month_index(TIME)).agg(F.min(TIME), F.max(TIME))
-    _, months = run_concurrently(
-        spark, lambda: statistics.merge(train, "train"), lambda: sorted(spans.collect())
-    )
-    for month, first, last in months + months[-1:]:
-        # A plain range on the stored column lets the scan skip the other months' files.
-        statistics.merge(test.where(F.col(TIME).between(first, last)), f"month_{month}")
+
+    def stored(generation: int) -> StoredGroupStatistics:
+        own = child(folder, f"generation_{generation}")
+        return StoredGroupStatistics(train, own, [CARD, ADDRESS], AMOUNT, DOMAIN)
+
+    for intake in pending_intakes(folder, train, test):
+        statistics, later = stored(intake.generation), intake.of(test)
+        statistics.merge(intake.of(train), f"intake_{intake.number}_train")
+        months = sorted(later.groupBy(month_index(TIME)).agg(F.min(TIME), F.max(TIME)).collect())
+        for month, first, last in months + months[-1:]:
+            # A plain range on the stored column lets the scan skip the other months' files.
+            in_month = later.where(F.col(TIME).between(first, last))
+            statistics.merge(in_month, f"intake_{intake.number}_month_{month}")
     names = {"mean": "amount_mean", "std": "amount_std", "distinct_count": "domain_count"}
-    return statistics.read().withColumnsRenamed(names)
+    return stored(finished_generation(spark, folder)).read().withColumnsRenamed(names)
 
 
 class StoredLabels:
@@ -101,22 +111,23 @@ class StoredLabels:
             for name in ("labels", "unmatched_reports")
         )
 
-    def add_transactions(self, labelled: DataFrame, batch: str) -> None:
-        """Store the first label of each transaction, as a verdict that is older than any report."""
-        first = labelled.selectExpr(
+    def add_transactions(self, labelled: DataFrame) -> None:
+        """Store the first label of each new transaction, as a verdict older than any report."""
+        first = labelled.join(self._known(), ID, "anti").selectExpr(
             ID, "bigint(NULL) AS report_id", "CAST(NULL AS timestamp_ntz) AS reported_at", LABEL
         )
-        self._verdicts.merge(first, f"transactions_{batch}", folded=True)
+        first, content = _with_content_name(first)
+        self._verdicts.merge(first, f"transactions_{content}", folded=True)
 
     def merge_reports(self, reports: DataFrame) -> None:
-        """Store the decided reports on known transactions; set those on unknown ones aside."""
-        known = self._verdicts.read().where("report_id IS NULL").selectExpr(ID, "true AS known")
-        matched, measured = checkpoint_measured(
-            attach(reports.distinct(), Lookup.of(known, [ID])),
-            size="count(*)",
-            digest=f"bit_xor(xxhash64(report_id, {ID}, reported_at, {LABEL}, known))",
-        )
-        batch = "reports_{size}_{digest}".format(**measured)
+        """Store the decided reports on known transactions; set those on unknown ones aside.
+
+        Reports that were set aside are tried again, as their transactions may have landed since.
+        """
+        waiting = self._unmatched.read()
+        offered = waiting.unionByName(reports.select(*waiting.columns)).distinct()
+        matched, content = _with_content_name(attach(offered, Lookup.of(self._known(), [ID])))
+        batch = f"reports_{content}"
         decided = matched.where(f"known AND {LABEL} IS NOT NULL")
         run_concurrently(
             reports.sparkSession,
@@ -135,8 +146,19 @@ class StoredLabels:
         return labels.select(ID, "first_label", "deciding.*", "report_count")
 
     def unmatched_reports(self) -> DataFrame:
-        """The reports that named no known transaction when they were merged."""
-        return self._unmatched.read()
+        """The reports that name no known transaction."""
+        return not_matching(self._unmatched.read(), Lookup.of(self._known(), [ID]))
+
+    def _known(self) -> DataFrame:
+        return self._verdicts.read().where("report_id IS NULL").selectExpr(ID, "true AS known")
+
+
+def _with_content_name(rows: DataFrame) -> tuple[DataFrame, str]:
+    """Distinct rows as computed once, and a batch name that only the same rows get."""
+    computed, measured = checkpoint_measured(
+        rows, size="count(*)", digest=f"bit_xor(xxhash64({quote_all(rows.columns)}))"
+    )
+    return computed, "{size}_{digest}".format(**measured)
 
 
 @job
@@ -146,7 +168,7 @@ def merge_label_reports(
     """Merge late verdicts into the stored labels and attach the current ones to the train side."""
     transactions = read_side(spark, data_dir, TRAIN, [AMOUNT, LABEL])
     labels = StoredLabels(spark, output_folder(spark, "labels", out_dir))
-    labels.add_transactions(transactions, "train")
+    labels.add_transactions(transactions)
     labels.merge_reports(read_table(spark, data_dir, "label_reports"))
     relabelled = transactions.drop(LABEL).join(labels.current(), ID, "left")
     return relabelled.withColumn("changed", F.col(LABEL) != F.col("first_label"))

@@ -9,32 +9,40 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.functions.sql_text import number, quote
 from tillwatch.operators.lookups import Lookup, matching
 from tillwatch.sources import storage
 from tillwatch.sources.workspace import small_table
 
 _MARKERS = "_commits"
-_WHOLE, _CHANGES = "whole", "changes"
+
+# Wanted keys are located on a grid of so many cells, and read as so many ranges at most.
+_GRID_CELLS = 4_096
+_MAX_RANGES = 32
 
 
 class _Commit(NamedTuple):
+    """A batch's folder, which holds the last ``span`` batches up to its own."""
+
     number: int
-    content: str
+    span: int
     batch: str
 
     @classmethod
     def parse(cls, name: str) -> _Commit:
-        number, content, batch = name.split("-", 2)
-        return cls(int(number), content, batch)
+        number, span, batch = name.split("-", 2)
+        return cls(int(number), int(span), batch)
 
     @property
     def name(self) -> str:
-        return f"{self.number:010}-{self.content}-{self.batch}"
+        return f"{self.number:010}-{self.span}-{self.batch}"
 
 
 @dataclass(frozen=True)
@@ -43,8 +51,11 @@ class BatchTable:
 
     ``fold`` reduces rows of the table's schema to one per key, for example the newest or the sum,
     and so turns a batch into an upsert. It must give the same result when applied in stages. A
-    merge then writes only the batch's own rows, and readers fold them into the rest. Every
-    ``rewrite_every``-th merge stores the whole folded table, which bounds the readers' work.
+    merge then writes only the batch's own rows, and readers fold them into the rest.
+
+    Whenever there are ``rewrite_every`` folders of equally many batches, they are rewritten as one.
+    Readers thus open, and each row is rewritten, logarithmically often. Files are sorted by the
+    integer key column ``sorted_by``, if given, so that reading some keys skips most of the others.
     """
 
     spark: SparkSession
@@ -52,6 +63,11 @@ class BatchTable:
     schema: StructType | str
     fold: Callable[[DataFrame], DataFrame] | None = None
     rewrite_every: int = 16
+    sorted_by: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.rewrite_every < 2:
+            raise ValueError("it takes two folders at least to rewrite them as one")
 
     def has(self, batch: int | str) -> bool:
         """Whether a batch has been merged."""
@@ -65,13 +81,20 @@ class BatchTable:
         commits = self._commits()
         if any(commit.batch == str(batch) for commit in commits):
             return False
-        live, rows = _live(commits), rows.select(*self._read([]).columns)
-        rewrite = self.fold is not None and len(live) >= self.rewrite_every
-        if rewrite:
-            rows = self.fold(self._read(live).unionByName(rows))
-        elif self.fold is not None and not folded:
+        span = 1
+        while (len(commits) + 1) % (span * self.rewrite_every) == 0:
+            span *= self.rewrite_every
+        commit = _Commit(len(commits), span, str(batch))
+
+        absorbed = self._read([old for old in _live(commits) if old.number > commit.number - span])
+        rows = rows.select(*absorbed.columns)
+        if span > 1:
+            rows = absorbed.unionByName(rows)
+        if self.fold is not None and (span > 1 or not folded):
             rows = self.fold(rows)
-        commit = _Commit(len(commits), _WHOLE if rewrite else _CHANGES, str(batch))
+        if self.sorted_by is not None:
+            rows = rows.repartitionByRange(self.sorted_by) if span > 1 else rows
+            rows = rows.sortWithinPartitions(self.sorted_by)
         rows.write.mode("overwrite").parquet(storage.child(self.folder, commit.name))
         storage.create_marker(self.spark, storage.child(self.folder, _MARKERS, commit.name))
         return True
@@ -80,14 +103,16 @@ class BatchTable:
         """The current content; with ``keys``, only that table's keys are folded and returned."""
         live = _live(self._commits())
         rows = self._read(live)
-        if keys is not None:
+        if keys is not None and live:
+            if self.sorted_by is not None:
+                rows = rows.where(_covering_ranges(keys.table, self.sorted_by))
             rows = matching(rows, replace(keys, table=keys.table.select(*keys.keys)))
         return self.fold(rows) if self.fold is not None and len(live) > 1 else rows
 
     def superseded_folders(self) -> list[str]:
         """Folders that a later rewrite has made needless, for a retention job to clear."""
         commits = self._commits()
-        outdated = commits[: len(commits) - len(_live(commits))]
+        outdated = sorted(set(commits) - set(_live(commits)))
         return [storage.child(self.folder, commit.name) for commit in outdated]
 
     def _commits(self) -> list[_Commit]:
@@ -102,6 +127,24 @@ class BatchTable:
 
 
 def _live(commits: list[_Commit]) -> list[_Commit]:
-    """The last rewrite of the whole table and everything after it."""
-    rewrites = [place for place, commit in enumerate(commits) if commit.content == _WHOLE]
-    return commits[max(rewrites, default=0) :]
+    """The commits that no later one has absorbed."""
+    live, end = [], len(commits)
+    while end:
+        live.append(commits[end - 1])
+        end -= live[-1].span
+    return live[::-1]
+
+
+def _covering_ranges(keys: DataFrame, column: str) -> str:
+    """A condition of a few ranges that hold all the column's values, and that a scan can use."""
+    least, greatest = keys.agg(F.min(column), F.max(column)).first()
+    conditions = [f"{quote(column)} IS NULL"]
+    if least is not None:
+        cell = F.expr(f"{quote(column)} div {(greatest - least) // _GRID_CELLS + 1}")
+        bounds = keys.groupBy(cell).agg(F.min(column).alias("low"), F.max(column).alias("high"))
+        cells = sorted(bounds.collect())
+        by_gap = sorted(range(1, len(cells)), key=lambda at: cells[at - 1].high - cells[at].low)
+        for first, end in pairwise([0, *sorted(by_gap[: _MAX_RANGES - 1]), len(cells)]):
+            low, high = number(cells[first].low), number(cells[end - 1].high)
+            conditions.append(f"{quote(column)} >= {low} AND {quote(column)} <= {high}")
+    return " OR ".join(conditions)

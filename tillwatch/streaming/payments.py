@@ -7,21 +7,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.amounts import EXACT_AMOUNT_TYPE, exact_amount, reported_amount
+from tillwatch.functions.amounts import AMOUNT_PARTS, amount_parts, joined_amount
 from tillwatch.functions.timeline import offset_timestamp
 from tillwatch.jobs import job
 from tillwatch.operators.lookups import Lookup
 from tillwatch.operators.versions import newest_per_key
 from tillwatch.schema import AMOUNT, CARD, FEED_PAYMENT_COLUMNS, ID, TEST, TIME
 from tillwatch.sources.batch_table import BatchTable
+from tillwatch.sources.intakes import pending_intakes
 from tillwatch.sources.storage import child
 from tillwatch.sources.tables import FILES_PER_BATCH, read_side, stream_table
-from tillwatch.sources.workspace import output_folder
+from tillwatch.sources.workspace import checkpoint, output_folder
 from tillwatch.streaming.runner import catch_up
 
 DELIVERY_ORDER = ("arrived_at", "delivery_id")
 
-_CARD_DAY = (CARD, "pay_date")
+_CARD_DAY = (CARD, "day")
+_SUMS = {"payments": "bigint", **AMOUNT_PARTS}
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -43,8 +45,10 @@ def stream_feed_upsert(
     payments = BatchTable(spark, child(folder, "payments"), feed.schema, latest_deliveries)
 
     never_delivered = {n: F.lit(None).cast(feed.schema[n].dataType) for n in DELIVERY_ORDER}
-    known = read_side(spark, data_dir, TEST, FEED_PAYMENT_COLUMNS).withColumns(never_delivered)
-    payments.merge(known, "initial", folded=True)
+    known = read_side(spark, data_dir, TEST, FEED_PAYMENT_COLUMNS)
+    for intake in pending_intakes(folder, known):
+        undelivered = intake.of(known).withColumns(never_delivered)
+        payments.merge(undelivered, f"intake_{intake.number}", folded=True)
     catch_up(feed, folder, payments.merge)
     return payments.read().drop("arrived_at")
 
@@ -54,6 +58,7 @@ class DailyTotals:
 
     The deciding version of every payment is stored, so that a later one can take back what it
     added. Each batch publishes the totals that it changed, with a count of 0 for an emptied day.
+    It reads only the stored payments near its own ids, and the totals of its own days.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -61,21 +66,23 @@ class DailyTotals:
             spark,
             child(folder, "payments"),
             f"{ID} bigint, arrived_at timestamp_ntz, delivery_id bigint,"
-            f" {CARD} bigint, pay_date date, {AMOUNT} double",
+            f" {CARD} bigint, day int, {AMOUNT} double",
             latest_deliveries,
+            sorted_by=ID,
         )
+        sums = ", ".join(f"{name} {kind}" for name, kind in _SUMS.items())
         self._totals = BatchTable(
             spark,
             child(folder, "totals"),
-            f"{CARD} bigint, pay_date date, payments bigint, amount {EXACT_AMOUNT_TYPE},"
-            " batch bigint",
+            f"{CARD} bigint, day int, {sums}, batch bigint",
             partial(newest_per_key, keys=_CARD_DAY, order=["batch"]),
+            sorted_by="day",
         )
 
     def merge(self, deliveries: DataFrame, batch: int) -> None:
         """Take in a numbered batch of deliveries; doing so again changes nothing."""
-        pay_date = offset_timestamp(TIME).cast("date").alias("pay_date")
-        dated = deliveries.select(ID, *DELIVERY_ORDER, CARD, pay_date, AMOUNT)
+        day = F.unix_date(offset_timestamp(TIME).cast("date")).alias("day")
+        dated = deliveries.select(ID, *DELIVERY_ORDER, CARD, day, AMOUNT)
         arrivals = Lookup.of(latest_deliveries(dated), [ID])
         # Totals go first: until they are stored, a retry needs the payments as they were before.
         if not self._totals.has(batch):
@@ -85,26 +92,26 @@ class DailyTotals:
 
     def read(self) -> DataFrame:
         """Every card and day that has a payment, with payment_count and amount_total."""
-        return (
-            self._totals.read()
-            .where("payments > 0")
-            .select(*_CARD_DAY, "payments", reported_amount("amount"))
-            .toDF(*_CARD_DAY, "payment_count", "amount_total")
+        return self._totals.read().where("payments > 0").select(
+            CARD,
+            F.date_from_unix_date("day").alias("pay_date"),
+            F.col("payments").alias("payment_count"),
+            joined_amount(F.col).alias("amount_total"),
         )
 
     def _changed_totals(self, arrivals: Lookup) -> DataFrame:
-        before = self._payments.read(keys=arrivals)
+        before = checkpoint(self._payments.read(keys=arrivals))
         after = latest_deliveries(before.unionByName(arrivals.table))
-        added = after.select(*_CARD_DAY, F.lit(1), exact_amount(AMOUNT))
-        taken_back = before.select(*_CARD_DAY, F.lit(-1), -exact_amount(AMOUNT))
-        steps = _add_up(added.union(taken_back).toDF(*_CARD_DAY, "payments", "amount"))
-        changes = Lookup.of(steps.where("payments <> 0 OR amount <> 0"), _CARD_DAY)
+        shares = [F.lit(1), *amount_parts(AMOUNT).values()]
+        added = after.select(*_CARD_DAY, *shares)
+        taken_back = before.select(*_CARD_DAY, *(-share for share in shares))
+        steps = _add_up(added.union(taken_back).toDF(*_CARD_DAY, *_SUMS))
+        changes = Lookup.of(steps.where(" OR ".join(f"{name} <> 0" for name in _SUMS)), _CARD_DAY)
         return _add_up(self._totals.read(keys=changes).drop("batch").unionByName(changes.table))
 
 
 def _add_up(steps: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("payments", "amount"))
-    return steps.groupBy(*_CARD_DAY).agg(*sums)
+    return steps.groupBy(*_CARD_DAY).agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
 @job
