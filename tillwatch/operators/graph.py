@@ -6,6 +6,7 @@ shuffle, and joined through ``attach``, so a node with a third of all edges over
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 from itertools import count
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators import component_search
 from tillwatch.operators.lookups import Lookup, attach, matching, not_matching
 from tillwatch.operators.reshaping import union_all
-from tillwatch.sources.workspace import checkpoint, output_folder, store
+from tillwatch.sources.workspace import checkpoint, checkpoint_measured, output_folder, store
 
 cloudpickle.register_pickle_by_value(component_search)
 
@@ -86,31 +87,52 @@ def nearest_sources(
     """Each reachable ``node``, its ``distance`` to the nearest sources, and their least origin.
 
     ``sources`` holds rows of ``node`` and ``origin``. The search is breadth-first from all of them
-    at once, one pass per level, until nothing new is reached. So that a long, thin chain does not
-    cost a pass per link, what lies ahead is split into components every ``split_every`` levels,
-    and each one within ``max_edges_per_task`` is searched to its end by a single task.
+    at once, one pass per level, until nothing new is reached. The arcs out of finished nodes are
+    dropped whenever those nodes have become a quarter of the rest, so passes get cheaper as the
+    search goes. So that a long, thin chain does not cost a pass per link, what lies ahead is split
+    into components every ``split_every`` levels, and each one within ``max_edges_per_task`` is
+    searched to its end by a single task.
     """
-    edges = checkpoint(edges.where("src <> dst").select("src", "dst"))
+    arcs, open_nodes = _stored_arcs(_both_directions(edges.where("src <> dst")))
     front = behind = Lookup.of(sources.groupBy("node").agg(_least_origin()), ["node"])
-    found = []
+    found, finished = [], []
     for distance in count():
         found.append(front.table.selectExpr("node", f"{distance} AS distance", "origin"))
         if not front.row_count:
             break
         if distance and distance % split_every == 0:
-            ahead, edges = _finish_small_components(edges, behind, front, max_edges_per_task)
+            ahead, edges = _finish_small_components(arcs, behind, front, max_edges_per_task)
             found.append(ahead.selectExpr("node", f"int({distance} + steps) AS distance", "origin"))
-        behind, front = front, _next_level(edges, behind, front)
+            (arcs, open_nodes), finished = _stored_arcs(_both_directions(edges)), []
+        elif finished and 4 * sum(level.row_count for level in finished) >= open_nodes:
+            (arcs, open_nodes), finished = _stored_arcs(not_matching(arcs, _joined(finished))), []
+        finished.append(front)
+        behind, front = front, _next_level(arcs, behind, front)
     return union_all(found)
 
 
+def _stored_arcs(arcs: DataFrame) -> tuple[DataFrame, int]:
+    """The arcs with their lineage cut, and about how many nodes they start from."""
+    stored, measured = checkpoint_measured(arcs, nodes="approx_count_distinct(node)")
+    return stored, measured["nodes"]
+
+
+def _joined(levels: Sequence[Lookup]) -> Lookup:
+    return Lookup(
+        union_all(level.table for level in levels),
+        ("node",),
+        sum(level.row_count for level in levels),
+        sum(level.size_bytes for level in levels),
+    )
+
+
 def _least_origin() -> Column:
     return F.min("origin").alias("origin")
 
 
-def _next_level(edges: DataFrame, behind: Lookup, front: Lookup) -> Lookup:
+def _next_level(arcs: DataFrame, behind: Lookup, front: Lookup) -> Lookup:
     """A neighbour of the front is just behind it, in it or new, so older levels need no check."""
-    reached = matching(_both_directions(edges), front).selectExpr("neighbour AS node", "origin")
+    reached = matching(arcs, front).selectExpr("neighbour AS node", "origin")
     visited = [level.table.selectExpr("node", "true AS visited") for level in (behind, front)]
     offers = union_all([reached, *visited]).groupBy("node")
     fresh = offers.agg(_least_origin(), F.count("visited").alias("visits")).where("visits = 0")
@@ -118,9 +140,10 @@ def _next_level(edges: DataFrame, behind: Lookup, front: Lookup) -> Lookup:
 
 
 def _finish_small_components(
-    edges: DataFrame, behind: Lookup, front: Lookup, max_edges: int
+    arcs: DataFrame, behind: Lookup, front: Lookup, max_edges: int
 ) -> tuple[DataFrame, DataFrame]:
     """The searched nodes of the small components ahead, and the edges of the large ones."""
+    edges = arcs.toDF("src", "dst")
     for end in ("src", "dst"):
         edges = not_matching(edges, behind.renamed({"node": end}))
     edges = _simple_graph(edges)
