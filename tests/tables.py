@@ -70,6 +70,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "transaction_lines": _lines(rng, _transaction_headers()),
         "identity_lines": _lines(rng, _identity_headers()),
+        "line_labels": [{"transactionid": key, "isfraud": key % 2} for key in (11, 12, 99)],
+        **{f"{name}_csv": [] for name in schema.WIDE_INPUTS},
     }
 
 

@@ -7,30 +7,51 @@ are possessive, which keeps them linear on lines of any length.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
+_WHOLE_DECIMAL = r"\A *+([+-]?+[0-9]++)(?:\.0*+)?+ *+\z"
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
 # From narrowest to widest; each holds every value of the ones before it.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 
-def split_fields(line: str) -> str:
-    """The unquoted fields of a line; null if a quote neither encloses a field nor is doubled."""
+@dataclass(frozen=True)
+class Dialect:
+    """``whole_decimals`` reads ``4242.0`` as an integer; ``empty_text`` reads ``""`` as text."""
+
+    whole_decimals: bool = False
+    empty_text: bool = False
+
+
+def split_fields(line: str, dialect: Dialect = Dialect()) -> str:
+    """The unquoted fields of a line; null if a quote neither encloses a field nor is doubled.
+
+    In a dialect with empty text, a field that is empty without quotes is null.
+    """
+    bare = "nullif(f, '')" if dialect.empty_text else "f"
+    plain = f"split({line}, ',', -1)"
+    if dialect.empty_text:
+        plain = f"transform({plain}, f -> {bare})"
     quoted = f"regexp_extract_all(concat({line}, ','), r'({_FIELD}),', 1)"
-    unquoted = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
+    inner = """replace(substr(f, 2, length(f) - 2), '""', '"')"""
+    unquoted = f"""if(startswith(f, '"'), {inner}, {bare})"""
     return (
-        f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)"""
+        f"""CASE WHEN NOT contains({line}, '"') THEN {plain}"""
         f" WHEN {line} RLIKE r'{_RECORD}' THEN transform({quoted}, f -> {unquoted}) END"
     )
 
 
-def typed_value(field: str, kind: str) -> str:
+def typed_value(field: str, kind: str, dialect: Dialect = Dialect()) -> str:
     """A field as a value of the type; null if it is empty, malformed or out of range."""
     match kind:
         case "string":
-            return f"if({field} = '', NULL, {field})"
+            return field if dialect.empty_text else f"if({field} = '', NULL, {field})"
+        case "int" | "bigint" if dialect.whole_decimals:
+            return f"try_cast(regexp_extract({field}, r'{_WHOLE_DECIMAL}', 1) AS {kind})"
         case "int" | "bigint":
             return f"if({field} RLIKE r'{_INTEGER}', try_cast({field} AS {kind}), NULL)"
         case "double":

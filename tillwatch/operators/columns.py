@@ -32,11 +32,14 @@ def conform(
     declared: Mapping[str, str],
     keep: Sequence[str] | None = None,
     table: str = "table",
+    *,
+    strict: bool = False,
 ) -> DataFrame:
     """Cut ``rows`` down to ``keep``, or to all declared columns, with declared names and types.
 
-    A kept column that is absent, or any column that is not declared, is an error. A value that
-    does not fit its type becomes null.
+    A kept column that is absent, or any column that is not declared, is an error. The text
+    ``4242.0`` is a whole number. Other non-empty text that does not fit its type becomes null, or
+    if ``strict`` is an error that names the column.
     """
     found = {canonical_name(name): (name, kind) for name, kind in rows.dtypes}
     wanted = list(declared if keep is None else keep)
@@ -52,7 +55,15 @@ def conform(
     def conformed(name: str) -> str:
         if found[name] == (name, declared[name]):
             return quote(name)
-        return f"try_cast({quote(found[name][0])} AS {declared[name]}) AS {quote(name)}"
+        (source, kind), target = found[name], declared[name]
+        value = quote(source)
+        if kind == "string" and target in ("int", "bigint"):
+            value = rf"regexp_replace({value}, r'(?<=[0-9])\.0*\s*$', '')"
+        value = f"try_cast({value} AS {target})"
+        if strict and kind == "string" != target:
+            complaint = f"concat('{table}.{name} is no {target}: ', {quote(source)})"
+            value = f"coalesce({value}, if({quote(source)} <> '', raise_error({complaint}), NULL))"
+        return f"{value} AS {quote(name)}"
 
     return rows.selectExpr(*map(conformed, found if keep is None else wanted))
 

@@ -103,6 +103,8 @@ _LINE_TYPES = {
     "line_text": "string",
 }
 
+WIDE_INPUTS = ("train_transaction", "train_identity", "test_transaction", "test_identity")
+
 TABLE_TYPES = {
     "train_transaction": {ID: "bigint", LABEL: "int"} | TRANSACTION_TYPES,
     "test_transaction": TRANSACTION_TYPES,
@@ -110,6 +112,8 @@ TABLE_TYPES = {
     "test_identity": IDENTITY_TYPES,
     "transaction_lines": _LINE_TYPES,
     "identity_lines": _LINE_TYPES,
+    **{f"{name}_csv": _LINE_TYPES for name in WIDE_INPUTS},
+    "line_labels": {ID: "bigint", LABEL: "int"},
     "transaction_feed": {
         "delivery_id": "bigint",
         "arrived_at": "timestamp_ntz",

@@ -11,9 +11,13 @@ import uuid
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from tillwatch.sources.workspace import checkpoint
+
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # The default for this is NUL, which the reader would then swallow before a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -40,14 +44,18 @@ def read_written_csv(
 
 
 def read_csv(
-    spark: SparkSession, path: str, *, infer_types: bool = False, line_breaks: bool = False
+    spark: SparkSession, path: str, *, infer_types: bool = False, strict: bool = True
 ) -> DataFrame:
     """Read a CSV file or folder by its header.
 
     Columns are text unless ``infer_types`` is set, which costs a pass over the data. A file whose
     header differs from the first one's is an error instead of being read into the wrong columns.
+    If ``strict``, so is a line with too few or too many fields. That takes a full pass at once,
+    because Spark does not count the fields of a line when it reads only some columns.
     """
-    return _reader(spark).options(inferSchema=infer_types, multiLine=line_breaks).csv(path)
+    mode = "FAILFAST" if strict else "PERMISSIVE"
+    rows = _reader(spark).options(inferSchema=infer_types, mode=mode).csv(path)
+    return checkpoint(rows) if strict else rows
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

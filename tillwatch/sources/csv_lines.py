@@ -12,12 +12,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.csv_fields import INFERRED_TYPES, narrowest_type, split_fields, typed_value
+from tillwatch.functions.csv_fields import (
+    INFERRED_TYPES,
+    Dialect,
+    narrowest_type,
+    split_fields,
+    typed_value,
+)
 from tillwatch.functions.sql_text import quote
-from tillwatch.operators.lookups import Lookup, attach
+from tillwatch.operators.lookups import Lookup, attach, matching, not_matching
+from tillwatch.operators.running import Max, Sum, running
+from tillwatch.sources.workspace import checkpoint_measured
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 
+# A quote that stays open for longer is taken to be broken, and its lines are judged one by one.
+_MAX_RECORD_LINES = 1_000
+
 
 @dataclass(frozen=True)
 class ParsedLines:
@@ -26,25 +37,43 @@ class ParsedLines:
     lines: DataFrame
     types: Mapping[str, str]
     places: Mapping[str, str]
+    dialect: Dialect
 
-    def accepted(self) -> DataFrame:
-        """``file_name`` and the typed fields of each good line."""
-        by_type: dict[str, list[str]] = {}
-        for name, kind in self.types.items():
-            by_type.setdefault(kind, []).append(name)
-
-        # One loop per type: written out per column, the checks are too long for the JVM to compile.
-        def converted(kind: str) -> str:
-            places = ", ".join(self.places[name] for name in by_type[kind])
-            texts = f"transform(array({places}), place -> get(fields, place))"
-            return f"transform({texts}, field -> {typed_value('field', kind)}) AS {kind}s"
-
+    def accepted(self, keep: Sequence[str] = ("file_name",)) -> DataFrame:
+        """The columns ``keep`` and the typed fields of each good line."""
         good = self.lines.where(F.col("status") == ACCEPTED)
-        return good.selectExpr("file_name", *map(converted, by_type)).selectExpr(
-            "file_name",
-            *(f"get({t}s, {by_type[t].index(n)}) AS {quote(n)}" for n, t in self.types.items()),
+        typed = good.selectExpr(*keep, f"explode(array({self._values()})) AS typed")
+        return typed.selectExpr(*keep, *self.columns_of("typed"))
+
+    def outcomes(self, *keep: str) -> DataFrame:
+        """All that parsing finds in a line that is not skipped, for those who parse only once.
+
+        Besides ``keep``, ``status`` and ``key``, a rejected line has its ``line_text`` and
+        ``reason``. A good one has its ``values``, for ``columns_of``, and as ``nulled`` the names
+        of the columns whose field is not empty but fits no value.
+        """
+        good, nulled = f"status = '{ACCEPTED}'", []
+        for kind, names in self._by_type().items():
+            listed = ", ".join(f"'{name}'" for name in names)
+            lost = f"if(typed.{kind}s[i] IS NULL AND field <> '', array({listed})[i], NULL)"
+            nulled.append(f"transform({self._fields(names)}, (field, i) -> {lost})")
+        judged = self.lines.where(F.col("status") != SKIPPED)
+        return judged.selectExpr("*", f"explode(array({self._values()})) AS typed").selectExpr(
+            *keep,
+            *("status", "key", "reason"),
+            f"if({good}, NULL, line_text) AS line_text",
+            f"if({good}, typed, NULL) AS values",
+            f"if({good}, array_compact(concat({', '.join(nulled)})), NULL) AS nulled",
         )
 
+    def columns_of(self, values: str) -> list[str]:
+        """As SQL, each typed column from a struct that holds an array per type."""
+        by_type = self._by_type()
+        return [
+            f"get({quote(values)}.{kind}s, {by_type[kind].index(name)}) AS {quote(name)}"
+            for name, kind in self.types.items()
+        ]
+
     def rejected(self) -> DataFrame:
         """Each broken line as it came, with the ``reason``."""
         broken = self.lines.where(F.col("status") == REJECTED)
@@ -62,6 +91,24 @@ class ParsedLines:
             F.max(key).alias("max_id"),
         )
 
+    def _by_type(self) -> dict[str, list[str]]:
+        by_type: dict[str, list[str]] = {}
+        for name, kind in self.types.items():
+            by_type.setdefault(kind, []).append(name)
+        return by_type
+
+    def _fields(self, names: Sequence[str]) -> str:
+        places = ", ".join(self.places[name] for name in names)
+        return f"transform(array({places}), place -> get(fields, place))"
+
+    def _values(self) -> str:
+        """One loop per type: written out per column, the checks are too long to be compiled."""
+        loops = (
+            f"transform({self._fields(names)}, f -> {typed_value('f', kind, self.dialect)}) {kind}s"
+            for kind, names in self._by_type().items()
+        )
+        return f"struct({', '.join(loops)})"
+
 
 def merge_tallies(tallies: DataFrame) -> DataFrame:
     """One tally per file from the tallies of its parts."""
@@ -73,10 +120,10 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
     """The lines of text files, numbered from 1 in each file even if several tasks read it."""
     split = ["file_name", "split_start"]
-    lines = spark.read.text(path).selectExpr(
+    lines = spark.read.text(path, lineSep=separator).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS place",
@@ -89,6 +136,36 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("file_name", "place + offset AS line_no", "line_text")
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """As ``read_lines``, but the lines of a record with line breaks in quotes are joined again.
+
+    Spark's own reader gives such a file to a single task. Here only lines with an odd number of
+    quotes are looked at: they open and close such records in turn.
+    """
+    odd = """(length(line_text) - length(replace(line_text, '"'))) % 2 = 1"""
+    lines, found = checkpoint_measured(read_lines(spark, path, "\n"), odd=f"count_if({odd})")
+    if found["odd"]:
+        starts = _record_starts(lines.where(odd))
+        parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+        records = matching(lines, starts).groupBy("file_name", "start")
+        joined = records.agg(F.array_join(parts, "\n")).toDF(*lines.columns)
+        lines = not_matching(lines, starts).unionByName(joined)
+    return lines.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
+
+
+def _record_starts(odd_lines: DataFrame) -> Lookup:
+    """For each line of a record of several lines, the ``start`` of that record."""
+    paired = running(
+        odd_lines.select("file_name", "line_no"),
+        ["line_no"],
+        by=["file_name"],
+        before={"start": Max("line_no"), "earlier": Sum(F.lit(1))},
+    )
+    closing = paired.where(f"earlier % 2 = 1 AND line_no - start < {_MAX_RECORD_LINES}")
+    spanned = closing.withColumn("line_no", F.explode(F.sequence("start", "line_no")))
+    return Lookup.of(spanned.drop("earlier"), ["file_name", "line_no"])
+
+
 def parse_by_position(
     lines: DataFrame, types: Mapping[str, str], key: str, header_start: str
 ) -> ParsedLines:
@@ -99,7 +176,7 @@ def parse_by_position(
     first_field = F.substring_index("line_text", ",", 1)
     is_header = first_field.isin(header_start, f'"{header_start}"')
     places = [str(place) for place in range(len(types))]
-    return _parse(lines, types, key, places, F.lit(len(types)), is_header)
+    return _parse(lines, types, key, places, F.lit(len(types)), is_header, Dialect(), {})
 
 
 def file_headers(lines: DataFrame) -> Lookup:
@@ -110,12 +187,18 @@ def file_headers(lines: DataFrame) -> Lookup:
 
 
 def parse_by_header(
-    lines: DataFrame, headers: Lookup, types: Mapping[str, str], key: str
+    lines: DataFrame,
+    headers: Lookup,
+    types: Mapping[str, str],
+    key: str,
+    dialect: Dialect = Dialect(),
+    demands: Mapping[str, str] | None = None,
 ) -> ParsedLines:
     """Read each file by its own header.
 
     Names match ignoring case and reading ``-`` as ``_``. Absent columns are null, unknown ones are
-    ignored, and the first of a repeated name counts.
+    ignored, and the first of a repeated name counts. ``demands`` rejects a line unless the value of
+    each named column meets its condition, such as ``IN (0, 1)``.
     """
     positions = F.transform(
         F.lit(list(types)), lambda name: F.array_position("canonical", name).cast("int") - 1
@@ -126,7 +209,15 @@ def parse_by_header(
     laid_out = attach(lines, Lookup.of(layouts, ["file_name"]))
     places = [f"positions[{place}]" for place in range(len(types))]
     is_header = F.col("line_text") == F.col("header")
-    return _parse(laid_out, types, key, places, F.col("width"), is_header)
+    return _parse(laid_out, types, key, places, F.col("width"), is_header, dialect, demands or {})
+
+
+def as_text_columns(lines: DataFrame) -> DataFrame:
+    """Every line but the headers, as text under the first file's names; null if unreadable."""
+    header = file_headers(lines).table.orderBy("file_name").first()
+    names = (header and header.names) or []
+    data = _with_fields(lines.where("line_no > 1 AND line_text <> ''"), Dialect(empty_text=True))
+    return data.selectExpr(*(f"get(fields, {at}) AS {quote(n)}" for at, n in enumerate(names)))
 
 
 def header_faults(headers: Lookup, columns: Sequence[str]) -> DataFrame:
@@ -175,9 +266,9 @@ def _with_canonical_names(headers: Lookup) -> DataFrame:
     return headers.table.selectExpr("*", f"{canonical} AS canonical")
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
+def _with_fields(lines: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     # Behind a generator, the split is not copied into each of the filters that follow.
-    return lines.selectExpr("*", f"explode(array({split_fields('line_text')})) AS fields")
+    return lines.selectExpr("*", f"explode(array({split_fields('line_text', dialect)})) AS fields")
 
 
 def _parse(
@@ -187,19 +278,26 @@ def _parse(
     places: Sequence[str],
     width: Column,
     is_header: Column,
+    dialect: Dialect,
+    demands: Mapping[str, str],
 ) -> ParsedLines:
     place_of = dict(zip(types, places))
-    key_value = F.expr(typed_value(f"get(fields, {place_of[key]})", types[key]))
+
+    def value(name: str) -> str:
+        return typed_value(f"get(fields, {place_of[name]})", types[name], dialect)
+
     reason = (
         F.when(F.col("fields").isNull(), "broken quoting")
         .when(~F.array_size("fields").eqNullSafe(width), "wrong field count")
         .when(F.col("key").isNull(), f"no valid {key}")
     )
+    for name, demand in demands.items():
+        reason = reason.when(F.expr(f"({value(name)} {demand}) IS NOT TRUE"), f"no valid {name}")
     status = (
         F.when((F.col("line_text") == "") | is_header, SKIPPED)
         .when(F.col("reason").isNotNull(), REJECTED)
         .otherwise(ACCEPTED)
     )
-    keyed = _with_fields(lines).withColumn("key", key_value)
+    keyed = _with_fields(lines, dialect).withColumn("key", F.expr(value(key)))
     judged = keyed.withColumn("reason", reason).withColumn("status", status)
-    return ParsedLines(judged, types, place_of)
+    return ParsedLines(judged, types, place_of, dialect)

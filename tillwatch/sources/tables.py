@@ -1,26 +1,35 @@
 """Reading the input tables from a folder, with their declared names and types.
 
 A table is ``<name>.parquet`` or, failing that, ``<name>.csv``; either may be a file or a folder.
+A wide input in CSV is converted to Parquet in the shared folder when it is read, with reports on
+what had to be set aside. In any other CSV table, a line or value that does not fit is an error.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.operators.columns import canonical_name, conform
+from tillwatch.operators.columns import SchemaError, canonical_name, conform
 from tillwatch.operators.enrichment import enrich
 from tillwatch.operators.reshaping import tagged_union
-from tillwatch.schema import ID, LABEL, SIDE, SIDE_NAMES, TABLE_TYPES, TRAIN
+from tillwatch.schema import ID, LABEL, SIDE, SIDE_NAMES, TABLE_TYPES, TRAIN, WIDE_INPUTS
 from tillwatch.session import map_concurrently, run_concurrently
-from tillwatch.sources import storage
+from tillwatch.sources import csv_lines, storage
 from tillwatch.sources.csv_folders import read_csv
+from tillwatch.sources.wide_csv import convert_lines
+from tillwatch.sources.workspace import output_folder
 
 FILES_PER_BATCH = 1_000
 
 _SMALL_INPUT_BYTES_PER_CORE = 128 * 1024**2
+_NAMED_FAULTS = 20
+
+log = logging.getLogger(__name__)
 
 
 def read_table(
@@ -37,7 +46,11 @@ def read_table(
     a key by which such a table is dealt out over the cores. Any other table is left as it is.
     """
     path = _table_path(spark, data_dir, name)
-    rows = conform(_read_as_stored(spark, path), TABLE_TYPES[name], columns, name)
+    if path.endswith(".csv") and name in WIDE_INPUTS:
+        stored = _converted(spark, path, name, columns)
+    else:
+        stored = _read_as_stored(spark, path, strict=True)
+    rows = conform(stored, TABLE_TYPES[name], columns, name, strict=True)
     if spread_by and storage.is_file(spark, path):
         cores = spark.sparkContext.defaultParallelism
         if storage.size_bytes(spark, path) <= cores * _SMALL_INPUT_BYTES_PER_CORE:
@@ -47,7 +60,8 @@ def read_table(
 
 def read_unchecked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Whatever columns a table has, for reports that must work on a faulty delivery too."""
-    stored = _read_as_stored(spark, _table_path(spark, data_dir, name))
+    path = _table_path(spark, data_dir, name)
+    stored = _read_as_stored(spark, path, strict=False)
     found = {canonical_name(column): kind for column, kind in stored.dtypes}
     types = {column: TABLE_TYPES[name].get(column, kind) for column, kind in found.items()}
     return conform(stored, types, table=name)
@@ -116,8 +130,25 @@ def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return csv if not storage.exists(spark, parquet) and storage.exists(spark, csv) else parquet
 
 
-def _read_as_stored(spark: SparkSession, path: str) -> DataFrame:
+def _read_as_stored(spark: SparkSession, path: str, *, strict: bool) -> DataFrame:
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
-    # Only the device descriptions in identity records can hold line breaks.
-    return read_csv(spark, path, line_breaks=path.endswith("_identity.csv"))
+    if path.endswith("_identity.csv"):
+        # Only the device descriptions in identity records can hold line breaks.
+        return csv_lines.as_text_columns(csv_lines.read_records(spark, path))
+    return read_csv(spark, path, strict=strict)
+
+
+def _converted(
+    spark: SparkSession, path: str, name: str, columns: Sequence[str] | None
+) -> DataFrame:
+    read = csv_lines.read_records if name.endswith("_identity") else csv_lines.read_lines
+    lines = read(spark, path)
+    headers, declared = csv_lines.file_headers(lines), list(TABLE_TYPES[name])
+    faults = csv_lines.header_faults(headers, declared)
+    fatal = (F.col("fault") == "unknown") | F.col("column_name").isin(list(columns or declared))
+    if found := faults.where(fatal).take(_NAMED_FAULTS):
+        raise SchemaError("; ".join(f"{c} is {fault} in {file}" for file, fault, c in found))
+    folder = output_folder(spark, "converted")
+    log.info("converting %s; what is set aside is kept in %s", path, folder)
+    return convert_lines(lines, headers, name, folder, empty_text=True)
