@@ -43,6 +43,11 @@ _ONE_PASS_STATISTICS = {
 _VALUE_ORDER_STATISTICS = ("distinct", "median")
 
 
+def require_group_statistic(name: str) -> None:
+    """Fail, listing the known names, unless this is a one-pass statistic or the median."""
+    _require_known([name], [*_ONE_PASS_STATISTICS, "median"])
+
+
 def statistic_sql(name: str, value: str) -> str:
     """The SQL aggregate that computes a named statistic of the SQL expression ``value``."""
     _require_known([name], list(_ONE_PASS_STATISTICS))
@@ -90,6 +95,21 @@ def group_distinct(rows: DataFrame, keys: Sequence[str], values: Sequence[str])
     return cells.groupBy(*keys).agg(*map(F.expr, counts))
 
 
+def group_medians(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key, the exact median of the non-null values of each column, under its name.
+
+    The columns must share one type. A key that has only nulls gets no row.
+    """
+    group = [*keys, COLUMN_NO]
+    cells = melt(rows, values, keys, one_scan=True).where("value IS NOT NULL")
+    ordered = _value_order_statistics(value_counts(cells, [*group, "value"]), group, median=True)
+    medians = (
+        f"max(median) FILTER (WHERE {COLUMN_NO} = {at}) AS {quote(name)}"
+        for at, name in enumerate(values)
+    )
+    return ordered.groupBy(*keys).agg(*map(F.expr, medians))
+
+
 def group_statistics(
     rows: DataFrame, keys: Sequence[str], values: Sequence[str], statistics: Sequence[str]
 ) -> DataFrame:

@@ -28,9 +28,12 @@ class Encoder:
     outputs: Mapping[str, str]
     lookups: tuple[Lookup, ...] = ()
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Replace the columns that an output is named after, and append the other outputs."""
-        return self._project(attach(rows, *self.lookups), rows.columns)
+    def transform(self, rows: DataFrame, row_id: str | None = None) -> DataFrame:
+        """Replace the columns that an output is named after, and append the other outputs.
+
+        ``row_id`` is a column that tells the rows apart, as for ``attach``.
+        """
+        return self._project(attach(rows, *self.lookups, row_id=row_id), rows.columns)
 
     def output_schema(self, rows: DataFrame) -> StructType:
         """The schema of ``transform(rows)``, found without reading any data."""

@@ -1,12 +1,13 @@
 """Features that describe a row by its group: how common it is, and how its values spread.
 
 Features are declared first and fitted together, so all those of one key share one aggregate and
-one join. Nulls in a key equal each other.
+one join. Columns of which only the frequency is wanted share a single pass. Nulls in a key equal
+each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Literal
 
@@ -15,10 +16,19 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.missing import SENTINEL
 from tillwatch.functions.sql_text import number, quote
-from tillwatch.operators.aggregates import group_distinct, statistic_sql
+from tillwatch.operators.aggregates import (
+    ROW_COUNT,
+    group_distinct,
+    group_medians,
+    require_group_statistic,
+    statistic_sql,
+    value_counts,
+)
 from tillwatch.operators.encoders.encoder import Encoder
 from tillwatch.operators.lookups import Lookup, null_safe_join
+from tillwatch.operators.reshaping import COLUMN_NO, melt
 from tillwatch.session import map_concurrently, run_concurrently
+from tillwatch.sources.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -65,6 +75,7 @@ class Statistic:
     fill: float | None = SENTINEL
 
     def __post_init__(self) -> None:
+        require_group_statistic(self.statistic)
         if self.missing not in ("skip", "propagate"):
             raise ValueError(f"missing must be 'skip' or 'propagate', not {self.missing!r}")
 
@@ -105,32 +116,90 @@ def fit_group_features(rows: DataFrame, features: Sequence[GroupFeature]) -> Enc
     by_key: dict[tuple[str, ...], list[GroupFeature]] = {}
     for feature in features:
         by_key.setdefault(feature.key.columns, []).append(feature)
-    needs_total = any(isinstance(feature, Frequency) for feature in features)
-    lookups, total = run_concurrently(
+    only_counted = [
+        own[0]
+        for keys, own in by_key.items()
+        if len(keys) == len(own) == 1 and isinstance(own[0], Frequency)
+    ]
+    described = [keys for keys, own in by_key.items() if own[0] not in only_counted]
+    counts, others = run_concurrently(
         spark,
-        lambda: map_concurrently(spark, lambda keys: _fit_key(rows, keys, by_key[keys]), by_key),
-        lambda: rows.count() if needs_total else None,
+        lambda: _count_columns(rows, only_counted),
+        lambda: map_concurrently(spark, lambda keys: _fit_key(rows, keys, by_key[keys]), described),
     )
-    return Encoder({feature.name: _output(feature, total) for feature in features}, tuple(lookups))
+    lookups = {lookup.keys: lookup for lookup in counts + others}
+    total = _row_total(features, lookups)
+    outputs = {feature.name: _output(feature, total) for feature in features}
+    return Encoder(outputs, tuple(lookups.values()))
+
+
+def _count_columns(rows: DataFrame, features: Sequence[Frequency]) -> list[Lookup]:
+    """The tables of several one-column frequencies, from one scan and one shuffle."""
+    if not features:
+        return []
+    columns = [feature.key.columns[0] for feature in features]
+    cells = melt(rows, columns, one_scan=True)
+    counts = checkpoint(value_counts(cells, cells.columns))
+    types, slots = dict(rows.dtypes), {kind: slot for slot, kind in cells.drop(COLUMN_NO).dtypes}
+
+    def table(place: int) -> Lookup:
+        name = columns[place]
+        own = counts.where(F.col(COLUMN_NO) == place).selectExpr(
+            f"{slots[types[name]]} AS {quote(name)}", f"{ROW_COUNT} AS {_stored(features[place])}"
+        )
+        return Lookup.of(own, [name])
+
+    return map_concurrently(rows.sparkSession, table, range(len(columns)))
+
+
+def _row_total(
+    features: Sequence[GroupFeature], lookups: Mapping[tuple[str, ...], Lookup]
+) -> int | None:
+    """The number of fitted rows, from the smallest table of counts; ``None`` without any."""
+    frequencies = [feature for feature in features if isinstance(feature, Frequency)]
+    if not frequencies:
+        return None
+    smallest = min(frequencies, key=lambda feature: lookups[feature.key.columns].row_count)
+    return lookups[smallest.key.columns].table.selectExpr(f"sum({_stored(smallest)})").first()[0]
 
 
 def _fit_key(rows: DataFrame, keys: tuple[str, ...], features: Sequence[GroupFeature]) -> Lookup:
     table = rows.groupBy(*keys).agg(
         *(F.expr(f"{_aggregate(feature)} AS {_stored(feature)}") for feature in features)
     )
-    distinct = [feature for feature in features if isinstance(feature, DistinctCount)]
-    if distinct:
-        cells = {feature: f"_distinct_{place}" for place, feature in enumerate(distinct)}
-        values = rows.selectExpr(
-            *map(quote, keys), *(f"{quote(f.value)} AS {cell}" for f, cell in cells.items())
-        )
-        counts = group_distinct(values, keys, list(cells.values()))
-        table = null_safe_join(table, counts, keys).selectExpr(
-            *map(quote, keys),
-            *(_stored(feature) for feature in features if feature not in cells),
-            *(f"{_stored(f)} + coalesce({cell}, 0) AS {_stored(f)}" for f, cell in cells.items()),
-        )
-    return Lookup.of(table, keys)
+
+    def completed(
+        table: DataFrame,
+        per_key: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame],
+        inputs: Mapping[GroupFeature, str],
+        without_values: int | None,
+    ) -> DataFrame:
+        if not inputs:
+            return table
+        cells = {feature: f"_cell_{place}" for place, feature in enumerate(inputs)}
+        values = rows.selectExpr(*map(quote, keys), *(f"{inputs[f]} AS {cells[f]}" for f in cells))
+        joined = null_safe_join(table, per_key(values, keys, list(cells.values())), keys)
+        added = {f: f" + coalesce({cell}, {number(without_values)})" for f, cell in cells.items()}
+        sums = (f"{_stored(f)}{added.get(f, '')} AS {_stored(f)}" for f in features)
+        return joined.selectExpr(*map(quote, keys), *sums)
+
+    distinct = {f: quote(f.value) for f in features if isinstance(f, DistinctCount)}
+    medians = {f: _present(f) for f in features if _is_median(f)}
+    table = completed(table, group_distinct, distinct, without_values=0)
+    return Lookup.of(completed(table, group_medians, medians, without_values=None), keys)
+
+
+def _is_median(feature: GroupFeature) -> bool:
+    return isinstance(feature, Statistic) and feature.statistic == "median"
+
+
+def _present(feature: Statistic) -> str:
+    """The feature's value, or null where it counts as missing."""
+    value = quote(feature.value)
+    present = f"nanvl(double({value}), NULL)"
+    if feature.sentinel is None:
+        return present
+    return f"if({value} = {number(feature.sentinel)}, NULL, {present})"
 
 
 def _stored(feature: GroupFeature) -> str:
@@ -139,17 +208,15 @@ def _stored(feature: GroupFeature) -> str:
 
 
 def _aggregate(feature: GroupFeature) -> str:
-    """What one pass over a group gives. For a distinct count, that is what null adds to it."""
+    """What one pass over a group gives. Distinct values and medians are added to it later."""
     match feature:
         case Frequency():
             return "count(*)"
         case DistinctCount(value=value, count_missing=count_missing):
             return f"bigint(any({quote(value)} IS NULL))" if count_missing else number(0)
-        case Statistic(value=value, sentinel=sentinel):
-            present = f"nanvl(double({quote(value)}), NULL)"
-            if sentinel is not None:
-                present = f"if({quote(value)} = {number(sentinel)}, NULL, {present})"
-            result = statistic_sql(feature.statistic, present)
+        case Statistic(statistic=statistic):
+            present = _present(feature)
+            result = number(0.0) if _is_median(feature) else statistic_sql(statistic, present)
             if feature.missing == "propagate":
                 return f"if(count({present}) = count(*), {result}, NULL)"
             return result

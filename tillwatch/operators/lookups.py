@@ -70,24 +70,27 @@ class Lookup:
         return replace(self, table=table, keys=keys)
 
 
-def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+def attach(rows: DataFrame, *lookups: Lookup, row_id: str | None = None) -> DataFrame:
     """Add the value columns of each look-up table to ``rows``; they are null for an unknown key.
 
     Keys match by name, and null matches null. Every row is kept exactly once, and ``rows`` is
-    shuffled at most once however many tables there are.
+    shuffled at most once however many tables there are. If ``row_id`` names a column that tells
+    the rows apart, hot keys are split by it alone, and later filters pass through to the scan.
     """
+    keys = _all_keys(lookups)
+    salt_columns = [row_id] if row_id else _salt_columns(rows, keys)
+    salt = _row_hash(salt_columns, unique=row_id is not None)
     columns = [*rows.columns, *(name for lookup in lookups for name in lookup.values)]
     if not lookups or len(columns) <= _MAX_LOOSE_COLUMNS:
-        return _join_all(rows, lookups)
+        return _join_all(rows, lookups, salt)
 
-    keys = _all_keys(lookups)
-    packed = pack_columns(rows, [*keys, *_salt_columns(rows, keys)], "_row")
+    packed = pack_columns(rows, list(dict.fromkeys([*keys, *salt_columns])), "_row")
     structs = [f"_values_{place}" for place in range(len(lookups))]
     packed_lookups = [
         replace(lookup, table=pack_columns(lookup.table, lookup.keys, struct))
         for lookup, struct in zip(lookups, structs)
     ]
-    joined = unpack_columns(_join_all(packed, packed_lookups), "_row", *structs)
+    joined = unpack_columns(_join_all(packed, packed_lookups, salt), "_row", *structs)
     return joined.selectExpr(*map(quote, columns))
 
 
@@ -134,13 +137,13 @@ def _marked(lookup: Lookup) -> Lookup:
     return replace(lookup, table=lookup.table.selectExpr("*", "true AS _found"))
 
 
-def _join_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+def _join_all(rows: DataFrame, lookups: Sequence[Lookup], salt: str) -> DataFrame:
     limit = _broadcast_limit(rows.sparkSession)
     large = [lookup for lookup in lookups if lookup.size_bytes > limit]
     if len(large) == 1:
-        rows = _salted_join(rows, large[0], _sampled_hot_keys(rows, large[0].keys))
+        rows = _salted_join(rows, large[0], _sampled_hot_keys(rows, large[0].keys), salt)
     elif large:
-        rows = _join_through_key_combinations(rows, large)
+        rows = _join_through_key_combinations(rows, large, salt)
     for lookup in lookups:
         if lookup.size_bytes <= limit:
             rows = null_safe_join(rows, F.broadcast(lookup.table), lookup.keys)
@@ -151,7 +154,9 @@ def _all_keys(lookups: Sequence[Lookup]) -> list[str]:
     return list(dict.fromkeys(key for lookup in lookups for key in lookup.keys))
 
 
-def _join_through_key_combinations(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+def _join_through_key_combinations(
+    rows: DataFrame, lookups: Sequence[Lookup], salt: str
+) -> DataFrame:
     """Join the tables to each combination of keys in ``rows``, and that result to ``rows``."""
     keys = _all_keys(lookups)
     combinations = Lookup.of(_count_keys(rows, keys), keys)
@@ -163,9 +168,10 @@ def _join_through_key_combinations(rows: DataFrame, lookups: Sequence[Lookup]) -
     )
     table = combinations.table.drop("_hits")
     for lookup, hot in zip(narrowest_first, hot_keys):
-        table = _salted_join(table, lookup, hot)
+        table = _salted_join(table, lookup, hot, _row_hash(keys, unique=True))
     size = combinations.row_count * sum(lookup.bytes_per_row for lookup in lookups)
-    return _salted_join(rows, replace(combinations, table=table, size_bytes=size), hot_combinations)
+    combined = replace(combinations, table=table, size_bytes=size)
+    return _salted_join(rows, combined, hot_combinations, salt)
 
 
 def _count_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -189,14 +195,14 @@ def _hot_keys(counts: DataFrame) -> DataFrame:
     return checkpoint(frequent.where("_pieces > 1").drop("_hits"))
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: DataFrame) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: DataFrame, row_hash: str) -> DataFrame:
     """Deal the rows of each hot key into its pieces, and copy its table row to all of them."""
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = null_safe_join(side, F.broadcast(hot_keys), lookup.keys)
         return marked.selectExpr("* EXCEPT (_pieces)", f"{salt} AS _salt")
 
-    dealt = salted(rows, f"if(_pieces IS NULL, 0, pmod({_row_hash(rows, lookup.keys)}, _pieces))")
+    dealt = salted(rows, f"if(_pieces IS NULL, 0, pmod({row_hash}, _pieces))")
     copied = salted(lookup.table, "explode(sequence(0L, coalesce(_pieces, 1) - 1))")
     # A hash join spares sorting the wide rows, but its share of the table must fit in memory.
     share = lookup.size_bytes / shuffle_partitions(rows.sparkSession)
@@ -204,17 +210,18 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: DataFrame) -> DataFr
     return null_safe_join(dealt, copied.hint(strategy), [*lookup.keys, "_salt"]).drop("_salt")
 
 
-def _row_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+def _row_hash(columns: Sequence[str], *, unique: bool) -> str:
     """A number that varies within a key and, unlike a random one, is the same in a retried task.
 
-    It draws on the first few exact columns, where identifiers stand, and on the input partition,
-    which tells apart even rows that are copies.
+    Unless the columns are ``unique``, it also draws on the input partition, which tells apart even
+    rows that are copies. Spark moves no filter past that.
     """
-    sources = ["spark_partition_id()", *map(quote, _salt_columns(rows, keys))]
+    sources = [*map(quote, columns), *([] if unique else ["spark_partition_id()"])]
     return f"xxhash64({', '.join(sources)})"
 
 
 def _salt_columns(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The first few exact columns, where identifiers stand."""
     exact = (f.name for f in rows.schema if isinstance(f.dataType, (IntegralType, StringType)))
     return [name for name in exact if name not in keys][:_SALT_COLUMNS]
 

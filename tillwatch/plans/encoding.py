@@ -84,6 +84,15 @@ def group_mean_std_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return _encoded(rows, fit_group_features(rows, statistics(values, CARD_KEYS, ["mean", "std"])))
 
 
+@job
+def group_median_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach the exact median of three values within the card and the inferred customer."""
+    values = [AMOUNT, "d9", "d11"]
+    rows = read_entity_rows(spark, data_dir, values)
+    medians = statistics(values, [BY_CARD, BY_ENTITY], ["median"])
+    return _encoded(rows, fit_group_features(rows, medians))
+
+
 @job
 def group_distinct_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach how many different domains, distances and amounts the inferred customer shows."""
@@ -154,4 +163,4 @@ def fit_train_apply_test(
 
 
 def _encoded(rows: DataFrame, encoder: Encoder) -> DataFrame:
-    return encoder.transform(rows).select(SIDE, ID, *encoder.outputs)
+    return encoder.transform(rows, ID).select(SIDE, ID, *encoder.outputs)
