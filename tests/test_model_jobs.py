@@ -4,12 +4,18 @@ import hashlib
 from dataclasses import replace
 from functools import cache
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import brute_force_auc, sample_dir
+from tests.support import assert_same_table, brute_force_auc, sample_dir
 from tillwatch.models.boosting import BoostedModel
+from tillwatch.models.calibration import Calibration
+from tillwatch.operators.sampling import is_held_out
 from tillwatch.plans import experiments, features, training
-from tillwatch.plans.training import FULL_MODEL, LIGHT_MODEL, MODEL_FEATURES
+from tillwatch.plans.entities import entity_id
+from tillwatch.plans.evaluation import holdout_split
+from tillwatch.plans.training import LIGHT_MODEL, MODEL_FEATURES
 from tillwatch.sources.csv_folders import read_csv
 from tillwatch.sources.tables import read_sides
 from tillwatch.sources.workspace import checkpoint
@@ -19,6 +25,8 @@ JOBS = [
     training.train_and_evaluate,
     training.score_test_transactions,
     training.explain_scores,
+    training.calibrate_scores,
+    training.pool_scores_by_entity,
     experiments.stratified_cross_validation,
     experiments.forward_month_validation,
     experiments.tune_boosting,
@@ -40,7 +48,10 @@ def features_built_once():
     with pytest.MonkeyPatch.context() as patch:
         for module in (training, experiments):
             patch.setattr(module, "compute_features", built)
-        yield
+        patch.setattr(
+            experiments, "labelled_features", lambda *given: built(*given).where("train_label = 1")
+        )
+        yield built
 
 
 @pytest.fixture(scope="module")
@@ -69,13 +80,61 @@ def test_the_model_sees_262_features():
     assert len([name for name in MODEL_FEATURES if "uid" not in name]) == 216
 
 
-def test_training_scores_exactly_the_holdout(run, payments):
-    scored = run(training.train_and_evaluate, settings=replace(FULL_MODEL, trees=10))
+def test_training_fits_200_trees_and_scores_exactly_the_holdout(run, payments, monkeypatch):
+    results, train_on = [], training.train_on
+    monkeypatch.setattr(training, "train_on", lambda *a: results.append(train_on(*a)) or results[0])
+    scored = run(training.train_and_evaluate)
+    assert results[0].model.ensemble.treeWeights[1:] == [0.05] * 199
     assert ids(scored) == ids(payments.query("train_label == 1 and bucket >= 8000"))
     assert scored.sort_values("raw_score").probability.is_monotonic_increasing
     assert_area(scored, "auc", "probability", 0.85)
 
 
+def test_holdout_labels_do_not_reach_the_model(spark, features_built_once):
+    labelled = features_built_once(spark, sample_dir("sf0.01")).where("train_label = 1")
+    flipped = F.when(is_held_out("transactionid"), 1 - F.col("isfraud")).otherwise(F.col("isfraud"))
+    honest, misled = (
+        training.train_on(rows, replace(LIGHT_MODEL, trees=3))
+        for rows in (labelled, labelled.withColumn("isfraud", flipped))
+    )
+    assert_same_table(honest.holdout.drop("isfraud"), misled.holdout.drop("isfraud"))
+    assert misled.auc == pytest.approx(1 - honest.auc)
+
+
+def test_calibration_is_isotonic_and_fits_the_holdout(spark, run, payments, tmp_path):
+    scored = run(training.calibrate_scores, out_dir=tmp_path, settings=FEW_TREES)
+    own, held_out = scored.query("piece == 'calibration'"), scored.query("piece == 'holdout'")
+    assert ids(scored) == ids(payments.query("train_label == 0 or bucket >= 6000"))
+    assert ids(own) == ids(payments.query("train_label == 1 and 6000 <= bucket < 8000"))
+
+    blocks = []
+    for start, labels in own.groupby("probability").isfraud:
+        blocks.append((start, list(labels)))
+        while len(blocks) > 1 and np.mean(blocks[-2][1]) > np.mean(blocks[-1][1]):
+            blocks[-2:] = [(blocks[-2][0], blocks[-2][1] + blocks[-1][1])]
+    steps = np.searchsorted([start for start, _ in blocks[1:]], scored.probability, side="right")
+    assert list(scored.calibrated) == pytest.approx([np.mean(blocks[step][1]) for step in steps])
+    assert held_out.calibrated.mean() == pytest.approx(held_out.isfraud.mean(), abs=0.02)
+    assert max(Calibration.load(spark, f"{tmp_path}/model").rates) == scored.calibrated.max()
+
+
+def test_an_entitys_rows_share_its_known_labels_and_scores(spark, run):
+    scored = run(training.pool_scores_by_entity, settings=FEW_TREES)
+    known = run(entity_id).merge(run(holdout_split)).query("train_label == 1 and piece == 'train'")
+    scored = scored.merge(run(entity_id)[["train_label", "transactionid", "uid"]])
+    known_rows, frauds = (
+        scored.uid.map(known.groupby("uid").isfraud.agg(total)).fillna(0)
+        for total in ("count", "sum")
+    )
+    own = scored.groupby("uid").probability
+    assert list(scored.known_rows) == list(known_rows) and list(scored.known_frauds) == list(frauds)
+    assert list(scored.scored_rows) == list(own.transform("count"))
+    pooled = (frauds + own.transform("sum")) / (known_rows + scored.scored_rows)
+    assert list(scored.pooled_probability) == pytest.approx(list(pooled))
+    control = scored.query("train_label == 1")
+    assert brute_force_auc(control.pooled_probability, control.isfraud) >= 0.8
+
+
 def test_test_scores_are_exported(spark, run, payments, tmp_path):
     scored = run(training.score_test_transactions, out_dir=tmp_path, settings=FEW_TREES)
     assert ids(scored) == ids(payments.query("train_label == 0 or bucket >= 8000"))
@@ -101,14 +160,14 @@ def test_cross_validation(run, payments):
     assert set(scored.fold) == set(range(5))
     assert brute_force_auc(scored.probability, scored.isfraud) >= 0.8
     for _, fold in scored.groupby("fold"):
-        assert_area(fold, "fold_auc", "probability")
+        assert_area(fold, "fold_auc", "probability", 0.75)
 
 
 def test_forward_validation_leaves_out_the_first_month(run):
     scored = run(experiments.forward_month_validation, settings=FEW_TREES)
     assert set(scored.dt_m) == set(range(13, 18))
     for _, month in scored.groupby("dt_m"):
-        assert_area(month, "month_auc", "probability")
+        assert_area(month, "month_auc", "probability", 0.6)
 
 
 def test_tuning_saves_and_judges_only_the_winner(spark, run, payments, tmp_path):

@@ -4,14 +4,17 @@ import math
 from dataclasses import replace
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, tuples
 from tillwatch.models import inspection, validation
 from tillwatch.models.boosting import BoostedModel, BoostingSettings, feature_array
+from tillwatch.models.calibration import Calibration
 from tillwatch.operators.columns import SchemaError
 from tillwatch.operators.metrics import auc_value
+from tillwatch.operators.sampling import class_sizes, sample_classes
 from tillwatch.sources.workspace import checkpoint, small_table
 
 FEATURES = ["noise", "signal", "constant"]
@@ -61,6 +64,36 @@ def test_the_model_does_not_depend_on_row_order(rows, model):
     assert tuples(again.score(rows)) == tuples(model.score(rows))
 
 
+@pytest.fixture(scope="module")
+def many_rows(spark):
+    noise = (f"double(hash(id, {number})) AS x{number}" for number in range(40))
+    made = spark.range(30_000).selectExpr("id", *noise, "int(x0 + x1 / 4 > 2e9) AS label")
+    return checkpoint(made)
+
+
+def test_the_model_does_not_depend_on_the_number_of_cores(many_rows, monkeypatch):
+    def scores(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        spread = many_rows.repartition(cores)
+        fitted = BoostedModel.fit(spread, many_rows.columns[1:-1], "label", "id", SMALL)
+        return fitted.score(many_rows).select("id", "probability")
+
+    assert_same_table(scores(1), scores(16))
+
+
+def test_a_bounded_fit_keeps_the_rare_class_and_still_scores_every_row(many_rows):
+    sizes = class_sizes(many_rows, "label")
+    common, rare = class_sizes(sample_classes(many_rows, "id", "label", sizes, 5_000, 1), "label")
+    assert rare == sizes[1] and common + rare == pytest.approx(5_000, rel=0.05)
+
+    bounded = replace(SMALL, max_fit_rows=1_000)
+    fitted = BoostedModel.fit(many_rows, ["x0", "x1"], "label", "id", bounded)
+    fitted_rows = fitted.ensemble.trees[0]._java_obj.rootNode().impurityStats().rawCount()
+    assert fitted_rows == pytest.approx(1_000, rel=0.1)
+    assert fitted.score(many_rows).dropna().count() == 30_000
+    assert auc_value(fitted.score(many_rows), "probability", "label") > 0.9
+
+
 def test_a_loaded_model_scores_the_same(spark, rows, model, tmp_path):
     model.save(spark, str(tmp_path))
     loaded = BoostedModel.load(spark, str(tmp_path))
@@ -90,7 +123,7 @@ def test_trees_keep_to_their_leaf_limit(spark, model):
     trees = inspection.read_trees(spark, model)
     assert len(trees) == SMALL.trees
     assert max(len(list(tree.paths())) for tree in trees) <= SMALL.max_leaves
-    assert [BoostingSettings(max_leaves=leaves).depth for leaves in (8, 31, 32)] == [3, 4, 5]
+    assert [BoostingSettings(max_leaves=leaves).depth for leaves in (8, 31, 32)] == [3, 5, 5]
 
 
 def test_importance_goes_to_the_signal(spark, model):
@@ -137,6 +170,16 @@ def test_no_row_is_scored_by_a_model_that_saw_its_part(rows, scheme):
         assert tuples(scores.distinct()) == [(1, 0.0)]
 
 
+def test_calibration_pools_violators_and_ties_into_steps(spark, tmp_path):
+    ddl = "score double, label int"
+    points = [(0.1, 0), (0.2, 1), (0.3, 0), (0.6, 1), (0.6, 1), (0.6, 0), (0.6, 1), (0.9, 1)]
+    Calibration.fit(small_table(spark, points, ddl), "score", "label").save(spark, str(tmp_path))
+    expected = {0.0: 0, 0.1: 0, 0.19: 0, 0.2: 0.5, 0.59: 0.5, 0.6: 0.75, 0.9: 1, 1.0: 1}
+    rate = Calibration.load(spark, str(tmp_path)).apply(F.col("score"))
+    probes = small_table(spark, [(score, None) for score in expected], ddl)
+    assert dict(probes.select("score", rate).collect()) == expected
+
+
 def test_the_best_trial_is_the_smallest_of_the_highest():
     def trial(auc, leaves, rate):
         settings = BoostingSettings(max_leaves=leaves, learning_rate=rate)

@@ -29,7 +29,7 @@ def ranks(values):
 
 def cleaned_columns(raw, legacy):
     def rounded(name, values):
-        exact = not legacy or name in ("transactionid", "card1", "addr1")
+        exact = not legacy or name == "transactionid"
         return values if exact else values.astype("float32").astype("float64")
 
     columns = {"day": rounded("transactiondt", raw.transactiondt) / 86_400}
@@ -71,7 +71,8 @@ def expected_features(raw, legacy):
             c[f"{name}_{key}_{statistic}"] = values.mask(voided).fillna(-1)
         if legacy:
             c[name] = present
-    return pd.DataFrame(c)
+    inexact = [name for name in c if legacy and name.endswith(("_fe", "_mean", "_std"))]
+    return pd.DataFrame(c | {name: c[name].astype("float32").astype("float64") for name in inexact})
 
 
 @pytest.mark.parametrize("legacy", [False, True], ids=["current", "legacy"])

@@ -2,18 +2,29 @@
 
 import logging
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pyarrow.csv
 import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, by_definition, sample_dir, tuples
+from tests.events import recorded
+from tests.support import assert_same_table, brute_force_auc, by_definition, sample_dir, tuples
+from tests.tables import write_tables
 from tillwatch.__main__ import main
+from tillwatch.models.boosting import BoostedModel
 from tillwatch.operators.columns import SchemaError
-from tillwatch.plans.features import build_feature_tables
+from tillwatch.operators.encoders import Encoder
+from tillwatch.plans.features import build_feature_tables, preprocess_transactions
 from tillwatch.plans.recipe import FeatureRecipe, feature_columns
-from tillwatch.plans.scoring import score_csv_deliveries, score_later_payments
+from tillwatch.plans.scoring import (
+    StaleModelError,
+    backtest_csv_deliveries,
+    read_deliveries,
+    score_csv_deliveries,
+    score_later_payments,
+)
 from tillwatch.plans.shaping import conform_and_stack
 from tillwatch.plans.steps import run_step, run_steps_with_restart
 from tillwatch.plans.training import LIGHT_MODEL, train_on
@@ -22,18 +33,20 @@ from tillwatch.sources.feature_store import X_TEST, XY_TRAIN, FeatureStore, Inco
 from tillwatch.sources.tables import read_side
 
 INPUTS = ["train_transaction", "train_identity", "test_transaction", "test_identity"]
+LINE_COLUMNS = ["line_id", "file_name", "line_no", "line_text"]
 TWO_TREES = replace(LIGHT_MODEL, trees=2)
 
 
-def sample_table(name):
-    return pyarrow.parquet.read_table(f"{sample_dir('sf0.001')}/{name}.parquet")
+def sample_table(name, scale="sf0.001"):
+    return pyarrow.parquet.read_table(f"{sample_dir(scale)}/{name}.parquet")
 
 
 def test_a_restarted_run_equals_an_unbroken_one(spark):
-    train, test = sample_table("train_transaction"), sample_table("test_transaction")
-    split = by_definition("holdout_split", sample_dir("sf0.001")).to_pandas()
+    train, test = (sample_table(f"{side}_transaction", "sf0.01") for side in ("train", "test"))
+    split = by_definition("holdout_split", sample_dir("sf0.01")).to_pandas()
     held_out = split[split.piece == "holdout"]
-    report = run_steps_with_restart(spark, sample_dir("sf0.001"), settings=TWO_TREES)
+    report = run_steps_with_restart(spark, sample_dir("sf0.01"))
+    assert report.where("dataset = 'holdout'").first().auc >= 0.8
     assert tuples(report.drop("auc")) == [
         ("holdout", len(held_out), 262, held_out.isfraud.sum()),
         ("x_test", test.num_rows, 293, None),
@@ -49,9 +62,12 @@ def test_the_command_line_runs_both_steps_over_csv_files(spark, tmp_path, caplog
         pyarrow.csv.write_csv(table.rename_columns(headers), tmp_path / f"{name}.csv")
     with caplog.at_level(logging.INFO, "tillwatch"):
         main(["step", "1", str(tmp_path)])
-        main(["step", "2", str(tmp_path), "--trees", "2"])
+        main(["step", "2", str(tmp_path), "--trees=2", "--max-leaves=31", "--learning-rate=0.3"])
     assert "294 columns" in caplog.text and "262 features" in caplog.text
 
+    settings = BoostedModel.load(spark, f"{tmp_path}/model").settings
+    assert (settings.trees, settings.depth, settings.learning_rate) == (2, 5, 0.3)
+
     tables = FeatureStore(spark, str(tmp_path))
     stored = tables.read(XY_TRAIN).unionByName(tables.read(X_TEST), allowMissingColumns=True)
     expected = by_definition("build_feature_tables", sample_dir("sf0.001"))
@@ -71,6 +87,56 @@ def test_the_command_line_runs_a_job_by_name(spark, tmp_path, capsys):
     assert_same_table(spark.read.parquet(f"{tmp_path}/shares"), expected)
 
 
+def test_a_model_is_refused_beside_a_newer_or_half_saved_recipe(spark, tmp_path, monkeypatch):
+    folder, data_dir = str(tmp_path), sample_dir("sf0.001")
+    payments = read_side(spark, data_dir, TEST, KEPT_COLUMNS)
+    for step in (1, 2):
+        run_step(spark, folder, step, data_dir=data_dir, settings=TWO_TREES)
+    run_step(spark, folder, 1, debug=True, data_dir=data_dir)
+    with pytest.raises(StaleModelError, match="train it again"):
+        score_later_payments(payments, folder)
+    with recorded(spark, tmp_path / "log") as activity:
+        run_step(spark, folder, 2, settings=TWO_TREES)
+    assert activity.rows_scanned(XY_TRAIN) == FeatureStore(spark, folder).read(XY_TRAIN).count()
+    assert score_later_payments(payments, folder).count() == payments.count()
+    with pytest.raises(SchemaError, match="transactionamt"):
+        score_later_payments(payments.drop("transactionamt"), folder)
+
+    recipe = FeatureRecipe.load(spark, f"{folder}/recipe")
+    monkeypatch.setattr(Encoder, "save", Mock(side_effect=InterruptedError("power cut")))
+    with pytest.raises(InterruptedError):
+        recipe.save(spark, f"{folder}/recipe")
+    with pytest.raises(ValueError, match="not saved completely"):
+        score_later_payments(payments, folder)
+
+
+@pytest.mark.parametrize("job", [preprocess_transactions, conform_and_stack])
+def test_the_labels_are_stored_apart(spark, tmp_path, job):
+    job(spark, sample_dir("sf0.001"), tmp_path)
+    expected = sample_table("train_transaction").select(["transactionid", "isfraud"])
+    assert_same_table(spark.read.parquet(f"{tmp_path}/labels"), expected)
+
+
+def test_the_last_identity_line_of_the_last_file_counts(spark, tmp_path):
+    def lines(**files):
+        numbered = [(name, *line) for name, texts in files.items() for line in enumerate(texts)]
+        return [dict(zip(LINE_COLUMNS, (n, *line))) for n, line in enumerate(reversed(numbered))]
+
+    header = "TransactionID,id_01"
+    tables = {
+        "transaction_lines": lines(a=["7" + "," * 53]),
+        "identity_lines": lines(a=[header, "8,0", "7,9", "7,9"], b=[header, "7,5", "7,1"]),
+    }
+    assert read_deliveries(spark, write_tables(tmp_path, tables)).first().id_01 == 1
+
+
+def test_delivered_payments_are_ranked_well_by_their_later_verdicts(spark):
+    judged = backtest_csv_deliveries(spark, sample_dir("sf0.01")).toPandas()
+    assert judged.transactionid.is_unique and len(judged) > 1_000
+    assert judged.auc[0] == pytest.approx(brute_force_auc(judged.probability, judged.isfraud))
+    assert judged.auc[0] >= 0.75
+
+
 def test_training_needs_the_feature_step(spark, tmp_path):
     with pytest.raises(IncompleteTableError):
         run_step(spark, str(tmp_path), 2)

@@ -13,6 +13,14 @@ from tillwatch.plans.steps import FEATURE_STEP, TRAINING_STEP, run_step
 from tillwatch.plans.training import FULL_MODEL
 from tillwatch.session import build_session
 
+_MODEL_OPTIONS = {
+    "trees": "number of trees",
+    "learning_rate": "weight of each tree",
+    "max_leaves": "leaves per tree, rounded to a power of two",
+    "bins": "candidate splits per feature",
+    "max_fit_rows": "most rows to fit on; all are scored",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the command, logging its reports."""
@@ -33,7 +41,10 @@ def _parser() -> argparse.ArgumentParser:
     step.add_argument("--debug", action="store_true", help="use a seeded tenth of the input")
     step.add_argument("--data-dir", help="step 1: the raw tables, if they are not in the folder")
     step.add_argument("--legacy", action="store_true", help="step 1: use the 32-bit legacy rules")
-    step.add_argument("--trees", type=int, default=FULL_MODEL.trees, help="step 2: model size")
+    for name, meaning in _MODEL_OPTIONS.items():
+        default = getattr(FULL_MODEL, name)
+        flag, explained = f"--{name.replace('_', '-')}", f"step 2: {meaning} ({default})"
+        step.add_argument(flag, type=type(default), default=default, help=explained)
 
     job = commands.add_parser("job", help="run a job and show the first rows of its result")
     job.set_defaults(command=_run_job)
@@ -52,7 +63,7 @@ def _run_step(options: argparse.Namespace) -> None:
         options.debug,
         data_dir=options.data_dir,
         legacy=options.legacy,
-        settings=replace(FULL_MODEL, trees=options.trees),
+        settings=replace(FULL_MODEL, **{name: getattr(options, name) for name in _MODEL_OPTIONS}),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.sql_text import quote
 from tillwatch.operators.columns import require_columns
-from tillwatch.operators.sampling import class_sizes, with_class_weights
+from tillwatch.operators.sampling import class_sizes, sample_classes, with_class_weights
 from tillwatch.sources import storage
 from tillwatch.sources.workspace import checkpoint
 
@@ -27,7 +27,11 @@ LOG_ODDS_PER_MARGIN = 2.0
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The size of a model and how it is grown."""
+    """The size of a model and how it is grown.
+
+    Every level of every tree is a pass over the training rows, so about ``max_fit_rows`` of them
+    are used at most. They are drawn by key within each class, the rarer one getting up to half.
+    """
 
     trees: int = 200
     learning_rate: float = 0.05
@@ -36,11 +40,12 @@ class BoostingSettings:
     feature_fraction: float = 1.0
     bins: int = 32
     seed: int = 2019
+    max_fit_rows: int = 5_000_000
 
     @property
     def depth(self) -> int:
-        """Spark grows trees level by level; this is the deepest level within ``max_leaves``."""
-        return self.max_leaves.bit_length() - 1
+        """Spark grows trees level by level; this is the level nearest to ``max_leaves``."""
+        return round(math.log2(self.max_leaves))
 
 
 def feature_array(features: Sequence[str]) -> Column:
@@ -55,12 +60,14 @@ class BoostedModel:
 
     Training rows of one class, or none, leave nothing to learn. The model then has no
     ``ensemble``, and gives every row a raw score of 0 and ``sole_label`` as its probability.
+    ``recipe_id`` names the fit of the encoders whose codes the trees have learned, if known.
     """
 
     features: tuple[str, ...]
     settings: BoostingSettings
     ensemble: GBTClassificationModel | None
     sole_label: int | None = None
+    recipe_id: str | None = None
 
     @classmethod
     def fit(
@@ -71,7 +78,7 @@ class BoostedModel:
         key: str,
         settings: BoostingSettings,
     ) -> BoostedModel:
-        """Fit on all of ``rows`` that have a label, with both classes weighing the same.
+        """Fit on the labelled ``rows`` up to the bound, with both classes weighing the same.
 
         Spark draws its split candidates per partition, so the rows are laid out afresh by their
         number and their unique ``key`` alone. That balances the tasks, and makes the model
@@ -81,6 +88,11 @@ class BoostedModel:
         if label in features:
             raise ValueError(f"the label {label} cannot be a feature")
         negatives, positives = class_sizes(rows, label)
+        if negatives + positives > settings.max_fit_rows:
+            sizes, bound = (negatives, positives), settings.max_fit_rows
+            drawn = sample_classes(rows, key, label, sizes, bound, settings.seed)
+            rows = checkpoint(drawn.selectExpr(*map(quote, dict.fromkeys([key, label, *features]))))
+            negatives, positives = class_sizes(rows, label)
         if not (negatives and positives):
             return cls(tuple(features), settings, None, int(positives > 0))
 
@@ -128,6 +140,7 @@ class BoostedModel:
             "features": self.features,
             "settings": asdict(self.settings),
             "sole_label": self.sole_label,
+            "recipe_id": self.recipe_id,
         }
         storage.write_json(spark, manifest, description)
 
@@ -141,7 +154,8 @@ class BoostedModel:
         if saved["sole_label"] is None:
             ensemble = GBTClassificationModel.load(storage.child(folder, _TREES))
         settings = BoostingSettings(**saved["settings"])
-        return cls(tuple(saved["features"]), settings, ensemble, saved["sole_label"])
+        features = tuple(saved["features"])
+        return cls(features, settings, ensemble, saved["sole_label"], saved["recipe_id"])
 
     def _apply(self, rows: DataFrame) -> DataFrame:
         require_columns(rows.columns, self.features, "table to score")

@@ -60,6 +60,18 @@ def class_sizes(rows: DataFrame, label: str) -> tuple[int, int]:
     return tuple(rows.agg(*(F.count_if(F.col(label) == value) for value in (0, 1))).first())
 
 
+def sample_classes(
+    rows: DataFrame, key: str, label: str, sizes: tuple[int, int], count: int, seed: int
+) -> DataFrame:
+    """About ``count`` rows of two classes of the given sizes, as evenly as those allow."""
+    drawn = F.lit(False)
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 1) / 2.0**63
+    for value, (own, other) in enumerate([sizes, sizes[::-1]]):
+        wanted = max(count / 2, count - other)
+        drawn |= (F.col(label) == value) & (place < wanted / max(own, 1))
+    return rows.where(drawn)
+
+
 def with_class_weights(
     rows: DataFrame, label: str, sizes: tuple[int, int] | None = None
 ) -> DataFrame:

@@ -23,7 +23,13 @@ from tillwatch.operators.metrics import (
 from tillwatch.operators.reshaping import tagged_union
 from tillwatch.operators.sampling import SPLIT_SEED, is_held_out, split_holdout, with_class_weights
 from tillwatch.plans.entities import ENTITY_INPUTS, with_entity
-from tillwatch.plans.recipe import BY_CARD, BY_CARD_ADDRESS, BY_ENTITY, NOT_FEATURES
+from tillwatch.plans.recipe import (
+    BY_CARD,
+    BY_CARD_ADDRESS,
+    BY_ENTITY,
+    NOT_FEATURES,
+    feature_columns,
+)
 from tillwatch.schema import AMOUNT, ENTITY, ID, LABEL, TIME, TRAIN
 from tillwatch.session import run_concurrently
 from tillwatch.sources.tables import read_side
@@ -47,8 +53,8 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the raw numeric model inputs of each labelled transaction into one ordered array."""
     numeric = schema.numeric_columns(schema.KEPT_TYPES)
     rows = read_side(spark, data_dir, TRAIN, [*numeric, LABEL])
-    excluded = [LABEL, *(name for name in NOT_FEATURES if name in numeric)]
-    features = feature_array(columns_except(rows.columns, excluded))
+    allowed = columns_except([*feature_columns(), LABEL], NOT_FEATURES)
+    features = feature_array([name for name in allowed if name in numeric])
     return rows.select(ID, LABEL, features.alias("features"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs import job
 from tillwatch.operators.aggregates import value_counts
-from tillwatch.operators.reshaping import union_all
+from tillwatch.operators.reshaping import filter_by_tag, union_all
 from tillwatch.operators.sampling import sample_by_key
 from tillwatch.plans.recipe import INPUT_TYPES, FeatureRecipe, clean, fit_cleaning
 from tillwatch.schema import (
@@ -21,11 +21,14 @@ from tillwatch.schema import (
     SIDE,
     SIDE_NAMES,
     TRAIN,
+    WIDE_INPUTS,
 )
-from tillwatch.session import run_concurrently
+from tillwatch.session import map_concurrently, run_concurrently
+from tillwatch.sources.csv_lines import file_headers
 from tillwatch.sources.feature_store import X_TEST, XY_TRAIN, FeatureStore
 from tillwatch.sources.storage import child
-from tillwatch.sources.tables import read_side, read_sides
+from tillwatch.sources.tables import read_side, read_sides, read_table
+from tillwatch.sources.wide_csv import convert_lines
 from tillwatch.sources.workspace import output_folder, store
 
 # The jobs store every column. They return these, which show each kind of encoding once.
@@ -70,21 +73,25 @@ def compute_features(
     return fit_features(spark, data_dir, debug=debug, legacy=legacy)[1]
 
 
-def fit_features(
-    spark: SparkSession, data_dir: str, *, debug: bool = False, legacy: bool = False
-) -> tuple[FeatureRecipe, DataFrame]:
-    """The fitted recipe together with the rows of ``compute_features``."""
+def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The train rows of ``compute_features``. The test side is read for the statistics only."""
+    return fit_features(spark, data_dir, side=TRAIN)[1]
 
-    def read(columns: Sequence[str], spread: bool) -> DataFrame:
-        rows = read_sides(spark, data_dir, columns, IDENTITY_FIELDS, spread=spread)
-        return sample_by_key(rows, ID) if debug else rows
 
-    recipe, labelled = run_concurrently(
-        spark,
-        lambda: FeatureRecipe.fit(read(KEPT_COLUMNS, spread=False), legacy=legacy),
-        lambda: read([LABEL, *KEPT_COLUMNS], spread=True),
-    )
-    return recipe, recipe.transform(labelled)
+def fit_features(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    debug: bool = False,
+    legacy: bool = False,
+    side: int | None = None,
+) -> tuple[FeatureRecipe, DataFrame]:
+    """The recipe as fitted on both sides, and the feature rows of ``side`` or else of both."""
+    rows = read_sides(spark, data_dir, [LABEL, *KEPT_COLUMNS], IDENTITY_FIELDS, spread=True)
+    if debug:
+        rows = sample_by_key(rows, ID)
+    recipe = FeatureRecipe.fit(rows.drop(LABEL), legacy=legacy)
+    return recipe, recipe.transform(rows if side is None else filter_by_tag(rows, SIDE, side))
 
 
 @job
@@ -95,6 +102,23 @@ def build_feature_tables(
     return _store_and_read_back(compute_features(spark, data_dir), out_dir, _FEATURE_EXCERPT)
 
 
+@job
+def csv_feature_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the feature tables from the raw lines of the four inputs' CSV files.
+
+    The typed inputs and the reports on what was set aside are kept in ``inputs`` beside them.
+    """
+    folder = output_folder(spark, "features", out_dir)
+    inputs = child(folder, "inputs")
+
+    def convert(name: str) -> None:
+        lines = read_table(spark, data_dir, f"{name}_csv", spread_by="line_id")
+        convert_lines(lines, file_headers(lines), name, inputs)
+
+    map_concurrently(spark, convert, WIDE_INPUTS)
+    return build_feature_tables(spark, inputs, folder)
+
+
 @job
 def debug_feature_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the feature tables from a repeatable tenth of the transactions, as a cheap trial."""

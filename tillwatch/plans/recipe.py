@@ -6,8 +6,9 @@ the card's first use, and then to describe each payment by that customer's stati
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,7 @@ from tillwatch.operators.encoders import (
 from tillwatch.schema import ADDRESS, AMOUNT, CARD, DEVICE, DOMAIN, ID, LABEL, SIDE, TIME
 from tillwatch.session import map_concurrently, run_concurrently
 from tillwatch.sources import storage
+from tillwatch.sources.workspace import output_folder, store
 
 INPUT_TYPES = schema.KEPT_TYPES | schema.IDENTITY_FIELD_TYPES
 
@@ -63,13 +65,11 @@ NOT_FEATURES = (
 _UNSHIFTED = (ID, TIME, AMOUNT)
 _COUNTED_V = ("v314", "v127", "v136", "v309", "v307", "v320")
 
-# Cleaned in separate fits: the group features wait only for the first part, and only the last
-# one needs the join.
-_INPUT_PARTS = (
-    schema.BASE_TYPES,
-    {name: kind for name, kind in schema.KEPT_TYPES.items() if name not in schema.BASE_TYPES},
-    schema.IDENTITY_FIELD_TYPES,
-)
+# Cleaned in separate fits, because only the second part needs the join.
+_INPUT_PARTS = (schema.KEPT_TYPES, schema.IDENTITY_FIELD_TYPES)
+
+_V_TYPES = {name: kind for name, kind in INPUT_TYPES.items() if name in schema.V_COLUMNS}
+_OTHER_TYPES = schema.BASE_TYPES | schema.IDENTITY_FIELD_TYPES
 
 _STAGES = ("cleaning", "groups")
 _SETTINGS = "recipe.json"
@@ -118,7 +118,10 @@ def feature_columns() -> list[str]:
 
 
 def fit_cleaning(rows: DataFrame, parts: Sequence[Mapping[str, str]] = _INPUT_PARTS) -> Encoder:
-    """Codes for the text inputs and shifts for the numeric ones, for use with ``clean``."""
+    """Codes for the text inputs and shifts for the numeric ones, for use with ``clean``.
+
+    Each of the ``parts`` takes one pass for its texts and one for its numbers.
+    """
     anchored = _anchor(rows, INPUT_TYPES)
     texts = [schema.text_columns(part) for part in parts]
     numbers = [schema.numeric_columns(part, without=_UNSHIFTED) for part in parts]
@@ -135,44 +138,59 @@ def clean(
     """Make input columns numeric and free of nulls: anchor the day deltas, then code and shift."""
     if legacy:
         return _to_32_bits(clean(_to_32_bits(rows, columns), cleaning, columns), columns)
-    return cleaning.only(columns).transform(_anchor(rows, columns))
+    return cleaning.only(columns).transform(_anchor(rows, columns), ID)
 
 
 @dataclass(frozen=True)
 class FeatureRecipe:
     """The fitted recipe. It turns any joined transactions into feature rows.
 
-    With ``legacy``, it matches tables made by older tooling: numbers are rounded to 32 bits, cents
-    are not rounded, one missing value voids its group's mean and deviation and is stored as NaN,
-    and a missing d15 raises the gap flag.
+    With ``legacy``, it matches tables made by older tooling: inputs, shares and statistics are
+    rounded to 32 bits, cents are not rounded, one missing value voids its group's mean and
+    deviation and is stored as NaN, and a missing d15 raises the gap flag.
+
+    Codes are ranks, so they mean something else after every fit. ``recipe_id`` names this fit, and
+    is passed on to the tables and models that are made from it.
     """
 
     cleaning: Encoder
     groups: Encoder
+    recipe_id: str
     legacy: bool = False
 
     @classmethod
     def fit(cls, rows: DataFrame, *, legacy: bool = False) -> FeatureRecipe:
-        """Fit by narrow scans that run side by side; the wide table is never stored or shuffled."""
+        """Fit in two scans of ``rows``.
+
+        One finds the minima of the v columns. The other stores the remaining columns, joined, as
+        Parquet, of which each encoder then reads only the few that it needs.
+        """
         spark, missing = rows.sparkSession, "propagate" if legacy else "skip"
+        features = card_features(missing) + entity_features(missing)
         if legacy:
             rows = _to_32_bits(rows, INPUT_TYPES)
 
         def fit_groups() -> tuple[Encoder, Encoder]:
-            cleaning = fit_cleaning(rows, _INPUT_PARTS[:1])
-            narrow = rows.selectExpr(*schema.BASE_TYPES, *_COUNTED_V, DEVICE)
-            base = _derive(clean(narrow, cleaning, schema.BASE_TYPES, legacy), legacy)
+            folder = output_folder(spark, "base")
+            narrow = store(rows.selectExpr(*_OTHER_TYPES, *_COUNTED_V), folder)
+            cleaning = fit_cleaning(narrow, [_OTHER_TYPES])
+            needed = narrow.selectExpr(*schema.BASE_TYPES, *_COUNTED_V, DEVICE)
+            base = _derive(clean(needed, cleaning, schema.BASE_TYPES, legacy), legacy)
             return cleaning, fit_together(
                 spark,
                 lambda: fit_cross_codes(base, BY_CARD_ADDRESS_DOMAIN.columns),
-                lambda: fit_group_features(base, card_features(missing) + entity_features(missing)),
+                lambda: fit_group_features(base, features),
             )
 
-        (cleaning, groups), other_cleaning = run_concurrently(
-            spark, fit_groups, lambda: fit_cleaning(rows, _INPUT_PARTS[1:])
+        (cleaning, groups), v_cleaning = run_concurrently(
+            spark, fit_groups, lambda: fit_cleaning(rows, [_V_TYPES])
         )
+        if legacy:
+            inexact = (each.name for each in features if not isinstance(each, DistinctCount))
+            rounded = {name: f"double(float({groups.outputs[name]}))" for name in inexact}
+            groups = replace(groups, outputs={**groups.outputs, **rounded})
         uid = f"concat_ws('_', {groups.outputs[BY_CARD_ADDRESS.name]}, {schema.ANCHOR_DAY})"
-        return cls(cleaning + other_cleaning, groups + Encoder({"uid": uid}), legacy)
+        return cls(cleaning + v_cleaning, groups + Encoder({"uid": uid}), uuid.uuid4().hex, legacy)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """The feature columns of each row, followed by its other columns, such as the label."""
@@ -180,7 +198,7 @@ class FeatureRecipe:
         keys = {key for lookup in (self.cleaning + self.groups).lookups for key in lookup.keys}
         early = [name for name in rows.columns if name in {*keys, *_UNSHIFTED, SIDE, "d1", "d15"}]
         narrow = clean(pack_columns(rows, early, "_rest"), self.cleaning, early, self.legacy)
-        grouped = unpack_columns(self.groups.transform(_derive(narrow, self.legacy)), "_rest")
+        grouped = unpack_columns(self.groups.transform(_derive(narrow, self.legacy), ID), "_rest")
         features = clean(grouped, self.cleaning, INPUT_TYPES.keys() - early, self.legacy)
         if self.legacy:
             features = _spell_missing_as_nan(features)
@@ -193,14 +211,24 @@ class FeatureRecipe:
         def save_stage(stage: str) -> None:
             getattr(self, stage).save(spark, storage.child(folder, stage))
 
+        settings = storage.child(folder, _SETTINGS)
+        storage.write_json(spark, settings, {})
         map_concurrently(spark, save_stage, _STAGES)
-        storage.write_json(spark, storage.child(folder, _SETTINGS), {"legacy": self.legacy})
+        storage.write_json(spark, settings, {"recipe_id": self.recipe_id, "legacy": self.legacy})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureRecipe:
-        """Load a saved recipe."""
+        """Load a saved recipe, unless its saving stopped midway."""
+        settings = storage.read_json(spark, storage.child(folder, _SETTINGS))
+        if not settings:
+            raise ValueError(f"the recipe in {folder} was not saved completely")
         stages = {stage: Encoder.load(spark, storage.child(folder, stage)) for stage in _STAGES}
-        return cls(**stages, **storage.read_json(spark, storage.child(folder, _SETTINGS)))
+        return cls(**stages, **settings)
+
+
+def needs_v_columns(feature: str) -> bool:
+    """Whether a feature is a v column or is made from one."""
+    return any(part in _V_TYPES for part in feature.split("_"))
 
 
 def _anchor(rows: DataFrame, columns: Collection[str]) -> DataFrame:
@@ -226,10 +254,9 @@ def _derive(cleaned: DataFrame, legacy: bool) -> DataFrame:
 
 
 def _to_32_bits(rows: DataFrame, columns: Collection[str]) -> DataFrame:
-    """Card and region stay exact: rounding them would merge different customers."""
-    numeric = schema.numeric_columns(INPUT_TYPES, without=(ID, CARD, ADDRESS))
-    rounded = [name for name in numeric if name in columns]
-    return with_expressions(rows, {n: f"CAST(float({n}) AS {INPUT_TYPES[n]})" for n in rounded})
+    types = dict(rows.dtypes)
+    rounded = [n for n in schema.numeric_columns(INPUT_TYPES, without=[ID]) if n in columns]
+    return with_expressions(rows, {n: f"CAST(float({n}) AS {types[n]})" for n in rounded})
 
 
 def _spell_missing_as_nan(features: DataFrame) -> DataFrame:

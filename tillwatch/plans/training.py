@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from tillwatch.jobs import job
 from tillwatch.models.boosting import BoostedModel, BoostingSettings
+from tillwatch.models.calibration import Calibration
 from tillwatch.models.inspection import top_reasons
 from tillwatch.models.validation import Learner
 from tillwatch.operators.columns import columns_except, require_columns
+from tillwatch.operators.lookups import Lookup, attach
 from tillwatch.operators.metrics import area_under_roc
 from tillwatch.operators.reshaping import filter_by_tag
-from tillwatch.operators.sampling import is_held_out, split_holdout
+from tillwatch.operators.sampling import SPLIT_SEED, in_share, is_held_out, split_holdout
+from tillwatch.plans.entities import read_entity_rows
 from tillwatch.plans.features import compute_features
 from tillwatch.plans.recipe import NOT_FEATURES, feature_columns
-from tillwatch.schema import ID, LABEL, SIDE, TEST, TRAIN
+from tillwatch.schema import ENTITY, ID, LABEL, SIDE, TEST, TRAIN
 from tillwatch.sources.csv_folders import write_csv
 from tillwatch.sources.feature_store import XY_TRAIN, FeatureStore
 from tillwatch.sources.storage import child
@@ -55,7 +58,8 @@ def fraud_learner(settings: BoostingSettings) -> Learner:
 def train_on(labelled: DataFrame, settings: BoostingSettings = FULL_MODEL) -> TrainingResult:
     """Fit on four fifths of a labelled feature table and score the other fifth."""
     require_columns(labelled.columns, [*MODEL_FEATURES, *NOT_FEATURES], "feature table")
-    training, held_out = split_holdout(labelled, ID)
+    parsed_once = checkpoint(labelled.selectExpr(ID, LABEL, *MODEL_FEATURES))
+    training, held_out = split_holdout(parsed_once, ID)
     model = fraud_learner(settings).fit(training)
     scored = checkpoint(
         model.score(held_out).select(ID, LABEL, "raw_score", "probability", "prediction")
@@ -92,14 +96,77 @@ def score_test_transactions(
     The test ids and probabilities are also written as CSV.
     """
     folder = output_folder(spark, "scoring", out_dir)
+    scores = _unseen_scores(spark, data_dir, folder, settings)
+    write_csv(filter_by_tag(scores, SIDE, TEST).select(ID, "probability"), child(folder, "scores"))
+    return scores
+
+
+def _unseen_scores(
+    spark: SparkSession, data_dir: str, folder: str, settings: BoostingSettings
+) -> DataFrame:
     features = checkpoint(compute_features(spark, data_dir))
     unseen = (F.col(SIDE) == TEST) | is_held_out(ID)
     fraud_learner(settings).fit(features.where(~unseen)).save(spark, child(folder, MODEL))
-
     scored = BoostedModel.load(spark, child(folder, MODEL)).score(features.where(unseen))
-    scores = checkpoint(scored.select(SIDE, ID, LABEL, "probability", "prediction"))
-    write_csv(filter_by_tag(scores, SIDE, TEST).select(ID, "probability"), child(folder, "scores"))
-    return scores
+    return checkpoint(scored.select(SIDE, ID, LABEL, "probability", "prediction"))
+
+
+@job
+def pool_scores_by_entity(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: BoostingSettings = LIGHT_MODEL,
+) -> DataFrame:
+    """Judge customers instead of payments: give each test and hold-out row its entity's risk.
+
+    That is the mean over the entity's transactions of the label where the model was trained on it,
+    and of the model's probability elsewhere.
+    """
+    scores = _unseen_scores(spark, data_dir, output_folder(spark, "pooling", out_dir), settings)
+    payments = read_entity_rows(spark, data_dir, [LABEL]).select(SIDE, ID, LABEL, *ENTITY)
+    rows = checkpoint(payments.join(scores.select(SIDE, ID, "probability"), [SIDE, ID], "left"))
+    known = F.isnull("probability")
+    counts = {
+        "known_rows": F.count_if(known),
+        "known_frauds": F.count_if(known & (F.col(LABEL) == 1)),
+        "scored_rows": F.count("probability"),
+    }
+    pooled = rows.groupBy(*ENTITY).agg(
+        *(count.alias(name) for name, count in counts.items()),
+        F.avg(F.coalesce("probability", LABEL)).alias("pooled_probability"),
+    )
+    entities = Lookup.of(pooled.where("scored_rows > 0"), ENTITY)
+    judged = attach(rows.where(~known), entities, row_id=ID)
+    return judged.select(*payments.columns, *counts, "probability", "pooled_probability")
+
+
+@job
+def calibrate_scores(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: BoostingSettings = LIGHT_MODEL,
+) -> DataFrame:
+    """Turn the inflated scores of a class-balanced model into probabilities of fraud.
+
+    The train side is split 60/20/20 into rows for the model, rows for the calibration and a
+    hold-out that neither sees. Both are saved, and applied to all rows but the model's own.
+    """
+    folder = child(output_folder(spark, "calibration", out_dir), MODEL)
+    piece = (
+        F.when(F.col(SIDE) == TEST, "test")
+        .when(is_held_out(ID), "holdout")
+        .when(~in_share(ID, 0, 0.6, SPLIT_SEED), "calibration")
+    )
+    features = checkpoint(compute_features(spark, data_dir)).withColumn("piece", piece)
+    model = fraud_learner(settings).fit(features.where("piece IS NULL"))
+    scored = model.score(features.where("piece IS NOT NULL"))
+    scores = checkpoint(scored.select("piece", ID, LABEL, "probability"))
+    calibration = Calibration.fit(scores.where("piece = 'calibration'"), "probability", LABEL)
+    model.save(spark, folder)
+    calibration.save(spark, folder)
+    return scores.withColumn("calibrated", calibration.apply(F.col("probability")))
 
 
 @job
