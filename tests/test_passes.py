@@ -28,13 +28,12 @@ def test_few_scans(spark, tmp_path, job, scans):
     assert not activity.operators() & FORBIDDEN
 
 
-def test_features_take_six_scans_at_most_and_let_filters_through(spark, tmp_path, as_if_large):
+def test_features_take_few_scans_and_let_filters_through(spark, awkward_dir, tmp_path, as_if_large):
     with recorded(spark, tmp_path / "log") as activity:
-        train = compute_features(spark, sample_dir("sf0.001")).where("train_label = 1")
-        plan = physical_plan(train)
-        assert len(train.collect()) == TRAIN_ROWS
+        train = compute_features(spark, awkward_dir).where("train_label = 1")
+        plan, train_rows = physical_plan(train), len(train.collect())
     assert "_salt" in plan and "train_transaction" in plan and "test_transaction" not in plan
-    assert 0 < activity.rows_scanned("train_transaction") <= 6 * TRAIN_ROWS
+    assert 0 < activity.rows_scanned("train_transaction") <= 6 * train_rows
     assert not activity.operators() & FORBIDDEN
 
 

@@ -7,6 +7,7 @@ no task gets much more than its share of the rows.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -14,12 +15,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, IntegralType, StringType
 
 from tillwatch.functions.sql_text import quote
 from tillwatch.operators.columns import pack_columns, unpack_columns
 from tillwatch.session import run_concurrently
-from tillwatch.sources.workspace import checkpoint, checkpoint_measured
+from tillwatch.sources.workspace import checkpoint_measured
 
 # What a row takes in a hash table, apart from its text.
 FIELD_BYTES = 8
@@ -159,7 +160,7 @@ def _join_through_key_combinations(
 ) -> DataFrame:
     """Join the tables to each combination of keys in ``rows``, and that result to ``rows``."""
     keys = _all_keys(lookups)
-    combinations = Lookup.of(_count_keys(rows, keys), keys)
+    combinations = Lookup.of(rows.groupBy(*keys).agg(F.count("*").alias("_hits")), keys)
     narrowest_first = sorted(lookups, key=lambda lookup: lookup.bytes_per_row)
     hot_combinations, *hot_keys = run_concurrently(
         rows.sparkSession,
@@ -174,29 +175,42 @@ def _join_through_key_combinations(
     return _salted_join(rows, combined, hot_combinations, salt)
 
 
-def _count_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("_hits"))
-
-
-def _sampled_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _sampled_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The sample affects the balance of the join, never its result."""
     sample = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0)
-    return _hot_keys(checkpoint(_count_keys(sample, keys)))
+    return _hot_keys(sample.withColumn("_hits", F.lit(1)))
 
 
-def _hot_keys(counts: DataFrame) -> DataFrame:
-    """Each key that would fill over a quarter of a task, with the number of pieces that it needs.
+def _hot_keys(counts: DataFrame) -> DataFrame | None:
+    """Each key that would fill over a quarter of a task, if any, with the pieces that it needs.
 
     Shares add up to 1, so there are fewer than four such keys per shuffle partition.
     """
-    share = F.col("_hits") / counts.agg(F.sum("_hits")).scalar()
-    pieces = F.ceil(share * 4 * shuffle_partitions(counts.sparkSession))
-    frequent = counts.where(F.col("_hits") >= _MIN_HOT_KEY_HITS).withColumn("_pieces", pieces)
-    return checkpoint(frequent.where("_pieces > 1").drop("_hits"))
-
-
-def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: DataFrame, row_hash: str) -> DataFrame:
+    spark, key = counts.sparkSession, F.struct(*counts.drop("_hits").columns).alias("key")
+    most = 4 * shuffle_partitions(spark)
+    summed = counts.select(key, "_hits").rollup("key").agg(F.sum("_hits").alias("hits"))
+    largest = summed.where(f"hits >= {_MIN_HOT_KEY_HITS}").orderBy(F.desc("hits")).limit(most + 1)
+    hits = dict(largest.select(F.to_json("key"), "hits").collect())
+    # The rollup's null key holds the total.
+    total = hits.pop(None, 0)
+    pieces = {text: math.ceil(own * most / total) for text, own in hits.items()}
+    hot = [f'{{"key": {text}, "_pieces": {count}}}' for text, count in pieces.items() if count > 1]
+    if not hot:
+        return None
+    schema = ArrayType(summed.withColumnRenamed("hits", "_pieces").schema)
+    listed = F.inline(F.from_json(F.lit(f"[{', '.join(hot)}]"), schema))
+    return spark.range(0, 1, 1, 1).select(listed).select("key.*", "_pieces")
+
+
+def _salted_join(
+    rows: DataFrame, lookup: Lookup, hot_keys: DataFrame | None, row_hash: str
+) -> DataFrame:
     """Deal the rows of each hot key into its pieces, and copy its table row to all of them."""
+    # A hash join spares sorting the wide rows, but its share of the table must fit in memory.
+    share = lookup.size_bytes / shuffle_partitions(rows.sparkSession)
+    strategy = "shuffle_hash" if share <= _MAX_HASH_TABLE_BYTES else "merge"
+    if hot_keys is None:
+        return null_safe_join(rows, lookup.table.hint(strategy), lookup.keys)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         marked = null_safe_join(side, F.broadcast(hot_keys), lookup.keys)
@@ -204,9 +218,6 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: DataFrame, row_hash:
 
     dealt = salted(rows, f"if(_pieces IS NULL, 0, pmod({row_hash}, _pieces))")
     copied = salted(lookup.table, "explode(sequence(0L, coalesce(_pieces, 1) - 1))")
-    # A hash join spares sorting the wide rows, but its share of the table must fit in memory.
-    share = lookup.size_bytes / shuffle_partitions(rows.sparkSession)
-    strategy = "shuffle_hash" if share <= _MAX_HASH_TABLE_BYTES else "merge"
     return null_safe_join(dealt, copied.hint(strategy), [*lookup.keys, "_salt"]).drop("_salt")
 
 
