@@ -10,14 +10,18 @@ import json
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.models.boosting import LOG_ODDS_PER_MARGIN, BoostedModel, feature_array
 from tillwatch.sources.storage import child
 from tillwatch.sources.workspace import output_folder, small_table
 
+# The log-odds that a leaf owes to each feature, by the feature's number.
+_CREDITS = "map<string, double>"
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -125,42 +129,63 @@ def contributions(model: BoostedModel, rows: DataFrame, keep: Sequence[str]) ->
     """Split each raw score into ``base_score`` and a ``contribution`` per ``feature_name``.
 
     Each step down a tree changes the expected score, and the feature that decided the step is
-    credited with the change (Saabas, 2014). The parts add up to the raw score. ``keep`` must
-    identify a row; features that no tree consulted for it are left out.
+    credited with the change (Saabas, 2014). The parts add up to the raw score. Features that no
+    tree consulted for a row are left out. Nothing is shuffled.
     """
     trees = read_trees(rows.sparkSession, model)
-    credits = small_table(
-        rows.sparkSession,
-        (
-            (place, leaf, upper.feature, tree.value(lower) - tree.value(upper))
-            for place, tree in enumerate(trees)
-            for leaf, path in enumerate(tree.paths())
-            for upper, lower in zip(path, path[1:])
-        ),
-        "_tree int, _leaf int, _feature int, _credit double",
-    )
-    routed = model.with_leaves(rows, "_leaves_hit").select(
-        *keep, feature_array(model.features).alias("_values"), "_leaves_hit"
-    )
-    steps = routed.select(*keep, "_values", F.posexplode("_leaves_hit").alias("_tree", "_leaf"))
-    credited = steps.join(F.broadcast(credits), ["_tree", "_leaf"]).groupBy(*keep, "_feature")
-    summed = credited.agg(
-        F.expr("max(_values[_feature]) AS feature_value"), F.sum("_credit").alias("contribution")
-    )
-    names = F.from_json(F.lit(json.dumps(model.features)), "array<string>")
-    return summed.select(
-        *keep,
-        F.lit(float(sum(tree.value(tree.nodes[0]) for tree in trees))).alias("base_score"),
-        names[F.col("_feature")].alias("feature_name"),
-        "feature_value",
-        "contribution",
+    base_score = F.lit(float(sum(tree.value(tree.nodes[0]) for tree in trees))).alias("base_score")
+    return _with_parts(model, trees, rows, keep).select(*keep, base_score, F.inline("_parts"))
+
+
+def top_reasons(
+    model: BoostedModel, rows: DataFrame, keep: Sequence[str], count: int, *, outer: bool = False
+) -> DataFrame:
+    """The ``count`` features that raised each row's score most, by ``reason_rank`` from 1.
+
+    With ``outer``, a row that no feature raised stays, once and without a reason.
+    """
+    parted = _with_parts(model, read_trees(rows.sparkSession, model), rows, keep)
+    raised = F.filter("_parts", lambda part: part.contribution > 0)
+    ranked = F.transform(
+        raised, lambda part: F.struct(-part.contribution, part.feature_name, part.alias("part"))
     )
+    strongest = F.slice(F.sort_array(ranked)["part"], 1, count)
+    listed = (F.posexplode_outer if outer else F.posexplode)(strongest).alias("_place", "_part")
+    rank = (F.col("_place") + 1).alias("reason_rank")
+    return parted.select(*keep, listed).select(*keep, rank, "_part.*")
+
+
+def _with_parts(
+    model: BoostedModel, trees: Sequence[Tree], rows: DataFrame, keep: Sequence[str]
+) -> DataFrame:
+    """``keep``, and as ``_parts`` each consulted feature's name, value and contribution."""
+
+    def credits(tree: Tree, path: Sequence[Row]) -> Counter:
+        by_feature = Counter()
+        for upper, lower in pairwise(path):
+            by_feature[upper.feature] += tree.value(lower) - tree.value(upper)
+        return by_feature
 
+    def added(sums: Column, more: Column) -> Column:
+        return F.map_zip_with(sums, more, lambda _, old, new: F.coalesce(old + new, old, new))
 
-def top_reasons(model: BoostedModel, rows: DataFrame, keep: Sequence[str], count: int) -> DataFrame:
-    """The ``count`` features that raised each row's score most, by ``reason_rank`` from 1."""
-    raised = contributions(model, rows, keep).where("contribution > 0")
-    strongest = Window.partitionBy(*keep).orderBy(F.desc("contribution"), "feature_name")
-    ranked = raised.withColumn("reason_rank", F.row_number().over(strongest))
-    reasons = ranked.where(F.col("reason_rank") <= count)
-    return reasons.select(*keep, "reason_rank", "feature_name", "feature_value", "contribution")
+    def part(entry: Column) -> Column:
+        feature = entry.key.cast("int")
+        return F.struct(
+            names[feature].alias("feature_name"),
+            F.col("_values")[feature].alias("feature_value"),
+            entry.value.alias("contribution"),
+        )
+
+    names = F.from_json(F.lit(json.dumps(model.features)), "array<string>")
+    by_leaf = json.dumps([[credits(tree, path) for path in tree.paths()] for tree in trees])
+    by_tree = F.zip_with(
+        F.from_json(F.lit(by_leaf), f"array<array<{_CREDITS}>>"),
+        "_leaves_hit",
+        lambda leaves, leaf: leaves[leaf],
+    )
+    summed = F.aggregate(by_tree, F.create_map().cast(_CREDITS), added)
+    # Behind a generator, the array of values is built once per row and not once per feature.
+    values = F.explode(F.array(feature_array(model.features))).alias("_values")
+    routed = model.with_leaves(rows, "_leaves_hit").select(*keep, "_leaves_hit", values)
+    return routed.select(*keep, F.transform(F.map_entries(summed), part).alias("_parts"))

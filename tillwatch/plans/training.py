@@ -184,5 +184,4 @@ def explain_scores(
     features = checkpoint(compute_features(spark, data_dir))
     model = fraud_learner(settings).fit(filter_by_tag(features, SIDE, TRAIN))
     flagged = checkpoint(model.score(filter_by_tag(features, SIDE, TEST)).where("prediction = 1"))
-    named = top_reasons(model, flagged, [ID], reasons)
-    return flagged.select(ID, "probability").join(named, ID, "left")
+    return top_reasons(model, flagged, [ID, "probability"], reasons, outer=True)
