@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 
-@dataclass
+@dataclass(frozen=True)
 class Activity:
-    """The events of a stretch of time, which include the plans behind every checkpoint."""
+    """The log of a stretch of time, which includes the plans behind every checkpoint."""
 
-    events: list[dict] = field(default_factory=list)
+    file: Path
 
     def operators(self) -> set[str]:
         """The names of all planned operators."""
-        return {node["nodeName"] for node in self._nodes()}
+        with self.file.open() as lines:
+            return {name for line in lines for name in re.findall(r'"nodeName":"(\w+)', line)}
 
     def rows_scanned(self, path: str) -> int:
         """How many rows came out of the scans whose location contains ``path``."""
@@ -30,12 +32,16 @@ class Activity:
             for metric in node["metrics"]
             if metric["name"] == "number of output rows"
         }
-        tasks = (event for event in self.events if event["Event"] == "SparkListenerTaskEnd")
+        tasks = (event for event in self._events() if event["Event"] == "SparkListenerTaskEnd")
         updates = (update for task in tasks for update in task["Task Info"]["Accumulables"])
         return sum(int(update["Update"]) for update in updates if update["ID"] in counters)
 
+    def _events(self) -> Iterator[dict]:
+        with self.file.open() as lines:
+            yield from map(json.loads, lines)
+
     def _nodes(self) -> Iterator[dict]:
-        waiting = [event["sparkPlanInfo"] for event in self.events if "sparkPlanInfo" in event]
+        waiting = [event["sparkPlanInfo"] for event in self._events() if "sparkPlanInfo" in event]
         while waiting:
             yield (node := waiting.pop())
             waiting += node["children"]
@@ -43,7 +49,7 @@ class Activity:
 
 @contextmanager
 def recorded(spark: SparkSession, folder: Path) -> Iterator[Activity]:
-    """Log the session's events to a new ``folder``; the activity is filled on leaving."""
+    """Log the session's events to a new ``folder``; the log is complete on leaving."""
     folder.mkdir()
     jvm, context = spark._jvm, spark._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -55,12 +61,9 @@ def recorded(spark: SparkSession, folder: Path) -> Iterator[Activity]:
     )
     listener.start()
     context.addSparkListener(listener)
-    activity = Activity()
     try:
-        yield activity
+        yield Activity(folder / "events")
     finally:
         context.listenerBus().waitUntilEmpty(120_000)
         context.removeSparkListener(listener)
         listener.stop()
-    with (folder / "events").open() as lines:
-        activity.events += map(json.loads, lines)

@@ -22,6 +22,8 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+FORBIDDEN_OPERATORS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
+
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""

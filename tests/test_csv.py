@@ -79,7 +79,8 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
 
 @given(extra=st.lists(st.tuples(st.text(), st.floats(allow_nan=False)), min_size=10))
 def test_folders_read_back_exactly(spark, tmp_path, extra):
-    values = [*((text, 0.1 + 0.2) for text in TEXTS), (None, None), ('"', 1.0), ('""', 1.0), *extra]
+    texts = [*TEXTS, '"', '""', 'nul\0"', '\0\0"",\0']
+    values = [*((text, 0.1 + 0.2) for text in texts), (None, None), *extra]
     rows = small_table(spark, [(n, *v) for n, v in enumerate(values)], "id int, t string, x double")
     write_csv(rows, str(tmp_path))
     assert tuples(read_written_csv(spark, str(tmp_path), rows.schema)) == tuples(rows)

@@ -152,3 +152,14 @@ def test_a_loaded_encoder_equals_the_fitted_one(spark, tmp_path, either_size):
 def test_two_encoders_cannot_write_one_column():
     with pytest.raises(ValueError, match="same columns: x"):
         Encoder({"x": "1"}) + Encoder({"x": "2"})
+
+
+@pytest.mark.parametrize(("missing", "median"), [("skip", 2.5), ("propagate", -1)])
+def test_the_median_is_taken_by_name_like_any_statistic(spark, missing, median):
+    records = [*((1, x) for x in (1.0, 1.0, 4.0, 900.0, -1.0, None)), (2, None), (None, 7.0)]
+    rows = small_table(spark, records, "k int, x double")
+    features = [Statistic("x", Key.of("k"), "median", missing=missing), Frequency(Key.of("k"))]
+    encoded = fit_group_features(rows, features).transform(rows)
+    assert dict(encoded.select("k", "x_k_median").collect()) == {1: median, 2: -1, None: 7}
+    with pytest.raises(ValueError, match="unknown statistics: middle"):
+        Statistic("x", Key.of("k"), "middle")

@@ -1,11 +1,14 @@
 """Every job that SQL can define gives what DuckDB computes from that definition."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
+from tests.events import recorded
 from tests.support import (
     AS_IF_LARGE,
+    FORBIDDEN_OPERATORS,
     assert_same_table,
     by_definition,
     configured,
@@ -31,7 +34,7 @@ ROWS_WITHOUT_DATA = {
 
 def compare(spark, name, data_dir, is_empty):
     result = all_jobs()[name](spark, data_dir)
-    for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+    for operator in FORBIDDEN_OPERATORS:
         assert operator not in physical_plan(result)
     if is_empty and name in ROWS_WITHOUT_DATA:
         assert len(result.collect()) == ROWS_WITHOUT_DATA[name]
@@ -40,10 +43,11 @@ def compare(spark, name, data_dir, is_empty):
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def comparisons(request, spark, awkward_dir, empty_dir):
+def comparisons(request, spark, awkward_dir, empty_dir, tmp_path_factory):
     """The finished comparison of each selected job. Small jobs mostly wait, so they overlap.
 
-    The awkward tables are sent down the paths for large data.
+    The awkward tables are sent down the paths for large data. For them, every plan that Spark runs
+    on the way is checked too, and not only the last one of each job.
     """
     tables = request.param
     data_dir = {"sample": sample_dir("sf0.001"), "awkward": awkward_dir, "empty": empty_dir}[tables]
@@ -53,11 +57,14 @@ def comparisons(request, spark, awkward_dir, empty_dir):
         if request.fixturename in test.fixturenames
     }
     settings = AS_IF_LARGE if tables == "awkward" else {}
-    with configured(spark, settings), ThreadPoolExecutor(5) as pool:
-        return {
+    log = recorded(spark, tmp_path_factory.mktemp("plans") / "log") if settings else nullcontext()
+    with configured(spark, settings), log as activity, ThreadPoolExecutor(5) as pool:
+        compared = {
             name: pool.submit(compare, spark, name, data_dir, tables == "empty")
             for name in sorted(selected)
         }
+    assert activity is None or not activity.operators() & FORBIDDEN_OPERATORS
+    return compared
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from tests.events import recorded
-from tests.support import physical_plan, sample_dir
+from tests.support import FORBIDDEN_OPERATORS, physical_plan, sample_dir
 from tillwatch.operators import graph
 from tillwatch.plans.encoding import frequency_encode
 from tillwatch.plans.entities import point_in_time_entity_features, trailing_card_features
@@ -14,7 +14,6 @@ from tillwatch.sources.workspace import small_table
 from tillwatch.streaming.payments import DailyTotals
 
 TRAIN_ROWS = 520
-FORBIDDEN = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
 
 @pytest.mark.parametrize(
@@ -25,7 +24,7 @@ def test_few_scans(spark, tmp_path, job, scans):
     with recorded(spark, tmp_path / "log") as activity:
         job(spark, sample_dir("sf0.001")).collect()
     assert 0 < activity.rows_scanned("train_transaction") <= scans * TRAIN_ROWS
-    assert not activity.operators() & FORBIDDEN
+    assert not activity.operators() & FORBIDDEN_OPERATORS
 
 
 def test_features_take_few_scans_and_let_filters_through(spark, awkward_dir, tmp_path, as_if_large):
@@ -34,7 +33,7 @@ def test_features_take_few_scans_and_let_filters_through(spark, awkward_dir, tmp
         plan, train_rows = physical_plan(train), len(train.collect())
     assert "_salt" in plan and "train_transaction" in plan and "test_transaction" not in plan
     assert 0 < activity.rows_scanned("train_transaction") <= 6 * train_rows
-    assert not activity.operators() & FORBIDDEN
+    assert not activity.operators() & FORBIDDEN_OPERATORS
 
 
 def test_a_small_batch_does_not_read_the_history(spark, tmp_path):
