@@ -6,6 +6,8 @@ documents. What a stage does with nulls, ties and repeated rows is stated by the
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tillwatch.llm.line_dedup import drop_repeated_chunks
 from tillwatch.llm.near_duplicates import drop_near_duplicates
 from tillwatch.llm.packing import pack_documents
 from tillwatch.llm.queries import END_OF_DOCUMENT, production_mix
+from tillwatch.session import build_session
 from tillwatch.sources.storage import child
 from tillwatch.sources.workspace import output_folder
 
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         stage(spark, docs, sf_dir).write.parquet(child(folder, name))
         docs = spark.read.parquet(child(folder, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("out_dir", help="where the stages are stored")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.out_dir)
