@@ -1,3 +1,3 @@
 """Feature engineering and rare-event classification for payment tables, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
