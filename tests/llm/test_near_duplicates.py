@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import tuples
+from tillwatch.llm import near_duplicates
 from tillwatch.llm.near_duplicates import Forest, drop_near_duplicates, jaccard_join
 
 
@@ -57,10 +58,25 @@ def test_every_link_and_class_is_found(spark, texts):
     assert tuples(found.drop("doc_key")) == brute_force(texts)
 
 
-def test_cutting_cells_into_tiles_changes_nothing(spark, texts, as_if_large):
+def test_tiles_and_cores_change_nothing(spark, texts, as_if_large):
+    docs, expected = documents(spark, enumerate(texts)), brute_force(texts)
     small_tiles = Forest(block_texts=16, block_bytes=50_000)
-    found = jaccard_join(documents(spark, enumerate(texts)), small_tiles)
-    assert tuples(found.drop("doc_key")) == brute_force(texts)
+    assert tuples(jaccard_join(docs, small_tiles).drop("doc_key")) == expected
+    kept = drop_near_duplicates(docs, small_tiles).select("doc_id")
+    assert tuples(kept) == [row[:1] for row in expected if row[-1]]
+
+
+def test_a_crowd_of_near_copies_is_linked_without_comparing_all_pairs(spark, monkeypatch):
+    tiled, verified_links = [], near_duplicates._verified_links
+
+    def measured(candidates, places, forest):
+        tiled.append(places.groupBy().sum("meet").first()[0])
+        return verified_links(candidates, places, forest)
+
+    monkeypatch.setattr(near_duplicates, "_verified_links", measured)
+    crowd = documents(spark, [(number, f"{prose(9, 60)} no{number}") for number in range(3_000)])
+    found = jaccard_join(crowd, Forest(block_texts=32)).groupBy("class_id", "n_links").count()
+    assert tuples(found) == [(0, 2_999, 3_000)] and tiled[0] < 3_000
 
 
 def test_prefixes_shorten_until_the_target_recall():

@@ -48,18 +48,38 @@ def signatures(texts: pa.Array, width: int, labels: int) -> pa.Array:
     return pa.array([row.tobytes() for row in signed], pa.binary())
 
 
+def similarities(left: pa.Array, right: pa.Array, width: int) -> pa.Array:
+    """The exact Jaccard similarity of each text in ``left`` to the one beside it in ``right``."""
+    coded = right.dictionary_encode()
+    found = np.empty(len(left))
+    for code in range(len(coded.dictionary)):
+        theirs = np.unique(shingle_hashes(coded.dictionary[code : code + 1], width)[0])
+        places = np.flatnonzero(coded.indices.to_numpy() == code)
+        texts = left.take(places)
+        for rows in text_slices(texts):
+            hashes, counts = shingle_hashes(texts[rows], width)
+            for place, own in zip(places[rows], np.split(hashes, np.cumsum(counts))):
+                ours = np.unique(own)
+                common = len(np.intersect1d(ours, theirs, assume_unique=True))
+                found[place] = common / (len(ours) + len(theirs) - common)
+    return pa.array(found)
+
+
 def verify_tile(tile: pa.Table, width: int, threshold: float) -> pa.Table:
     """Compare the two blocks of a tile, or its one block with itself.
 
     Each text with a link gives one row: ``text_no``, the number of documents ``linked`` to it in
-    this tile, and as ``anchor`` a text that stands for all that the tile connects it with.
+    this tile, and as ``anchor`` a text that stands for all that the tile connects it with. Texts
+    in the core of one ``hub`` are known to be linked, and are not compared with each other.
     """
     cell, low, high = (tile[name][0].as_py() for name in ("cell", "low_block", "high_block"))
     numbers, copies, blocks = (tile[name].to_numpy() for name in ("text_no", "copies", "block"))
     leaders = pc.list_flatten(tile["leaders"]).to_numpy().reshape(len(tile), -1)
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
 
+    hubs = tile["hub"].to_numpy()
     candidates = _owned_pairs(leaders[left], leaders[right], cell)
+    candidates &= hubs[left, None] != hubs[None, right]
     ours, theirs = np.nonzero(np.triu(candidates, 1) if low == high else candidates)
     ours, theirs = left[ours], right[theirs]
     if len(ours):

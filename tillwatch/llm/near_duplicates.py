@@ -7,7 +7,9 @@
 3. Texts that follow the same leader in some tree form a *cell*, so that a text is sent once per
    distinct leader rather than once per tree. A large cell is cut into blocks, and each pair of
    blocks is a *tile* of bounded size.
-4. A tile verifies its candidates on their whole shingle sets, and returns one row per text: a count
+4. A crowd of near copies is first compared with its most central text, its *hub*. Those close to it
+   form a *core* that the triangle inequality links throughout, so no tile pairs two of them.
+5. A tile verifies its candidates on their whole shingle sets, and returns one row per text: a count
    of links and an edge that preserves connectivity. Pairs are never emitted.
 """
 
@@ -21,12 +23,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.arrays import indices
 from tillwatch.llm.documents import document_key, keep_documents, whole_text
-from tillwatch.llm.kernels.shingles import LABEL_BYTES, signatures, verify_tile
+from tillwatch.llm.kernels.shingles import LABEL_BYTES, signatures, similarities, verify_tile
 from tillwatch.llm.skew import over_groups
 from tillwatch.operators.graph import connected_components
 from tillwatch.operators.lookups import Lookup, attach
 from tillwatch.operators.reshaping import union_all
-from tillwatch.sources.workspace import checkpoint
+from tillwatch.sources.workspace import checkpoint, checkpoint_measured
 
 
 @dataclass(frozen=True)
@@ -71,10 +73,31 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     Words are separated by ASCII white space. A text with too few of them is a single shingle, so
     null, empty and blank texts are all alike. Repeated rows count as one document and give one row.
     """
+    return _classify(docs, forest, core_similarity=(1 + forest.threshold) / 2)
+
+
+def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
+    """The row that ``jaccard_join`` keeps of each class, with all its columns.
+
+    Links need not be counted for this, so every text that is linked to a hub joins its core.
+    """
+    classified = _classify(docs, forest, core_similarity=forest.threshold)
+    return keep_documents(docs, classified.where("kept"))
+
+
+def _classify(docs: DataFrame, forest: Forest, core_similarity: float) -> DataFrame:
     members = checkpoint(docs.select(document_key(), _digest()).distinct())
     texts = _distinct_texts(docs, members, forest)
-    places = _cell_places(_matched_nodes(texts, forest), texts, forest)
-    classes = _classes(texts, checkpoint(_verified_links(docs, places, forest)))
+    candidates, measured = checkpoint_measured(
+        _candidates(docs, texts, forest), crowded="count_if(crowding > 0)"
+    )
+    links, hubs = [], None
+    if measured["crowded"]:
+        hubs = _core_hubs(candidates, forest, core_similarity)
+        cores = over_groups(hubs, ["hub"], core_copies=F.sum("copies"))
+        links.append(cores.selectExpr("text_no", "core_copies - copies AS linked", "hub AS anchor"))
+    links.append(_verified_links(candidates, _cell_places(candidates, hubs, forest), forest))
+    classes = _classes(texts, checkpoint(union_all(links)))
     first = F.coalesce("first", "doc_key")
     return attach(members.select("doc_key.*", "*"), classes).select(
         "doc_key",
@@ -86,25 +109,19 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """One row of each class of ``jaccard_join``, with all its columns."""
-    return keep_documents(docs, jaccard_join(docs, forest).where("kept"))
-
-
 def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
 
 
 def _distinct_texts(docs: DataFrame, members: DataFrame, forest: Forest) -> DataFrame:
-    """Each text's ``text_no``, ``digest``, first ``doc_key``, ``copies``, size and signature."""
+    """Each text's ``text_no``, ``digest``, first ``doc_key``, ``copies`` and ``signature``."""
     width, labels = forest.shingle_words, forest.trees * forest.depths[-1]
 
     @F.arrow_udf("binary")
     def sign(texts: pa.Array) -> pa.Array:
         return signatures(texts, width, labels)
 
-    size, signature = F.octet_length(whole_text()), sign(whole_text())
-    signed = docs.select(_digest(), size.alias("bytes"), signature.alias("signature"))
+    signed = docs.select(_digest(), sign(whole_text()).alias("signature"))
     counted = members.groupBy("digest").agg(
         F.min("doc_key").alias("doc_key"), F.count("*").alias("copies")
     )
@@ -133,47 +150,96 @@ def _matched_nodes(texts: DataFrame, forest: Forest) -> DataFrame:
         )
         shared = checkpoint(nodes.where("node_texts > 1"))
         settles = (F.col("node_texts") <= forest.sparse_node_texts) | (depth == forest.depths[-1])
-        matched.append(shared.where(settles).select("text_no", "tree", "leader"))
+        matched.append(shared.where(settles).select("text_no", "tree", "leader", "node_texts"))
         paths = shared.where(~settles)
     return union_all(matched)
 
 
-def _cell_places(matched: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """One row per text and ``cell``, with its ``block`` there and its ``leaders`` in all trees."""
-    by_tree = F.map_from_entries(F.collect_list(F.struct("tree", "leader"))).alias("by_tree")
-    candidates = matched.groupBy("text_no").agg(by_tree).join(texts, "text_no")
+def _candidates(docs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """Each text that shares a node: its ``text``, ``leaders`` in all trees and ``cells``.
+
+    A node is crowded if it exceeds a block. ``crowds`` holds the leaders of the text's crowded
+    nodes, and ``crowding`` the sum of their sizes, which is greatest at the centre of a crowd.
+    """
+    crowded = F.col("node_texts") > forest.block_texts
+    matched = _matched_nodes(texts, forest).groupBy("text_no").agg(
+        F.map_from_entries(F.collect_list(F.struct("tree", "leader"))).alias("by_tree"),
+        F.collect_set("leader").alias("cells"),
+        F.collect_set(F.when(crowded, F.col("leader"))).alias("crowds"),
+        F.sum(F.when(crowded, F.col("node_texts")).otherwise(0)).alias("crowding"),
+    )
     leaders = F.transform(
         indices(F.lit(forest.trees)), lambda tree: F.coalesce(F.col("by_tree")[tree], "text_no")
     )
-    cells = candidates.withColumn("leaders", leaders).select(
-        "text_no",
-        "doc_key",
-        "copies",
-        "bytes",
-        "leaders",
-        F.explode(F.array_distinct(F.map_values("by_tree"))).alias("cell"),
+    whole = docs.select(document_key(), whole_text().alias("text")).dropDuplicates(["doc_key"])
+    found = matched.join(texts.drop("digest", "signature"), "text_no").join(whole, "doc_key")
+    return found.withColumn("leaders", leaders).drop("by_tree", "doc_key")
+
+
+def _core_hubs(candidates: DataFrame, forest: Forest, core_similarity: float) -> DataFrame:
+    """Each ``text_no`` in a core, with its ``copies``, its ``hub`` and that one's ``crowding``."""
+    width = forest.shingle_words
+
+    @F.arrow_udf("double")
+    def similarity(texts: pa.Array, others: pa.Array) -> pa.Array:
+        return similarities(texts, others, width)
+
+    standing = F.struct("crowding", F.col("text_no").alias("hub")).alias("standing")
+    crowds = candidates.select("text_no", standing, F.explode("crowds").alias("crowd"))
+    offers = over_groups(crowds, ["crowd"], best=F.max("standing")).groupBy("text_no")
+    chosen = offers.agg(F.max("best").alias("best")).select("text_no", "best.*")
+    crowded = candidates.where("crowding > 0").select("text_no", "copies", "text")
+    hub_texts = crowded.selectExpr("text_no AS hub", "text AS hub_text").join(
+        chosen.select("hub").distinct(), "hub"
+    )
+    paired = attach(crowded.join(chosen, "text_no"), Lookup.of(hub_texts, ["hub"]))
+    close = paired.where(similarity("text", "hub_text") >= core_similarity)
+    return checkpoint(close.drop("text", "hub_text"))
+
+
+def _cell_places(candidates: DataFrame, hubs: DataFrame | None, forest: Forest) -> DataFrame:
+    """Per text and ``cell``: its ``hub``, its ``block``, and how many blocks it has to ``meet``.
+
+    The core of the cell's most central hub fills the last blocks, and meets only those before.
+    A text in no core has a negative hub of its own.
+    """
+    share = F.greatest(F.octet_length("text") / forest.block_bytes, F.lit(1 / forest.block_texts))
+    load = F.least(share, F.lit(1.0)).cast("decimal(9,8)").alias("load")
+    places = candidates.select("text_no", load, F.explode("cells").alias("cell"))
+    own_hub = -1 - F.col("text_no")
+    if hubs is None:
+        places = places.withColumns({"hub": own_hub, "in_core": F.lit(False)})
+    else:
+        known = checkpoint(places.join(hubs, "text_no", "left"))
+        places = over_groups(known, ["cell"], central=F.max(F.struct("crowding", "hub")))
+        hub = F.coalesce("hub", own_hub)
+        places = places.withColumns({"hub": hub, "in_core": hub.eqNullSafe(F.col("central.hub"))})
+    loaded = over_groups(
+        checkpoint(places),
+        ["cell"],
+        outer=F.expr("sum(if(in_core, 0, load))"),
+        inner=F.expr("sum(if(in_core, load, 0))"),
     )
-    load = F.greatest(F.col("bytes") / forest.block_bytes, F.lit(1 / forest.block_texts))
-    sized = over_groups(checkpoint(cells), ["cell"], load=F.sum(F.least(load, F.lit(1.0))))
-    blocks = F.ceil("load").cast("int")
-    block = F.pmod(F.hash("text_no"), blocks)
-    return checkpoint(sized.withColumns({"blocks": blocks, "block": block}).drop("bytes", "load"))
+    outer, inner = (F.ceil(name).cast("int") for name in ("outer", "inner"))
+    in_core, drawn = F.col("in_core"), F.hash("text_no")
+    block = F.when(in_core, outer + F.pmod(drawn, inner)).otherwise(F.pmod(drawn, outer))
+    meet = F.when(in_core, outer).otherwise(outer + inner)
+    return loaded.select("text_no", "cell", "hub", block.alias("block"), meet.alias("meet"))
 
 
-def _verified_links(docs: DataFrame, places: DataFrame, forest: Forest) -> DataFrame:
+def _verified_links(candidates: DataFrame, places: DataFrame, forest: Forest) -> DataFrame:
     """Per tile and linked text: ``text_no``, the documents ``linked`` to it, and an ``anchor``."""
     width, threshold = forest.shingle_words, forest.threshold
 
     def verify(tile: pa.Table) -> pa.Table:
         return verify_tile(tile, width, threshold)
 
-    texts = docs.select(document_key(), whole_text().alias("text")).dropDuplicates(["doc_key"])
-    paired = places.join(texts, "doc_key").withColumn("other", F.explode(indices(F.col("blocks"))))
-    tiled = paired.selectExpr(
+    placed = places.where("meet > 0").join(candidates, "text_no")
+    tiled = placed.withColumn("other", F.explode(indices(F.col("meet")))).selectExpr(
         "cell",
         "least(block, other) AS low_block",
         "greatest(block, other) AS high_block",
-        *("block", "text_no", "copies", "leaders", "text"),
+        *("block", "text_no", "hub", "copies", "leaders", "text"),
     )
     tiles = tiled.groupBy("cell", "low_block", "high_block")
     return tiles.applyInArrow(verify, "text_no bigint, linked bigint, anchor bigint")
