@@ -1,11 +1,10 @@
 """Every job that SQL can define gives what DuckDB computes from that definition."""
 
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import nullcontext
+from contextlib import contextmanager, nullcontext
 
 import pytest
 
-from tests.events import recorded
 from tests.support import (
     AS_IF_LARGE,
     FORBIDDEN_OPERATORS,
@@ -32,10 +31,25 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+def check_plan(rows):
+    plan = physical_plan(rows)
+    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+
+
+@contextmanager
+def stored_plans_checked(spark):
+    """Check the plan behind every checkpoint and write, which a job's last plan no longer shows."""
+    frame = type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", lambda rows: check_plan(rows) or checkpoint(rows))
+        patch.setattr(frame, "write", property(lambda rows: check_plan(rows) or write(rows)))
+        yield
+
+
 def compare(spark, name, data_dir, is_empty):
     result = all_jobs()[name](spark, data_dir)
-    for operator in FORBIDDEN_OPERATORS:
-        assert operator not in physical_plan(result)
+    check_plan(result)
     if is_empty and name in ROWS_WITHOUT_DATA:
         assert len(result.collect()) == ROWS_WITHOUT_DATA[name]
     else:
@@ -43,11 +57,10 @@ def compare(spark, name, data_dir, is_empty):
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def comparisons(request, spark, awkward_dir, empty_dir, tmp_path_factory):
+def comparisons(request, spark, awkward_dir, empty_dir):
     """The finished comparison of each selected job. Small jobs mostly wait, so they overlap.
 
-    The awkward tables are sent down the paths for large data. For them, every plan that Spark runs
-    on the way is checked too, and not only the last one of each job.
+    The awkward tables are sent down the paths for large data.
     """
     tables = request.param
     data_dir = {"sample": sample_dir("sf0.001"), "awkward": awkward_dir, "empty": empty_dir}[tables]
@@ -57,14 +70,13 @@ def comparisons(request, spark, awkward_dir, empty_dir, tmp_path_factory):
         if request.fixturename in test.fixturenames
     }
     settings = AS_IF_LARGE if tables == "awkward" else {}
-    log = recorded(spark, tmp_path_factory.mktemp("plans") / "log") if settings else nullcontext()
-    with configured(spark, settings), log as activity, ThreadPoolExecutor(5) as pool:
-        compared = {
+    # Without rows, a fitted key is a constant, and Spark plans its join as a loop over nothing.
+    checked = nullcontext() if tables == "empty" else stored_plans_checked(spark)
+    with configured(spark, settings), checked, ThreadPoolExecutor(5) as pool:
+        return {
             name: pool.submit(compare, spark, name, data_dir, tables == "empty")
             for name in sorted(selected)
         }
-    assert activity is None or not activity.operators() & FORBIDDEN_OPERATORS
-    return compared
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -114,7 +114,8 @@ def test_a_model_is_refused_beside_a_newer_or_half_saved_recipe(spark, tmp_path,
 def test_the_labels_are_stored_apart(spark, tmp_path, job):
     job(spark, sample_dir("sf0.001"), tmp_path)
     expected = sample_table("train_transaction").select(["transactionid", "isfraud"])
-    assert_same_table(spark.read.parquet(f"{tmp_path}/labels"), expected)
+    stored = spark.read.parquet(f"{tmp_path}/labels")
+    assert_same_table(stored.withColumnRenamed("txn_id", "transactionid"), expected)
 
 
 def test_the_last_identity_line_of_the_last_file_counts(spark, tmp_path):
