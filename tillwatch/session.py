@@ -22,6 +22,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One feature build generates several times the default of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes a plan anew after each of its stages, by default column by column.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column operation triples the cost of building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
