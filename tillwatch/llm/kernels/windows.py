@@ -113,10 +113,22 @@ def _fill_window(stock: list[Piece], size: int, min_cut: int) -> Window:
 
 
 def _best_filler(stock: list[Piece], gap: int, min_cut: int) -> int:
-    """An exact fit, else the longest piece that leaves a usable gap, else the shortest to cut."""
-    exact = bisect_left(stock, (gap,))
-    if exact < len(stock) and stock[exact][0] == gap:
+    """The place of a piece that fills the gap exactly, alone or with a second one.
+
+    Failing that, it is the longest piece that leaves a usable gap, or else the shortest to cut.
+    """
+    if (exact := _find(stock, gap)) is not None:
         return exact
+    place = bisect_left(stock, (gap,)) - 1
+    while place >= 0 and 2 * (length := stock[place][0]) >= gap:
+        if _find(stock, gap - length) not in (None, place):
+            return place
+        place = bisect_left(stock, (length,)) - 1
     if fitting := bisect_left(stock, (gap - min_cut + 1,)):
         return fitting - 1
     return min(bisect_left(stock, (gap + min_cut,)), len(stock) - 1)
+
+
+def _find(stock: list[Piece], length: int) -> int | None:
+    place = bisect_left(stock, (length,))
+    return place if place < len(stock) and stock[place][0] == length else None
