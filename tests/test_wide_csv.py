@@ -13,6 +13,7 @@ from tests.tables import write_tables
 from tillwatch.operators.columns import SchemaError
 from tillwatch.plans.features import csv_feature_run
 from tillwatch.schema import TABLE_TYPES, WIDE_INPUTS
+from tillwatch.sources.csv_lines import read_records
 from tillwatch.sources.tables import read_table, read_unchecked
 
 WELL_QUOTED = re.compile(r'(("([^"]|"")*"|[^",]*),)+')
@@ -94,6 +95,13 @@ def test_line_breaks_in_values_survive_reading_in_several_tasks(spark, tmp_path)
             assert tuples(found.select("transactionid", "deviceinfo")) == expected
 
 
+def test_stray_quotes_take_no_good_lines_with_them(spark, tmp_path):
+    lines = ["id,note", '1,"open', "2,good", '3,"open too', '4,"two', 'lines"']
+    (tmp_path / "t.csv").write_text("\n".join(lines))
+    records = read_records(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [record.line_text for record in records] == [*lines[:4], '4,"two\nlines"']
+
+
 def test_absent_and_unknown_columns_are_named(spark, tmp_path):
     write_file(tmp_path, "test_transaction", [], columns=["TransactionID", "surprise"])
     with pytest.raises(SchemaError, match="card1 is absent.*surprise is unknown"):

@@ -146,11 +146,22 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     lines, found = checkpoint_measured(read_lines(spark, path, "\n"), odd=f"count_if({odd})")
     if found["odd"]:
         starts = _record_starts(lines.where(odd))
-        parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-        records = matching(lines, starts).groupBy("file_name", "start")
-        joined = records.agg(F.array_join(parts, "\n")).toDF(*lines.columns)
-        lines = not_matching(lines, starts).unionByName(joined)
-    return lines.withColumn("line_text", F.rtrim("line_text", F.lit("\r")))
+        lines = not_matching(lines, starts).unionByName(_joined_lines(matching(lines, starts)))
+    return lines.withColumn("line_text", _without_ending(F.col("line_text")))
+
+
+def _without_ending(text: Column) -> Column:
+    return F.rtrim(text, F.lit("\r"))
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """The lines of each ``start`` as one, or as they were if that is no well-quoted record."""
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("parts")
+    records = lines.groupBy("file_name", "start").agg(parts)
+    joined = records.withColumn("line_text", _without_ending(F.array_join("parts.line_text", "\n")))
+    whole = "array(struct(start AS line_no, line_text))"
+    chosen = f"if({split_fields('line_text')} IS NULL, parts, {whole})"
+    return joined.selectExpr("file_name", f"inline({chosen})")
 
 
 def _record_starts(odd_lines: DataFrame) -> Lookup:
