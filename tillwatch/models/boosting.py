@@ -155,7 +155,7 @@ class BoostedModel:
             ensemble = GBTClassificationModel.load(storage.child(folder, _TREES))
         settings = BoostingSettings(**saved["settings"])
         features = tuple(saved["features"])
-        return cls(features, settings, ensemble, saved["sole_label"], saved["recipe_id"])
+        return cls(features, settings, ensemble, saved["sole_label"], saved.get("recipe_id"))
 
     def _apply(self, rows: DataFrame) -> DataFrame:
         require_columns(rows.columns, self.features, "table to score")
