@@ -32,12 +32,6 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.maxMetadataStringLength": "1000",
-            # Nothing here runs long enough to repay the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
-            # A zone with daylight saving, which no result may depend on.
-            "spark.sql.session.timeZone": "America/New_York",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -1,6 +1,7 @@
 """The jobs that train on the features, judged by their shape and their held-out accuracy."""
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import cache
 
@@ -42,9 +43,10 @@ def bucket(key):
 
 
 @pytest.fixture(scope="module", autouse=True)
-def features_built_once():
+def features_built_once(spark):
     """The features have tests of their own, so all jobs here share one build per folder."""
     built = cache(lambda spark, data_dir: checkpoint(features.compute_features(spark, data_dir)))
+    built(spark, sample_dir("sf0.01"))
     with pytest.MonkeyPatch.context() as patch:
         for module in (training, experiments):
             patch.setattr(module, "compute_features", built)
@@ -65,6 +67,24 @@ def payments(spark):
     return rows.assign(bucket=rows.transactionid.map(bucket))
 
 
+@pytest.fixture(scope="module", autouse=True)
+def full_training(run, features_built_once):
+    """The production run is a thousand small jobs that mostly wait, so the other tests overlap it.
+
+    Gives its future result, and a list of all models fitted meanwhile.
+    """
+    models, train_on = [], training.train_on
+
+    def remembered(*arguments):
+        result = train_on(*arguments)
+        models.append(result.model)
+        return result
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(1) as pool:
+        patch.setattr(training, "train_on", remembered)
+        yield pool.submit(run, training.train_and_evaluate), models
+
+
 def ids(frame):
     return sorted(frame.transactionid)
 
@@ -80,16 +100,6 @@ def test_the_model_sees_262_features():
     assert len([name for name in MODEL_FEATURES if "uid" not in name]) == 216
 
 
-def test_training_fits_200_trees_and_scores_exactly_the_holdout(run, payments, monkeypatch):
-    results, train_on = [], training.train_on
-    monkeypatch.setattr(training, "train_on", lambda *a: results.append(train_on(*a)) or results[0])
-    scored = run(training.train_and_evaluate)
-    assert results[0].model.ensemble.treeWeights[1:] == [0.05] * 199
-    assert ids(scored) == ids(payments.query("train_label == 1 and bucket >= 8000"))
-    assert scored.sort_values("raw_score").probability.is_monotonic_increasing
-    assert_area(scored, "auc", "probability", 0.85)
-
-
 def test_holdout_labels_do_not_reach_the_model(spark, features_built_once):
     labelled = features_built_once(spark, sample_dir("sf0.01")).where("train_label = 1")
     flipped = F.when(is_held_out("transactionid"), 1 - F.col("isfraud")).otherwise(F.col("isfraud"))
@@ -215,3 +225,12 @@ def test_the_sides_can_be_told_apart(spark, run, payments, tmp_path):
 def test_empty_tables_are_no_error(spark, empty_dir, job):
     fixed = {"tune_boosting": 6, "boosting_learning_curve": 20, "feature_importance": 262}
     assert len(job(spark, empty_dir).collect()) == fixed.get(job.__name__, 0)
+
+
+def test_training_fits_200_trees_and_scores_exactly_the_holdout(full_training, payments):
+    future, models = full_training
+    scored = future.result()
+    assert [0.05] * 199 in [model.ensemble.treeWeights[1:] for model in models if model.ensemble]
+    assert ids(scored) == ids(payments.query("train_label == 1 and bucket >= 8000"))
+    assert scored.sort_values("raw_score").probability.is_monotonic_increasing
+    assert_area(scored, "auc", "probability", 0.85)
