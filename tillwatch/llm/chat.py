@@ -44,7 +44,7 @@ def format_conversations(
 
     Turns are ordered by ``turn``, then by role and text; repeated rows all stay, and those without
     a number close the first range. A null role or text is empty, and the rows without a ``conv_id``
-    form one conversation.
+    form one conversation. Other columns are left out, and no rows give no rows.
     """
     tokenizer = ship_tokenizer(turns.sparkSession, tokenizer_path, special_as_text=True)
 

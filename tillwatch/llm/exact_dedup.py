@@ -30,7 +30,8 @@ def exact_duplicates(
     """Each ``doc_key`` and ``doc_id`` with ``keep_id``, ``group_size`` and ``kept``.
 
     Texts are equal if their bytes are, and null equals empty. Of equal texts the largest id is
-    kept; a null id is the smallest. Repeated rows count as one document and give one row.
+    kept; a null id is the smallest. Repeated rows count as one document and give one row. Texts
+    of any length are compared whole. Other columns are left out, and no rows give no rows.
     """
     grouped = over_groups(
         text_identities(docs, block_bytes, buckets),

@@ -34,7 +34,8 @@ def fingerprint(
     """The fingerprint of a whole text, as four hexadecimal digits per tuple.
 
     White space only separates words, so null, empty and blank texts share one fingerprint. A text
-    of fewer than ``kmer_words`` words is a single k-mer.
+    of fewer than ``kmer_words`` words is a single k-mer, and one of n words takes n log n steps.
+    K-mers whose hashes tie go by position. No other column is read.
     """
     words = F.regexp_extract_all(F.coalesce(as_column(text), F.lit("")), F.lit(_WORD), 0)
     kmers = let(words, lambda bound: _kmers(bound, kmer_words))

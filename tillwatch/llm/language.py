@@ -67,6 +67,9 @@ class LanguageModel:
         part of the text is in no other language. Text in a script that was never seen counts for
         no language, which lowers the score. A null text, one without a letter, and any text under
         a model without languages is ``und`` with score 0 and no proportions.
+
+        Texts of any length are read whole, and repeated rows each get their answer. Other columns
+        pass through unless named like an output, and no rows give no rows.
         """
         judged = docs.select(F.struct("*").alias("row"), self._verdict(docs.sparkSession))
         names = ("lang_pred", "score", "proportions")

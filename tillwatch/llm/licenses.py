@@ -49,7 +49,8 @@ def scan_licenses(
     files in one directory are joined by ``AND``.
 
     A null text is empty, a null path lies in the root, and null is a repository like any other.
-    Ids play no part, and repeated rows each get their row.
+    Ids play no part, and repeated rows each get their row. Notices are sought in whole texts of any
+    length. Other columns are left out, and no rows give no rows.
     """
     templates = standard_templates(files.sparkSession) if templates is None else templates
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))

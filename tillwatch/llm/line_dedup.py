@@ -33,7 +33,9 @@ def remove_repeated_chunks(
     The added columns are ``removed_chunks``, ``removed_lines`` and ``removed_chars``. A chunk stays
     where it first occurs, by ``doc_id`` (null first) and then by place, and goes everywhere else,
     in the same text too. Chunks under ``min_chunk_bytes`` repeat by chance and stay. Null, empty
-    and one-line texts never change. Repeated rows count as one document and change alike.
+    and one-line texts never change. Repeated rows count as one document and change alike. Texts of
+    any length are read whole. Other columns pass through unless named like a count, and no rows
+    give no rows.
     """
     before, after = F.col("row.text"), F.col("after")
     losses = {

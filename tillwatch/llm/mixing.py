@@ -31,7 +31,8 @@ class Mix:
 
     A document's size is its number of words, 0 for a null text. Null is a source like any other.
     Documents are taken whole, so a source misses its target by at most half a document. Repeated
-    rows all count, and are taken or left together.
+    rows all count, and are taken or left together, as are any rows whose draws tie. Ids may be
+    null. Other columns pass through unless named like an output, and no rows give an empty mix.
     """
 
     quotas: Lookup

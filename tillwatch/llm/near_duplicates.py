@@ -72,6 +72,7 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
 
     Words are separated by ASCII white space. A text with too few of them is a single shingle, so
     null, empty and blank texts are all alike. Repeated rows count as one document and give one row.
+    Texts of any length are compared whole. Other columns are left out, and no rows give no rows.
     """
     return _classify(docs, forest, core_similarity=(1 + forest.threshold) / 2)
 

@@ -71,7 +71,8 @@ class PiiModel:
         A span has a ``kind``, ``start`` and ``end`` (code points, end exclusive), whether it is
         ``strict``, and a ``probability``. Strict spans all stay. A loose one stays if it reaches
         its threshold and lies within no other span; of two equal ones the likelier stays. A null
-        text has no spans and stays null. Each row is scanned on its own, whatever its id.
+        text has no spans and stays null. Each row is scanned on its own, whatever its id or its
+        length. Other columns pass through unless named like an output, and no rows give no rows.
         """
         judged = F.transform(candidates(F.col("text")), self._judge)
         selected = F.filter(judged, lambda span: span.strict | self._reaches_threshold(span))
