@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before it kept, and all but the last return the columns of the
-documents. What a stage does with nulls, ties and repeated rows is stated by the operator it calls.
+documents, extra ones included whatever their names. All read whole texts, take null ids, and turn
+an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -23,12 +24,18 @@ from tillwatch.sources.workspace import output_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labels, and keep the texts that are mostly in one of them."""
+    """Learn the languages from the labels, and keep the texts that are mostly in one of them.
+
+    Null, empty and other letterless texts go. A null label only keeps its row from being learned.
+    """
     return LanguageModel.fit(docs).keep(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of lines that occurred before, and drop the documents that had no others."""
+    """Cut the runs of lines that occurred before, and drop the documents that had no others.
+
+    Null, empty and one-line texts stay as they are, and repeated rows change alike.
+    """
     shortened = drop_repeated_chunks(docs)
     if "n_chars" not in docs.columns:
         return shortened
@@ -36,17 +43,26 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of near duplicates."""
+    """Keep the document with the least id of each class of near duplicates.
+
+    Null and blank texts form one class, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights; a document taken twice gives two rows."""
+    """Bring the sources to their target weights; a document taken twice gives two rows.
+
+    Null is a source of its own, a null text has no words, and repeated rows share their fate.
+    """
     return production_mix(docs).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, and place its pieces, with their ids, in sequences and steps."""
+    """Tokenise every row, and place its pieces, with their ids, in sequences and steps.
+
+    A null or empty text is the end mark alone, and repeated rows are numbered by ``copy``.
+    """
     return pack_documents(docs, END_OF_DOCUMENT)
 
 
