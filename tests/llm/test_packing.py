@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, documents, plain_ids, prose, tokenizer_file
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 from tillwatch.llm.kernels.tokens import ByteBpe
 from tillwatch.llm.packing import Tiers, assemble_sequences, pack_documents
 
@@ -99,6 +99,10 @@ def test_the_layout_does_not_depend_on_row_order(spark, rows, packed):
     assert tuples(pack_documents(shuffled, 1, TIERS, pool_bytes=150_000)) == tuples(packed)
 
 
+def test_the_texts_are_shuffled_once(packed):
+    assert physical_plan(packed.select("tier")).count("Exchange") == 1
+
+
 def test_assembled_sequences_are_padded_to_their_tier(spark):
     pieces = pack_documents(documents(spark, [(1, "one two three"), (2, None)]), 1, TIERS)
     (sequence,) = assemble_sequences(pieces, pad_id=7).collect()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.documents import whole_text
 from tillwatch.llm.kernels.windows import Tiers, pack_pool
 from tillwatch.llm.tokenizer import ship_tokenizer
+from tillwatch.operators.lookups import shuffle_partitions
 
 POOL_BYTES = 8 * 1024**2
 
@@ -56,7 +57,10 @@ def pack_documents(
 
     hashed = rows.withColumn("hash", F.xxhash64("doc_id", "text"))
     pooled = hashed.withColumn("pool", F.pmod("hash", F.lit(pools)))
-    return pooled.groupBy("pool").applyInArrow(pack, _PIECES)
+    # Hashing the few pools would give some tasks several and others none.
+    tasks = min(pools, shuffle_partitions(docs.sparkSession))
+    dealt = pooled.withColumn("task", (F.col("pool") % tasks).cast("int"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", "pool").applyInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
