@@ -91,21 +91,21 @@ class Generator:
 _AT = r"(?: ?[\[({]at[\])}] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[({](?:dot|\.)[\])}] ?| dot |\.)"
 
-GENERATORS = (
-    Generator(
-        "email",
-        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        strict=True,
-    ),
+_STRICT_EMAIL = Generator(
+    "email",
+    r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    strict=True,
+)
+_SPELLED_EMAIL = Generator(
+    "email",
+    rf"(?i)(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,8}}+",
+)
+_IPV6 = Generator("ip", r"(?<![\w:])[0-9A-Fa-f]{0,4}+(?::[0-9A-Fa-f]{0,4}+){2,7}+(?![\w:])")
+_NUMBERS = (
     Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", strict=True, check=is_address),
     Generator("card", r"[0-9](?:[ -]?[0-9])++", strict=True, check=_is_card),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", strict=True, check=_is_phone),
-    Generator(
-        "email",
-        rf"(?i)(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,8}}+",
-    ),
     Generator("ip", r"(?<![0-9])[0-9]{1,3}+(?:(?:\.|\[\.\]|\(\.\))[0-9]{1,3}+){3}(?![0-9])"),
-    Generator("ip", r"(?<![\w:])[0-9A-Fa-f]{0,4}+(?::[0-9A-Fa-f]{0,4}+){2,7}+(?![\w:])"),
     Generator("card", r"(?<![0-9])(?:[0-9]{13,19}+|[0-9]{4}(?:[ .-][0-9]{4,6}+){2,3})(?![0-9])"),
     Generator(
         "phone",
@@ -114,11 +114,23 @@ GENERATORS = (
     ),
 )
 
+# The generators by a clue that each of their matches contains, and that is much cheaper to seek.
+GENERATORS = {
+    "@": (_STRICT_EMAIL,),
+    r"[\[({]|\.[\w-]| [Dd][Oo][Tt] ": (_SPELLED_EMAIL,),
+    ":": (_IPV6,),
+    "[0-9]": _NUMBERS,
+}
+
 
 def candidates(text: Column) -> Column:
     """All generators' spans: ``kind``, ``start``, ``end``, ``strict``, ``value`` and its context.
 
     Offsets count code points from 0, and the end is exclusive. A null text has no candidates.
     """
-    text = F.coalesce(text, F.lit(""))
-    return F.concat(*(generator.propose(text) for generator in GENERATORS))
+
+    def proposals(clue: str) -> Column:
+        spans = F.concat(*(generator.propose(text) for generator in GENERATORS[clue]))
+        return F.when(text.rlike(clue), spans).otherwise(F.array())
+
+    return F.concat(*map(proposals, GENERATORS))
