@@ -66,6 +66,28 @@ def test_a_shared_passage_goes_and_own_lines_stay(spark):
         assert len(set(kept) & set(passage)) <= 10
 
 
+def test_a_passage_of_a_few_paragraphs_goes_whole(spark):
+    first, second, heading = prose(1, 60), prose(2, 70), "Part two"
+    passages = [[first, heading, second]] * 3 + [[first], [second, first]]
+    own = [(lines(100 * n, n), lines(100 * n + 50, 2)) for n in range(1, 6)]
+    texts = ["\n".join(head + passage + tail) for passage, (head, tail) in zip(passages, own)]
+    kept = drop_repeated_chunks(documents(spark, enumerate([*texts, texts[0]])))
+    expected = [texts[0], *("\n".join(head + tail) for head, tail in own[1:])]
+    assert tuples(kept.select("doc_id", "text")) == list(enumerate(expected))
+
+
+def test_a_short_line_goes_only_beside_a_repeated_passage(spark):
+    shared, footer = prose(0, 60), prose(1, 10)
+    own = [prose(seed, 60) for seed in range(2, 7)]
+    unchanged = [shared, f"{own[0]}\n{footer}", f"{own[1]}\n{footer}\n{own[2]}", shared]
+    changed = {
+        f"{own[3]}\n{shared}\n{footer}": own[3],
+        f"{shared}\n{own[4]}\n{footer}": f"{own[4]}\n{footer}",
+    }
+    kept = drop_repeated_chunks(documents(spark, enumerate([*unchanged, *changed])))
+    assert tuples(kept.select("doc_id", "text")) == list(enumerate([*unchanged, *changed.values()]))
+
+
 def test_odd_rows(spark):
     text, other = "\n".join(lines(0, 9)), "\n".join(lines(50, 9))
     same_lines = "the same line again and again\n" * 20_000

@@ -2,12 +2,16 @@
 
 A hash rolls over the hashes of a text's lines, and the text is cut wherever it has a local minimum.
 A cut depends only on the lines around it, so a shared passage is cut alike wherever it stands, and
-minima are never adjacent, so a chunk has two lines at least and three on average. Chunks meet by
-hash but count as repeats only if their bytes are equal.
+minima are never adjacent, so they leave two lines at least and three on average between them.
+
+Where lines are whole paragraphs, a passage is over before two minima can fall inside it. So chunks
+also have a size limit: a long line fills one by itself. Chunks meet by hash but count as repeats
+only if their bytes are equal.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,18 +25,32 @@ from tillwatch.operators.lookups import Lookup, attach
 WINDOW_LINES = 2
 MIN_CHUNK_BYTES = 32
 
+# Somewhat less than fifty words of prose.
+LONG_LINE_BYTES = 256
+
 # Blank lines belong to the line before them.
 _LINE_BREAK = r"\n(?=[ \t\r]*+\S)"
 
 
-def remove_repeated_chunks(
-    docs: DataFrame, window_lines: int = WINDOW_LINES, min_chunk_bytes: int = MIN_CHUNK_BYTES
-) -> DataFrame:
+@dataclass(frozen=True)
+class Chunking:
+    """How texts are cut, and which chunks are too slight to be removed on their own.
+
+    The hash rolls over ``window_lines`` lines, and a line of ``long_line_bytes`` is a chunk by
+    itself. A single shorter line, and a chunk under ``min_chunk_bytes``, may repeat by chance.
+    """
+
+    window_lines: int = WINDOW_LINES
+    min_chunk_bytes: int = MIN_CHUNK_BYTES
+    long_line_bytes: int = LONG_LINE_BYTES
+
+
+def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Every row with its repeated chunks cut from ``text``, and how much that removed.
 
     The added columns are ``removed_chunks``, ``removed_lines`` and ``removed_chars``. A chunk stays
     where it first occurs, by ``doc_id`` (null first) and then by place, and goes everywhere else,
-    in the same text too. Chunks under ``min_chunk_bytes`` repeat by chance and stay. Null, empty
+    in the same text too. A slight chunk goes only beside one that goes on its own. Null, empty
     and one-line texts never change. Repeated rows count as one document and change alike. Texts of
     any length are read whole. Other columns pass through unless named like a count, and no rows
     give no rows.
@@ -47,25 +65,23 @@ def remove_repeated_chunks(
         name: F.when(F.isnull("repeats"), 0).otherwise(loss).cast("bigint")
         for name, loss in losses.items()
     }
-    return unpack_rows(_shortened(docs, window_lines, min_chunk_bytes), text=after, **counts)
+    return unpack_rows(_shortened(docs, chunking), text=after, **counts)
 
 
-def drop_repeated_chunks(
-    docs: DataFrame, window_lines: int = WINDOW_LINES, min_chunk_bytes: int = MIN_CHUNK_BYTES
-) -> DataFrame:
+def drop_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """As ``remove_repeated_chunks``, but without the counts and the rows that lost every chunk."""
-    shortened = _shortened(docs, window_lines, min_chunk_bytes)
-    remaining = shortened.where("repeats IS NULL OR size(repeats) < chunks")
+    remaining = _shortened(docs, chunking).where("repeats IS NULL OR size(repeats) < chunks")
     return unpack_rows(remaining, text=F.col("after"))
 
 
-def line_chunks(text: Column, window_lines: int = WINDOW_LINES) -> Column:
+def line_chunks(text: Column, chunking: Chunking = Chunking()) -> Column:
     """A text as an array of chunks, which line breaks join to the text again."""
 
     def chunks(lines: Column) -> Column:
         hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        rolling = let(hashes, lambda bound: _rolling_hashes(bound, window_lines))
-        return let(let(rolling, _chunk_starts), lambda starts: _join_lines(lines, starts))
+        rolling = let(hashes, lambda bound: _rolling_hashes(bound, chunking.window_lines))
+        starts = let(rolling, lambda bound: _chunk_starts(lines, bound, chunking.long_line_bytes))
+        return let(starts, lambda bound: _join_lines(lines, bound))
 
     return let(F.split(text, _LINE_BREAK), chunks)
 
@@ -84,12 +100,15 @@ def _rolling_hashes(hashes: Column, window_lines: int) -> Column:
     return F.transform(hashes, lambda _, at: reduce(rolled, window(at)))
 
 
-def _chunk_starts(rolling: Column) -> Column:
-    """The first line, and each local minimum that leaves two lines on either side of the cut."""
+def _chunk_starts(lines: Column, rolling: Column, long_line_bytes: int) -> Column:
+    """The first line, each local minimum from the third line on, and both ends of a long line."""
+
+    def is_long(at: Column) -> Column:
+        return F.octet_length(F.get(lines, at)) >= long_line_bytes
 
     def starts(at: Column) -> Column:
         least = (rolling[at] < F.get(rolling, at - 1)) & (rolling[at] <= F.get(rolling, at + 1))
-        return (at == 0) | ((at >= 2) & least)
+        return (at == 0) | ((at >= 2) & least) | is_long(at) | is_long(at - 1)
 
     return F.filter(indices(F.size(rolling)), starts)
 
@@ -102,38 +121,51 @@ def _join_lines(lines: Column, starts: Column) -> Column:
     return F.transform(starts, chunk)
 
 
-def _repeats(docs: DataFrame, window_lines: int, min_chunk_bytes: int) -> Lookup:
+def _repeats(docs: DataFrame, chunking: Chunking) -> Lookup:
     """For each ``doc_key`` with ``repeats``, their places among its number of ``chunks``."""
-    several_lines = docs.where(F.col("text").rlike(_LINE_BREAK))
     listed = let(
-        line_chunks(F.col("text"), window_lines),
+        line_chunks(F.col("text"), chunking),
         lambda own: F.transform(own, lambda chunk, place: F.struct(chunk, place, F.size(own))),
     )
-    chunks = several_lines.select(document_key(), "text").select(
+    chunks = docs.select(document_key(), "text").select(
         "doc_key", F.inline(listed).alias("chunk", "place", "chunks")
     )
-    hashed = chunks.where(F.octet_length("chunk") >= min_chunk_bytes).select(
+    hashed = chunks.select(
         F.xxhash64("chunk").alias("hash"),
         "chunk",
         "chunks",
         F.struct("doc_key", "place").alias("occurrence"),
     )
     compared = over_groups(hashed, ["hash", "chunk"], first=F.min("occurrence"))
-    later = compared.where("occurrence > first").select("occurrence.*", "chunks")
-    places = later.groupBy("doc_key", "chunks").agg(F.collect_set("place").alias("repeats"))
-    return Lookup.of(places, ["doc_key"])
+    later = compared.where("occurrence > first").select("occurrence.*", "chunk", "chunks")
+    places = later.groupBy("doc_key", "chunks").agg(
+        F.collect_set("place").alias("seen"),
+        F.collect_set(F.when(_is_passage(chunking), F.col("place"))).alias("passages"),
+    )
+    reach = F.flatten(F.transform("passages", lambda place: F.sequence(place - 1, place + 1)))
+    repeats = places.where("size(passages) > 0").select(
+        "doc_key", "chunks", F.array_intersect("seen", reach).alias("repeats")
+    )
+    return Lookup.of(repeats, ["doc_key"])
+
+
+def _is_passage(chunking: Chunking) -> Column:
+    """Whether a repeat of ``chunk`` goes on its own."""
+    size = F.octet_length("chunk")
+    long_part = (size >= chunking.long_line_bytes) & (F.col("chunks") > 1)
+    return long_part | ((size >= chunking.min_chunk_bytes) & F.col("chunk").rlike(_LINE_BREAK))
 
 
-def _shortened(docs: DataFrame, window_lines: int, min_chunk_bytes: int) -> DataFrame:
+def _shortened(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """Each ``row`` with its ``repeats``, if any, and its text ``after`` their removal."""
 
     def without_repeats(chunks: Column) -> Column:
         kept = F.array_except(indices(F.size(chunks)), "repeats")
         return F.array_join(F.transform(kept, lambda place: chunks[place]), "\n")
 
-    marked = attach(keyed_rows(docs), _repeats(docs, window_lines, min_chunk_bytes))
+    marked = attach(keyed_rows(docs), _repeats(docs, chunking))
     text = F.col("row.text")
-    after = let(line_chunks(text, window_lines), without_repeats)
+    after = let(line_chunks(text, chunking), without_repeats)
     return marked.withColumn("after", F.when(F.isnull("repeats"), text).otherwise(after))
 
 
