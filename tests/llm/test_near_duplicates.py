@@ -66,19 +66,34 @@ def test_tiles_and_cores_change_nothing(spark, texts, as_if_large):
     assert tuples(kept) == [row[:1] for row in expected if row[-1]]
 
 
-def test_a_crowd_of_near_copies_is_linked_without_comparing_all_pairs(spark, monkeypatch):
-    tiled, verified_links = [], near_duplicates._verified_links
+@pytest.fixture
+def tiled(monkeypatch):
+    """For each join, how many rows it sent to tiles."""
+    sent, verified_links = [], near_duplicates._verified_links
 
     def measured(candidates, places, forest):
-        tiled.append(places.groupBy().sum("meet").first()[0])
+        sent.append(places.groupBy().sum("meet").first()[0])
         return verified_links(candidates, places, forest)
 
     monkeypatch.setattr(near_duplicates, "_verified_links", measured)
+    return sent
+
+
+def test_a_crowd_of_near_copies_is_linked_without_comparing_all_pairs(spark, tiled):
     crowd = documents(spark, [(number, f"{prose(9, 60)} no{number}") for number in range(3_000)])
     found = jaccard_join(crowd, Forest(block_texts=32)).groupBy("class_id", "n_links").count()
     assert tuples(found) == [(0, 2_999, 3_000)] and tiled[0] < 3_000
 
 
+def test_texts_that_share_only_a_passage_are_not_compared_in_pairs(spark, tiled):
+    texts = [f"{prose(9, 80)} {prose(seed, 22)}" for seed in range(1_000, 4_000)]
+    docs = documents(spark, enumerate([*texts, *(f"{text} more" for text in texts[:10])]))
+    linked = jaccard_join(docs, Forest(block_texts=32)).where("n_links > 0")
+    expected = [(doc_id, doc_id % 3_000, 1) for doc_id in [*range(10), *range(3_000, 3_010)]]
+    assert tuples(linked.select("doc_id", "class_id", "n_links")) == expected
+    assert tiled[0] < 3_000
+
+
 def test_prefixes_shorten_until_the_target_recall():
     demanding, lenient = Forest(), Forest(target_recall=0.9)
     assert demanding.depths[-1] < lenient.depths[-1]

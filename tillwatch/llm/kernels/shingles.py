@@ -34,6 +34,15 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return np.delete(runs, across_texts.ravel()), lengths + padding - width + 1
 
 
+def shingle_sets(texts: pa.Array, width: int) -> pa.Array:
+    """The distinct shingle hashes of each text."""
+    sets = []
+    for rows in text_slices(texts):
+        hashes, counts = shingle_hashes(texts[rows], width)
+        sets += map(pd.unique, np.split(hashes.view(np.int64), np.cumsum(counts)[:-1]))
+    return pa.array(sets, pa.list_(pa.int64()))
+
+
 def signatures(texts: pa.Array, width: int, labels: int) -> pa.Array:
     """For each text, the low bytes of its least shingle under each of ``labels`` permutations."""
     multipliers = pd.util.hash_array(np.arange(1, labels + 1)).astype(np.uint32) | np.uint32(1)

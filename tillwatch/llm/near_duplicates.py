@@ -9,7 +9,9 @@
    blocks is a *tile* of bounded size.
 4. A crowd of near copies is first compared with its most central text, its *hub*. Those close to it
    form a *core* that the triangle inequality links throughout, so no tile pairs two of them.
-5. A tile verifies its candidates on their whole shingle sets, and returns one row per text: a count
+5. A common passage also draws a crowd. A *stranger*, whose shingles are too often its own for any
+   link within the crowds, leaves them before they are tiled.
+6. A tile verifies its candidates on their whole shingle sets, and returns one row per text: a count
    of links and an edge that preserves connectivity. Pairs are never emitted.
 """
 
@@ -23,11 +25,18 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.arrays import indices
 from tillwatch.llm.documents import document_key, keep_documents, whole_text
-from tillwatch.llm.kernels.shingles import LABEL_BYTES, signatures, similarities, verify_tile
+from tillwatch.llm.kernels.shingles import (
+    LABEL_BYTES,
+    shingle_sets,
+    signatures,
+    similarities,
+    verify_tile,
+)
 from tillwatch.llm.skew import over_groups
 from tillwatch.operators.graph import connected_components
 from tillwatch.operators.lookups import Lookup, attach
 from tillwatch.operators.reshaping import union_all
+from tillwatch.session import run_concurrently
 from tillwatch.sources.workspace import checkpoint, checkpoint_measured
 
 
@@ -92,12 +101,16 @@ def _classify(docs: DataFrame, forest: Forest, core_similarity: float) -> DataFr
     candidates, measured = checkpoint_measured(
         _candidates(docs, texts, forest), crowded="count_if(crowding > 0)"
     )
-    links, hubs = [], None
+    links, hubs, seated = [], None, candidates
     if measured["crowded"]:
-        hubs = _core_hubs(candidates, forest, core_similarity)
+        hubs, seated = run_concurrently(
+            docs.sparkSession,
+            lambda: _core_hubs(candidates, forest, core_similarity),
+            lambda: _dismiss_strangers(candidates, forest),
+        )
         cores = over_groups(hubs, ["hub"], core_copies=F.sum("copies"))
         links.append(cores.selectExpr("text_no", "core_copies - copies AS linked", "hub AS anchor"))
-    links.append(_verified_links(candidates, _cell_places(candidates, hubs, forest), forest))
+    links.append(_verified_links(candidates, _cell_places(seated, hubs, forest), forest))
     classes = _classes(texts, checkpoint(union_all(links)))
     first = F.coalesce("first", "doc_key")
     return attach(members.select("doc_key.*", "*"), classes).select(
@@ -157,15 +170,16 @@ def _matched_nodes(texts: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """Each text that shares a node: its ``text``, ``leaders`` in all trees and ``cells``.
+    """Each text that shares a node: its ``text``, ``text_bytes`` and ``leaders`` in all trees.
 
     A node is crowded if it exceeds a block. ``crowds`` holds the leaders of the text's crowded
-    nodes, and ``crowding`` the sum of their sizes, which is greatest at the centre of a crowd.
+    nodes and ``circles`` those of its others. ``crowding`` is the sum of the crowded nodes' sizes,
+    which is greatest at the centre of a crowd.
     """
     crowded = F.col("node_texts") > forest.block_texts
     matched = _matched_nodes(texts, forest).groupBy("text_no").agg(
         F.map_from_entries(F.collect_list(F.struct("tree", "leader"))).alias("by_tree"),
-        F.collect_set("leader").alias("cells"),
+        F.collect_set(F.when(~crowded, F.col("leader"))).alias("circles"),
         F.collect_set(F.when(crowded, F.col("leader"))).alias("crowds"),
         F.sum(F.when(crowded, F.col("node_texts")).otherwise(0)).alias("crowding"),
     )
@@ -174,7 +188,34 @@ def _candidates(docs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     )
     whole = docs.select(document_key(), whole_text().alias("text")).dropDuplicates(["doc_key"])
     found = matched.join(texts.drop("digest", "signature"), "text_no").join(whole, "doc_key")
-    return found.withColumn("leaders", leaders).drop("by_tree", "doc_key")
+    described = found.withColumns({"leaders": leaders, "text_bytes": F.octet_length("text")})
+    return described.drop("by_tree", "doc_key")
+
+
+def _dismiss_strangers(candidates: DataFrame, forest: Forest) -> DataFrame:
+    """Each ``text_no`` with ``text_bytes``, ``circles`` and the ``crowds`` where it may have links.
+
+    A text's similarity to any crowded text is at most the share of its shingles that some other
+    crowded text holds. No link is therefore lost by taking it out if that share is too low.
+    """
+    width = forest.shingle_words
+
+    @F.arrow_udf("array<bigint>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        return shingle_sets(texts, width)
+
+    sets = candidates.where("crowding > 0").select("text_no", shingles("text").alias("shingles"))
+    # A plain explode would add a filter for empty sets, which shingles each text a second time.
+    shingle = F.explode_outer("shingles").alias("shingle")
+    held = sets.withColumn("size", F.size("shingles")).select("text_no", "size", shingle)
+    holders = held.groupBy("shingle").agg(
+        F.count("*").alias("holders"), *(F.max(name).alias(name) for name in ("text_no", "size"))
+    )
+    own = holders.where("holders = 1").groupBy("text_no", "size").agg(F.count("*").alias("own"))
+    bounds = own.selectExpr("text_no", "(size - own) / size AS at_most")
+    crowds = F.when(F.col("at_most") < forest.threshold, F.array()).otherwise(F.col("crowds"))
+    judged = candidates.join(bounds, "text_no", "left")
+    return checkpoint(judged.select("text_no", "text_bytes", "circles", crowds.alias("crowds")))
 
 
 def _core_hubs(candidates: DataFrame, forest: Forest, core_similarity: float) -> DataFrame:
@@ -198,15 +239,16 @@ def _core_hubs(candidates: DataFrame, forest: Forest, core_similarity: float) ->
     return checkpoint(close.drop("text", "hub_text"))
 
 
-def _cell_places(candidates: DataFrame, hubs: DataFrame | None, forest: Forest) -> DataFrame:
+def _cell_places(seated: DataFrame, hubs: DataFrame | None, forest: Forest) -> DataFrame:
     """Per text and ``cell``: its ``hub``, its ``block``, and how many blocks it has to ``meet``.
 
     The core of the cell's most central hub fills the last blocks, and meets only those before.
     A text in no core has a negative hub of its own.
     """
-    share = F.greatest(F.octet_length("text") / forest.block_bytes, F.lit(1 / forest.block_texts))
+    share = F.greatest(F.col("text_bytes") / forest.block_bytes, F.lit(1 / forest.block_texts))
     load = F.least(share, F.lit(1.0)).cast("decimal(9,8)").alias("load")
-    places = candidates.select("text_no", load, F.explode("cells").alias("cell"))
+    cells = F.array_union("circles", "crowds")
+    places = seated.select("text_no", load, F.explode(cells).alias("cell"))
     own_hub = -1 - F.col("text_no")
     if hubs is None:
         places = places.withColumns({"hub": own_hub, "in_core": F.lit(False)})
