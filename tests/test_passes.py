@@ -10,6 +10,8 @@ from tillwatch.operators import graph
 from tillwatch.plans.encoding import frequency_encode
 from tillwatch.plans.entities import point_in_time_entity_features, trailing_card_features
 from tillwatch.plans.features import compute_features
+from tillwatch.plans.ingest import load_transaction_csv
+from tillwatch.sources.tables import read_table
 from tillwatch.sources.workspace import small_table
 from tillwatch.streaming.payments import DailyTotals
 
@@ -27,6 +29,13 @@ def test_few_scans(spark, tmp_path, job, scans):
     assert not activity.operators() & FORBIDDEN_OPERATORS
 
 
+def test_good_and_broken_lines_are_stored_from_one_scan(spark, tmp_path):
+    lines = read_table(spark, sample_dir("sf0.001"), "transaction_lines").count()
+    with recorded(spark, tmp_path / "log") as activity:
+        load_transaction_csv(spark, sample_dir("sf0.001")).collect()
+    assert activity.rows_scanned("transaction_lines") == lines
+
+
 def test_features_take_few_scans_and_let_filters_through(spark, awkward_dir, tmp_path, as_if_large):
     with recorded(spark, tmp_path / "log") as activity:
         train = compute_features(spark, awkward_dir).where("train_label = 1")

@@ -81,6 +81,8 @@ def export_joined_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _store_parsed(parsed: csv_lines.ParsedLines, folder: str) -> DataFrame:
+    parsed = parsed.computed()
+
     def quarantine() -> None:
         _log_counts(store(parsed.rejected(), child(folder, "rejected")), "reason", "lines rejected")
 

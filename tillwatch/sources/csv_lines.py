@@ -7,7 +7,7 @@ where they lie; no file is ever gathered in one task.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from tillwatch.functions.csv_fields import (
 from tillwatch.functions.sql_text import quote
 from tillwatch.operators.lookups import Lookup, attach, matching, not_matching
 from tillwatch.operators.running import Max, Sum, running
-from tillwatch.sources.workspace import checkpoint_measured
+from tillwatch.sources.workspace import checkpoint, checkpoint_measured
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 
@@ -42,8 +42,15 @@ class ParsedLines:
     def accepted(self, keep: Sequence[str] = ("file_name",)) -> DataFrame:
         """The columns ``keep`` and the typed fields of each good line."""
         good = self.lines.where(F.col("status") == ACCEPTED)
-        typed = good.selectExpr(*keep, f"explode(array({self._values()})) AS typed")
-        return typed.selectExpr(*keep, *self.columns_of("typed"))
+        return self._with_typed(good).selectExpr(*keep, *self.columns_of("typed"))
+
+    def computed(self) -> ParsedLines:
+        """Parse now, so that ``accepted``, ``rejected`` and ``tally`` split no line again."""
+        parsed = self._with_typed(self.lines).selectExpr(
+            *("file_name", "line_no", "status", "key", "reason", "typed"),
+            f"if(status = '{REJECTED}', line_text, NULL) AS line_text",
+        )
+        return replace(self, lines=checkpoint(parsed))
 
     def outcomes(self, *keep: str) -> DataFrame:
         """All that parsing finds in a line that is not skipped, for those who parse only once.
@@ -58,7 +65,7 @@ class ParsedLines:
             lost = f"if(typed.{kind}s[i] IS NULL AND field <> '', array({listed})[i], NULL)"
             nulled.append(f"transform({self._fields(names)}, (field, i) -> {lost})")
         judged = self.lines.where(F.col("status") != SKIPPED)
-        return judged.selectExpr("*", f"explode(array({self._values()})) AS typed").selectExpr(
+        return self._with_typed(judged).selectExpr(
             *keep,
             *("status", "key", "reason"),
             f"if({good}, NULL, line_text) AS line_text",
@@ -91,6 +98,11 @@ class ParsedLines:
             F.max(key).alias("max_id"),
         )
 
+    def _with_typed(self, lines: DataFrame) -> DataFrame:
+        if "typed" in lines.columns:
+            return lines
+        return lines.selectExpr("*", f"explode(array({self._values()})) AS typed")
+
     def _by_type(self) -> dict[str, list[str]]:
         by_type: dict[str, list[str]] = {}
         for name, kind in self.types.items():

@@ -38,7 +38,7 @@ def stream_csv_ingest(
     tallies = BatchTable(spark, child(folder, "tallies"), parsed.tally().schema, merge_tallies)
 
     def sort_lines(judged: DataFrame, number: int) -> None:
-        batch = replace(parsed, lines=judged)
+        batch = replace(parsed, lines=judged).computed()
         run_concurrently(
             spark,
             lambda: accepted.merge(batch.accepted(), number),
