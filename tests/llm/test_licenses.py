@@ -1,6 +1,7 @@
 """Licence scans over small made-up repositories."""
 
 import math
+import random
 import re
 from collections import Counter
 from itertools import pairwise
@@ -90,5 +91,34 @@ def test_similarity_is_the_plain_tf_idf_cosine(spark):
     assert (row.license, row.similarity) == ("one", pytest.approx(cosine, abs=1e-6))
 
 
+def test_every_template_matches_itself(spark):
+    templates = standard_templates(spark).collect()
+    forms = [("LICENSE", "{}"), ("a.py", "# {}\nimport os")]
+    files = [(path, path, form.format(text)) for path, form in forms for _, text in templates]
+    found = [(row.license, row.similarity, row.inherited) for row in scan(spark, files)]
+    assert found == [(name, pytest.approx(1), False) for name, _ in templates] * len(forms)
+
+
+def test_a_grant_without_the_usual_words_is_not_overruled_by_its_directory(spark):
+    cases = [
+        ("LICENSE", "Released under the MIT License.", "MIT"),
+        ("a.txt", "CC BY-NC 4.0", "CC-BY-NC-4.0"),
+        ("b.txt", f"{prose(1, 200)}. Available under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+        ("c.txt", "Distributed under the terms of the GPLv3.", "GPL-3.0"),
+    ]
+    found = scan(spark, [("r", path, text) for path, text, _ in cases])
+    assert [(row.license, row.inherited) for row in found] == [(name, False) for *_, name in cases]
+
+
+def test_no_passage_that_reaches_the_threshold_is_skipped(spark):
+    rng, words = random.Random(0), prose(0, 16).split()
+    templates = [(f"made-up-{n}", " ".join(rng.choices(words[:12], k=2 + n))) for n in range(6)]
+    own = small_table(spark, templates, "license string, text string")
+    files = [("r", "a", " ".join(rng.choices(words, k=rng.randint(1, 7)))) for _ in range(1_000)]
+    reaching = [row for row in scan(spark, files, own, 0.0) if (row.similarity or 0) >= 0.5]
+    assert len(reaching) > 20
+    assert [row for row in scan(spark, files, own, 0.5) if row.license] == reaching
+
+
 def test_empty_table(spark):
     assert scan(spark, []) == []

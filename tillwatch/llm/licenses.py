@@ -6,13 +6,18 @@ takes that of the licence files in its nearest directory, found by joining on it
 
 Inverse document frequencies are counted over the licences, so that they weigh what tells licences
 apart, and a file's verdict does not change with the files that are scanned along with it.
+
+A passage is skipped only if a bound taken from the index shows that no template can match it.
 """
 
 from __future__ import annotations
 
+import json
 import math
+from collections import Counter, defaultdict
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.arrays import indices, let
@@ -25,7 +30,6 @@ MIN_SIMILARITY = 0.5
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+)?(?:\.(?:txt|md|rst))?$"
-_CUE = r"(?i)licen[cs]|rights reserved|public domain|redistribut|hereby granted|released under"
 # The comment that opens a file: a block, or a run of line comments and blank lines.
 _HEADER = r"\A\s*+(?:(?s:/\*.*?\*/|<!--.*?-->|\"{3}.*?\"{3})|(?:(?:#|//|--|;|%).*+\s*+)++)"
 _COPYRIGHT = r"(?i)(?:copyright|©)[ (c)©]*+[0-9]{4}.*?(?:\.(?=\s)|(?=all rights)|(?m:$))"
@@ -33,6 +37,9 @@ _PARAGRAPH_BREAK = r"\n[^\w\n]*+\n"
 _SENTENCE_BREAK = r"(?<=\.)\s++(?![0-9])|\n"
 _WORD = r"[0-9]++(?:\.[0-9]++)*+|[\p{L}0-9]++"
 
+# Keeps the bounds clear of the rounding of similarities.
+_SLACK = 1e-6
+
 
 def scan_licenses(
     files: DataFrame, templates: DataFrame | None = None, min_similarity: float = MIN_SIMILARITY
@@ -53,6 +60,8 @@ def scan_licenses(
     length. Other columns are left out, and no rows give no rows.
     """
     templates = standard_templates(files.sparkSession) if templates is None else templates
+    index, unknown_idf = _inverted_index(templates)
+    screen = _Screen.of(index, unknown_idf, min_similarity)
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     located = files.select("doc_id", "repo", "path", "text", is_license_file.alias("governs"))
     scanned = checkpoint(
@@ -60,10 +69,11 @@ def scan_licenses(
             F.monotonically_increasing_id().alias("file_no"),
             *("doc_id", "repo", "path", "governs"),
             _directory(F.col("path")).alias("directory"),
-            _passages(whole_text(), F.col("governs")).alias("passages"),
+            _passages(whole_text(), F.col("governs"), screen).alias("passages"),
         )
     )
-    stated = attach(scanned.drop("passages"), _own_licenses(scanned, templates, min_similarity))
+    own_licenses = _own_licenses(scanned, index, unknown_idf, min_similarity)
+    stated = attach(scanned.drop("passages"), own_licenses)
     license = F.coalesce("license", F.when(F.col("governs"), UNRECOGNISED))
     stated = checkpoint(stated.withColumn("license", license))
 
@@ -84,27 +94,112 @@ def _directory(path: Column) -> Column:
     return F.filter(F.split(folder, "/"), lambda name: ~name.isin("", "."))
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """The header (or the whole licence file) and its paragraphs, and sentences from anywhere."""
+@dataclass(frozen=True)
+class _Screen:
+    """Tells without a shuffle which passages cannot have a cosine of ``floor`` to any template.
+
+    A cosine is at most the template's norm on the shared terms, so a match needs one of the
+    ``cues``. Nor does it exceed the product with ``peaks``, each term's top weight in any template.
+    """
+
+    cues: list[str]
+    idf: dict[str, float]
+    peaks: dict[str, float]
+    unknown_idf: float
+    floor: float
+
+    @classmethod
+    def of(cls, index: Lookup, unknown_idf: float, min_similarity: float) -> _Screen:
+        # Spark searches a map from its start, so the short and frequent terms go first.
+        entries = sorted(index.table.collect(), key=lambda entry: len(entry.term))
+        floor = max(min_similarity - _SLACK, 0.0)
+        idf = {entry.term: entry.idf for entry in entries}
+        peaks = {entry.term: max(each.weight for each in entry.postings) for entry in entries}
+        return cls(_cues(entries, floor), idf, peaks, unknown_idf, floor)
+
+    def may_match(self, words: Column) -> Column:
+        cued = F.exists(words, lambda word: word.isin(self.cues))
+        return F.when(cued, let(_with_pairs(words), self._reaches_floor)).otherwise(False)
+
+    def _reaches_floor(self, terms: Column) -> Column:
+        """Unknown terms are counted once each, which can only raise the bound."""
+        idf, peaks = (
+            F.from_json(F.lit(json.dumps(values)), "map<string, double>")
+            for values in (self.idf, self.peaks)
+        )
+
+        def enough(known: Column) -> Column:
+            def add(sums: Column, term: Column) -> Column:
+                count = F.size(known) - F.size(F.array_remove(known, term))
+                return let(
+                    (1 + F.log(count)) * idf[term],
+                    lambda own: F.array(sums[0] + own * peaks[term], sums[1] + own * own),
+                )
+
+            def reaches(sums: Column) -> Column:
+                product, squared_norm = sums[0], sums[1]
+                return product >= self.floor * F.sqrt(squared_norm)
+
+            on_unknown = F.size(F.array_except(terms, known)) * self.unknown_idf**2
+            start = F.array(F.lit(0.0), on_unknown)
+            return F.aggregate(F.array_distinct(known), start, add, reaches)
+
+        return let(F.filter(terms, lambda term: term.isin(list(self.idf))), enough)
+
+
+def _cues(entries: list[Row], floor: float) -> list[str]:
+    """Words such that the terms without any of them have a norm under ``floor`` in each template.
+
+    All words start as cues, and are let go while that holds. Short and widespread ones are tried
+    first, as the likeliest in other text; the order affects the work, never the result.
+    """
+    holders = defaultdict(list)
+    for entry in entries:
+        for word in set(entry.term.split(" ")):
+            holders[word].append(entry)
+    rarity = {entry.term: len(entry.term) * entry.idf for entry in entries}
+    common, squares = set(), Counter()
+    for word in sorted(holders, key=lambda word: (rarity[word], word)):
+        freed = Counter()
+        for entry in holders[word]:
+            if all(part == word or part in common for part in entry.term.split(" ")):
+                freed.update({posting.template: posting.weight**2 for posting in entry.postings})
+        if all(squares[template] + more < floor**2 for template, more in freed.items()):
+            common.add(word)
+            squares.update(freed)
+    return sorted(holders.keys() - common)
+
+
+def _passages(text: Column, is_license_file: Column, screen: _Screen) -> Column:
+    """The header (or the whole licence file), and the paragraphs and sentences that may match."""
     header = F.when(is_license_file, text).otherwise(F.regexp_extract(text, _HEADER, 0))
-    parts = F.concat(
-        F.array(header), F.split(header, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK)
-    )
-    cued = F.filter(parts, lambda part: part.rlike(_CUE))
-    anonymous = F.transform(cued, lambda part: F.regexp_replace(part, _COPYRIGHT, ""))
-    return F.when(text.rlike(_CUE), F.array_distinct(anonymous))
+    parts = F.concat(F.split(header, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK))
+    screened = F.filter(_anonymous(parts), lambda part: let(_words(part), screen.may_match))
+    return F.array_remove(F.array_union(_anonymous(F.array(header)), screened), "")
 
 
-def _term_counts(rows: DataFrame, *keys: str) -> DataFrame:
-    """For each word and word pair of ``text``, its ``frequency`` on a logarithmic scale."""
+def _anonymous(parts: Column) -> Column:
+    def without_owner(part: Column) -> Column:
+        # A plain search for the pattern's opening is several times faster than the pattern.
+        owned = F.lower(part).contains("copyright") | part.contains("©")
+        return F.when(owned, F.regexp_replace(part, _COPYRIGHT, "")).otherwise(part)
+
+    return F.transform(parts, without_owner)
+
 
-    def with_pairs(words: Column) -> Column:
-        space = F.lit(" ")
-        pairs = F.transform(words, lambda word, at: F.concat(word, space, F.get(words, at + 1)))
-        return F.concat(words, F.array_compact(pairs))
+def _words(text: Column) -> Column:
+    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    return F.regexp_extract_all(spelled, F.lit(_WORD), 0)
 
-    spelled = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    terms = let(F.regexp_extract_all(spelled, F.lit(_WORD), 0), with_pairs)
+
+def _with_pairs(words: Column) -> Column:
+    pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+    return F.concat(words, F.array_compact(pairs))
+
+
+def _term_counts(rows: DataFrame, *keys: str) -> DataFrame:
+    """For each word and word pair of ``text``, its ``frequency`` on a logarithmic scale."""
+    terms = let(_words(F.col("text")), _with_pairs)
     grouped = rows.select(*keys, F.explode(terms).alias("term")).groupBy(*keys, "term")
     return grouped.agg((1 + F.log(F.count("*"))).alias("frequency"))
 
@@ -128,9 +223,10 @@ def _inverted_index(templates: DataFrame) -> tuple[Lookup, float]:
     return index, index.table.agg(F.round(mean_idf, 6)).first()[0] or math.log(2)
 
 
-def _best_templates(passages: DataFrame, templates: DataFrame, min_similarity: float) -> Lookup:
+def _best_templates(
+    passages: DataFrame, index: Lookup, unknown_idf: float, min_similarity: float
+) -> Lookup:
     """The ``match`` of each ``passage`` that is similar enough to a template."""
-    index, unknown_idf = _inverted_index(templates)
     weight = F.col("frequency") * F.coalesce("idf", F.lit(unknown_idf))
     terms = attach(_term_counts(passages, "passage"), index).withColumn("own_weight", weight)
     norm = F.sqrt(F.sum(F.col("own_weight") ** 2).over(Window.partitionBy("passage")))
@@ -145,12 +241,15 @@ def _best_templates(passages: DataFrame, templates: DataFrame, min_similarity: f
     return Lookup.of(similar.agg(best), ["passage"])
 
 
-def _own_licenses(scanned: DataFrame, templates: DataFrame, min_similarity: float) -> Lookup:
+def _own_licenses(
+    scanned: DataFrame, index: Lookup, unknown_idf: float, min_similarity: float
+) -> Lookup:
     """The ``license`` and ``similarity`` of each ``file_no`` that states one."""
     passages = scanned.select("file_no", F.explode("passages").alias("text"))
     passages = passages.withColumn("passage", F.unhex(F.sha2("text", 256)))
     distinct = checkpoint(passages.select("passage", "text").distinct()).repartition("passage")
-    matched = matching(passages.drop("text"), _best_templates(distinct, templates, min_similarity))
+    best = _best_templates(distinct, index, unknown_idf, min_similarity)
+    matched = matching(passages.drop("text"), best)
     strongest = F.max(F.struct("match.shared_terms", "match.similarity", "match.license"))
     decided = matched.groupBy("file_no").agg(strongest.alias("match"))
     return Lookup.of(decided.select("file_no", "match.license", "match.similarity"), ["file_no"])
