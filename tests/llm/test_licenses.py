@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import textwrap
 from collections import Counter
 from itertools import pairwise
 
@@ -93,7 +94,7 @@ def test_similarity_is_the_plain_tf_idf_cosine(spark):
 
 def test_every_template_matches_itself(spark):
     templates = standard_templates(spark).collect()
-    forms = [("LICENSE", "{}"), ("a.py", "# {}\nimport os")]
+    forms = [("LICENSE", "{}"), ("a.py", "# {}\nimport os"), ("b.txt", "{}")]
     files = [(path, path, form.format(text)) for path, form in forms for _, text in templates]
     found = [(row.license, row.similarity, row.inherited) for row in scan(spark, files)]
     assert found == [(name, pytest.approx(1), False) for name, _ in templates] * len(forms)
@@ -120,5 +121,28 @@ def test_no_passage_that_reaches_the_threshold_is_skipped(spark):
     assert [row for row in scan(spark, files, own, 0.5) if row.license] == reaching
 
 
+def test_wrapped_notices_are_read_whole_wherever_they_stand(spark):
+    notices = dict(sorted(standard_templates(spark).collect(), key=lambda row: len(row.text)))
+    owner = "Copyright 2019 Some One. All rights reserved."
+    before, after = prose(1, 400), prose(2, 9)
+
+    def layouts(notice):
+        plain = textwrap.fill(notice, 76)
+        starred, hashed = (textwrap.indent(f"{owner}\n{plain}", mark) for mark in (" * ", "# "))
+        return [
+            f"<?php\n/*\n{starred}\n */\n{before}",
+            f"import os\n{hashed}\n{before}",
+            f"{before}\n\n{plain}",
+            f"{before}\n{plain}",
+            f"{before}. {plain}\n{after}".replace("\n", "\r\n"),
+        ]
+
+    names = ["MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "AGPL-3.0", "LGPL-2.1"]
+    cases = [(name, text) for name in names for text in layouts(notices[name])]
+    found = scan(spark, [("r", "a", text) for _, text in cases])
+    assert [row.license for row in found] == [name for name, _ in cases]
+    assert min(row.similarity for row in found) > 0.8
+
+
 def test_empty_table(spark):
     assert scan(spark, []) == []

@@ -32,6 +32,13 @@ UNRECOGNISED = "NOASSERTION"
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+)?(?:\.(?:txt|md|rst))?$"
 # The comment that opens a file: a block, or a run of line comments and blank lines.
 _HEADER = r"\A\s*+(?:(?s:/\*.*?\*/|<!--.*?-->|\"{3}.*?\"{3})|(?:(?:#|//|--|;|%).*+\s*+)++)"
+# Each kind is sought by itself, so that a stray opening mark hides no comment of another kind.
+_COMMENTS = (
+    r"(?s)/\*.*?(?:\*/|\z)",
+    r"(?s)<!--.*?(?:-->|\z)",
+    r'(?s)""".*?(?:"""|\z)',
+    r"(?m)^[ \t]*+(?:(?:#|//|--|;|%).*+\s*+)++",
+)
 _COPYRIGHT = r"(?i)(?:copyright|©)[ (c)©]*+[0-9]{4}.*?(?:\.(?=\s)|(?=all rights)|(?m:$))"
 _PARAGRAPH_BREAK = r"\n[^\w\n]*+\n"
 _SENTENCE_BREAK = r"(?<=\.)\s++(?![0-9])|\n"
@@ -52,6 +59,7 @@ def scan_licenses(
 
     Of a file's matching passages the one sharing most terms with its template decides, so a grant
     outranks an "all rights reserved" beside it; ties go by similarity and then to the later name.
+    The similarity is that of the passage closest to the licence so chosen.
     A licence file that matches nothing is ``NOASSERTION``, and passes that on. Different licence
     files in one directory are joined by ``AND``.
 
@@ -121,6 +129,10 @@ class _Screen:
         cued = F.exists(words, lambda word: word.isin(self.cues))
         return F.when(cued, let(_with_pairs(words), self._reaches_floor)).otherwise(False)
 
+    def knows_all(self, words: Column) -> Column:
+        vocabulary = [term for term in self.idf if " " not in term]
+        return F.forall(words, lambda word: word.isin(vocabulary))
+
     def _reaches_floor(self, terms: Column) -> Column:
         """Unknown terms are counted once each, which can only raise the bound."""
         idf, peaks = (
@@ -171,13 +183,37 @@ def _cues(entries: list[Row], floor: float) -> list[str]:
 
 
 def _passages(text: Column, is_license_file: Column, screen: _Screen) -> Column:
-    """The header (or the whole licence file), and the paragraphs and sentences that may match."""
+    """The header (or the whole licence file), and the parts from anywhere that may match.
+
+    These are comments, paragraphs, and sentences alone and in runs. A line break within a passage
+    only parts two words, as a space does.
+    """
     header = F.when(is_license_file, text).otherwise(F.regexp_extract(text, _HEADER, 0))
-    parts = F.concat(F.split(header, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK))
-    screened = F.filter(_anonymous(parts), lambda part: let(_words(part), screen.may_match))
+    comments = F.concat(*(F.regexp_extract_all(text, F.lit(kind), 0) for kind in _COMMENTS))
+    wholes = F.concat(F.array(text), comments)
+    paragraphs = F.flatten(F.transform(wholes, lambda whole: F.split(whole, _PARAGRAPH_BREAK)))
+    blocks = _anonymous(F.array_union(comments, paragraphs))
+    parts = F.array_union(blocks, _sentences_and_runs(text, screen))
+    screened = F.filter(parts, lambda part: let(_words(part), screen.may_match))
     return F.array_remove(F.array_union(_anonymous(F.array(header)), screened), "")
 
 
+def _sentences_and_runs(text: Column, screen: _Screen) -> Column:
+    """The sentences and lines that may match or hold only templates' words, and each run of them.
+
+    A run puts together a wrapped notice that no blank line or comment mark sets off from the rest.
+    """
+
+    def or_break(sentence: Column) -> Column:
+        fits = let(_words(sentence), lambda own: screen.knows_all(own) | screen.may_match(own))
+        return F.when(fits, sentence).otherwise("\n")
+
+    def with_runs(marked: Column) -> Column:
+        return F.array_union(marked, F.split(F.array_join(marked, " "), r"\n\s*+"))
+
+    return let(F.transform(_anonymous(F.split(text, _SENTENCE_BREAK)), or_break), with_runs)
+
+
 def _anonymous(parts: Column) -> Column:
     def without_owner(part: Column) -> Column:
         # A plain search for the pattern's opening is several times faster than the pattern.
@@ -251,7 +287,11 @@ def _own_licenses(
     best = _best_templates(distinct, index, unknown_idf, min_similarity)
     matched = matching(passages.drop("text"), best)
     strongest = F.max(F.struct("match.shared_terms", "match.similarity", "match.license"))
-    decided = matched.groupBy("file_no").agg(strongest.alias("match"))
+    by_license = matched.groupBy("file_no", "match.license").agg(
+        strongest.alias("strength"), F.max("match.similarity").alias("similarity")
+    )
+    chosen = F.max(F.struct("strength", "license", "similarity"))
+    decided = by_license.groupBy("file_no").agg(chosen.alias("match"))
     return Lookup.of(decided.select("file_no", "match.license", "match.similarity"), ["file_no"])
 
 
