@@ -99,6 +99,17 @@ def test_the_layout_does_not_depend_on_row_order(spark, rows, packed):
     assert tuples(pack_documents(shuffled, 1, TIERS, pool_bytes=150_000)) == tuples(packed)
 
 
+def test_repeated_rows_are_spread_over_the_pools(spark):
+    text, others = prose(0, 20), [(seed, prose(seed, 20)) for seed in range(10, 1_010)]
+    rows = [(7, text), (None, text)] * 1_001 + others
+    pieces = pack_documents(documents(spark, rows), 1, TIERS, pool_bytes=75_000)
+    firsts = pieces.where("start = 0").collect()
+    expected = [(doc_id, copy) for doc_id in (7, None) for copy in range(1_001)]
+    expected += [(doc_id, 0) for doc_id, _ in others]
+    assert Counter((piece.doc_id, piece["copy"]) for piece in firsts) == Counter(expected)
+    assert max(Counter(piece.sequence_id >> 32 for piece in firsts).values()) < 400
+
+
 def test_the_texts_are_shuffled_once(packed):
     assert physical_plan(packed.select("tier")).count("Exchange") == 1
 

@@ -52,12 +52,12 @@ def pack_pool(pool: pa.Table, tokenizer: ByteBpe, end_id: int, tiers: Tiers) ->
     rows = columns.pop("row")
     for name in ("sequence_id", "step_id"):
         columns[name] = columns[name] + (pool["pool"][0].as_py() << 32)
-    hashes = pool["hash"].to_numpy()
+    hashes, first_copies = pool["hash"].to_numpy(), pool["first_copy"].to_numpy()
     byte_offsets = np.append(offsets[rows] + columns["start"], len(ids)) * ids.itemsize
     buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(ids)]
     columns |= {
         "doc_id": pool["doc_id"].take(rows),
-        "copy": rows - np.searchsorted(hashes, hashes[rows]),
+        "copy": first_copies[rows] + rows - np.searchsorted(hashes, hashes[rows]),
         "doc_tokens": lengths[rows],
         "token_ids": pa.Array.from_buffers(pa.large_binary(), len(rows), buffers).cast(pa.binary()),
     }

@@ -1,9 +1,10 @@
 """Hierarchical multi-length packing of documents into training sequences (after Yao et al., 2025).
 
-Documents are dealt by hash into pools of bounded size, which is the only shuffle. Within a pool
-they are routed to tiers of several context sizes. Each tier is packed best-fit, the gaps of its
-windows are filled from the shorter tiers, and windows of like attention cost are grouped into
-steps, so that no device waits for another. All windows of a pool but its last are full.
+Documents are dealt by hash into pools of bounded size; an often repeated row is first counted
+and split into bundles of copies, which are dealt apart. Within a pool documents are routed to tiers
+of several context sizes. Each tier is packed best-fit, the gaps of its windows are filled from the
+shorter tiers, and windows of like attention cost are grouped into steps, so that no device waits
+for another. All windows of a pool but its last are full.
 """
 
 from __future__ import annotations
@@ -11,19 +12,23 @@ from __future__ import annotations
 import math
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.documents import whole_text
 from tillwatch.llm.kernels.windows import Tiers, pack_pool
 from tillwatch.llm.tokenizer import ship_tokenizer
-from tillwatch.operators.lookups import shuffle_partitions
+from tillwatch.operators.lookups import Lookup, matching, not_matching, shuffle_partitions
+from tillwatch.sources.workspace import checkpoint_measured
 
 POOL_BYTES = 8 * 1024**2
 
 # What a row weighs in a pool beside its text, which bounds the rows of a pool of tiny texts.
 _ROW_BYTES = 256
 
+# Copies of a row stay together only up to this fraction of a pool.
+_BUNDLES_PER_POOL = 64
+
 _PIECES = """
     doc_id bigint, copy bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary,
     sequence_id bigint, offset bigint, tier bigint, step_id bigint, rank bigint
@@ -48,19 +53,47 @@ def pack_documents(
     result does not depend on the order or partitioning of the rows.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
-    total_bytes = rows.agg(F.sum(F.octet_length("text").cast("bigint") + _ROW_BYTES)).first()[0]
-    pools = math.ceil((total_bytes or 1) / pool_bytes)
+    hashed = rows.withColumn("hash", F.xxhash64("doc_id", "text"))
+    grouped = hashed.groupBy("hash").agg(F.count("*").alias("n"), F.sum(_weight()).alias("bytes"))
+    groups, measured = checkpoint_measured(grouped, total_bytes="sum(bytes)")
+    pools = math.ceil((measured["total_bytes"] or 1) / pool_bytes)
+    bundle_bytes = pool_bytes // _BUNDLES_PER_POOL
+    heavy = Lookup.of(groups.where(f"n > 1 AND bytes > {bundle_bytes}").select("hash"), ["hash"])
     tokenizer = ship_tokenizer(docs.sparkSession, tokenizer_path)
 
     def pack(pool: pa.Table) -> pa.Table:
         return pack_pool(pool, tokenizer.loaded, end_id, tiers)
 
-    hashed = rows.withColumn("hash", F.xxhash64("doc_id", "text"))
-    pooled = hashed.withColumn("pool", F.pmod("hash", F.lit(pools)))
+    pooled = _bundles(hashed, heavy, bundle_bytes).withColumn("pool", F.pmod("hash", F.lit(pools)))
     # Hashing the few pools would give some tasks several and others none.
     tasks = min(pools, shuffle_partitions(docs.sparkSession))
     dealt = pooled.withColumn("task", (F.col("pool") % tasks).cast("int"))
-    return dealt.repartitionById(tasks, "task").groupBy("task", "pool").applyInArrow(pack, _PIECES)
+    each_copy = F.explode(F.sequence(F.lit(1), "copies"))
+    expanded = dealt.repartitionById(tasks, "task").withColumn("copies", each_copy).drop("copies")
+    return expanded.groupBy("task", "pool").applyInArrow(pack, _PIECES)
+
+
+def _weight() -> Column:
+    return F.octet_length("text").cast("bigint") + _ROW_BYTES
+
+
+def _bundles(rows: DataFrame, heavy: Lookup, bundle_bytes: int) -> DataFrame:
+    """Rows that each stand for ``copies`` from ``first_copy`` on.
+
+    Those with a ``heavy`` hash are counted, and cut into bundles that get hashes of their own.
+    """
+    alone = {"first_copy": F.lit(0).cast("bigint"), "copies": F.lit(1).cast("bigint")}
+    if not heavy.row_count:
+        return rows.withColumns(alone)
+    counted = matching(rows, heavy).groupBy("doc_id", "text").count()
+    step = F.greatest(F.floor(bundle_bytes / _weight()), F.lit(1))
+    firsts = F.explode(F.sequence(F.lit(0), F.col("count") - 1, step))
+    bundles = counted.withColumn("first_copy", firsts).select(
+        *("doc_id", "text", "first_copy"),
+        F.xxhash64("doc_id", "text", "first_copy").alias("hash"),
+        F.least(step, F.col("count") - F.col("first_copy")).alias("copies"),
+    )
+    return not_matching(rows, heavy).withColumns(alone).unionByName(bundles)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
