@@ -34,7 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the runs of lines that occurred before, and drop the documents that had no others.
 
-    Null, empty and one-line texts stay as they are, and repeated rows change alike.
+    Null, empty and short one-line texts stay as they are, and repeated rows change alike.
     """
     shortened = drop_repeated_chunks(docs)
     if "n_chars" not in docs.columns:

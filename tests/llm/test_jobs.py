@@ -59,8 +59,8 @@ def test_each_filter_drops_its_cases_and_keeps_clean_documents(stages):
         for name in ("language_id", "line_dedup", "near_dedup")
     )
     assert not {200, 201, 202} & set(known)
-    assert set(known) - set(shortened) == {111}
-    assert set(shortened) - set(distinct) == {100, 101}
+    assert set(known) - set(shortened) == {101, 111}
+    assert set(shortened) - set(distinct) == {100}
     assert {None, 110, 112, *range(60)} <= set(distinct) and distinct.count(5) == 1
     (cut,) = stages["line_dedup"].where("doc_id = 112").collect()
     assert cut.text.count("\n") < 8 and cut.n_chars == len(cut.text)

@@ -79,21 +79,34 @@ def test_a_passage_of_a_few_paragraphs_goes_whole(spark):
 def test_a_short_line_goes_only_beside_a_repeated_passage(spark):
     shared, footer = prose(0, 60), prose(1, 10)
     own = [prose(seed, 60) for seed in range(2, 7)]
-    unchanged = [shared, f"{own[0]}\n{footer}", f"{own[1]}\n{footer}\n{own[2]}", shared]
+    unchanged = [shared, f"{own[0]}\n{footer}", f"{own[1]}\n{footer}\n{own[2]}"]
     changed = {
         f"{own[3]}\n{shared}\n{footer}": own[3],
         f"{shared}\n{own[4]}\n{footer}": f"{own[4]}\n{footer}",
     }
-    kept = drop_repeated_chunks(documents(spark, enumerate([*unchanged, *changed])))
+    kept = drop_repeated_chunks(documents(spark, enumerate([*unchanged, *changed, shared])))
     assert tuples(kept.select("doc_id", "text")) == list(enumerate([*unchanged, *changed.values()]))
 
 
+def test_a_long_line_goes_even_if_it_is_the_whole_text(spark):
+    size = line_dedup.LONG_LINE_BYTES
+    long, short = prose(0, 99)[:size], prose(1, 99)[: size - 1]
+    found = remove_repeated_chunks(documents(spark, enumerate([long, long, short, short])))
+    counted = found.select("doc_id", "text", "removed_lines", "removed_chars")
+    expected = [(0, long, 0, 0), (1, "", 1, size), (2, short, 0, 0), (3, short, 0, 0)]
+    assert tuples(counted) == expected
+
+
 def test_odd_rows(spark):
     text, other = "\n".join(lines(0, 9)), "\n".join(lines(50, 9))
     same_lines = "the same line again and again\n" * 20_000
-    unchanged = [*enumerate([*ODD_TEXTS, "}\n}"] * 2), (None, text), (50, same_lines)]
+    odd = [*ODD_TEXTS, "}\n}"]
+    again = list(enumerate(odd, start=len(odd)))
+    slight = [row for row in again if len(row[1] or "") < line_dedup.LONG_LINE_BYTES]
+    long_copies = [row for row in again if row not in slight]
+    unchanged = [*enumerate(odd), *slight, (None, text), (50, same_lines)]
     unchanged += [(60, other), (60, other)]
-    docs = documents(spark, [*unchanged, (60, text), (70, same_lines)])
+    docs = documents(spark, [*unchanged, *long_copies, (60, text), (70, same_lines)])
     kept = drop_repeated_chunks(docs)
     assert kept.columns == docs.columns
     assert tuples(kept) == tuples(documents(spark, unchanged))

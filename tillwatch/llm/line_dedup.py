@@ -50,10 +50,10 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
     The added columns are ``removed_chunks``, ``removed_lines`` and ``removed_chars``. A chunk stays
     where it first occurs, by ``doc_id`` (null first) and then by place, and goes everywhere else,
-    in the same text too. A slight chunk goes only beside one that goes on its own. Null, empty
-    and one-line texts never change. Repeated rows count as one document and change alike. Texts of
-    any length are read whole. Other columns pass through unless named like a count, and no rows
-    give no rows.
+    in the same text too. A slight chunk goes only beside one that goes on its own. A long line
+    goes even if it is the whole text; null, empty and shorter one-line texts never change. Repeated
+    rows count as one document and change alike. Texts of any length are read whole. Other columns
+    pass through unless named like a count, and no rows give no rows.
     """
     before, after = F.col("row.text"), F.col("after")
     losses = {
@@ -152,7 +152,7 @@ def _repeats(docs: DataFrame, chunking: Chunking) -> Lookup:
 def _is_passage(chunking: Chunking) -> Column:
     """Whether a repeat of ``chunk`` goes on its own."""
     size = F.octet_length("chunk")
-    long_part = (size >= chunking.long_line_bytes) & (F.col("chunks") > 1)
+    long_part = size >= chunking.long_line_bytes
     return long_part | ((size >= chunking.min_chunk_bytes) & F.col("chunk").rlike(_LINE_BREAK))
 
 
