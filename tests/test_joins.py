@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_table, configured, physical_plan, tuples
 from tillwatch.operators.enrichment import enrich, enrich_keeping_repeats
 from tillwatch.operators.lookups import Lookup, attach, map_values, matching, not_matching
-from tillwatch.sources.workspace import small_table
+from tillwatch.sources.workspace import small_table, store
 
 
 def largest_task_share(rows, counted="true"):
@@ -102,3 +102,19 @@ def test_a_flood_of_records_is_joined_where_it_lies(spark, either_size):
     joined = enrich_keeping_repeats(rows, records, "id")
     assert_same_table(joined, rows.join(records, "id", "left"))
     assert largest_task_share(joined, "id = 7") < 0.1
+
+
+@pytest.mark.parametrize("kept", ["true", "device IS NOT NULL"], ids=["all", "matched"])
+def test_well_compressed_tables_are_not_taken_for_small_ones(spark, tmp_path, kept):
+    def few_of_many_columns(name, column):
+        empty = (f"double(NULL) AS unused_{place}" for place in range(60))
+        wide = spark.range(0, 20_000, 1, 1).selectExpr("id", f"id % 7 AS {column}", *empty)
+        return store(wide, f"{tmp_path}/{name}").select("id", column)
+
+    rows, records = few_of_many_columns("rows", "card"), few_of_many_columns("records", "device")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        joined = enrich(rows, records, "id").where(kept)
+        assert len(joined.collect()) == 20_000
+        assert "Broadcast" not in physical_plan(joined)
+        few = physical_plan(enrich(rows, records.where("id < 100"), "id").where(kept))
+        assert "BroadcastHashJoin" in few and "BuildLeft" not in few
