@@ -1,5 +1,6 @@
 """Tables that must survive a stop, a retry or a repeated batch."""
 
+import gzip
 from functools import partial
 from types import SimpleNamespace
 
@@ -134,3 +135,18 @@ def test_missing_stale_and_truncated_feature_tables_are_refused(spark, tmp_path,
     next((tmp_path / XY_TRAIN).glob("part-*")).write_text("")
     with pytest.raises(IncompleteTableError, match="size"):
         store.read(XY_TRAIN)
+
+
+def wide_features(spark):
+    shares = (f"id % {place + 2} / 7 AS x{place}" for place in range(30))
+    sides = "int(id % 2) AS train_label", "int(id % 5 = 0) AS isfraud"
+    return spark.range(0, 2_000, 1, 2).selectExpr("id", *sides, *shares)
+
+
+def test_feature_tables_take_a_fraction_of_their_text(spark, tmp_path):
+    features, tables = wide_features(spark), FeatureStore(spark, str(tmp_path))
+    tables.write(features)
+    files = [file.read_bytes() for file in tmp_path.glob("*/part-*")]
+    assert len(files) == 6
+    assert 3 * sum(map(len, files)) < sum(len(gzip.decompress(file)) for file in files)
+    assert_same_table(tables.read(XY_TRAIN), features.where("train_label = 1"))
