@@ -4,6 +4,7 @@ import gzip
 from functools import partial
 from types import SimpleNamespace
 
+import pyarrow.csv
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,3 +151,13 @@ def test_feature_tables_take_a_fraction_of_their_text(spark, tmp_path):
     assert len(files) == 6
     assert 3 * sum(map(len, files)) < sum(len(gzip.decompress(file)) for file in files)
     assert_same_table(tables.read(XY_TRAIN), features.where("train_label = 1"))
+
+
+def test_other_readers_find_a_header_in_every_compressed_file(spark, tmp_path):
+    reports = []
+    FeatureStore(spark, str(tmp_path)).write(wide_features(spark), reports.append)
+    for report in reports:
+        parts = [pyarrow.csv.read_csv(file) for file in (tmp_path / report.name).glob("*.csv.gz")]
+        assert [part.column_names for part in parts] == [report.columns] * 2
+        assert sum(part.num_rows for part in parts) == report.row_count == 1_000
+        assert [line.count(",") + 1 for line in report.preview] == [len(report.columns)] * 3
