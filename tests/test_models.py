@@ -1,6 +1,7 @@
 """The boosted model on a small table in which only one feature matters."""
 
 import math
+import time
 from dataclasses import replace
 
 import pytest
@@ -187,3 +188,22 @@ def test_the_best_trial_is_the_smallest_of_the_highest():
 
     trials = [trial(None, 2, 0.01), trial(0.9, 16, 0.05), trial(0.9, 8, 0.1), trial(0.9, 8, 0.05)]
     assert validation.best_trial(trials) is trials[-1]
+
+
+@pytest.mark.parametrize(("room", "overlap"), [(1, False), (10**9, True)])
+def test_models_are_fitted_together_only_if_there_is_room(rows, monkeypatch, room, overlap):
+    running, others = [], []
+
+    def fit(learner, _):
+        others.append(len(running))
+        running.append(learner)
+        time.sleep(0.5)
+        running.pop()
+        return BoostedModel(tuple(FEATURES), SMALL, None, 0)
+
+    monkeypatch.setattr(validation.Learner, "fit", fit)
+    monkeypatch.setattr(validation, "_CACHED_VALUES_PER_CORE", room)
+    learner = validation.Learner(FEATURES, "label", "id", SMALL)
+    monthly = rows.withColumn("month", F.col("id") % 4)
+    assert validation.forward_scores(monthly, learner, "month", ["id"]).count() == 1_125
+    assert len(others) == 3 and any(others) == overlap
