@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator, Mapping
+import time
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.definitions import sql_definitions
 from tillwatch.schema import TABLE_TYPES
+from tillwatch.sources.workspace import shared_folder
 
 # Makes small tables take the paths of large ones: no broadcast, and no merging of small ranges.
 AS_IF_LARGE = {
@@ -46,6 +49,22 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def frees_earlier_checkpoints(spark: SparkSession, action: Callable[[], object]) -> bool:
+    """Whether the checkpoints of an action are gone once it has been repeated a few times."""
+    shared_folder(spark)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    older = set(folder.iterdir())
+    action()
+    own = set(folder.iterdir()) - older
+    for _ in range(3):
+        # Python reports dropped references, and Spark removes files, in the background.
+        time.sleep(1.5)
+        action()
+        if not any(path.exists() for path in own):
+            return True
+    return False
+
+
 def by_definition(name: str, data_dir: str | Path) -> pa.Table:
     """What a job's SQL definition gives in DuckDB."""
     with duckdb.connect() as connection:

@@ -9,13 +9,14 @@ from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, tuples
+from tests.support import assert_same_table, frees_earlier_checkpoints, tuples
 from tillwatch.models import inspection, validation
 from tillwatch.models.boosting import BoostedModel, BoostingSettings, feature_array
 from tillwatch.models.calibration import Calibration
 from tillwatch.operators.columns import SchemaError
 from tillwatch.operators.metrics import auc_value
 from tillwatch.operators.sampling import class_sizes, sample_classes
+from tillwatch.sources import workspace
 from tillwatch.sources.workspace import checkpoint, small_table
 
 FEATURES = ["noise", "signal", "constant"]
@@ -207,3 +208,10 @@ def test_models_are_fitted_together_only_if_there_is_room(rows, monkeypatch, roo
     monthly = rows.withColumn("month", F.col("id") % 4)
     assert validation.forward_scores(monthly, learner, "month", ["id"]).count() == 1_125
     assert len(others) == 3 and any(others) == overlap
+
+
+def test_a_large_fit_frees_the_training_rows_of_earlier_ones(spark, rows, monkeypatch):
+    monkeypatch.setattr(workspace, "_MIN_RELEASED_VALUES", 0)
+    learner, kept = validation.Learner(FEATURES, "label", "id", SMALL), []
+    assert frees_earlier_checkpoints(spark, lambda: kept.append(learner.fit(rows)))
+    assert tuples(kept[0].score(rows)) == tuples(kept[-1].score(rows))
