@@ -3,6 +3,7 @@
 import math
 import time
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark import SparkContext
@@ -10,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_table, frees_earlier_checkpoints, tuples
-from tillwatch.models import inspection, validation
+from tillwatch.models import boosting, inspection, validation
 from tillwatch.models.boosting import BoostedModel, BoostingSettings, feature_array
 from tillwatch.models.calibration import Calibration
 from tillwatch.operators.columns import SchemaError
@@ -215,3 +216,13 @@ def test_a_large_fit_frees_the_training_rows_of_earlier_ones(spark, rows, monkey
     learner, kept = validation.Learner(FEATURES, "label", "id", SMALL), []
     assert frees_earlier_checkpoints(spark, lambda: kept.append(learner.fit(rows)))
     assert tuples(kept[0].score(rows)) == tuples(kept[-1].score(rows))
+
+
+def test_trials_share_their_training_rows_and_equal_lone_fits(rows, model, monkeypatch):
+    monkeypatch.setattr(boosting, "checkpoint", copies := Mock(wraps=checkpoint))
+    tried = [SMALL, replace(SMALL, max_leaves=2), replace(SMALL, learning_rate=0.1)]
+    candidates = [validation.Learner(FEATURES, "label", "id", settings) for settings in tried]
+    trials = validation.run_trials(rows.where("id < 1000"), rows.where("id >= 1000"), candidates)
+    assert copies.call_count == 1
+    assert [trial.model.settings for trial in trials] == tried
+    assert tuples(trials[0].model.score(rows)) == tuples(model.score(rows))
