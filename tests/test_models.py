@@ -226,3 +226,8 @@ def test_trials_share_their_training_rows_and_equal_lone_fits(rows, model, monke
     assert copies.call_count == 1
     assert [trial.model.settings for trial in trials] == tried
     assert tuples(trials[0].model.score(rows)) == tuples(model.score(rows))
+
+
+def test_a_large_fit_takes_few_tasks_of_bounded_size():
+    sizes = (500, 50_000, 1_000_000, 5_000_000, 50_000_000)
+    assert [boosting._training_tasks(262 * size) for size in sizes] == [1, 9, 24, 24, 216]
