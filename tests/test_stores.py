@@ -8,11 +8,12 @@ import pyarrow.csv
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, by_definition, tuples
+from tests.support import assert_same_table, by_definition, frees_earlier_checkpoints, tuples
 from tillwatch.operators.lookups import Lookup
 from tillwatch.operators.versions import newest_per_key
 from tillwatch.plans.incremental import StoredGroupStatistics, StoredLabels
 from tillwatch.schema import TRAIN
+from tillwatch.sources import workspace
 from tillwatch.sources.batch_table import BatchTable
 from tillwatch.sources.feature_store import X_TEST, XY_TRAIN, FeatureStore, IncompleteTableError
 from tillwatch.sources.tables import read_side, read_table
@@ -161,3 +162,10 @@ def test_other_readers_find_a_header_in_every_compressed_file(spark, tmp_path):
         assert [part.column_names for part in parts] == [report.columns] * 2
         assert sum(part.num_rows for part in parts) == report.row_count == 1_000
         assert [line.count(",") + 1 for line in report.preview] == [len(report.columns)] * 3
+
+
+def test_a_large_rerun_frees_the_features_of_the_earlier_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "_MIN_RELEASED_VALUES", 0)
+    tables = FeatureStore(spark, str(tmp_path))
+    assert frees_earlier_checkpoints(spark, lambda: tables.write(wide_features(spark)))
+    assert tables.read(X_TEST).count() == 1_000
