@@ -231,3 +231,9 @@ def test_trials_share_their_training_rows_and_equal_lone_fits(rows, model, monke
 def test_a_large_fit_takes_few_tasks_of_bounded_size():
     sizes = (500, 50_000, 1_000_000, 5_000_000, 50_000_000)
     assert [boosting._training_tasks(262 * size) for size in sizes] == [1, 9, 24, 24, 216]
+
+
+def test_a_bounded_fit_copies_its_rows_once(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "checkpoint", copies := Mock(wraps=checkpoint))
+    BoostedModel.fit(rows, FEATURES, "label", "id", replace(SMALL, max_fit_rows=500))
+    assert copies.call_count == 1
