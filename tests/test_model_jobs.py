@@ -16,6 +16,7 @@ from tillwatch.operators.sampling import is_held_out
 from tillwatch.plans import experiments, features, training
 from tillwatch.plans.entities import entity_id
 from tillwatch.plans.evaluation import holdout_split
+from tillwatch.plans.recipe import NOT_FEATURES
 from tillwatch.plans.training import LIGHT_MODEL, MODEL_FEATURES
 from tillwatch.sources.csv_folders import read_csv
 from tillwatch.sources.tables import read_sides
@@ -234,3 +235,10 @@ def test_training_fits_200_trees_and_scores_exactly_the_holdout(full_training, p
     assert ids(scored) == ids(payments.query("train_label == 1 and bucket >= 8000"))
     assert scored.sort_values("raw_score").probability.is_monotonic_increasing
     assert_area(scored, "auc", "probability", 0.85)
+
+
+def test_only_the_columns_that_a_model_needs_are_kept(spark):
+    names = [*MODEL_FEATURES, *NOT_FEATURES]
+    rows = spark.range(3).selectExpr(*(f"id + {at} AS {name}" for at, name in enumerate(names)))
+    needed = rows.selectExpr("transactionid", "isfraud", *MODEL_FEATURES, "dt_m")
+    assert_same_table(training.model_table(rows, "dt_m"), needed)
