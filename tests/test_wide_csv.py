@@ -10,11 +10,13 @@ import pytest
 
 from tests.support import assert_same_table, by_definition, configured, sample_dir, tuples
 from tests.tables import write_tables
+from tillwatch.functions.csv_fields import Dialect
 from tillwatch.operators.columns import SchemaError
 from tillwatch.plans.features import csv_feature_run
 from tillwatch.schema import TABLE_TYPES, WIDE_INPUTS
-from tillwatch.sources.csv_lines import read_records
+from tillwatch.sources.csv_lines import file_headers, parse_by_header, read_records
 from tillwatch.sources.tables import read_table, read_unchecked
+from tillwatch.sources.workspace import small_table
 
 WELL_QUOTED = re.compile(r'(("([^"]|"")*"|[^",]*),)+')
 DECIMAL = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
@@ -117,3 +119,16 @@ def test_junk_in_a_narrow_table_is_an_error(spark, tmp_path, junk, complaint):
     write_file(tmp_path, "line_labels", [], junk)
     with pytest.raises(Exception, match=complaint):
         read_table(spark, str(tmp_path), "line_labels").collect()
+
+
+@pytest.mark.parametrize("empty_text", [False, True])
+def test_every_value_that_becomes_null_is_named(spark, empty_text):
+    texts = ["id,x,note,extra", "1,-2.5,a,", "2,,,b", '3,oops,"",', f"4,{'9' * 400},a,", "5,1e3,,"]
+    numbered = [("a.csv", *line) for line in enumerate(texts)]
+    lines = small_table(spark, numbered, "file_name string, line_no bigint, line_text string")
+    types = {"id": "bigint", "x": "double", "note": "string"}
+    dialect = Dialect(empty_text=empty_text)
+    parsed = parse_by_header(lines, file_headers(lines), types, "id", dialect)
+    found = parsed.outcomes().selectExpr(*parsed.columns_of("values"), "nulled").drop("note")
+    expected = [(1, -2.5, []), (2, None, []), (3, None, ["x"]), (4, None, ["x"]), (5, 1e3, [])]
+    assert tuples(found) == expected
