@@ -111,6 +111,12 @@ def test_a_grant_without_the_usual_words_is_not_overruled_by_its_directory(spark
     assert [(row.license, row.inherited) for row in found] == [(name, False) for *_, name in cases]
 
 
+def test_an_ordinary_word_is_not_taken_for_a_licence_name(spark):
+    cases = [("a.txt", "Nein. Mit.", None), ("b.py", "# MIT", "MIT"), ("LICENSE", "mit", "MIT")]
+    found = scan(spark, [(path, path, text) for path, text, _ in cases])
+    assert [row.license for row in found] == [name for *_, name in cases]
+
+
 def test_no_passage_that_reaches_the_threshold_is_skipped(spark):
     rng, words = random.Random(0), prose(0, 16).split()
     templates = [(f"made-up-{n}", " ".join(rng.choices(words[:12], k=2 + n))) for n in range(6)]

@@ -43,6 +43,7 @@ _COPYRIGHT = r"(?i)(?:copyright|©)[ (c)©]*+[0-9]{4}.*?(?:\.(?=\s)|(?=all right
 _PARAGRAPH_BREAK = r"\n[^\w\n]*+\n"
 _SENTENCE_BREAK = r"(?<=\.)\s++(?![0-9])|\n"
 _WORD = r"[0-9]++(?:\.[0-9]++)*+|[\p{L}0-9]++"
+_CAPITALS = r"\p{Lu}{2}"
 
 # Keeps the bounds clear of the rounding of similarities.
 _SLACK = 1e-6
@@ -281,11 +282,15 @@ def _own_licenses(
     scanned: DataFrame, index: Lookup, unknown_idf: float, min_similarity: float
 ) -> Lookup:
     """The ``license`` and ``similarity`` of each ``file_no`` that states one."""
-    passages = scanned.select("file_no", F.explode("passages").alias("text"))
+    passages = scanned.select("file_no", "governs", F.explode("passages").alias("text"))
     passages = passages.withColumn("passage", F.unhex(F.sha2("text", 256)))
     distinct = checkpoint(passages.select("passage", "text").distinct()).repartition("passage")
     best = _best_templates(distinct, index, unknown_idf, min_similarity)
-    matched = matching(passages.drop("text"), best)
+    # One shared word may be chance, as in the German "mit", unless it is written as a name.
+    named = (F.col("governs") | F.col("text").rlike(_CAPITALS)).alias("named")
+    matched = matching(passages.select("file_no", "passage", named), best).where(
+        "named OR match.shared_terms > 1 OR match.similarity = 1"
+    )
     strongest = F.max(F.struct("match.shared_terms", "match.similarity", "match.license"))
     by_license = matched.groupBy("file_no", "match.license").agg(
         strongest.alias("strength"), F.max("match.similarity").alias("similarity")
