@@ -43,7 +43,7 @@ _COPYRIGHT = r"(?i)(?:copyright|©)[ (c)©]*+[0-9]{4}.*?(?:\.(?=\s)|(?=all right
 _PARAGRAPH_BREAK = r"\n[^\w\n]*+\n"
 _SENTENCE_BREAK = r"(?<=\.)\s++(?![0-9])|\n"
 _WORD = r"[0-9]++(?:\.[0-9]++)*+|[\p{L}0-9]++"
-_CAPITALS = r"\p{Lu}{2}"
+_CAPITALS = r"\p{Lu}{2}(?!\p{Ll})"
 
 # Keeps the bounds clear of the rounding of similarities.
 _SLACK = 1e-6
