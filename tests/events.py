@@ -36,6 +36,18 @@ class Activity:
         updates = (update for task in tasks for update in task["Task Info"]["Accumulables"])
         return sum(int(update["Update"]) for update in updates if update["ID"] in counters)
 
+    def broadcast_bytes(self) -> list[int]:
+        """The memory that each broadcast table took."""
+        counters = {
+            metric["accumulatorId"]
+            for node in self._nodes()
+            if node["nodeName"] == "BroadcastExchange"
+            for metric in node["metrics"]
+            if metric["name"] == "data size"
+        }
+        sent = (event for event in self._events() if event["Event"].endswith("AccumUpdates"))
+        return [size for event in sent for at, size in event["accumUpdates"] if at in counters]
+
     def _events(self) -> Iterator[dict]:
         with self.file.open() as lines:
             yield from map(json.loads, lines)

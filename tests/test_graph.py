@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from tests.events import recorded
 from tests.support import tuples
 from tillwatch.operators.graph import connected_components, nearest_sources
 from tillwatch.sources.workspace import small_table
@@ -71,3 +72,11 @@ def test_distances_along_a_long_chain(spark):
     ends = small_table(spark, [(0, 2), (5_000, 1)], "node bigint, origin bigint")
     expected = [(node, *min((node, 2), (5_000 - node, 1))) for node in range(5_001)]
     assert tuples(nearest_sources(chain, ends)) == expected
+
+
+def test_the_passes_over_a_small_graph_broadcast_little(spark, tmp_path):
+    chain = spark.range(20).selectExpr("id AS src", "id + 1 AS dst")
+    with recorded(spark, tmp_path / "log") as activity:
+        labels = connected_components(chain)
+    assert tuples(labels.table.groupBy("component").count().select("count")) == [(21,)]
+    assert max(activity.broadcast_bytes()) < 1.5 * 1024**2

@@ -62,7 +62,9 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 def _choose_representatives(edges: DataFrame, seed: int) -> Lookup:
     def first_offer(offers: DataFrame) -> Lookup:
         first = F.expr(f"min_by(component, xxhash64(component, 'pass {seed}')) AS component")
-        return Lookup.of(offers.groupBy("node").agg(first), ["node"])
+        # No node is null. Saying so keeps the three broadcasts of each pass small.
+        node = F.coalesce("node", F.lit(0)).alias("node")
+        return Lookup.of(offers.groupBy(node).agg(first), ["node"])
 
     near = _both_directions(edges).selectExpr("node", "explode(array(node, neighbour)) AS near")
     within_one_step = first_offer(near.withColumnRenamed("near", "component"))
