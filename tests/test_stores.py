@@ -13,9 +13,15 @@ from tillwatch.operators.lookups import Lookup
 from tillwatch.operators.versions import newest_per_key
 from tillwatch.plans.incremental import StoredGroupStatistics, StoredLabels
 from tillwatch.schema import TRAIN
-from tillwatch.sources import workspace
+from tillwatch.sources import csv_folders, workspace
 from tillwatch.sources.batch_table import BatchTable
-from tillwatch.sources.feature_store import X_TEST, XY_TRAIN, FeatureStore, IncompleteTableError
+from tillwatch.sources.feature_store import (
+    X_TEST,
+    X_TRAIN,
+    XY_TRAIN,
+    FeatureStore,
+    IncompleteTableError,
+)
 from tillwatch.sources.tables import read_side, read_table
 from tillwatch.sources.workspace import output_folder, shared_folder, small_table
 
@@ -169,3 +175,30 @@ def test_a_large_rerun_frees_the_features_of_the_earlier_run(spark, tmp_path, mo
     tables = FeatureStore(spark, str(tmp_path))
     assert frees_earlier_checkpoints(spark, lambda: tables.write(wide_features(spark)))
     assert tables.read(X_TEST).count() == 1_000
+
+
+def test_the_statistics_of_a_card_take_space_about_once(spark, tmp_path):
+    statistics = [f"hash(id % 400, {place}) / 7 AS x{place}" for place in range(30)]
+    columns = "id % 400 AS card1", "1 AS train_label", *statistics, "0 AS isfraud"
+    features = spark.range(0, 4_000, 1, 1).selectExpr(*columns)
+    tables = FeatureStore(spark, str(tmp_path))
+    tables.write(features)
+    (stored,) = (file.read_bytes() for file in (tmp_path / XY_TRAIN).glob("part-*"))
+    assert 8 * len(stored) < len(gzip.decompress(stored))
+    assert_same_table(tables.read(XY_TRAIN), features)
+    (empty,) = (pyarrow.csv.read_csv(file) for file in (tmp_path / X_TEST).glob("part-*"))
+    assert (empty.column_names, empty.num_rows) == (features.columns[:-1], 0)
+
+
+def test_awkward_values_survive_in_tables_of_many_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(csv_folders._COMPRESSED, "maxRecordsPerFile", 3)
+    texts = [None, "", " padded ", 'a,"b"', "#é\\", "0,", "\t"]
+    records = [(text, side, text, side or None) for text in texts for side in (0, 1)]
+    features = small_table(spark, records, "a string, train_label int, z string, isfraud int")
+    tables = FeatureStore(spark, str(tmp_path))
+    tables.write(features.coalesce(1))
+    assert len(list(tmp_path.glob("*/part-*.csv.gz"))) == 9
+    train, test = (features.where(f"train_label = {side}") for side in (1, 0))
+    assert tuples(tables.read(XY_TRAIN)) == tuples(train)
+    assert tuples(tables.read(X_TRAIN)) == tuples(train.drop("isfraud"))
+    assert tuples(tables.read(X_TEST)) == tuples(test.drop("isfraud"))
