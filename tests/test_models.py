@@ -237,3 +237,14 @@ def test_a_bounded_fit_copies_its_rows_once(rows, monkeypatch):
     monkeypatch.setattr(boosting, "checkpoint", copies := Mock(wraps=checkpoint))
     BoostedModel.fit(rows, FEATURES, "label", "id", replace(SMALL, max_fit_rows=500))
     assert copies.call_count == 1
+
+
+def test_a_large_fit_frees_its_spent_files_while_it_runs(spark, rows, monkeypatch):
+    def long_fit(_):
+        return frees_earlier_checkpoints(spark, lambda: checkpoint(spark.range(5)))
+
+    monkeypatch.setattr(workspace, "_MIN_RELEASED_VALUES", 0)
+    monkeypatch.setattr(workspace, "_SECONDS_BETWEEN_RELEASES", 0, raising=False)
+    monkeypatch.setattr(workspace, "_REPORTING_SECONDS", 0.3, raising=False)
+    monkeypatch.setattr(boosting, "_estimator", lambda _: Mock(fit=long_fit))
+    assert BoostedModel.fit(rows, FEATURES, "label", "id", SMALL).ensemble is True
