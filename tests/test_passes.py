@@ -11,6 +11,7 @@ from tillwatch.plans.encoding import frequency_encode
 from tillwatch.plans.entities import point_in_time_entity_features, trailing_card_features
 from tillwatch.plans.features import compute_features
 from tillwatch.plans.ingest import load_transaction_csv
+from tillwatch.plans.scoring import read_deliveries
 from tillwatch.sources.tables import read_table
 from tillwatch.sources.workspace import small_table
 from tillwatch.streaming.payments import DailyTotals
@@ -77,3 +78,10 @@ def test_the_arcs_shrink_as_the_search_goes(spark, monkeypatch):
     sources = small_table(spark, [(node, 0) for node in range(50)], "node bigint, origin bigint")
     assert graph.nearest_sources(ladders, sources).where("distance = node div 50").count() == 350
     assert sizes == sorted(sizes, reverse=True) and sizes[-1] < sizes[0] / 4
+
+
+def test_delivered_lines_are_parsed_once(spark, awkward_dir, tmp_path, as_if_large):
+    lines = read_table(spark, awkward_dir, "transaction_lines").count()
+    with recorded(spark, tmp_path / "log") as activity:
+        read_deliveries(spark, awkward_dir).collect()
+    assert activity.rows_scanned("transaction_lines") == lines
