@@ -23,6 +23,11 @@ class Activity:
         with self.file.open() as lines:
             return {name for line in lines for name in re.findall(r'"nodeName":"(\w+)', line)}
 
+    def described(self, operator: str) -> list[str]:
+        """The description of each planned operator whose name starts so."""
+        found = (node for node in self._nodes() if node["nodeName"].startswith(operator))
+        return [node["simpleString"] for node in found]
+
     def rows_scanned(self, path: str) -> int:
         """How many rows came out of the scans whose location contains ``path``."""
         counters = {
