@@ -17,6 +17,7 @@ from tillwatch.operators.encoders.groups import (
     Key,
     Statistic,
     fit_group_features,
+    fit_sparse_distinct,
     statistics,
 )
 from tillwatch.operators.encoders.shift import fit_min_shift
@@ -33,6 +34,7 @@ __all__ = [
     "fit_group_features",
     "fit_label_codes",
     "fit_min_shift",
+    "fit_sparse_distinct",
     "fit_together",
     "label_encoder",
     "statistics",
